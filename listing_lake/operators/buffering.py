@@ -1,0 +1,61 @@
+"""Handing records to a processor in calls of bounded size and age.
+
+The built-in processors are column expressions and need no calls. This is for one that cannot take
+records singly or without limit, such as a function that sends them to a service.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from listing_lake.functions.clock import interval_start
+from listing_lake.functions.payload import stamp_payload
+from listing_lake.operators.parsing import with_parsed
+from listing_lake.operators.processors import Processor
+
+CALL_BYTES = 1024 * 1024
+CALL_SECONDS = 60
+
+
+def gather_calls(records: DataFrame, call_bytes: int = CALL_BYTES, seconds: int = CALL_SECONDS) -> DataFrame:
+    """One row per call, whose `records` are input rows from one interval of the `clock` column.
+
+    A call closes with the record that brings its data to `call_bytes`. Each input partition fills its
+    own calls, so no task sorts more than one partition's rows, however many share an interval.
+    """
+    size = F.greatest(F.octet_length("data_b64"), F.lit(1))
+    queued = records.select(
+        F.spark_partition_id().alias("lane"),
+        interval_start(F.col("clock"), seconds).alias("interval"),
+        size.alias("size"),
+        F.struct(*records.columns).alias("record"),
+    )
+    so_far = Window.partitionBy("lane", "interval").orderBy("record.clock", "record.record_id")
+    bytes_before = F.sum("size").over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    numbered = queued.withColumn("call_no", F.floor(bytes_before / call_bytes))
+    calls = numbered.groupBy("lane", "interval", "call_no")
+    return calls.agg(F.collect_list("record").alias("records")).select("records")
+
+
+def in_calls(
+    name: str, answer: Callable[[Column], Column], call_bytes: int = CALL_BYTES, seconds: int = CALL_SECONDS
+) -> Processor:
+    """A processor whose `answer` maps a call's array of records to as many structs of line and error_type."""
+
+    def apply(records: DataFrame) -> DataFrame:
+        calls = with_parsed(gather_calls(records, call_bytes, seconds), "answers", answer(F.col("records")))
+        pairs = calls.select(F.inline(F.arrays_zip("records", "answers"))).select("records.*", "answers")
+        outputs = {"line_text": F.col("answers.line"), "error_type": F.col("answers.error_type")}
+        return pairs.withColumns(outputs).drop("answers")
+
+    return Processor(name, apply)
+
+
+def buffered_transform(call_bytes: int = CALL_BYTES, seconds: int = CALL_SECONDS) -> Processor:
+    """The default transform, fed in calls."""
+
+    def answer(records: Column) -> Column:
+        return F.transform(records, lambda record: stamp_payload(record["data_b64"], record["clock"]))
+
+    return in_calls("transform", answer, call_bytes, seconds)
