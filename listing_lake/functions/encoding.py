@@ -13,8 +13,8 @@ def decode_base64(data: Column) -> Column:
     """The bytes in `data`. Padding is required; line breaks and other stray ASCII are ignored."""
 
     def checked(decoded: Column) -> Column:
-        digits = F.octet_length(F.rtrim(data, F.lit("=")))
-        is_tidy = (F.octet_length(data) % 4 == 0) & (digits == F.ceil(F.octet_length(decoded) * 4.0 / 3))
+        padding = F.when(data.endswith("=="), 2).when(data.endswith("="), 1).otherwise(0)
+        is_tidy = F.octet_length(data) / 4 == (F.octet_length(decoded) + padding) / 3
         return F.when(is_tidy, decoded).otherwise(_decode_untidy(data))
 
     return let(F.try_to_binary(data, F.lit("base64")), checked)

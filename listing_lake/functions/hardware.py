@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 _MEMORY = r"(?i)^ *(\d{1,9}) *(GB|MB)? *\z"
 _WEIGHT = r"(?i)^ *(\d{1,3}(?:[.,]\d+)?) *(?:kg)? *\z"
 _CLOCK_RATE = r"(?i)(\d{1,2}(?:\.\d+)?) *GHz"
+_DRIVE_SIZE = r"(?i)\d{1,6}(?:\.\d+)? *[GT]B"
 
 
 def _number(text: Column, pattern: str) -> Column:
-    """The first group of `pattern` as a double. Testing first spares the cast its slow failure path."""
-    digits = F.replace(F.regexp_extract(text, pattern, 1), F.lit(","), F.lit("."))
-    return F.when(text.rlike(pattern), digits.try_cast("double"))
+    """The first group of `pattern` as a double, or null if there is no match."""
+    digits = F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
+    return F.replace(digits, F.lit(","), F.lit(".")).cast("double")
 
 
 def ram_gb(ram: Column) -> Column:
@@ -32,8 +33,9 @@ def cpu_ghz(cpu: Column) -> Column:
 def storage_gb(drive: Column) -> Column:
     """The total size of all drives, so 1512.0 for `512GB SSD + 1TB HDD`; null if no size is given."""
 
-    def total(unit: str) -> Column:
-        sizes = F.regexp_extract_all(drive, F.lit(rf"(?i)(\d{{1,6}}(?:\.\d+)?) *{unit}"))
-        return F.aggregate(sizes, F.lit(0.0), lambda so_far, size: so_far + size.cast("double"))
+    def add(so_far: Column, size: Column) -> Column:
+        number = F.left(size, F.length(size) - 2).cast("double")
+        is_terabytes = size.contains("T") | size.contains("t")
+        return F.coalesce(so_far, F.lit(0.0)) + number * F.when(is_terabytes, 1000).otherwise(1)
 
-    return F.nullif(total("GB") + total("TB") * 1000, F.lit(0.0))
+    return F.aggregate(F.regexp_extract_all(drive, F.lit(_DRIVE_SIZE), 0), F.lit(None).cast("double"), add)

@@ -6,11 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from listing_lake.functions.binding import let
-from listing_lake.functions.json_values import STRING_LITERAL, field, members, parse_value
+from listing_lake.functions.json_values import STRING_LITERAL, append_member, has_field, members, parse_value
 
 # Numbers that a variant cannot write back: not finite, beyond a double, or longer than a decimal.
 _FRAGILE_NUMBER = r"NaN|-?Infinity|-?(?:0|[1-9]\d*+)(?:\.\d++)?[eE]\+?\d{3,}+|-?[1-9]\d{38,}+"
-_FRAGILE_HINT = r"NaN|Infinity|\d(?:[eE]\+?\d{3}|\d{38})"
 _FRAGILE_VALUE = rf"(?:{_FRAGILE_NUMBER})(?=\s*+[,\]}}])"
 _UP_TO_FRAGILE_VALUE = rf'\G((?:{STRING_LITERAL}|[^"\w.+-]++|(?!{_FRAGILE_VALUE})[\w.+-]++)*+)'
 
@@ -21,7 +20,8 @@ _SHIELD = "\ufdd0\ufdd1"
 def shield_numbers(text: Column) -> Column:
     """Turn the numbers that a variant would damage into marked strings, for `write_json` to restore."""
     shielded = F.regexp_replace(text, f"{_UP_TO_FRAGILE_VALUE}({_FRAGILE_VALUE})", f'$1"{_SHIELD}$2"')
-    return F.when(text.rlike(_FRAGILE_HINT), shielded).otherwise(text)
+    may_have_any = text.contains("NaN") | text.contains("Infinity") | text.rlike(r"\d(?:[eE]\+?\d{3}|\d{38})")
+    return F.when(may_have_any, shielded).otherwise(text)
 
 
 def unshield(text: Column) -> Column:
@@ -47,15 +47,11 @@ def set_field(text: Column, document: Column, name: str, value_json: Column) ->
     """
     others = F.map_filter(members(let(shield_numbers(text), parse_value)), lambda key, _: key != name)
     # JSON has no raw line breaks inside strings, so these can only be white space.
-    one_line = F.replace(F.replace(text, F.lit("\n")), F.lit("\r"))
-    without_field = F.when(field(document, name).isNull(), one_line).otherwise(write_json(others))
+    one_line = F.trim(F.regexp_replace(text, r"[\r\n]", ""), F.lit(" \t"))
+    without_field = F.when(has_field(document, name), write_json(others)).otherwise(one_line)
 
-    def reopen(closed: Column) -> Column:
-        raw = closed.cast("binary")
-        return F.rtrim(raw.substr(F.lit(1), F.octet_length(raw) - 1).cast("string"), F.lit(" \t"))
+    def append(closed: Column) -> Column:
+        only_member = F.concat(F.lit(f"{{{json.dumps(name)}:"), value_json, F.lit("}"))
+        return F.when(closed.contains(":"), append_member(closed, name, value_json)).otherwise(only_member)
 
-    def append(opened: Column) -> Column:
-        comma = F.when(opened == "{", "").otherwise(",")
-        return F.concat(opened, comma, F.lit(f"{json.dumps(name)}:"), value_json, F.lit("}"))
-
-    return let(let(F.trim(without_field, F.lit(" \t")), reopen), append)
+    return let(without_field, append)

@@ -5,10 +5,12 @@ and `-Infinity` are numbers. Of a repeated name the last counts, provided that t
 through `session.allow_repeated_names`.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listing_lake.functions.binding import let
 
@@ -50,6 +52,29 @@ def _misspells_infinity(text: Column) -> Column:
     return (text.contains("-INF") | text.contains("+I")) & outside_strings.rlike(r"-INF|\+I")
 
 
+def skim_object(text: Column, fields: StructType) -> Column:
+    """A struct with the declared `fields` of an ordinary JSON object, or null for "cannot tell".
+
+    Skipping the other fields and building no variant halves the cost of a row. Text that is broken,
+    or merely unusual, or whose values do not have the declared types, is left to `parse_value`.
+    The seal, as in `_parse_whole`, is reached only if the object ends where the text ends.
+    """
+    seal = F.xxhash64(text)
+    schema = StructType([*fields]).add("_seal", "long").add("_rejected", "string")
+    options = PARSER_OPTIONS | {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_rejected"}
+    sealed = F.when(text.endswith("}"), append_member(text, "_seal", seal.cast("string")))
+    return let(
+        F.from_json(sealed, schema, options),
+        lambda found: F.when((found["_seal"] == seal) & found["_rejected"].isNull(), found),
+    )
+
+
+def append_member(text: Column, name: str, value_json: Column) -> Column:
+    """`text`, an object that has members and ends in its closing brace, with one more member."""
+    opened = text.cast("binary").substr(F.lit(1), F.octet_length(text) - 1).cast("string")
+    return F.concat(opened, F.lit(f",{json.dumps(name)}:"), value_json, F.lit("}"))
+
+
 def is_object(value: Column) -> Column:
     return value.try_cast("struct<>").isNotNull()
 
@@ -59,11 +84,23 @@ def members(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
+def field_count(text: Column) -> Column:
+    """The number of different top-level names in `text`, which is known to be a JSON object."""
+    # The quick way gives up at a bare NaN.
+    quick = F.array_size(F.array_distinct(F.json_object_keys(text)))
+    return F.coalesce(quick, F.array_size(F.map_keys(members(parse_value(text)))))
+
+
 def field(document: Column, name: str, data_type: str = "variant") -> Column:
     """The top-level, case-sensitive field `name`, cast to `data_type`; null if missing or not castable."""
     return F.try_variant_get(document, f'$["{name}"]', data_type)
 
 
+def has_field(document: Column, name: str) -> Column:
+    """Whether the field is there, even as null. This is far quicker than `field` for one that is not."""
+    return document.try_cast(StructType().add(name, "variant"))[name].isNotNull()
+
+
 def string_field(document: Column, name: str) -> Column:
     """The field if it is written as a string, else null."""
     return F.when(F.schema_of_variant(field(document, name)) == "STRING", field(document, name, "string"))

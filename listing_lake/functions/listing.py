@@ -1,8 +1,15 @@
 """The known fields of a listing. A listing is an open JSON object, so it may have any others too."""
 
+from collections.abc import Collection
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from listing_lake.functions.json_values import field, integer_field, string_field
+from listing_lake.functions.binding import let
+from listing_lake.functions.json_values import field, integer_field, parse_object, skim_object, string_field
 from listing_lake.functions.prices import parse_price
 
 # Field names as the shops spell them. They are case-sensitive; the columns have them in lower case.
@@ -29,32 +36,47 @@ FIELD_TYPES = {
     STAMP_FIELD: "string",
 }
 
+REPORT_FIELDS = (ID_FIELD, BRAND_FIELD, OPSYS_FIELD, PRICE_FIELD, STAMP_FIELD)
+ALL_FIELDS = tuple(FIELD_TYPES)
+
 # Fields that identify or group a listing must have the right JSON type. The others are cast.
-_EXACT_READERS = {
-    ID_FIELD: integer_field,
-    BRAND_FIELD: string_field,
-    OPSYS_FIELD: string_field,
-    STAMP_FIELD: string_field,
-}
+_STRICT_STRINGS = (BRAND_FIELD, OPSYS_FIELD, STAMP_FIELD)
+
+# What a value that is no string can look like when Spark's JSON reader hands it over as one.
+_MAYBE_NO_STRING = r'^(?:["\[{]|(?:true|false|[-+.\dEe]++)\z)'
+
+
+def listing_of(document: Column, names: Collection[str] = REPORT_FIELDS) -> Column:
+    """A struct of the named fields of an object. A missing or unfit value is null and affects no other."""
+
+    def read(name: str) -> Column:
+        if name == ID_FIELD:
+            return integer_field(document, name)
+        return string_field(document, name) if name in _STRICT_STRINGS else field(document, name, FIELD_TYPES[name])
+
+    return F.struct(*(read(name).alias(name.lower()) for name in names))
+
 
+def price_of(listing: Column) -> Column:
+    return parse_price(listing[PRICE_FIELD.lower()]).alias("price")
 
-def listing_field(document: Column, name: str) -> Column:
-    """The column for a known field. A missing or unfit value is null and affects no other field."""
-    read_exactly = _EXACT_READERS.get(name)
-    value = read_exactly(document, name) if read_exactly else field(document, name, FIELD_TYPES[name])
-    return value.alias(name.lower())
 
+def report_columns(listing: Column) -> list[Column]:
+    """laptop_id, company, opsys and price of a listing struct: all that the reports need."""
+    return [*(listing[name].alias(name) for name in ("laptop_id", "company", "opsys")), price_of(listing)]
 
-def listing_price(document: Column) -> Column:
-    return parse_price(field(document, PRICE_FIELD, "string")).alias("price")
 
+def parse_listing(text: Column, names: Collection[str] = REPORT_FIELDS) -> Column:
+    """`listing_of` the JSON in `text`, or null if that is not exactly one object.
 
-def report_fields(document: Column) -> list[Column]:
-    """laptop_id, company, opsys and price: all that the reports need."""
-    keys = [listing_field(document, name) for name in (ID_FIELD, BRAND_FIELD, OPSYS_FIELD)]
-    return [*keys, listing_price(document)]
+    Nearly every listing can be skimmed. Only the rest is parsed in full.
+    """
+    in_full = let(parse_object(text), lambda document: F.when(document.isNotNull(), listing_of(document, names)))
 
+    def settle(skimmed: Column) -> Column:
+        doubts = (skimmed[name].rlike(_MAYBE_NO_STRING) for name in names if name in _STRICT_STRINGS)
+        is_certain = reduce(and_, (~doubt.eqNullSafe(True) for doubt in doubts), skimmed.isNotNull())
+        return F.when(is_certain, F.struct(*(skimmed[name].alias(name.lower()) for name in names))).otherwise(in_full)
 
-def all_fields(document: Column) -> list[Column]:
-    """A column for every known field, and the resolved price."""
-    return [*(listing_field(document, name) for name in FIELD_TYPES), listing_price(document)]
+    declared = StructType.fromDDL(", ".join(f"{name} {FIELD_TYPES[name]}" for name in names))
+    return let(skim_object(text, declared), settle)

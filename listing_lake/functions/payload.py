@@ -2,12 +2,13 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listing_lake.functions.binding import let
 from listing_lake.functions.clock import format_stamp
 from listing_lake.functions.encoding import decode_base64, decode_utf8
 from listing_lake.functions.json_edits import set_field
-from listing_lake.functions.json_values import is_object, parse_value
+from listing_lake.functions.json_values import append_member, parse_object, parse_value, skim_object
 from listing_lake.functions.listing import STAMP_FIELD
 
 # The two results that a record can have.
@@ -15,39 +16,42 @@ OK = "Ok"
 FAILED = "ProcessingFailed"
 
 
-def open_payload(data_b64: Column) -> Column:
-    """A struct of the decoded `text`, its `document` and `error_type`, the first check that failed."""
+def payload_text(data_b64: Column) -> Column:
+    """The decoded payload, or null if it is not base64 of UTF-8."""
+    return decode_utf8(decode_base64(data_b64))
 
-    def verdict(raw: Column, text: Column, document: Column) -> Column:
-        error_type = (
-            F.when(raw.isNull(), "invalid_base64")
-            .when(text.isNull(), "invalid_utf8")
-            .when(document.isNull(), "invalid_json")
-            .when(~is_object(document), "not_an_object")
-        )
-        return F.struct(text.alias("text"), document.alias("document"), error_type.alias("error_type"))
 
-    def from_bytes(raw: Column) -> Column:
-        return let(decode_utf8(raw), lambda text: let(parse_value(text), lambda doc: verdict(raw, text, doc)))
+def diagnose(data_b64: Column, text: Column) -> Column:
+    """The first check that a payload fails, given that its `text` is known not to be a JSON object."""
+    return (
+        F.when(parse_value(text).isNotNull(), "not_an_object")
+        .when(text.isNotNull(), "invalid_json")
+        .when(decode_base64(data_b64).isNotNull(), "invalid_utf8")
+        .otherwise("invalid_base64")
+    )
 
-    return let(decode_base64(data_b64), from_bytes)
 
+def stamp_payload(data_b64: Column, clock: Column) -> Column:
+    """The verdict on a payload: the object on one line with its stamp, or the first check that it fails."""
+    stamp_json = F.concat(F.lit('"'), format_stamp(clock), F.lit('"'))
 
-def payload_error(data_b64: Column) -> Column:
-    """Why the payload is bad, or null if it is sound."""
-    return open_payload(data_b64)["error_type"]
+    def stamped(text: Column) -> Column:
+        def in_full(document: Column) -> Column:
+            return F.when(document.isNotNull(), set_field(text, document, STAMP_FIELD, stamp_json))
 
+        skimmed = skim_object(text, StructType().add(STAMP_FIELD, "variant"))
+        is_unstamped = let(skimmed, lambda found: found.isNotNull() & found[STAMP_FIELD].isNull())
+        is_ordinary = ~text.contains("\n") & ~text.contains("\r") & is_unstamped
+        appended = append_member(text, STAMP_FIELD, stamp_json)
+        line = F.when(is_ordinary, appended).otherwise(let(parse_object(text), in_full))
+        return let(line, lambda made: verdict(made, F.when(made.isNull(), diagnose(data_b64, text))))
 
-def stamp_payload(data_b64: Column, clock: Column) -> Column:
-    """A struct of `line`, the payload on one line with its stamp, and `error_type`. One of them is null."""
-    stamp_json = F.concat(F.lit('"'), format_stamp(clock), F.lit('"'))
+    return let(payload_text(data_b64), stamped)
 
-    def stamp(payload: Column) -> Column:
-        line = set_field(payload["text"], payload["document"], STAMP_FIELD, stamp_json)
-        error_type = payload["error_type"]
-        return F.struct(F.when(error_type.isNull(), line).alias("line"), error_type.alias("error_type"))
 
-    return let(open_payload(data_b64), stamp)
+def verdict(line_text: Column, error_type: Column) -> Column:
+    """What a processor says of a record: the line that should land or, if not null, why it is refused."""
+    return F.struct(line_text.alias("line_text"), error_type.cast("string").alias("error_type"))
 
 
 def result_of(error_type: Column) -> Column:

@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.functions.clock import utc_date
-from listing_lake.functions.json_values import string_field
-from listing_lake.functions.listing import STAMP_FIELD, listing_price
-from listing_lake.functions.payload import open_payload, payload_error
-from listing_lake.operators.parsing import with_document, with_parsed
+from listing_lake.functions.json_values import parse_value
+from listing_lake.functions.listing import price_of
+from listing_lake.operators.parsing import open_payloads, with_listing
 from listing_lake.operators.publishing import partition_key
 
 
 def key_load(records: DataFrame) -> DataFrame:
     """Per partition key: its share of the stream, its redeliveries, and what passes, fails or is mis-keyed."""
-    opened = with_parsed(records, "payload", open_payload(F.col("data_b64")))
-    is_ok = F.col("payload.error_type").isNull()
-    is_wrong_key = is_ok & (F.col("partition_key") != partition_key(F.col("payload.document")))
+    is_ok = F.col("listing").isNotNull()
+    # A brand that is no string is null in the listing, but it still gives a key.
+    right_key = F.coalesce("listing.company", partition_key(parse_value(F.col("line_text"))))
+    judged = open_payloads(records).withColumn("is_wrong_key", is_ok & (F.col("partition_key") != right_key))
     all_records = records.select(F.count("*")).scalar()
-    keys = opened.groupBy("partition_key").agg(
+    keys = judged.groupBy("partition_key").agg(
         F.count("*").alias("record_count"),
         (F.count("*") - F.count_distinct("record_id")).alias("redelivered"),
         F.count_if(is_ok).alias("ok_count"),
         F.count_if(~is_ok).alias("failed_count"),
-        F.count_if(is_wrong_key).alias("wrong_key_count"),
+        F.count_if("is_wrong_key").alias("wrong_key_count"),
     )
     traffic_share = (F.col("record_count") / all_records).alias("traffic_share")
     return keys.select("partition_key", "record_count", traffic_share, *keys.columns[2:])
@@ -30,26 +30,26 @@ def key_load(records: DataFrame) -> DataFrame:
 
 def error_causes(filings: DataFrame) -> DataFrame:
     """Filings and records per day, folder and cause. A replay would land those that are `recoverable`."""
-    diagnosed = with_parsed(filings, "cause", F.coalesce(payload_error(F.col("data_b64")), F.lit("recoverable")))
-    return diagnosed.groupBy(utc_date(F.col("failed_at")).alias("failed_date"), "error_folder", "cause").agg(
+    failed_date = utc_date(F.col("failed_at")).alias("failed_date")
+    cause = F.coalesce("error_type", F.lit("recoverable")).alias("cause")
+    return open_payloads(filings).groupBy(failed_date, "error_folder", cause).agg(
         F.count("*").alias("filings"), F.count_distinct("record_id").alias("record_count")
     )
 
 
 def audit_partitions(lines: DataFrame) -> DataFrame:
     """Per date folder, the lines that are broken, unstamped, under the wrong date or sound, and their files."""
-    stamp = F.col("stamp")
+    stamp = F.col("listing.processed_at")
     verdict = (
-        F.when(F.col("document").isNull(), "broken")
+        F.when(F.col("listing").isNull(), "broken")
         .when(stamp.isNull(), "unstamped")
         .when(F.substring(stamp, 1, 10) != F.col("processing_date").cast("string"), "misplaced")
         .otherwise("sound")
     )
-    stamped = with_document(lines).withColumn("stamp", string_field(F.col("document"), STAMP_FIELD))
     counts = {"line_count": F.count("*")} | {
         f"{name}_lines": F.count_if(F.col("verdict") == name) for name in ("broken", "unstamped", "misplaced", "sound")
     }
-    by_file = stamped.withColumn("verdict", verdict).groupBy("processing_date", "object_name")
+    by_file = with_listing(lines).withColumn("verdict", verdict).groupBy("processing_date", "object_name")
     per_file = by_file.agg(*(count.alias(name) for name, count in counts.items()))
     return per_file.groupBy("processing_date").agg(
         *(F.sum(name).alias(name) for name in counts),
@@ -60,13 +60,11 @@ def audit_partitions(lines: DataFrame) -> DataFrame:
 
 def landed_by_date(lines: DataFrame) -> DataFrame:
     """Control totals of each date folder: its lines, their earliest and latest stamp, and their prices' sum."""
-    stamp, price = string_field(F.col("document"), STAMP_FIELD), listing_price(F.col("document"))
-    landed = with_document(lines).select("processing_date", stamp.alias("stamp"), price)
-    return landed.groupBy("processing_date").agg(
+    return with_listing(lines).groupBy("processing_date").agg(
         F.count("*").alias("line_count"),
-        F.min("stamp").alias("first_processed_at"),
-        F.max("stamp").alias("last_processed_at"),
-        F.sum("price").alias("price_sum"),
+        F.min("listing.processed_at").alias("first_processed_at"),
+        F.max("listing.processed_at").alias("last_processed_at"),
+        F.sum(price_of(F.col("listing"))).alias("price_sum"),
     )
 
 

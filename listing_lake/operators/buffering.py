@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from listing_lake.functions.clock import interval_start
 from listing_lake.functions.payload import stamp_payload
 from listing_lake.operators.parsing import with_parsed
-from listing_lake.operators.processors import Processor
+from listing_lake.operators.processors import BatchProcessor, with_verdict
 
 CALL_BYTES = 1024 * 1024
 CALL_SECONDS = 60
@@ -40,19 +40,17 @@ def gather_calls(records: DataFrame, call_bytes: int = CALL_BYTES, seconds: int
 
 def in_calls(
     name: str, answer: Callable[[Column], Column], call_bytes: int = CALL_BYTES, seconds: int = CALL_SECONDS
-) -> Processor:
-    """A processor whose `answer` maps a call's array of records to as many structs of line and error_type."""
+) -> BatchProcessor:
+    """A processor whose `answer` maps a call's array of records to an array of as many verdicts."""
 
     def apply(records: DataFrame) -> DataFrame:
-        calls = with_parsed(gather_calls(records, call_bytes, seconds), "answers", answer(F.col("records")))
-        pairs = calls.select(F.inline(F.arrays_zip("records", "answers"))).select("records.*", "answers")
-        outputs = {"line_text": F.col("answers.line"), "error_type": F.col("answers.error_type")}
-        return pairs.withColumns(outputs).drop("answers")
+        calls = with_parsed(gather_calls(records, call_bytes, seconds), "verdict", answer(F.col("records")))
+        return with_verdict(calls.select(F.inline(F.arrays_zip("records", "verdict"))).select("records.*", "verdict"))
 
-    return Processor(name, apply)
+    return BatchProcessor(name, apply)
 
 
-def buffered_transform(call_bytes: int = CALL_BYTES, seconds: int = CALL_SECONDS) -> Processor:
+def buffered_transform(call_bytes: int = CALL_BYTES, seconds: int = CALL_SECONDS) -> BatchProcessor:
     """The default transform, fed in calls."""
 
     def answer(records: Column) -> Column:

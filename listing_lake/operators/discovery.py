@@ -93,42 +93,46 @@ def nested_paths(lines: DataFrame) -> DataFrame:
     Each line is walked and counted within its own row, so only the counts per path are shuffled.
     """
 
-    def mark_firsts(found: Column) -> Column:
-        return F.transform(found, lambda node, i: node.withField("first", ~node.eqNullSafe(F.get(found, i - 1))))
-
-    found = let(F.sort_array(_walk(F.col("document"), F.col("line_text"))), mark_firsts)
-    values = object_lines(lines).select(F.inline(found))
+    def mark_firsts(labels: Column) -> Column:
+        return F.transform(labels, lambda it, i: it.withField("first", ~it.eqNullSafe(F.get(labels, i - 1))))
+
+    # A document has no more levels than its text has opening brackets. Most have one, and need no walk.
+    levels = F.regexp_count("line_text", F.lit(r"[{\[]"))
+    top_level = _fields(F.lit("$"), F.col("document"))
+    flat = F.transform(top_level["label"], lambda label: label.withField("first", F.lit(True)))
+    nested = let(F.sort_array(_labels_within(top_level, levels)), mark_firsts)
+    values = object_lines(lines).select(F.inline(F.when(levels == 1, flat).otherwise(nested)))
     return values.groupBy("json_path", "value_kind").agg(
         F.count("*").alias("value_count"), F.count_if("first").alias("line_count")
     )
 
 
-def _walk(document: Column, text: Column) -> Column:
-    """The json_path and value_kind of every value inside `document`, found level by level."""
+def _node(path: Column, value: Column) -> Column:
+    label = F.struct(path.alias("json_path"), value_kind(value).alias("value_kind"))
+    return F.struct(label.alias("label"), value.alias("value"))
+
+
+def _fields(path: Column, value: Column) -> Column:
+    entries = F.map_entries(members(value))
+    return F.transform(entries, lambda entry: _node(F.concat(path, F.lit("."), entry["key"]), entry["value"]))
+
 
-    def node(path: Column, value: Column, kind: Column | None = None) -> Column:
-        label = F.struct(path.alias("json_path"), (value_kind(value) if kind is None else kind).alias("value_kind"))
-        return F.struct(label.alias("label"), value.alias("value"))
+def _children(node: Column) -> Column:
+    path, kind, value = node["label"]["json_path"], node["label"]["value_kind"], node["value"]
+    elements = F.transform(value.cast("array<variant>"), lambda it: _node(F.concat(path, F.lit("[]")), it))
+    return F.when(kind == "object", _fields(path, value)).when(kind == "array", elements).otherwise(F.array())
 
-    def children(parent: Column) -> Column:
-        path, value = parent["label"]["json_path"], parent["value"]
-        fields = F.map_entries(members(value))
-        in_object = F.transform(fields, lambda f: node(F.concat(path, F.lit("."), f["key"]), f["value"]))
-        in_array = F.transform(value.try_cast("array<variant>"), lambda e: node(F.concat(path, F.lit("[]")), e))
-        return F.when(parent["label"]["value_kind"] == "object", in_object).otherwise(in_array)
 
-    def state(unopened: Column, found: Column) -> Column:
-        return F.struct(unopened.alias("unopened"), found.alias("found"))
+def _labels_within(nodes: Column, levels: Column) -> Column:
+    """The labels of `nodes` and of all values inside them, found level by level."""
 
-    def descend(so_far: Column, _: Column) -> Column:
-        def record(level: Column) -> Column:
-            containers = F.filter(level, lambda child: child["label"]["value_kind"].isin("object", "array"))
-            return state(containers, F.concat(so_far["found"], level["label"]))
+    def state(level: Column, labels: Column) -> Column:
+        return F.struct(level.alias("level"), labels.alias("labels"))
 
-        return let(F.flatten(F.transform(so_far["unopened"], children)), record)
+    def descend(before: Column, _: Column) -> Column:
+        level = before["level"]
+        deeper = state(F.flatten(F.transform(level, _children)), F.concat(before["labels"], level["label"]))
+        return F.when(F.size(level) > 0, deeper).otherwise(before)
 
-    # A document has no more levels than its text has opening brackets.
-    levels = F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("[")))
     nothing = F.array().cast("array<struct<json_path:string,value_kind:string>>")
-    start = state(F.array(node(F.lit("$"), document, F.lit("object"))), nothing)
-    return F.aggregate(F.sequence(F.lit(1), levels), start, descend)["found"]
+    return F.aggregate(F.sequence(F.lit(1), levels), state(nodes, nothing), descend)["labels"]

@@ -1,42 +1,78 @@
-"""From stored text to documents and typed listings."""
+"""From stored text to documents and typed listings.
+
+The parsers are large expressions, so each is put together only once per process.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.functions.json_values import field, parse_object, written_kind
-from listing_lake.functions.listing import FIELD_TYPES, PRICE_FIELD, all_fields, listing_price, report_fields
-from listing_lake.functions.payload import open_payload
+from listing_lake.functions.listing import (
+    ALL_FIELDS,
+    FIELD_TYPES,
+    PRICE_FIELD,
+    REPORT_FIELDS,
+    listing_of,
+    parse_listing,
+    price_of,
+    report_columns,
+)
+from listing_lake.functions.payload import diagnose, payload_text
 from listing_lake.functions.prices import parse_price
 from listing_lake.operators.reuse import with_evaluated
 from listing_lake.session import allow_repeated_names
 
 
+@cache
+def _document() -> Column:
+    return parse_object(F.col("line_text"))
+
+
+@cache
+def _listing(names: tuple[str, ...]) -> Column:
+    return parse_listing(F.col("line_text"), names)
+
+
+@cache
+def _payload_text_and_error() -> tuple[Column, Column]:
+    error_type = F.when(F.col("listing").isNull(), diagnose(F.col("data_b64"), F.col("line_text")))
+    return payload_text(F.col("data_b64")), error_type
+
+
 def with_parsed(frame: DataFrame, name: str, parse: Column) -> DataFrame:
     """Add a column that parses JSON. It runs once per row, under the lake's rules for repeated names."""
     allow_repeated_names(frame.sparkSession)
     return with_evaluated(frame, name, parse)
 
 
-def with_document(lines: DataFrame) -> DataFrame:
-    """Add `document`: the variant of `line_text`, or null unless that is exactly one JSON object."""
-    return with_parsed(lines, "document", parse_object(F.col("line_text")))
+def object_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are exactly one JSON object, with that object as the variant `document`."""
+    return with_parsed(lines, "document", _document()).where(F.col("document").isNotNull())
+
 
+def with_listing(lines: DataFrame, names: tuple[str, ...] = REPORT_FIELDS) -> DataFrame:
+    """Add `listing`: a struct of the named fields of `line_text`, or null if that is not one JSON object."""
+    return with_parsed(lines, "listing", _listing(names))
 
-def object_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are exactly one JSON object, with their `document`."""
-    return with_document(lines).where(F.col("document").isNotNull())
+
+def open_payloads(records: DataFrame) -> DataFrame:
+    """Add each record's decoded `line_text`, and either its `listing` or the `error_type` of its payload."""
+    text, error_type = _payload_text_and_error()
+    return with_listing(records.withColumn("line_text", text)).withColumn("error_type", error_type)
 
 
-def listings_from_lines(lines: DataFrame) -> DataFrame:
-    """Typed listings from raw zone lines. Lines that are not one JSON object give none."""
-    return object_lines(lines).select(*all_fields(F.col("document")), "processing_date")
+def listings_from_lines(lines: DataFrame, names: tuple[str, ...] = ALL_FIELDS) -> DataFrame:
+    """Typed listings from raw zone lines, whose other columns stay. Only a JSON object gives a row."""
+    parsed = with_listing(lines, names).where(F.col("listing").isNotNull())
+    return parsed.select("listing.*", price_of(F.col("listing")), *lines.drop("line_text").columns)
 
 
 def listings_from_records(records: DataFrame) -> DataFrame:
-    """record_id, arrived_at and the report fields of every sound stream record, in batch or streaming."""
-    opened = with_parsed(records, "payload", open_payload(F.col("data_b64")))
-    sound = opened.where(F.col("payload.error_type").isNull())
-    return sound.select("record_id", "arrived_at", *report_fields(F.col("payload.document")))
+    """record_id, arrived_at and the report columns of every sound stream record, in batch or streaming."""
+    sound = open_payloads(records).where(F.col("listing").isNotNull())
+    return sound.select("record_id", "arrived_at", *report_columns(F.col("listing")))
 
 
 def listings_from_table(table: DataFrame) -> DataFrame:
@@ -56,4 +92,5 @@ def resolve_prices(lines: DataFrame) -> DataFrame:
     document = F.col("document")
     kind = written_kind(field(document, PRICE_FIELD), F.lit(PRICE_FIELD), F.col("line_text"))
     source_kind = F.coalesce(kind, F.lit("missing")).alias("source_kind")
-    return object_lines(lines).select("object_name", "line_no", source_kind, listing_price(document))
+    price = price_of(listing_of(document, [PRICE_FIELD]))
+    return object_lines(lines).select("object_name", "line_no", source_kind, price)

@@ -3,63 +3,73 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listing_lake.functions.binding import let
 from listing_lake.functions.clock import utc_date
 from listing_lake.functions.json_edits import set_field
-from listing_lake.functions.json_values import parse_value, string_field
-from listing_lake.functions.listing import PRICE_FIELD, listing_price
-from listing_lake.functions.payload import result_of, stamp_payload
+from listing_lake.functions.json_values import field, parse_value, skim_object
+from listing_lake.functions.listing import PRICE_FIELD
+from listing_lake.functions.payload import result_of, stamp_payload, verdict
+from listing_lake.functions.prices import parse_price
 from listing_lake.operators.parsing import with_parsed
 from listing_lake.operators.reuse import cached
 
 
 @dataclass(frozen=True)
-class Processor:
-    """A named step of delivery.
+class RecordProcessor:
+    """A step that judges each record by itself: `judge` gives a column made with `payload.verdict`.
 
-    `apply` gets the records that every earlier step has passed. Besides the stream's columns they have
-    `clock` and `line_text`, the JSON line made so far, which is null for the first step. It returns the
-    same rows, having set `line_text` to what should land or `error_type` to why a record is refused.
+    Besides the stream's columns it can use `clock` and `line_text`, the JSON line that the steps
+    before have made, which is null for the first. A chain of these steps is a single pass.
+    """
+
+    name: str
+    judge: Callable[[], Column]
+
+
+@dataclass(frozen=True)
+class BatchProcessor:
+    """A step that needs the batch as a DataFrame, for example to join it or to group it.
+
+    `apply` gets the same columns as a `RecordProcessor`. It returns the same rows, having set
+    `line_text` to what should land or `error_type` to why a record is refused.
     """
 
     name: str
     apply: Callable[[DataFrame], DataFrame]
 
 
-def with_verdict(records: DataFrame, verdict: Column) -> DataFrame:
-    """Set a processor's two output columns from `verdict`, a struct of `line` and `error_type`."""
-    judged = with_parsed(records, "verdict", verdict)
-    outputs = {"line_text": F.col("verdict.line"), "error_type": F.col("verdict.error_type")}
-    return judged.withColumns(outputs).drop("verdict")
+Processor = RecordProcessor | BatchProcessor
 
 
-def _transform(records: DataFrame) -> DataFrame:
-    return with_verdict(records, stamp_payload(F.col("data_b64"), F.col("clock")))
+@cache
+def _transform() -> Column:
+    return stamp_payload(F.col("data_b64"), F.col("clock"))
 
 
-def _require_price(records: DataFrame) -> DataFrame:
-    def verdict(document: Column, price: Column) -> Column:
-        line = F.col("line_text")
-        is_text = string_field(document, PRICE_FIELD).isNotNull()
-        numeric = F.when(is_text, set_field(line, document, PRICE_FIELD, price.cast("string"))).otherwise(line)
-        return F.struct(numeric.alias("line"), F.when(price.isNull(), "no_price").alias("error_type"))
+@cache
+def _require_price() -> Column:
+    line = F.col("line_text")
 
-    def judge(document: Column) -> Column:
-        return let(listing_price(document), lambda price: verdict(document, price))
+    def rewrite(document: Column) -> Column:
+        price = parse_price(field(document, PRICE_FIELD, "string"))
+        rewritten = set_field(line, document, PRICE_FIELD, price.cast("string"))
+        return verdict(F.when(price.isNotNull(), rewritten), F.when(price.isNull(), "no_price"))
 
-    return with_verdict(records, let(parse_value(F.col("line_text")), judge))
+    is_number = F.abs(skim_object(line, StructType().add(PRICE_FIELD, "double"))[PRICE_FIELD]) < float("inf")
+    return F.when(is_number, verdict(line, F.lit(None))).otherwise(let(parse_value(line), rewrite))
 
 
 # Passes base64 of one UTF-8 JSON object and stamps it.
-TRANSFORM = Processor("transform", _transform)
+TRANSFORM = RecordProcessor("transform", _transform)
 
 # Passes a listing that has a price, and writes that price as a number.
-REQUIRE_PRICE = Processor("require_price", _require_price)
+REQUIRE_PRICE = RecordProcessor("require_price", _require_price)
 
 DEFAULT_PROCESSORS = (TRANSFORM,)
 
@@ -70,41 +80,40 @@ def processed(
 ) -> Iterator[DataFrame]:
     """Run a batch of records through `processors`, and lend the block one outcome per record.
 
-    An outcome has the record's own columns, with `data_b64` as it arrived, and clock, result,
-    processing_date, line_text, error_type and failed_in. What lies between two processors is cached for
-    the length of the block, so each of them runs once although its output goes two ways.
+    A processor judges only the records that all before it have passed. An outcome has the record's own
+    columns, with `data_b64` as it arrived, and clock, result, processing_date, line_text, error_type
+    and failed_in. The batch is cached, for the length of the block, wherever it has to be split.
     """
-    if not processors:
-        raise ValueError("Delivery needs at least one processor.")
-    nothing = F.lit(None).cast("string")
-    current = records.withColumns(
-        {
-            "original_b64": F.col("data_b64"),
-            "clock": F.current_timestamp() if clock is None else clock,
-            "line_text": nothing,
-            "error_type": nothing,
-        }
-    )
-    columns, passed = current.columns, F.col("error_type").isNull()
+    start = dict.fromkeys(["line_text", "error_type", "failed_in"], F.lit(None).cast("string"))
+    start |= {"original_b64": F.col("data_b64"), "clock": F.current_timestamp() if clock is None else clock}
+    batch = records.withColumns(start)
+    columns, passing = batch.columns, F.col("error_type").isNull()
     with ExitStack() as caches:
-        finished = []
-        for processor in processors[:-1]:
-            output = caches.enter_context(cached(processor.apply(current).select(columns)))
-            finished.append(output.where(~passed).withColumn("last_step", F.lit(processor.name)))
-            current = output.where(passed)
-        last = processors[-1]
-        finished.append(last.apply(current).select(*columns, F.lit(last.name).alias("last_step")))
-        yield _outcomes(reduce(DataFrame.unionByName, finished))
+        for place, processor in enumerate(processors):
+            if isinstance(processor, RecordProcessor):
+                judged = F.when(passing, processor.judge()).otherwise(verdict(F.lit(None), F.col("error_type")))
+                batch = with_verdict(with_parsed(batch, "verdict", judged))
+            elif place == 0:
+                batch = processor.apply(batch).select(columns)
+            else:
+                caches.enter_context(cached(batch))
+                batch = processor.apply(batch.where(passing)).select(columns).unionByName(batch.where(~passing))
+            batch = batch.withColumn("failed_in", F.coalesce("failed_in", F.when(~passing, processor.name)))
+        yield _outcomes(batch)
+
+
+def with_verdict(judged: DataFrame) -> DataFrame:
+    """Unpack the column `verdict` into `line_text` and `error_type`."""
+    return judged.withColumns({name: F.col("verdict")[name] for name in ("line_text", "error_type")}).drop("verdict")
 
 
-def _outcomes(finished: DataFrame) -> DataFrame:
+def _outcomes(batch: DataFrame) -> DataFrame:
     error_type = F.coalesce("error_type", F.when(F.col("line_text").isNull(), "no_output"))
     described = {
         "data_b64": F.col("original_b64"),
-        "processing_date": F.when(error_type.isNull(), utc_date(F.col("clock"))),
         "error_type": error_type,
         "result": result_of(error_type),
-        "failed_in": F.when(error_type.isNotNull(), F.col("last_step")),
+        "processing_date": F.when(error_type.isNull(), utc_date(F.col("clock"))),
         "line_text": F.when(error_type.isNull(), F.col("line_text")),
     }
-    return finished.withColumns(described).drop("original_b64", "last_step")
+    return batch.withColumns(described).drop("original_b64")

@@ -7,7 +7,7 @@ from listing_lake.functions.binding import let
 from listing_lake.functions.encoding import encode_base64
 from listing_lake.functions.json_edits import shield_numbers, unshield, write_json
 from listing_lake.functions.json_values import field, is_object, parse_array
-from listing_lake.functions.listing import BRAND_FIELD, report_fields
+from listing_lake.functions.listing import BRAND_FIELD, ID_FIELD, OPSYS_FIELD, PRICE_FIELD, listing_of, report_columns
 from listing_lake.operators.parsing import with_parsed
 from listing_lake.session import allow_repeated_names
 
@@ -29,7 +29,8 @@ def _elements(uploads: DataFrame, text: Column) -> DataFrame:
 def scan_uploads(uploads: DataFrame) -> DataFrame:
     """The report fields of every listing in the uploads. Unreadable files and other elements give no row."""
     listings = _elements(uploads, F.col("json_text")).where(is_object(F.col("element")))
-    return listings.select("uploaded_at", "file_id", "element_no", *report_fields(F.col("element")))
+    typed = listings.withColumn("listing", listing_of(F.col("element"), [ID_FIELD, BRAND_FIELD, OPSYS_FIELD, PRICE_FIELD]))
+    return typed.select("uploaded_at", "file_id", "element_no", *report_columns(F.col("listing")))
 
 
 def offer_records(uploads: DataFrame, run_id: str, clock: Column) -> DataFrame:

@@ -13,7 +13,7 @@ def with_evaluated(frame: DataFrame, name: str, column: Column) -> DataFrame:
     The optimizer pushes a filter below a projection by copying the projected expression into it. It
     cannot do so with the output of a generator, while filters on other columns still reach the scan.
     """
-    return frame.withColumn(name, F.explode(F.array(column)))
+    return frame.withColumn(name, column).withColumn(name, F.explode(F.array(name)))
 
 
 @contextmanager

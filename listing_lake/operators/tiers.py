@@ -19,16 +19,18 @@ def split_into_tiers(listings: DataFrame, tiers: int = 5, max_passes: int = 20)
     def start_places(size: Column) -> list[Column]:
         return [F.ceil(size * (2 * tier - 1) / (2 * tiers)) for tier in range(1, tiers + 1)]
 
+    figures = [
+        F.sum("weight").alias("row_count"),
+        weighted_mean(log_price).alias("center"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    ]
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int").alias("tier")
+
     def assign(centers: dict[int, float]) -> DataFrame:
         ordered = F.lit([centers[tier] for tier in sorted(centers)]).cast("array<double>")
-        distances = F.array(*(F.abs(log_price - F.get(ordered, index)) for index in range(tiers)))
-        nearest = F.array_position(distances, F.array_min(distances)).cast("int")
-        return histogram.groupBy(nearest.alias("tier")).agg(
-            F.sum("weight").alias("row_count"),
-            weighted_mean(log_price).alias("center"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
+        distances = F.transform(ordered, lambda center: F.abs(log_price - center))
+        return histogram.withColumn("distances", distances).groupBy(nearest).agg(*figures)
 
     centers = dict(prices_at(histogram, [], start_places).select("place_no", log_price).collect())
     assignment, ranges = assign(centers), None

@@ -13,7 +13,7 @@ from listing_lake.operators.parsing import with_parsed
 def _answer(record_id: Column, data_b64: Column, clock: Column) -> Column:
     def describe(outcome: Column) -> Column:
         passed = outcome["error_type"].isNull()
-        encoded = encode_base64(F.concat(outcome["line"], F.lit("\n")))
+        encoded = encode_base64(F.concat(outcome["line_text"], F.lit("\n")))
         return F.struct(
             record_id.alias("record_id"),
             result_of(outcome["error_type"]).alias("result"),

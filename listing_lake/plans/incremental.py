@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.functions.listing import report_fields
+from listing_lake.functions.listing import REPORT_FIELDS
 from listing_lake.lake import Lake
 from listing_lake.operators.latest import latest_listings
-from listing_lake.operators.parsing import object_lines
+from listing_lake.operators.parsing import listings_from_lines
 from listing_lake.operators.reports import (
     BRAND_TOTALS_SCHEMA,
     brand_totals,
@@ -42,7 +42,7 @@ class RunningBrandReport:
             self._totals.commit(brand_totals(listings, added=True), version=batch_id + 1)
 
         if files.exists(self._spark, self._zone):
-            listings = object_lines(zones.watch_lines(self._spark, self._zone)).select(report_fields(F.col("document")))
+            listings = listings_from_lines(zones.watch_lines(self._spark, self._zone), REPORT_FIELDS)
             start_batches(listings, add, self._state, UNTIL_CAUGHT_UP).awaitTermination()
 
     def write(self, output_path: str, run_date: date | None = None) -> None:

@@ -1,9 +1,12 @@
 """What delivery, backfill and replay have in common: process a batch of records and write its lines."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from listing_lake.operators.processors import DEFAULT_PROCESSORS, Processor, processed
 from listing_lake.operators.reuse import cached
@@ -11,6 +14,9 @@ from listing_lake.sources.commits import DESTINATION
 from listing_lake.sources.line_files import FILE_BYTES, write_lines, write_packed_lines
 from listing_lake.sources.zones import Receipts, route
 
+_RECORDS_MEASURED = 1000
+_STAMP_BYTES = 50
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -33,12 +39,18 @@ class Landing:
     def write(self, records: DataFrame, staging: str) -> None:
         """Write the lines for `records` below `staging`, in one folder per destination."""
         with processed(records, self.processors, self.clock) as outcomes:
-            self.write_outcomes(outcomes, staging)
+            self.write_outcomes(outcomes, staging, like=records)
 
-    def write_outcomes(self, outcomes: DataFrame, staging: str) -> None:
+    def write_outcomes(self, outcomes: DataFrame, staging: str, like: DataFrame) -> None:
+        """Write the lines for `outcomes`. A glance at the records in `like` tells how many fill a file."""
         lines = route(outcomes, self.receipts)
         if self.pack_files:
             with cached(lines):
                 write_packed_lines(lines, staging, DESTINATION, self.file_bytes)
         else:
-            write_lines(lines, staging, DESTINATION, self.file_bytes)
+            write_lines(lines, staging, DESTINATION, math.ceil(self.file_bytes / _typical_line_bytes(like)))
+
+
+def _typical_line_bytes(records: DataFrame) -> float:
+    encoded = [size or 0 for (size,) in records.select(F.octet_length("data_b64")).take(_RECORDS_MEASURED)]
+    return fmean(encoded or [0]) * 3 / 4 + _STAMP_BYTES

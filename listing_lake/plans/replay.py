@@ -7,12 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions.binding import let
-from listing_lake.functions.json_values import parse_value
-from listing_lake.functions.listing import ID_FIELD, listing_field, listing_price
+from listing_lake.functions.listing import ID_FIELD, PRICE_FIELD, parse_listing, price_of
 from listing_lake.functions.payload import OK
 from listing_lake.lake import Lake
 from listing_lake.operators.processors import DEFAULT_PROCESSORS, Processor, processed
-from listing_lake.operators.reuse import cached
 from listing_lake.plans.landing import Landing
 from listing_lake.sources.commits import Outbox
 from listing_lake.sources.zones import Receipts, read_receipts
@@ -48,8 +46,8 @@ def replay(
     pending = latest_filings(filings).join(earlier.where(F.col("result") == OK), "record_id", "left_anti")
     landing = Landing(receipts=_receipts())
     with processed(pending, processors, clock) as outcomes:
-        with cached(outcomes.join(earlier, ["record_id", "error_type"], "left_anti")) as news:
-            outbox.send(uuid4().hex, lambda staging: landing.write_outcomes(news, staging))
+        news = outcomes.join(earlier, ["record_id", "error_type"], "left_anti")
+        outbox.send(uuid4().hex, lambda staging: landing.write_outcomes(news, staging, like=filings))
 
 
 def replay_receipts(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -59,7 +57,7 @@ def replay_receipts(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def _receipts() -> Receipts:
     landed = let(
-        parse_value(F.col("line_text")),
-        lambda document: F.struct(listing_field(document, ID_FIELD), listing_price(document)),
+        parse_listing(F.col("line_text"), [ID_FIELD, PRICE_FIELD]),
+        lambda listing: F.struct(listing["laptop_id"].alias("laptop_id"), price_of(listing)),
     )
     return Receipts(_JOB, ["record_id", "filings", "result", "error_type", "processing_date", landed.alias("landed")])

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions.clock import parse_stamp
-from listing_lake.functions.listing import FIELD_TYPES, STAMP_FIELD, all_fields
-from listing_lake.operators.parsing import with_document
+from listing_lake.functions.listing import ALL_FIELDS, FIELD_TYPES, STAMP_FIELD, price_of
+from listing_lake.operators.parsing import with_listing
 from listing_lake.sources import files
 from listing_lake.sources.commits import WriteOnce
 from listing_lake.sources.line_files import FILE_BYTES, write_packed_lines
@@ -45,10 +45,10 @@ def convert_to_parquet(lines: DataFrame, target: str) -> None:
     One pass fills two tables. `outcome=stored` has a column for every known field, and `line_text`
     keeps all the others. `outcome=quarantined` has the lines that are no JSON object, unchanged.
     """
-    document = F.col("document")
-    outcome = F.when(document.isNotNull(), STORED).otherwise(QUARANTINED).alias("outcome")
-    typed = with_document(lines).select(
-        "object_name", "line_no", *all_fields(document), "line_text", outcome, "processing_date"
+    listing = F.col("listing")
+    outcome = F.when(listing.isNotNull(), STORED).otherwise(QUARANTINED).alias("outcome")
+    typed = with_listing(lines, ALL_FIELDS).select(
+        "object_name", "line_no", "listing.*", price_of(listing), "line_text", outcome, "processing_date"
     )
     stamped = typed.withColumn(STAMP_FIELD, parse_stamp(F.col(STAMP_FIELD)))
     stamped.write.parquet(target, partitionBy=["outcome", "processing_date"], compression="snappy")

@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.binding import let
 from listing_lake.functions.clock import utc_midnight
-from listing_lake.functions.json_values import members, parse_value
-from listing_lake.functions.listing import STAMP_FIELD, listing_field, listing_price, report_fields
+from listing_lake.functions.json_values import field_count
+from listing_lake.functions.listing import PRICE_FIELD, parse_listing, price_of, report_columns
 from listing_lake.lake import Lake
 from listing_lake.operators.audits import landed_by_date
 from listing_lake.operators.buffering import buffered_transform
-from listing_lake.operators.parsing import with_document
+from listing_lake.operators.parsing import with_listing
 from listing_lake.operators.processors import REQUIRE_PRICE, TRANSFORM
 from listing_lake.plans.backfill import backfill
 from listing_lake.plans.landing import Landing
 from listing_lake.plans.replay import replay, replay_receipts
 from listing_lake.queries import common_sql as sql
 from listing_lake.queries.dates import REDO_DATE, REPORT_DATE, RESTART_DATE
-from listing_lake.sources.snapshot import read_table, scratch_lake, watch_records
+from listing_lake.sources.snapshot import read_for_parsing, read_table, scratch_lake, watch_records
 from listing_lake.sources.stream import watch_stream
 from listing_lake.sources.zones import Receipts, read_errors, read_lines, read_receipts
 from listing_lake.streaming.delivery import start_delivery
@@ -37,12 +37,11 @@ def _delivered(spark: SparkSession, snapshot: str, drop_redeliveries: bool = Fal
 
 def deliver_stream(spark: SparkSession, snapshot: str) -> DataFrame:
     """Deliver the stream, and describe every line that the raw zone then holds."""
-    document = F.col("document")
-    return with_document(read_lines(spark, _delivered(spark, snapshot).raw_zone)).select(
+    return with_listing(read_lines(spark, _delivered(spark, snapshot).raw_zone)).select(
         "processing_date",
-        listing_field(document, STAMP_FIELD),
-        *report_fields(document),
-        F.size(members(document)).alias("field_count"),
+        "listing.processed_at",
+        *report_columns(F.col("listing")),
+        field_count(F.col("line_text")).alias("field_count"),
     )
 
 
@@ -72,7 +71,7 @@ def deliver_stream_restart(spark: SparkSession, snapshot: str) -> DataFrame:
 
     is_early = F.col("arrived_at") < utc_midnight(RESTART_DATE)
     for arrival in (is_early, ~is_early):
-        read_table(spark, snapshot, "stream_records").where(arrival).write.parquet(lake.stream, mode="append")
+        read_for_parsing(spark, snapshot, "stream_records").where(arrival).write.parquet(lake.stream, mode="append")
         deliver()
     deliver()
 
@@ -105,7 +104,7 @@ def buffered_delivery(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def processor_chain(spark: SparkSession, snapshot: str) -> DataFrame:
     """Deliver the stream through the transform and a price check, and tell what became of each record."""
-    price = let(parse_value(F.col("line_text")), listing_price).alias("price")
+    price = let(parse_listing(F.col("line_text"), [PRICE_FIELD]), price_of).alias("price")
     receipts = Receipts("delivery", ["record_id", "result", "failed_in", price])
     lake = _delivered(spark, snapshot, processors=[TRANSFORM, REQUIRE_PRICE], receipts=receipts)
     return read_receipts(spark, lake, receipts.name, "record_id string, result string, failed_in string, price double")
@@ -137,7 +136,7 @@ STREAM_DROP_REDELIVERIES_SQL = f"""
 def backfill_raw_zone(spark: SparkSession, snapshot: str) -> DataFrame:
     """Land the whole backlog in batch, redo one date, and give each date folder's lines and stamps."""
     lake = scratch_lake(spark, "backfill")
-    backlog = read_table(spark, snapshot, "stream_records")
+    backlog = read_for_parsing(spark, snapshot, "stream_records")
     backfill(backlog, lake)
     backfill(backlog, lake, REDO_DATE, REDO_DATE)
     return landed_by_date(read_lines(spark, lake.raw_zone)).drop("price_sum")

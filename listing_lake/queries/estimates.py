@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listing_lake.lake import RAW_TABLE
 from listing_lake.learning.features import is_held_out
 from listing_lake.learning.opsys_model import known_opsys, predict_opsys
 from listing_lake.learning.price_effects import price_effects
 from listing_lake.learning.price_model import predict_prices
 from listing_lake.learning.segments import segment_market
 from listing_lake.operators import sketches
+from listing_lake.operators.parsing import listings_from_table
 from listing_lake.sources.scratch import materialize
-from listing_lake.sources.snapshot import read_listings
+from listing_lake.sources.snapshot import read_for_parsing, read_listings
 
 
 def approx_distinct_models(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -38,20 +40,24 @@ def brand_opsys_price_effects(spark: SparkSession, snapshot: str) -> DataFrame:
     return price_effects(read_listings(spark, snapshot))
 
 
+def _listings_to_score(spark: SparkSession, snapshot: str) -> DataFrame:
+    return listings_from_table(read_for_parsing(spark, snapshot, RAW_TABLE))
+
+
 def learn_listing_price(spark: SparkSession, snapshot: str) -> DataFrame:
     """An estimated price for every listing, from a model that has not seen the `held_out` laptops."""
-    listings = read_listings(spark, snapshot).withColumn("held_out", is_held_out())
+    listings = _listings_to_score(spark, snapshot).withColumn("held_out", is_held_out())
     predicted = predict_prices(listings.where("NOT held_out"), listings)
     return predicted.select("laptop_id", "processed_at", "price", "held_out", "predicted_price")
 
 
 def learn_missing_opsys(spark: SparkSession, snapshot: str) -> DataFrame:
     """A likely system for every listing, from a model that has not seen the `held_out` laptops."""
-    listings = read_listings(spark, snapshot).withColumn("held_out", is_held_out())
+    listings = _listings_to_score(spark, snapshot).withColumn("held_out", is_held_out())
     predicted = predict_opsys(listings.where("NOT held_out"), listings)
     return predicted.select("laptop_id", "processed_at", known_opsys(), "held_out", "predicted_opsys")
 
 
 def learn_market_segments(spark: SparkSession, snapshot: str) -> DataFrame:
     """Market segments learnt from hardware and price, with each brand's presence and prices in them."""
-    return segment_market(read_listings(spark, snapshot))
+    return segment_market(_listings_to_score(spark, snapshot))

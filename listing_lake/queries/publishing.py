@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions.clock import utc_midnight
+from listing_lake.functions.json_values import field_count
 from listing_lake.operators.latest import compare_feed
 from listing_lake.operators.publishing import account_for, describe_uploads, scan_uploads
 from listing_lake.plans.publish import publish_folder
@@ -38,8 +39,8 @@ SCAN_LISTING_FILES_SQL = f"SELECT file_id, element_no, laptop_id, company, opsys
 def publish_listings(spark: SparkSession, snapshot: str) -> DataFrame:
     """Publish the uploaded files, and list the messages that the stream then holds."""
     messages = _published(spark, snapshot).withColumn("message", F.unbase64("data_b64").cast("string"))
-    field_count = F.size(F.json_object_keys("message")).alias("field_count")
-    return messages.select("file_id", "element_no", "partition_key", "message", field_count)
+    fields = field_count(F.col("message")).alias("field_count")
+    return messages.select("file_id", "element_no", "partition_key", "message", fields)
 
 
 def publish_accounting(spark: SparkSession, snapshot: str) -> DataFrame:

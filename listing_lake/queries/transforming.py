@@ -7,17 +7,17 @@ from listing_lake.operators import transform
 from listing_lake.operators.audits import error_causes, key_load
 from listing_lake.queries import common_sql as sql
 from listing_lake.sources.scratch import materialize
-from listing_lake.sources.snapshot import read_table
+from listing_lake.sources.snapshot import read_for_parsing
 
 
 def transform_records(spark: SparkSession, snapshot: str) -> DataFrame:
     """The transform's answer to every stream record, stamped with its time of arrival."""
-    return transform.transform_records(read_table(spark, snapshot, "stream_records"), F.col("arrived_at"))
+    return transform.transform_records(read_for_parsing(spark, snapshot, "stream_records"), F.col("arrived_at"))
 
 
 def transform_event_batches(spark: SparkSession, snapshot: str) -> DataFrame:
     """Write the response to each call of the transform, and summarize the stored responses."""
-    responses = transform.answer_calls(read_table(spark, snapshot, "transform_events"))
+    responses = transform.answer_calls(read_for_parsing(spark, snapshot, "transform_events"))
     return transform.summarize_responses(materialize(responses, "responses"))
 
 
@@ -37,7 +37,7 @@ TRANSFORM_EVENT_BATCHES_SQL = f"""
 
 def partition_key_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each partition key's share of the stream, its redeliveries, and what passes, fails or is mis-keyed."""
-    return key_load(read_table(spark, snapshot, "stream_records"))
+    return key_load(read_for_parsing(spark, snapshot, "stream_records"))
 
 
 PARTITION_KEY_LOAD_SQL = f"""
@@ -51,7 +51,7 @@ PARTITION_KEY_LOAD_SQL = f"""
 
 def error_zone_summary(spark: SparkSession, snapshot: str) -> DataFrame:
     """Why records lie in the error zone, by day and folder, and how many a replay would recover."""
-    return error_causes(read_table(spark, snapshot, "error_records"))
+    return error_causes(read_for_parsing(spark, snapshot, "error_records"))
 
 
 ERROR_ZONE_SUMMARY_SQL = f"""

@@ -1,9 +1,13 @@
 """Folder operations through Hadoop, so that they work on every file system that Spark can read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+MEGABYTE = 1024 * 1024
+
+_TOO_FEW_SPLITS = range(MEGABYTE // 4, 32 * MEGABYTE)
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -73,6 +77,20 @@ def read_folder(
     return spark.read.load(paths, file_format, schema, **options)
 
 
+def on_all_cores(rows: DataFrame, path: str, share: Column) -> DataFrame:
+    """Deal `rows` out by the integer `share` if `path`, their source, is one file of a few megabytes.
+
+    Spark would give such a file to one or two tasks, however costly its rows are to parse. A folder or
+    a larger file already has enough splits, and is not shuffled.
+    """
+    spark = rows.sparkSession
+    system, target = _resolve(spark, path)
+    status = system.getFileStatus(target)
+    if status.isFile() and status.getLen() in _TOO_FEW_SPLITS:
+        return rows.repartitionById(min(spark.sparkContext.defaultParallelism, 64), share)
+    return rows
+
+
 def watch(spark: SparkSession, schema: str, file_format: str) -> DataStreamReader:
     """A reader of arriving files that, unlike Spark's default, does not skip those over a week old."""
     return spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")

@@ -19,7 +19,7 @@ _LOOSE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 def read_input_files(spark: SparkSession, folder: str, bundled: bool = False) -> DataFrame:
     """One row per upload in `folder`."""
     if bundled:
-        return spark.read.schema(UPLOAD_SCHEMA).parquet(folder)
+        return files.on_all_cores(spark.read.schema(UPLOAD_SCHEMA).parquet(folder), folder, F.hash("file_id"))
     return _from_loose(spark.read.format("binaryFile").load(folder, recursiveFileLookup=True))
 
 

@@ -1,23 +1,17 @@
 """Writing the column `line_text` as text files of a chosen size, in one folder per value of a column."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEGABYTE = 1024 * 1024
-FILE_BYTES = 64 * MEGABYTE
-
-LineWriter = Callable[[DataFrame, str, str, int], None]
+from listing_lake.sources.files import MEGABYTE
 
-_LINES_MEASURED = 1000
+FILE_BYTES = 64 * MEGABYTE
 
 
-def write_lines(lines: DataFrame, target: str, by: str, file_bytes: int = FILE_BYTES) -> None:
-    """Write without a shuffle: each task fills files of its own, up to about `file_bytes` each."""
-    sizes = [size for (size,) in lines.select(F.octet_length("line_text") + 1).take(_LINES_MEASURED)]
-    if sizes:
-        _write(lines, target, by, lines_per_file=max(1, file_bytes * len(sizes) // sum(sizes)))
+def write_lines(lines: DataFrame, target: str, by: str, lines_per_file: int = 0) -> None:
+    """Write without a shuffle: each task fills files of its own, closing one at `lines_per_file` if given."""
+    writer = lines.select(by, "line_text").write.option("maxRecordsPerFile", lines_per_file)
+    writer.mode("append").partitionBy(by).text(target)
 
 
 def write_packed_lines(lines: DataFrame, target: str, by: str, file_bytes: int = FILE_BYTES) -> None:
@@ -36,9 +30,4 @@ def write_packed_lines(lines: DataFrame, target: str, by: str, file_bytes: int =
     if task_count:
         tasks = F.create_map(*tasks_of)[folder]
         task = tasks["first"] + F.pmod(F.hash(*lines.columns), tasks["count"])
-        _write(lines.repartitionById(task_count, task), target, by, lines_per_file=0)
-
-
-def _write(lines: DataFrame, target: str, by: str, lines_per_file: int) -> None:
-    writer = lines.select(by, "line_text").write.option("maxRecordsPerFile", lines_per_file)
-    writer.partitionBy(by).text(target)
+        write_lines(lines.repartitionById(task_count, task), target, by)

@@ -1,11 +1,15 @@
 """A snapshot of a lake: a folder with one Parquet table for what waits at each stage."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampType
 
+from listing_lake.functions.clock import utc_date
 from listing_lake.lake import RAW_TABLE, Lake
 from listing_lake.operators.parsing import listings_from_table
-from listing_lake.sources import catalog
+from listing_lake.sources import catalog, files
 from listing_lake.sources.input_files import UPLOAD_SCHEMA
+from listing_lake.sources.line_files import write_lines
 from listing_lake.sources.scratch import scratch_folder
 from listing_lake.sources.stream import RECORD_SCHEMA, watch_stream
 
@@ -33,6 +37,11 @@ def read_table(spark: SparkSession, snapshot: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(snapshot, table))
 
 
+def read_for_parsing(spark: SparkSession, snapshot: str, table: str) -> DataFrame:
+    """`read_table` for work that costs far more per row than reading does."""
+    return _on_all_cores(read_table(spark, snapshot, table), snapshot, table)
+
+
 def read_listings(spark: SparkSession, snapshot: str) -> DataFrame:
     """The cataloged listings, with `price` resolved to a double."""
     return listings_from_table(read_table(spark, snapshot, RAW_TABLE))
@@ -41,7 +50,15 @@ def read_listings(spark: SparkSession, snapshot: str) -> DataFrame:
 def watch_records(spark: SparkSession, snapshot: str) -> DataFrame:
     """The undelivered records as a stream."""
     # A streaming path must be a folder or a pattern, and the table may be a single file.
-    return watch_stream(spark, table_path(snapshot, "{stream_records}"))
+    records = watch_stream(spark, table_path(snapshot, "{stream_records}"))
+    return _on_all_cores(records, snapshot, "stream_records")
+
+
+def _on_all_cores(rows: DataFrame, snapshot: str, table: str) -> DataFrame:
+    """Every table has one date or time column. Sharing out by day keeps files few in date folders."""
+    (time,) = (field for field in rows.schema if field.dataType in (DateType(), TimestampType()))
+    day = F.col(time.name) if time.dataType == DateType() else utc_date(F.col(time.name))
+    return files.on_all_cores(rows, table_path(snapshot, table), F.unix_date(day))
 
 
 def scratch_lake(spark: SparkSession, purpose: str, database: str | None = None) -> Lake:
@@ -59,5 +76,4 @@ def cataloged_lake(spark: SparkSession, snapshot: str, purpose: str) -> Lake:
 
 def restore_lines(lines: DataFrame, lake: Lake) -> None:
     """Put lines of a snapshot back into the date folders of a raw zone."""
-    writer = lines.select("processing_date", "line_text").write.mode("append")
-    writer.partitionBy("processing_date").text(lake.raw_zone)
+    write_lines(lines, lake.raw_zone, "processing_date")

@@ -1,5 +1,7 @@
 """Delivery: from the stream, through the processors, into the raw zone or the error zone."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,7 +32,8 @@ def start_delivery(
     outbox = Outbox(records.sparkSession, f"{state}/staged", lake.root)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        # Landing looks at a batch twice, and a stateful one must be computed only once.
+        with cached(batch) if drop_redeliveries else nullcontext():
             outbox.send(str(batch_id), lambda staging: landing.write(batch, staging))
 
     if drop_redeliveries:

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.functions.clock import interval_start
-from listing_lake.functions.payload import payload_error
-from listing_lake.operators.parsing import with_parsed
+from listing_lake.operators.parsing import open_payloads
 from listing_lake.streaming.live_table import LiveAggregate, LiveTable
 
 INTERVAL_SECONDS = 60
@@ -22,13 +21,13 @@ class DeliveryHealth(LiveAggregate):
     )
 
     def _prepare(self, records: DataFrame) -> DataFrame:
-        checked = with_parsed(records, "error_type", payload_error(F.col("data_b64")))
+        failed_count = F.count_if(F.col("listing").isNull())
         minute_start = interval_start(F.col("arrived_at"), INTERVAL_SECONDS).alias("minute_start")
-        return checked.groupBy(minute_start).agg(
+        return open_payloads(records).groupBy(minute_start).agg(
             F.count("*").alias("record_count"),
             F.sum(F.coalesce(F.octet_length("data_b64"), F.lit(0))).alias("encoded_bytes"),
-            F.count("error_type").alias("failed_count"),
-            (F.count("error_type") / F.count("*")).alias("failed_share"),
+            failed_count.alias("failed_count"),
+            (failed_count / F.count("*")).alias("failed_share"),
         )
 
 

@@ -27,6 +27,11 @@ OBJECTS = [
     '{"laptop_id":8,"Price_euros":123456789012345678901234567890}',
     '{"laptop_ID":-0,"Price_euros":1e30}',
     '{"Price_euros":null,"processing_date":"hidden","_corrupt_record":1}',
+    '{"_seal":"x","_rejected":"y","laptop_ID":3}',
+    '{"_seal":1,"_rejected":null,"Company":"true","OpSys":"12"}',
+    '{"Company":1e999,"OpSys":false,"processed_at":-1.5e-7,"Inches":"wide","extra":[]}',
+    '{"laptop_ID":1,"laptop_ID":null,"Company":"a","Company":null,"Price_euros":1,"Price_euros":null}',
+    '{"laptop_ID":"","Inches":"","extra":"","Price_euros":1e999}',
     '{"deep":' + '[{"k":' * 40 + "1" + "}]" * 40 + "}",
 ]
 
@@ -58,6 +63,9 @@ NOT_JSON = [
     '{"a":1},{"a":2}',
     '{"a":1}{"a":2}',
     '{"a":1} // note',
+    '{"a":1,"_seal":0} }',
+    '[{"a":1}',
+    '{"skipped":"\\x","b":[01]}',
     '\ufeff{"a":1}',
 ]
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions import clock, hardware
 from listing_lake.functions.encoding import decode_base64, encode_base64
-from listing_lake.functions.listing import report_fields
+from listing_lake.functions.listing import ALL_FIELDS, REPORT_FIELDS
 from listing_lake.functions.prices import parse_price, register_parse_price
 from listing_lake.functions.text import fold, folded_name
-from listing_lake.operators.parsing import object_lines
+from listing_lake.operators.parsing import listings_from_lines
 from tests import payloads, plain
 from tests.frames import assert_same_rows, frame, rows, utc
 
@@ -71,13 +71,17 @@ def test_long_base64_is_read_and_written_whole(spark):
 
 
 def test_report_fields_are_null_where_missing_or_unfit(spark):
-    texts = payloads.OBJECTS + payloads.NOT_OBJECTS + payloads.NOT_JSON + payloads.random_texts(3000, seed=2)
-    lines = object_lines(frame(spark, enumerate(texts), "line_no int, line_text string"))
-    listings = {number: plain.parsed(text, dict) for number, text in enumerate(texts)}
-    assert_same_rows(
-        lines.select("line_no", *report_fields(F.col("document"))),
-        [(number, *plain.report_fields(found)) for number, found in listings.items() if found is not None],
-    )
+    texts = payloads.OBJECTS + payloads.NOT_OBJECTS + payloads.NOT_JSON + payloads.random_texts(20_000, seed=2)
+    lines = frame(spark, enumerate(texts), "line_no int, line_text string")
+    objects = {number: plain.parsed(text, dict) for number, text in enumerate(texts)}
+    expected = [
+        (number, *plain.report_fields(found), plain.text(found.get("processed_at")))
+        for number, found in objects.items()
+        if found is not None
+    ]
+    for names in (REPORT_FIELDS, ALL_FIELDS):
+        listings = listings_from_lines(lines, names)
+        assert_same_rows(listings.select("line_no", "laptop_id", "company", "opsys", "price", "processed_at"), expected)
 
 
 @pytest.mark.parametrize(
