@@ -1,4 +1,8 @@
-"""Writing JSON without disturbing the values that are only passing through."""
+"""Cutting and changing JSON text without disturbing the values that are only passing through.
+
+Spark writes `NaN` back as a string, and a variant turns `7.0` into `7`. So where text has to be parsed
+and written again, its numbers make the trip as marked strings and come back as they were spelled.
+"""
 
 import json
 
@@ -6,37 +10,49 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from listing_lake.functions.binding import let
-from listing_lake.functions.json_values import STRING_LITERAL, append_member, has_field, members, parse_value
-
-# Numbers that a variant cannot write back: not finite, beyond a double, or longer than a decimal.
-_FRAGILE_NUMBER = r"NaN|-?Infinity|-?(?:0|[1-9]\d*+)(?:\.\d++)?[eE]\+?\d{3,}+|-?[1-9]\d{38,}+"
-_FRAGILE_VALUE = rf"(?:{_FRAGILE_NUMBER})(?=\s*+[,\]}}])"
-_UP_TO_FRAGILE_VALUE = rf'\G((?:{STRING_LITERAL}|[^"\w.+-]++|(?!{_FRAGILE_VALUE})[\w.+-]++)*+)'
+from listing_lake.functions.json_values import (
+    STRING_LITERAL,
+    append_member,
+    has_field,
+    is_object,
+    members,
+    parse_array,
+    parse_value,
+)
+
+_NUMBER = r"(?:NaN|-?Infinity|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+_UP_TO_NUMBER = rf'\G((?:{STRING_LITERAL}|[^"\w.+-]++|(?!{_NUMBER})[\w.+-]++)*+)'
 
 # Two Unicode noncharacters, which are reserved for private marks like this one.
-_SHIELD = "\ufdd0\ufdd1"
+_MARK = "﷐﷑"
+
 
+def _mark_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f"{_UP_TO_NUMBER}({_NUMBER})", f'$1"{_MARK}$2"')
 
-def shield_numbers(text: Column) -> Column:
-    """Turn the numbers that a variant would damage into marked strings, for `write_json` to restore."""
-    shielded = F.regexp_replace(text, f"{_UP_TO_FRAGILE_VALUE}({_FRAGILE_VALUE})", f'$1"{_SHIELD}$2"')
-    may_have_any = text.contains("NaN") | text.contains("Infinity") | text.rlike(r"\d(?:[eE]\+?\d{3}|\d{38})")
-    return F.when(may_have_any, shielded).otherwise(text)
 
+def _restore_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_MARK}([^"]++)"', "$1")
 
-def unshield(text: Column) -> Column:
-    """A string value that was read from shielded JSON, without the mark if it stood for a number."""
-    return F.replace(text, F.lit(_SHIELD))
 
+def split_array(text: Column) -> Column:
+    """The elements of the JSON array in `text`: each object as one line of JSON, and any other as null.
+
+    The result is null if `text` is not exactly one array.
+    """
 
-def write_json(value: Column) -> Column:
-    """`value`, which was parsed from shielded text, as one line of JSON."""
+    def if_object(element: Column) -> Column:
+        return F.when(element.startswith("{"), element)
 
-    def restored(text: Column) -> Column:
-        bare = F.regexp_replace(text, f'"{_SHIELD}([^"]++)"', "$1")
-        return F.when(text.contains(_SHIELD), bare).otherwise(text)
+    def carefully(marked: Column) -> Column:
+        texts, values = parse_array(marked, "string"), parse_array(marked, "variant")
+        return F.zip_with(texts, values, lambda element, value: F.when(is_object(value), _restore_numbers(element)))
 
-    return let(F.to_json(value), restored)
+    # Care is needed for a number that is not finite, and for a string that would pass for an object.
+    needs_care = text.contains("NaN") | text.contains("Infinity") | text.rlike(r"\d[eE]\+?\d{3}")
+    needs_care |= text.contains('"{') | text.contains(r'"\u007')
+    quickly = F.transform(parse_array(text, "string"), if_object)
+    return F.when(needs_care, let(_mark_numbers(text), carefully)).otherwise(quickly)
 
 
 def set_field(text: Column, document: Column, name: str, value_json: Column) -> Column:
@@ -45,10 +61,10 @@ def set_field(text: Column, document: Column, name: str, value_json: Column) ->
     The field is spliced in before the closing brace, so the rest of the text stays as it was sent.
     Only an object that already has the field is taken apart and written again without it.
     """
-    others = F.map_filter(members(let(shield_numbers(text), parse_value)), lambda key, _: key != name)
+    others = F.map_filter(members(let(_mark_numbers(text), parse_value)), lambda key, _: key != name)
     # JSON has no raw line breaks inside strings, so these can only be white space.
     one_line = F.trim(F.regexp_replace(text, r"[\r\n]", ""), F.lit(" \t"))
-    without_field = F.when(has_field(document, name), write_json(others)).otherwise(one_line)
+    without_field = F.when(has_field(document, name), _restore_numbers(F.to_json(others))).otherwise(one_line)
 
     def append(closed: Column) -> Column:
         only_member = F.concat(F.lit(f"{{{json.dumps(name)}:"), value_json, F.lit("}"))

@@ -28,9 +28,9 @@ def parse_object(text: Column) -> Column:
     return let(parse_value(text), lambda value: F.when(is_object(value), value))
 
 
-def parse_array(text: Column) -> Column:
-    """The elements of `text` as an array of variants, or null if it is not one JSON array."""
-    return _parse_whole(text, "array<variant>", lambda seal: F.get(seal, 0).try_cast("bigint"))
+def parse_array(text: Column, element_type: str) -> Column:
+    """The elements in `text`, each as a `variant` or a `string`, or null if it is not one JSON array."""
+    return _parse_whole(text, f"array<{element_type}>", lambda seal: F.get(seal, 0).try_cast("bigint"))
 
 
 def _parse_whole(text: Column, data_type: str, read_seal: Callable[[Column], Column]) -> Column:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.functions.clock import utc_date
-from listing_lake.functions.json_values import parse_value
 from listing_lake.functions.listing import price_of
 from listing_lake.operators.parsing import open_payloads, with_listing
 from listing_lake.operators.publishing import partition_key
@@ -13,9 +12,7 @@ from listing_lake.operators.publishing import partition_key
 def key_load(records: DataFrame) -> DataFrame:
     """Per partition key: its share of the stream, its redeliveries, and what passes, fails or is mis-keyed."""
     is_ok = F.col("listing").isNotNull()
-    # A brand that is no string is null in the listing, but it still gives a key.
-    right_key = F.coalesce("listing.company", partition_key(parse_value(F.col("line_text"))))
-    judged = open_payloads(records).withColumn("is_wrong_key", is_ok & (F.col("partition_key") != right_key))
+    judged = open_payloads(records).withColumn("is_wrong_key", F.col("partition_key") != partition_key())
     all_records = records.select(F.count("*")).scalar()
     keys = judged.groupBy("partition_key").agg(
         F.count("*").alias("record_count"),

@@ -48,5 +48,8 @@ def compare_feed(feed: DataFrame, listings: DataFrame) -> DataFrame:
         .otherwise("repriced")
     )
     return laptops.select(
-        "laptop_id", change_kind.alias("change_kind"), feed_price.alias("feed_price"), catalog_price.alias("catalog_price")
+        "laptop_id",
+        change_kind.alias("change_kind"),
+        feed_price.alias("feed_price"),
+        catalog_price.alias("catalog_price"),
     )

@@ -1,36 +1,41 @@
 """From uploaded JSON array files to listings and to keyed stream records."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.functions.binding import let
 from listing_lake.functions.encoding import encode_base64
-from listing_lake.functions.json_edits import shield_numbers, unshield, write_json
-from listing_lake.functions.json_values import field, is_object, parse_array
-from listing_lake.functions.listing import BRAND_FIELD, ID_FIELD, OPSYS_FIELD, PRICE_FIELD, listing_of, report_columns
-from listing_lake.operators.parsing import with_parsed
-from listing_lake.session import allow_repeated_names
+from listing_lake.functions.json_edits import split_array
+from listing_lake.functions.json_values import field, parse_array, parse_value
+from listing_lake.functions.listing import BRAND_FIELD, REPORT_FIELDS
+from listing_lake.operators.parsing import listings_from_lines, with_listing
 
 # The partition key of a listing that names no brand.
 NO_BRAND = "None"
 
 
-def partition_key(document: Column) -> Column:
-    return F.coalesce(field(document, BRAND_FIELD, "string"), F.lit(NO_BRAND))
+@cache
+def partition_key() -> Column:
+    """The key for a row with `line_text` and its `listing`. A brand that is no string still gives a key."""
+    any_brand = field(parse_value(F.col("line_text")), BRAND_FIELD, "string")
+    return F.when(F.col("listing").isNotNull(), F.coalesce("listing.company", any_brand, F.lit(NO_BRAND)))
+
+
+@cache
+def _split_upload() -> Column:
+    return F.posexplode(split_array(F.col("json_text"))).alias("element_no", "line_text")
 
 
-def _elements(uploads: DataFrame, text: Column) -> DataFrame:
-    """A row for each `element` of each readable upload, with `element_no` counted from 1."""
-    allow_repeated_names(uploads.sparkSession)
-    elements = uploads.select("*", F.posexplode(let(text, parse_array)).alias("index", "element"))
-    return elements.withColumn("element_no", F.col("index") + 1)
+def _elements(uploads: DataFrame) -> DataFrame:
+    """A row per element of each readable upload, with `element_no` from 1 and, for an object, `line_text`."""
+    return uploads.select("*", _split_upload()).withColumn("element_no", F.col("element_no") + 1)
 
 
 def scan_uploads(uploads: DataFrame) -> DataFrame:
     """The report fields of every listing in the uploads. Unreadable files and other elements give no row."""
-    listings = _elements(uploads, F.col("json_text")).where(is_object(F.col("element")))
-    typed = listings.withColumn("listing", listing_of(F.col("element"), [ID_FIELD, BRAND_FIELD, OPSYS_FIELD, PRICE_FIELD]))
-    return typed.select("uploaded_at", "file_id", "element_no", *report_columns(F.col("listing")))
+    listings = listings_from_lines(_elements(uploads), REPORT_FIELDS)
+    return listings.select("uploaded_at", "file_id", "element_no", "laptop_id", "company", "opsys", "price")
 
 
 def offer_records(uploads: DataFrame, run_id: str, clock: Column) -> DataFrame:
@@ -38,12 +43,11 @@ def offer_records(uploads: DataFrame, run_id: str, clock: Column) -> DataFrame:
 
     Record ids start with `run_id`: a retried task repeats them, while publishing again gives new ones.
     """
-    listing = F.when(is_object(F.col("element")), F.col("element"))
-    return _elements(uploads, shield_numbers(F.col("json_text"))).select(
+    return with_listing(_elements(uploads), (BRAND_FIELD,)).select(
         F.concat_ws("/", F.lit(run_id), "file_id", "element_no").alias("record_id"),
-        F.when(listing.isNotNull(), unshield(partition_key(listing))).alias("partition_key"),
+        partition_key().alias("partition_key"),
         clock.alias("arrived_at"),
-        encode_base64(write_json(listing)).alias("data_b64"),
+        encode_base64(F.col("line_text")).alias("data_b64"),
         "file_id",
         "element_no",
     )
@@ -51,8 +55,9 @@ def offer_records(uploads: DataFrame, run_id: str, clock: Column) -> DataFrame:
 
 def describe_uploads(uploads: DataFrame) -> DataFrame:
     """For each upload, a digest of its text and its number of elements, which is null if it is unreadable."""
-    counted = with_parsed(uploads, "elements", F.array_size(parse_array(F.col("json_text"))))
-    return counted.select("file_id", "uploaded_at", F.unhex(F.sha2("json_text", 256)).alias("digest"), "elements")
+    digest = F.unhex(F.sha2("json_text", 256))
+    elements = F.array_size(parse_array(F.col("json_text"), "string"))
+    return uploads.select("file_id", "uploaded_at", digest.alias("digest"), elements.alias("elements"))
 
 
 def account_for(described: DataFrame, published: DataFrame) -> DataFrame:
