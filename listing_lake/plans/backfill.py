@@ -36,11 +36,11 @@ def backfill(
 
     run = f"{lake.state('backfill')}/{uuid4().hex}"
     Landing(processors, clock=F.col("arrived_at")).write(records, f"{run}/staged")
-    staged = [name for name in files.entries(spark, f"{run}/staged") if name.startswith(DESTINATION)]
+    staged = [name for name in files.names(spark, f"{run}/staged") if name.startswith(DESTINATION)]
     new_folders = {destination_of(name): f"{run}/staged/{name}" for name in staged}
     days = sorted({folder.rpartition("=")[2] for folder in new_folders})
 
-    error_types = list(files.entries(spark, lake.error_zone))
+    error_types = files.names(spark, lake.error_zone)
     old_folders = {f"{RAW_ZONE}/processing_date={day}" for day in days}
     old_folders |= {f"{ERROR_ZONE}/{kind}/failed_date={day}" for kind in error_types for day in days}
     for folder in sorted(old_folders | new_folders.keys()):

@@ -63,7 +63,7 @@ def crawl_folders(spark: SparkSession, database: str, folders: Sequence[str]) ->
     for folder in folders:
         table = folder.rstrip("/").rpartition("/")[2]
         name = catalog.qualified(database, table)
-        if files.data_files(spark, folder):
+        if files.has_data(spark, folder):
             catalog.register_parquet(spark, name, folder, spark.read.parquet(folder, mergeSchema=True).schema)
             tables.append(table)
         else:

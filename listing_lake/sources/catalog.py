@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from listing_lake.functions.json_values import PARSER_OPTIONS
 from listing_lake.lake import Lake
 from listing_lake.operators.parsing import listings_from_lines, listings_from_table
-from listing_lake.sources import zones
+from listing_lake.session import fallback_settings
+from listing_lake.sources import files, zones
 from listing_lake.sources.literals import small_frame
 
 PARTITION_COLUMN = "processing_date"
@@ -32,7 +33,7 @@ def qualified(database: str, table: str) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    at = f"LOCATION {_literal(location)}" if location else ""
+    at = _location(spark, location) if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {at}")
 
 
@@ -103,13 +104,15 @@ def _register(
     options: Mapping[str, str],
     partitioned: bool,
 ) -> None:
-    clauses = [f"CREATE TABLE {name} ({columns}) USING {file_format} LOCATION {_literal(folder)}"]
+    clauses = [f"CREATE TABLE {name} ({columns}) USING {file_format} {_location(spark, folder)}"]
     if options:
         clauses.append(f"OPTIONS ({', '.join(f'{key} {_literal(value)}' for key, value in options.items())})")
     if partitioned:
         clauses.append(f"PARTITIONED BY ({PARTITION_COLUMN})")
     unregister(spark, name)
-    spark.sql(" ".join(clauses))
+    # Column names come from the data, where `${...}` must not be taken for a variable.
+    with fallback_settings(spark, {"spark.sql.variable.substitute": "false"}):
+        spark.sql(" ".join(clauses))
     if partitioned:
         spark.catalog.recoverPartitions(name)
 
@@ -118,5 +121,10 @@ def _describe(spark: SparkSession, name: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
 
 
+def _location(spark: SparkSession, folder: str) -> str:
+    # The catalog would take a relative path as relative to the warehouse.
+    return f"LOCATION {_literal(files.absolute(spark, folder))}"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

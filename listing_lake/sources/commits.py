@@ -28,7 +28,7 @@ class WriteOnce:
 
     def finished(self) -> dict[str, str]:
         """The folder of each complete result, by name."""
-        names = files.entries(self._spark, self._folder)
+        names = files.names(self._spark, self._folder)
         attempts = [name.removesuffix(_MARKER) for name in names if name.endswith(_MARKER)]
         return {attempt.rpartition(".")[0]: f"{self._folder}/{attempt}" for attempt in attempts}
 

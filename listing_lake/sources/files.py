@@ -1,5 +1,7 @@
 """Folder operations through Hadoop, so that they work on every file system that Spark can read."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -14,29 +16,40 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _resolve(spark, path)
     return system.exists(target)
 
 
-def entries(spark: SparkSession, folder: str) -> dict[str, bool]:
-    """The names directly in `folder`, each with whether it is a folder. A missing folder has none."""
+def _list(spark: SparkSession, folder: str):
     system, target = _resolve(spark, folder)
-    statuses = system.listStatus(target) if system.exists(target) else []
-    return {status.getPath().getName(): status.isDirectory() for status in statuses}
+    return system.listStatus(target) if system.exists(target) else []
 
 
-def data_files(spark: SparkSession, folder: str) -> list[str]:
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly in `folder`. A missing folder has none."""
+    return [status.getPath().getName() for status in _list(spark, folder)]
+
+
+def data_files(spark: SparkSession, folder: str) -> Iterator[str]:
     """The relative paths of the files at any depth below `folder` that Spark would read."""
-    found = []
-    for name, is_folder in entries(spark, folder).items():
+    for status in _list(spark, folder):
+        name = status.getPath().getName()
         if name.startswith((".", "_")):
             continue
-        if is_folder:
-            found += [f"{name}/{path}" for path in data_files(spark, f"{folder}/{name}")]
+        if status.isDirectory():
+            yield from (f"{name}/{path}" for path in data_files(spark, f"{folder}/{name}"))
         else:
-            found.append(name)
-    return found
+            yield name
+
+
+def has_data(spark: SparkSession, folder: str) -> bool:
+    return any(data_files(spark, folder))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -1,5 +1,7 @@
 """Writing the column `line_text` as text files of a chosen size, in one folder per value of a column."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from listing_lake.sources.files import MEGABYTE
 
 FILE_BYTES = 64 * MEGABYTE
 
+# A task that is dealt more than this many times its share of lines starts another file.
+_OVERFILL = 1.25
+
 
 def write_lines(lines: DataFrame, target: str, by: str, lines_per_file: int = 0) -> None:
     """Write without a shuffle: each task fills files of its own, closing one at `lines_per_file` if given."""
@@ -15,19 +20,21 @@ def write_lines(lines: DataFrame, target: str, by: str, lines_per_file: int = 0)
 
 
 def write_packed_lines(lines: DataFrame, target: str, by: str, file_bytes: int = FILE_BYTES) -> None:
-    """Write each folder as the fewest equal files of at most about `file_bytes`, at the price of a shuffle.
+    """Write each folder as few equal files of at most about `file_bytes`, at the price of a shuffle.
 
     Every file has a task of its own, so a large folder is written in parallel. Lines are dealt out by a
-    hash of all their columns, which a retried task repeats exactly. `lines` is computed twice, and
-    `by` must have few values, such as dates.
+    hash of their columns and their input partition, which spreads copies and which a retried task
+    repeats exactly. `lines` is computed twice, and `by` must have few values, such as dates.
     """
     folder = F.col(by).cast("string")
-    file_count = F.ceil(F.sum(F.octet_length("line_text") + 1) / file_bytes)
-    tasks_of, task_count = [], 0
-    for name, count in lines.groupBy(folder).agg(file_count).collect():
-        tasks_of += [F.lit(name), F.struct(F.lit(task_count).alias("first"), F.lit(count).alias("count"))]
-        task_count += count
+    sizes = lines.groupBy(folder).agg(F.ceil(F.sum(F.octet_length("line_text") + 1) / file_bytes), F.count("*"))
+    tasks_of, task_count, fair_share = [], 0, 0
+    for name, file_count, line_count in sizes.collect():
+        tasks_of += [F.lit(name), F.struct(F.lit(task_count).alias("first"), F.lit(file_count).alias("count"))]
+        task_count += file_count
+        fair_share = max(fair_share, line_count / file_count)
     if task_count:
         tasks = F.create_map(*tasks_of)[folder]
-        task = tasks["first"] + F.pmod(F.hash(*lines.columns), tasks["count"])
-        write_lines(lines.repartitionById(task_count, task), target, by)
+        task = tasks["first"] + F.pmod(F.hash(*lines.columns, F.spark_partition_id()), tasks["count"])
+        dealt = lines.select(by, "line_text", task.alias("task")).repartitionById(task_count, "task")
+        write_lines(dealt, target, by, lines_per_file=math.ceil(fair_share * _OVERFILL))

@@ -58,7 +58,9 @@ def route(outcomes: DataFrame, receipts: Receipts | None = None) -> DataFrame:
 
 
 def has_dates(spark: SparkSession, zone: str) -> bool:
-    return any(name.startswith("processing_date=") for name in files.entries(spark, zone))
+    """Whether any date folder of the raw zone has a file."""
+    folders = (name for name in files.names(spark, zone) if name.startswith("processing_date="))
+    return any(files.has_data(spark, f"{zone}/{folder}") for folder in folders)
 
 
 def read_lines(spark: SparkSession, zone: str) -> DataFrame:
