@@ -38,8 +38,8 @@ def predict_opsys(training: DataFrame, listings: DataFrame) -> DataFrame:
     encoder = fit_encoder(examples)
     if encoder is None:
         return listings.withColumn("predicted_opsys", F.lit(None).cast("string"))
-    by_size = examples.groupBy("known_opsys").agg(F.sum("row_count").alias("rows")).orderBy(F.desc("rows"), "known_opsys")
-    systems = F.lit([row.known_opsys for row in by_size.take(MAX_SYSTEMS)])
+    sizes = examples.groupBy("known_opsys").agg(F.sum("row_count").alias("rows"))
+    systems = F.lit([name for name, _ in sizes.orderBy(F.desc("rows"), "known_opsys").take(MAX_SYSTEMS)])
     labelled = examples.withColumn("label", F.array_position(systems, F.col("known_opsys")) - 1).where("label >= 0")
     regression = LogisticRegression(family="multinomial", regParam=1e-2, maxIter=25, tol=1e-4, weightCol="row_count")
     model = regression.fit(encoder.transform(labelled))

@@ -35,4 +35,14 @@ def run_lake(
     if crawl_raw_zone(spark, lake).dates:
         for report in REPORTS:
             run_report(spark, report, lake.database, RAW_TABLE, lake.processed(report.table), run_date=run_date)
+    return _crawl_reports(spark, lake)
+
+
+def crawl_lake(spark: SparkSession, lake: Lake) -> None:
+    """Register whichever of the raw table and the two report tables the lake has files for."""
+    crawl_raw_zone(spark, lake)
+    _crawl_reports(spark, lake)
+
+
+def _crawl_reports(spark: SparkSession, lake: Lake) -> list[str]:
     return crawl_folders(spark, lake.database, [lake.processed(report.table) for report in REPORTS])

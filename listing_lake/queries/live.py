@@ -83,7 +83,9 @@ def stream_current_prices(spark: SparkSession, snapshot: str) -> DataFrame:
     return _caught_up(spark, snapshot, CurrentPrices)
 
 
-STREAM_CURRENT_PRICES_SQL = f"SELECT DISTINCT ON (laptop_id) * FROM {_SIGHTINGS} ORDER BY arrived_at DESC, record_id DESC"
+STREAM_CURRENT_PRICES_SQL = f"""
+    SELECT DISTINCT ON (laptop_id) * FROM {_SIGHTINGS} ORDER BY arrived_at DESC, record_id DESC
+"""
 
 
 def stream_price_changes(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -88,13 +88,14 @@ class PriceChanges(LiveTable):
             last.select("laptop_id", F.lit(1), *_ARRIVAL_ORDER, "price")
         )
         opening_price = F.min_by("old_price", F.struct("choice", *_ARRIVAL_ORDER)).alias("opening_price")
+        opening_prices = openings.groupBy("laptop_id").agg(opening_price)
 
         sightings = (
             recent.unionByName(batch, allowMissingColumns=True)
             .groupBy(_SIGHTING)
             .agg(F.max("old_price").alias("stored_price"), F.max("batch_id").isNull().alias("is_new"))
         )
-        chained = with_previous_price(sightings).join(openings.groupBy("laptop_id").agg(opening_price), "laptop_id", "left")
+        chained = with_previous_price(sightings).join(opening_prices, "laptop_id", "left")
         revised = chained.withColumn("old_price", F.coalesce("previous_price", "opening_price"))
         differs = F.col("is_new") | ~F.col("old_price").eqNullSafe(F.col("stored_price"))
         return revised.where(differs).select(*_SIGHTING, "old_price")
