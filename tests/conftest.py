@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from listing_lake import Lake
+from tests.snapshots import odd_tables, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("listing-lake-tests")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC, so that code which leans on the session's time zone fails here.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
@@ -30,6 +32,29 @@ def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def snapshots(spark, data_dir, tmp_path_factory):
+    """Snapshot folders by name: generated data, a few very odd rows, and no rows at all."""
+    return {
+        "generated": str(data_dir / "sf0.01"),
+        "odd": write_snapshot(tmp_path_factory.mktemp("odd"), odd_tables()),
+        "empty": write_snapshot(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture(params=["generated", "odd", "empty"])
+def snapshot(request, snapshots):
+    return snapshots[request.param]
+
+
+@pytest.fixture(autouse=True)
+def default_settings(spark):
+    """Undo what a test's jobs have set, so that no test depends on an earlier one."""
+    yield
+    spark.conf.unset("spark.sql.caseSensitive")
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+
+
 @pytest.fixture
 def lake(tmp_path):
     return Lake(str(tmp_path / "the lake"), database=tmp_path.name.lower())

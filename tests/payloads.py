@@ -5,7 +5,7 @@ import random
 
 from tests.plain import b64
 
-OBJECTS = [
+OBJECTS_WITH_DISTINCT_NAMES = [
     '{"laptop_ID":1,"Company":"Acme","OpSys":"Linux","Price_euros":9.5}',
     "{}",
     " { \r\n } \n",
@@ -17,8 +17,6 @@ OBJECTS = [
     '{"a":NaN,"b":Infinity,"c":-Infinity}',
     '{"a":NaN,"s":"NaN","t":"x, NaN]","q":"\\"","b":[-Infinity ,1e999,-2.5E+400],"processed_at":"old"}',
     '{"big":' + "1234567890" * 5 + ',"tiny":1e-7,"fraction":0.' + "123" * 20 + ',"processed_at":1}',
-    '{"a":1,"a":2,"b":{"c":1,"c":[]}}',
-    '{"Price_euros":1,"Price_euros":"269.99","processed_at":"a","processed_at":"b"}',
     '{"text":"} \\n { +INF -INF +Infinity","":"","a.b":"\\\\"}',
     '{"laptop_ID":9223372036854775807,"Company":"","Price_euros":" -5.99e+02 "}',
     '{"laptop_ID":9223372036854775808,"Company":5,"OpSys":["x"],"Price_euros":true}',
@@ -30,11 +28,17 @@ OBJECTS = [
     '{"_seal":"x","_rejected":"y","laptop_ID":3}',
     '{"_seal":1,"_rejected":null,"Company":"true","OpSys":"12"}',
     '{"Company":1e999,"OpSys":false,"processed_at":-1.5e-7,"Inches":"wide","extra":[]}',
-    '{"laptop_ID":1,"laptop_ID":null,"Company":"a","Company":null,"Price_euros":1,"Price_euros":null}',
     '{"laptop_ID":"","Inches":"","extra":"","Price_euros":1e999}',
     '{"deep":' + '[{"k":' * 40 + "1" + "}]" * 40 + "}",
 ]
 
+OBJECTS = [
+    *OBJECTS_WITH_DISTINCT_NAMES,
+    '{"a":1,"a":2,"b":{"c":1,"c":[]}}',
+    '{"Price_euros":1,"Price_euros":"269.99","processed_at":"a","processed_at":"b"}',
+    '{"laptop_ID":1,"laptop_ID":null,"Company":"a","Company":null,"Price_euros":1,"Price_euros":null}',
+]
+
 NOT_OBJECTS = ['[{"a":1}]', "[]", "3", "null", "true", "NaN", '"{\\"a\\":1}"']
 
 NOT_JSON = [

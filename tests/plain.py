@@ -61,11 +61,9 @@ def fold(name: str) -> str:
 
 
 def comparable(value):
-    """A JSON value in a form in which NaN equals NaN and true does not equal 1."""
+    """A JSON value in a form in which NaN equals NaN, while 1, 1.0 and true all differ."""
     if isinstance(value, dict):
         return {name: comparable(member) for name, member in value.items()}
     if isinstance(value, list):
         return [comparable(element) for element in value]
-    if isinstance(value, bool) or (isinstance(value, float) and math.isnan(value)):
-        return (repr(value),)
-    return value
+    return repr(value)

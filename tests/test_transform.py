@@ -5,8 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from listing_lake.operators.transform import answer_calls, summarize_responses, transform_records
+from listing_lake.queries import transforming
 from tests import payloads, plain
 from tests.frames import assert_same_rows, frame, rows, utc
+from tests.snapshots import table_rows
 
 CLOCK = utc("2024-01-01 23:59:59.5")
 RECORDS = "record_id string, data_b64 string, arrived_at timestamp"
@@ -17,14 +19,14 @@ def records_of(spark, data):
     return frame(spark, [(str(number), value, CLOCK) for number, value in enumerate(data)], RECORDS)
 
 
-def assert_answers(answer, data):
+def assert_answers(answer, data, clock=CLOCK):
     _, result, error_type, data_b64, processed_at, processing_date = answer
     expected_error, listing = plain.opened(data)
     assert error_type == expected_error, data
     if listing is None:
         assert (result, data_b64, processed_at, processing_date) == ("ProcessingFailed", data, None, None)
         return
-    assert (result, processed_at, processing_date) == ("Ok", CLOCK.isoformat(), "2024-01-01")
+    assert (result, processed_at, processing_date) == ("Ok", clock.isoformat(), str(clock.date()))
     line = base64.b64decode(data_b64, validate=True).decode()
     assert line.endswith("\n") and line.count("\n") == 1 and "\r" not in line
     assert plain.comparable(json.loads(line)) == plain.comparable(listing | {"processed_at": processed_at})
@@ -39,6 +41,14 @@ def test_every_payload_gets_the_answer_that_plain_python_gives(spark):
         assert_answers(answer, data[int(answer[0])])
 
 
+def test_every_record_of_a_snapshot_is_answered(spark, snapshot):
+    records = sorted(table_rows(snapshot, "stream_records"), key=lambda row: row["record_id"])
+    answers = sorted(rows(transforming.transform_records(spark, snapshot)), key=lambda row: row[0])
+    for answer, row in zip(answers, records, strict=True):
+        assert answer[0] == row["record_id"]
+        assert_answers(answer, row["data_b64"], row["arrived_at"])
+
+
 def test_an_unstamped_payload_keeps_its_exact_text(spark):
     text = '{"z": 599.0, "a": "\\ud83d", "e": 1E2}'
     (answer,) = transform_records(records_of(spark, [plain.b64(text)]), F.col("arrived_at")).collect()
