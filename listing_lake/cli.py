@@ -24,7 +24,7 @@ from listing_lake.plans.rewrite import compact, convert_to_parquet
 from listing_lake.plans.sql import latest_run, run_sql
 from listing_lake.plans.whole_lake import crawl_lake, run_lake
 from listing_lake.sources import zones
-from listing_lake.sources.files import MEGABYTE
+from listing_lake.sources.files import MEGABYTE, make_folder
 from listing_lake.sources.line_files import FILE_BYTES
 from listing_lake.sources.stream import read_stream, watch_stream
 from listing_lake.streaming.delivery import start_delivery
@@ -171,6 +171,9 @@ def _schedule(args: argparse.Namespace) -> Schedule:
 
 
 def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if not args.stream:
+        # A consumer may be started before anything has been published.
+        make_folder(spark, _lake(args).stream)
     return watch_stream(spark, args.stream or _lake(args).stream, args.batch_mb and args.batch_mb * MEGABYTE)
 
 

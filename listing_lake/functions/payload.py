@@ -32,7 +32,7 @@ def diagnose(data_b64: Column, text: Column) -> Column:
 
 
 def stamp_payload(data_b64: Column, clock: Column) -> Column:
-    """The verdict on a payload: the object on one line with its stamp, or the first check that it fails."""
+    """The decision on a payload: the object on one line with its stamp, or the first check that it fails."""
     stamp_json = F.concat(F.lit('"'), format_stamp(clock), F.lit('"'))
 
     def stamped(text: Column) -> Column:
@@ -44,12 +44,12 @@ def stamp_payload(data_b64: Column, clock: Column) -> Column:
         is_ordinary = ~text.contains("\n") & ~text.contains("\r") & is_unstamped
         appended = append_member(text, STAMP_FIELD, stamp_json)
         line = F.when(is_ordinary, appended).otherwise(let(parse_object(text), in_full))
-        return let(line, lambda made: verdict(made, F.when(made.isNull(), diagnose(data_b64, text))))
+        return let(line, lambda made: decision(made, F.when(made.isNull(), diagnose(data_b64, text))))
 
     return let(payload_text(data_b64), stamped)
 
 
-def verdict(line_text: Column, error_type: Column) -> Column:
+def decision(line_text: Column, error_type: Column) -> Column:
     """What a processor says of a record: the line that should land or, if not null, why it is refused."""
     return F.struct(line_text.alias("line_text"), error_type.cast("string").alias("error_type"))
 

@@ -13,6 +13,7 @@ _MEASURES = ("price", "inches", "ram_gb", "storage_gb", "cpu_ghz", "weight_kg")
 
 # Listings whose measures agree to about 5% are clustered as one weighted point.
 _STEPS_PER_LOG_UNIT = 20
+_CELLS_PER_TASK = 100_000
 
 
 def segment_market(listings: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
@@ -79,7 +80,9 @@ def _assign(cells: DataFrame, segments: int, seed: int) -> DataFrame:
         scaled.append(F.coalesce((F.col(name) - F.lit(mean)) / deviation, F.lit(0.0)))
     features = array_to_vector(F.array(*scaled))
 
-    points = cells.groupBy(*_MEASURES).agg(F.sum("row_count").alias("row_count"))
+    # K-means samples its start per partition, so a fixed layout makes the segments repeatable.
+    spread = cells.repartition(cells.count() // _CELLS_PER_TASK + 1, *_MEASURES)
+    points = spread.groupBy(*_MEASURES).agg(F.sum("row_count").alias("row_count")).sortWithinPartitions(*_MEASURES)
     with cached(points.select(features.alias("features"), "row_count")) as weighted:
         model = KMeans(k=segments, seed=seed, tol=1e-2, weightCol="row_count").fit(weighted)
     prices = [center[0] for center in model.clusterCenters()]

@@ -12,9 +12,9 @@ from listing_lake.operators.publishing import partition_key
 def key_load(records: DataFrame) -> DataFrame:
     """Per partition key: its share of the stream, its redeliveries, and what passes, fails or is mis-keyed."""
     is_ok = F.col("listing").isNotNull()
-    judged = open_payloads(records).withColumn("is_wrong_key", F.col("partition_key") != partition_key())
+    checked = open_payloads(records).withColumn("is_wrong_key", F.col("partition_key") != partition_key())
     all_records = records.select(F.count("*")).scalar()
-    keys = judged.groupBy("partition_key").agg(
+    keys = checked.groupBy("partition_key").agg(
         F.count("*").alias("record_count"),
         (F.count("*") - F.count_distinct("record_id")).alias("redelivered"),
         F.count_if(is_ok).alias("ok_count"),
@@ -37,16 +37,16 @@ def error_causes(filings: DataFrame) -> DataFrame:
 def audit_partitions(lines: DataFrame) -> DataFrame:
     """Per date folder, the lines that are broken, unstamped, under the wrong date or sound, and their files."""
     stamp = F.col("listing.processed_at")
-    verdict = (
+    line_class = (
         F.when(F.col("listing").isNull(), "broken")
         .when(stamp.isNull(), "unstamped")
         .when(F.substring(stamp, 1, 10) != F.col("processing_date").cast("string"), "misplaced")
         .otherwise("sound")
     )
-    counts = {"line_count": F.count("*")} | {
-        f"{name}_lines": F.count_if(F.col("verdict") == name) for name in ("broken", "unstamped", "misplaced", "sound")
-    }
-    by_file = with_listing(lines).withColumn("verdict", verdict).groupBy("processing_date", "object_name")
+    counts = {"line_count": F.count("*")}
+    for name in ("broken", "unstamped", "misplaced", "sound"):
+        counts[f"{name}_lines"] = F.count_if(F.col("line_class") == name)
+    by_file = with_listing(lines).withColumn("line_class", line_class).groupBy("processing_date", "object_name")
     per_file = by_file.agg(*(count.alias(name) for name, count in counts.items()))
     return per_file.groupBy("processing_date").agg(
         *(F.sum(name).alias(name) for name in counts),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from listing_lake.functions.clock import interval_start
 from listing_lake.functions.payload import stamp_payload
 from listing_lake.operators.parsing import with_parsed
-from listing_lake.operators.processors import BatchProcessor, with_verdict
+from listing_lake.operators.processors import BatchProcessor, with_decision
 
 CALL_BYTES = 1024 * 1024
 CALL_SECONDS = 60
@@ -41,11 +41,12 @@ def gather_calls(records: DataFrame, call_bytes: int = CALL_BYTES, seconds: int
 def in_calls(
     name: str, answer: Callable[[Column], Column], call_bytes: int = CALL_BYTES, seconds: int = CALL_SECONDS
 ) -> BatchProcessor:
-    """A processor whose `answer` maps a call's array of records to an array of as many verdicts."""
+    """A processor whose `answer` maps a call's array of records to an array of as many decisions."""
 
     def apply(records: DataFrame) -> DataFrame:
-        calls = with_parsed(gather_calls(records, call_bytes, seconds), "verdict", answer(F.col("records")))
-        return with_verdict(calls.select(F.inline(F.arrays_zip("records", "verdict"))).select("records.*", "verdict"))
+        calls = with_parsed(gather_calls(records, call_bytes, seconds), "decision", answer(F.col("records")))
+        pairs = calls.select(F.inline(F.arrays_zip("records", "decision")))
+        return with_decision(pairs.select("records.*", "decision"))
 
     return BatchProcessor(name, apply)
 

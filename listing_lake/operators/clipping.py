@@ -1,5 +1,6 @@
 """Brand means that are free of wrong prices, by repeated three-sigma clipping."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from listing_lake.sources.scratch import materialize
 DEVIATIONS = 3
 SLACK_EUROS = 0.001
 
+_BRAND = ["company"]
+
 
 def clip_brand_prices(listings: DataFrame, max_prices_per_row: int = 100_000) -> DataFrame:
     """Drop each brand's prices that lie over three sample deviations from its mean, until none does.
@@ -21,25 +24,25 @@ def clip_brand_prices(listings: DataFrame, max_prices_per_row: int = 100_000) ->
     A brand with at most `max_prices_per_row` distinct prices then runs all its passes within one row.
     Larger brands are never gathered: they take the same passes as distributed aggregations.
     """
-    histogram = materialize(price_histogram(listings, ["company"]), "price-histogram").dropna(subset=["price"])
-    sizes = histogram.groupBy("company").agg(F.count("*").alias("distinct"), F.sum("weight").alias("total"))
-    large = sizes.where(F.col("distinct") > max_prices_per_row)
+    histogram = materialize(price_histogram(listings, _BRAND), "price-histogram").dropna(subset=["price"])
+    large = histogram.groupBy(_BRAND).count().where(F.col("count") > max_prices_per_row)
     if large.isEmpty():
-        kept = _clip_within_rows(histogram)
+        brands = _clip_within_rows(histogram)
     else:
-        kept = _clip_within_rows(join_groups(histogram, large, ["company"], "left_anti"))
-        kept = kept.unionByName(_clip_across_rows(join_groups(histogram, large, ["company"], "left_semi")))
+        large = materialize(large, "large-brands")
+        brands = _clip_within_rows(join_groups(histogram, large, _BRAND, "left_anti"))
+        brands = brands.unionByName(_clip_across_rows(join_groups(histogram, large, _BRAND, "left_semi")))
+    dropped_count = (F.col("total") - F.col("kept_count")).alias("dropped_count")
+    return brands.select("company", "rounds", "kept_count", dropped_count, "mean_price", "min_price", "max_price")
+
 
-    brands = kept.groupBy("company", "rounds").agg(
+def _figures() -> list[Column]:
+    return [
         F.sum("weight").alias("kept_count"),
         weighted_mean(F.col("price")).alias("mean_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-    )
-    dropped_count = (F.col("total") - F.col("kept_count")).alias("dropped_count")
-    return join_groups(brands, sizes, ["company"]).select(
-        "company", "rounds", "kept_count", dropped_count, "mean_price", "min_price", "max_price"
-    )
+    ]
 
 
 def _reach(squared_distances: Column, count: Column) -> Column:
@@ -51,42 +54,50 @@ def _clip_within_rows(histogram: DataFrame) -> DataFrame:
     def state(bins: Column, passes: Column, settled: Column) -> Column:
         return F.struct(bins.alias("bins"), passes.alias("rounds"), settled.alias("settled"))
 
-    def clip(bins: Column) -> Column:
-        def total(term) -> Column:
-            return F.aggregate(bins, F.lit(0.0), lambda so_far, b: so_far + term(b["price"]) * b["weight"])
-
-        def near(mean: Column) -> Column:
-            reach = _reach(total(lambda price: (price - mean) * (price - mean)), count)
-            return let(reach, lambda limit: F.filter(bins, lambda b: F.abs(b["price"] - mean) <= limit))
-
-        count = total(lambda _: 1)
-        return let(total(lambda price: price) / count, near)
-
     def advance(before: Column, _: Column) -> Column:
         def after(bins: Column) -> Column:
             settled = F.size(bins) == F.size(before["bins"])
             return state(bins, before["rounds"] + (~settled).cast("int"), settled)
 
-        return F.when(before["settled"], before).otherwise(let(clip(before["bins"]), after))
+        return F.when(before["settled"], before).otherwise(let(_clip_bins(before["bins"]), after))
 
+    bins = F.collect_list(F.struct("price", "weight")).alias("bins")
+    brands = histogram.groupBy(_BRAND).agg(bins, F.sum("weight").alias("total"))
     # Every pass but the last drops a price, so one step per distinct price is always enough.
-    brands = histogram.groupBy("company").agg(F.collect_list(F.struct("price", "weight")).alias("bins"))
     final = F.aggregate("bins", state(F.col("bins"), F.lit(0), F.lit(False)), advance)
-    return brands.select("company", F.inline(F.array(final))).select("company", F.inline("bins"), "rounds")
+    kept = brands.select("company", "total", F.inline(F.array(final))).select("*", F.inline("bins"))
+    return kept.groupBy("company", "total", "rounds").agg(*_figures())
+
+
+def _clip_bins(bins: Column) -> Column:
+    """One pass over an array of prices with their weights."""
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(bins, F.lit(0.0), lambda so_far, it: so_far + term(it["price"]) * it["weight"])
+
+    def near(mean: Column) -> Column:
+        reach = _reach(total(lambda price: (price - mean) * (price - mean)), count)
+        return let(reach, lambda limit: F.filter(bins, lambda it: F.abs(it["price"] - mean) <= limit))
+
+    count = total(lambda _: F.lit(1))
+    return let(total(lambda price: price) / count, near)
 
 
 def _clip_across_rows(histogram: DataFrame) -> DataFrame:
-    keys, settled = ["company"], []
-    distance = F.abs(F.col("price") - F.col("mean"))
-    while not histogram.isEmpty():
-        means = histogram.groupBy(*keys).agg(weighted_mean(F.col("price")).alias("mean"))
-        spreads = join_groups(histogram, means, keys).groupBy(*keys, "mean").agg(
-            _reach(F.sum(distance * distance * F.col("weight")), F.sum("weight")).alias("reach"),
-            F.max(distance).alias("farthest"),
-        )
-        judged = join_groups(histogram, materialize(spreads, "price-spreads"), keys)
-        is_settled = F.col("farthest") <= F.col("reach")
-        settled.append(judged.where(is_settled).select(*histogram.columns, F.lit(len(settled)).alias("rounds")))
-        remaining = judged.where(~is_settled & (distance <= F.col("reach"))).select(*histogram.columns)
-        histogram = materialize(remaining, "price-histogram")
+    """The kept prices are always a range, so between passes one row of figures per brand is enough."""
+    distance = F.abs(F.col("price") - F.col("mean_price"))
+    reach = _reach(F.sum(distance * distance * F.col("weight")), F.sum("weight")).alias("reach")
+
+    def kept_by(brands: DataFrame) -> DataFrame:
+        in_range = F.col("price").between(F.col("min_price"), F.col("max_price"))
+        return join_groups(histogram, brands, _BRAND).where(in_range)
+
+    settled: list[DataFrame] = []
+    brands = materialize(histogram.groupBy(_BRAND).agg(F.sum("weight").alias("total"), *_figures()), "brands")
+    while not brands.isEmpty():
+        spreads = kept_by(brands).groupBy(brands.columns).agg(reach, F.max(distance).alias("farthest"))
+        spreads = materialize(spreads, "spreads")
+        settled.append(spreads.where("farthest <= reach").select(*brands.columns, F.lit(len(settled)).alias("rounds")))
+        remaining = kept_by(spreads.where("farthest > reach")).where(distance <= F.col("reach"))
+        brands = materialize(remaining.groupBy("company", "total").agg(*_figures()), "brands")
     return reduce(DataFrame.unionByName, settled)

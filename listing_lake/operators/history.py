@@ -17,51 +17,64 @@ _MINUTE_PREFIX = len("2024-01-02T00:00")
 def price_periods(listings: DataFrame, max_unsliced_rows: int = 100_000) -> DataFrame:
     """The periods in which each laptop's price held, numbered in time order by `version_no`.
 
-    Listings with the same stamp are one sighting, at their highest price. Only laptops with more than
-    `max_unsliced_rows` listings are sliced, by the minute; any other is a single slice.
+    Listings with the same stamp are one sighting, at their highest price. An ordinary laptop costs one
+    shuffle. Only those with more than `max_unsliced_rows` listings are sliced, by the minute.
     """
-    busy = listings.groupBy("laptop_id").count().where(F.col("count") > max_unsliced_rows)
-    sightings = (
-        listings.dropna(subset=["laptop_id", "processed_at", "price"])
-        .groupBy("laptop_id", "processed_at")
-        .agg(F.max("price").alias("price"))
-        .join(materialize(busy, "busy-laptops"), "laptop_id", "left")
-    )
+    identified = listings.dropna(subset=["laptop_id", "processed_at"])
+    busy = materialize(identified.groupBy("laptop_id").count().where(F.col("count") > max_unsliced_rows), "busy")
+    priced = identified.select("laptop_id", "processed_at", "price")
+
+    ordinary = priced.join(busy, "laptop_id", "left_anti").repartition("laptop_id")
+    periods = _periods(_sightings(ordinary), ["laptop_id"])
+    if busy.isEmpty():
+        return periods
     minute = F.substring("processed_at", 1, _MINUTE_PREFIX)
-    runs = _runs_within_slices(sightings.withColumn("slice", F.when(F.col("count").isNull(), "").otherwise(minute)))
-    return _close(runs.join(_first_versions(runs), _SLICE))
+    sliced = _sightings(priced.join(busy, "laptop_id", "left_semi")).withColumn("slice", minute)
+    return periods.unionByName(_stitch(materialize(_periods(sliced, _SLICE), "period-pieces")))
+
 
+def _sightings(priced: DataFrame) -> DataFrame:
+    return priced.groupBy("laptop_id", "processed_at").agg(F.max("price").alias("price")).dropna(subset=["price"])
 
-def _runs_within_slices(sightings: DataFrame) -> DataFrame:
-    """A row for each run of one price within a slice, with `run_no` counted from 0."""
-    in_slice = Window.partitionBy(*_SLICE).orderBy("processed_at")
-    marked = sightings.withColumn("changed", F.col("price") != F.lag("price").over(in_slice))
-    numbered = marked.withColumn("run_no", F.count_if("changed").over(in_slice))
-    return numbered.groupBy(*_SLICE, "run_no").agg(
-        F.max("price").alias("price"), F.min("processed_at").alias("valid_from"), F.count("*").alias("sightings")
+
+def _periods(sightings: DataFrame, keys: list[str]) -> DataFrame:
+    """The periods within each timeline that `keys` name."""
+    timeline = Window.partitionBy(*keys).orderBy("processed_at")
+    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = sightings.select(
+        "*",
+        F.col("price").eqNullSafe(F.lag("price").over(timeline)).alias("continues"),
+        (F.count("*").over(whole) - F.row_number().over(timeline) + 1).alias("from_here_on"),
+    )
+    return marked.where(~F.col("continues")).select(
+        *keys,
+        F.row_number().over(timeline).alias("version_no"),
+        "price",
+        F.col("processed_at").alias("valid_from"),
+        F.lead("processed_at").over(timeline).alias("valid_to"),
+        (F.col("from_here_on") - F.lead("from_here_on", default=0).over(timeline)).alias("sightings"),
     )
 
 
-def _first_versions(runs: DataFrame) -> DataFrame:
-    """The period to which each slice's first run belongs: a new one unless the price carries over."""
-    slices = runs.groupBy(*_SLICE).agg(
-        F.min_by("price", "run_no").alias("first_price"),
-        F.max_by("price", "run_no").alias("last_price"),
-        F.max("run_no").alias("changes"),
+def _stitch(pieces: DataFrame) -> DataFrame:
+    """Turn the periods of single slices into those of the whole timeline."""
+    slices = pieces.groupBy(*_SLICE).agg(
+        F.min_by("price", "version_no").alias("first_price"),
+        F.max_by("price", "version_no").alias("last_price"),
+        F.count("*").alias("pieces"),
     )
     timeline = Window.partitionBy("laptop_id").orderBy("slice")
-    marked = slices.withColumn("opens", ~F.col("first_price").eqNullSafe(F.lag("last_price").over(timeline)))
-    opened_so_far = F.sum(F.col("opens").cast("int") + F.col("changes")).over(timeline)
-    return marked.select(*_SLICE, (opened_so_far - F.col("changes")).alias("first_version"))
-
+    marked = slices.withColumn("continues", F.col("first_price").eqNullSafe(F.lag("last_price").over(timeline)))
+    periods_so_far = F.sum(F.col("pieces") - F.col("continues").cast("int")).over(timeline)
+    offsets = marked.select(*_SLICE, (periods_so_far - F.col("pieces")).alias("offset"))
 
-def _close(pieces: DataFrame) -> DataFrame:
-    """Join the pieces of each period. Every piece also reports its start to the period before, as its end."""
-    version_no = (F.col("first_version") + F.col("run_no") - F.col("back")).cast("int").alias("version_no")
+    # Every piece counts for its own period, and also tells the period before that it has ended.
     is_own = F.col("back") == 0
-    doubled = pieces.withColumn("back", F.explode(F.lit([0, 1]))).select("*", version_no)
     return (
-        doubled.where(F.col("version_no") > 0)
+        pieces.join(offsets, _SLICE)
+        .withColumn("back", F.explode(F.lit([0, 1])))
+        .withColumn("version_no", (F.col("offset") + F.col("version_no") - F.col("back")).cast("int"))
+        .where(F.col("version_no") > 0)
         .groupBy("laptop_id", "version_no")
         .agg(
             F.max(F.when(is_own, F.col("price"))).alias("price"),

@@ -14,7 +14,7 @@ from listing_lake.functions.clock import utc_date
 from listing_lake.functions.json_edits import set_field
 from listing_lake.functions.json_values import field, parse_value, skim_object
 from listing_lake.functions.listing import PRICE_FIELD
-from listing_lake.functions.payload import result_of, stamp_payload, verdict
+from listing_lake.functions.payload import result_of, stamp_payload, decision
 from listing_lake.functions.prices import parse_price
 from listing_lake.operators.parsing import with_parsed
 from listing_lake.operators.reuse import cached
@@ -22,14 +22,14 @@ from listing_lake.operators.reuse import cached
 
 @dataclass(frozen=True)
 class RecordProcessor:
-    """A step that judges each record by itself: `judge` gives a column made with `payload.verdict`.
+    """A step that decides on each record by itself: `decide` gives a column made with `payload.decision`.
 
     Besides the stream's columns it can use `clock` and `line_text`, the JSON line that the steps
     before have made, which is null for the first. A chain of these steps is a single pass.
     """
 
     name: str
-    judge: Callable[[], Column]
+    decide: Callable[[], Column]
 
 
 @dataclass(frozen=True)
@@ -59,10 +59,10 @@ def _require_price() -> Column:
     def rewrite(document: Column) -> Column:
         price = parse_price(field(document, PRICE_FIELD, "string"))
         rewritten = set_field(line, document, PRICE_FIELD, price.cast("string"))
-        return verdict(F.when(price.isNotNull(), rewritten), F.when(price.isNull(), "no_price"))
+        return decision(F.when(price.isNotNull(), rewritten), F.when(price.isNull(), "no_price"))
 
     is_number = F.abs(skim_object(line, StructType().add(PRICE_FIELD, "double"))[PRICE_FIELD]) < float("inf")
-    return F.when(is_number, verdict(line, F.lit(None))).otherwise(let(parse_value(line), rewrite))
+    return F.when(is_number, decision(line, F.lit(None))).otherwise(let(parse_value(line), rewrite))
 
 
 # Passes base64 of one UTF-8 JSON object and stamps it.
@@ -80,7 +80,7 @@ def processed(
 ) -> Iterator[DataFrame]:
     """Run a batch of records through `processors`, and lend the block one outcome per record.
 
-    A processor judges only the records that all before it have passed. An outcome has the record's own
+    A processor sees only the records that all before it have passed. An outcome has the record's own
     columns, with `data_b64` as it arrived, and clock, result, processing_date, line_text, error_type
     and failed_in. The batch is cached, for the length of the block, wherever it has to be split.
     """
@@ -91,8 +91,8 @@ def processed(
     with ExitStack() as caches:
         for place, processor in enumerate(processors):
             if isinstance(processor, RecordProcessor):
-                judged = F.when(passing, processor.judge()).otherwise(verdict(F.lit(None), F.col("error_type")))
-                batch = with_verdict(with_parsed(batch, "verdict", judged))
+                decided = F.when(passing, processor.decide()).otherwise(decision(F.lit(None), F.col("error_type")))
+                batch = with_decision(with_parsed(batch, "decision", decided))
             elif place == 0:
                 batch = processor.apply(batch).select(columns)
             else:
@@ -102,9 +102,9 @@ def processed(
         yield _outcomes(batch)
 
 
-def with_verdict(judged: DataFrame) -> DataFrame:
-    """Unpack the column `verdict` into `line_text` and `error_type`."""
-    return judged.withColumns({name: F.col("verdict")[name] for name in ("line_text", "error_type")}).drop("verdict")
+def with_decision(decided: DataFrame) -> DataFrame:
+    """Unpack the column `decision` into `line_text` and `error_type`."""
+    return decided.withColumns({name: F.col("decision")[name] for name in ("line_text", "error_type")}).drop("decision")
 
 
 def _outcomes(batch: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listing_lake.session import fallback_settings
+
 
 def with_evaluated(frame: DataFrame, name: str, column: Column) -> DataFrame:
     """`withColumn` for an expensive expression that later steps filter on.
@@ -19,7 +21,9 @@ def with_evaluated(frame: DataFrame, name: str, column: Column) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache `frame` for the length of the block. Its lineage stays, so a lost block is computed again."""
-    frame.persist()
+    # By default a cached plan keeps all its shuffle partitions, however few rows there are.
+    with fallback_settings(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        frame.persist()
     try:
         yield frame
     finally:

@@ -6,6 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def allow_repeated_names(spark: SparkSession) -> None:
     """Let the last of a repeated JSON name count. Spark offers this only as a session setting."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listing_lake.session import is_local
 from listing_lake.sources import files
 
 
@@ -13,7 +14,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the folder that `spark.checkpoint.dir` names. It is removed when the application ends."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         shared = tempfile.gettempdir()
     return f"{_run_folder(spark, shared)}/{purpose}-{uuid4().hex[:12]}"

@@ -1,13 +1,17 @@
 """Delivery: from the stream, through the processors, into the raw zone or the error zone."""
 
+from collections.abc import Iterator
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.lake import Lake
 from listing_lake.operators.reuse import cached
 from listing_lake.plans.landing import Landing
+from listing_lake.session import is_local
 from listing_lake.sources.commits import Outbox
 from listing_lake.streaming.schedule import EVERY_MINUTE, Schedule, start_batches
 
@@ -36,6 +40,34 @@ def start_delivery(
         with cached(batch) if drop_redeliveries else nullcontext():
             outbox.send(str(batch_id), lambda staging: landing.write(batch, staging))
 
-    if drop_redeliveries:
-        records = records.dropDuplicates(["record_id"])
-    return start_batches(records, deliver, state, schedule, large_state=drop_redeliveries)
+    if not drop_redeliveries:
+        return start_batches(records, deliver, state, schedule)
+    first_copies = _without_nearby_copies(records).dropDuplicates(["record_id"])
+    return start_batches(first_copies, deliver, state, schedule, settings=_id_store(records.sparkSession))
+
+
+def _id_store(spark: SparkSession) -> dict[str, str]:
+    """Settings for the remembered ids: in RocksDB, since they outgrow the heap, and on one machine in few parts."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
+def _without_nearby_copies(records: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, so that a flood of one record does not reach one task.
+
+    Streaming deduplication has no step before its shuffle, and no built-in operator can supply one.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("record_id")
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return records.mapInArrow(first_copies, records.schema)

@@ -1,6 +1,6 @@
 """When a streaming job takes its next batch, and how such a job is started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,13 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from listing_lake.session import fallback_settings
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -40,13 +33,12 @@ def start_batches(
     handle: Callable[[DataFrame, int], None],
     state_folder: str,
     schedule: Schedule,
-    *,
     output_mode: str = "append",
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call `handle` with each batch of `stream` and its number. After a failure a batch comes again.
 
-    With `large_state`, state lives in RocksDB and not on the heap, unless the session chooses otherwise.
+    `settings` apply to this job alone, and only where the session has none of its own.
     """
-    with fallback_settings(stream.sparkSession, _STATE_ON_DISK if large_state else {}):
+    with fallback_settings(stream.sparkSession, settings or {}):
         return schedule.writer(stream, state_folder).outputMode(output_mode).foreachBatch(handle).start()
