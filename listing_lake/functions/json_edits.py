@@ -1,10 +1,12 @@
 """Cutting and changing JSON text without disturbing the values that are only passing through.
 
-Spark writes `NaN` back as a string, and a variant turns `7.0` into `7`. So where text has to be parsed
-and written again, its numbers make the trip as marked strings and come back as they were spelled.
+Spark writes `NaN` back as a string, and a variant turns `7.0` into `7` and half a surrogate pair into `?`.
+So where text has to be parsed and written again, numbers and surrogate escapes make the trip as marked,
+plain text and come back as they were spelled.
 """
 
 import json
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from listing_lake.functions.binding import let
 from listing_lake.functions.json_values import (
     STRING_LITERAL,
     append_member,
+    field,
     has_field,
     is_object,
     members,
@@ -22,17 +25,19 @@ from listing_lake.functions.json_values import (
 
 _NUMBER = r"(?:NaN|-?Infinity|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
 _UP_TO_NUMBER = rf'\G((?:{STRING_LITERAL}|[^"\w.+-]++|(?!{_NUMBER})[\w.+-]++)*+)'
+_SURROGATE_BACKSLASH = r"(?<!\\)((?:\\\\)*+)\\(?=u[dD])"
 
-# Two Unicode noncharacters, which are reserved for private marks like this one.
-_MARK = "﷐﷑"
+# Random, so that no listing can contain it. It never reaches a result.
+_MARK = uuid4().hex
 
 
-def _mark_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, f"{_UP_TO_NUMBER}({_NUMBER})", f'$1"{_MARK}$2"')
+def _protect(text: Column) -> Column:
+    numbers_quoted = F.regexp_replace(text, f"{_UP_TO_NUMBER}({_NUMBER})", f'$1"{_MARK}:$2"')
+    return F.regexp_replace(numbers_quoted, _SURROGATE_BACKSLASH, f"$1 {_MARK}")
 
 
-def _restore_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, f'"{_MARK}([^"]++)"', "$1")
+def _restore(text: Column) -> Column:
+    return F.replace(F.regexp_replace(text, f'"{_MARK}:([^"]++)"', "$1"), F.lit(f" {_MARK}"), F.lit("\\"))
 
 
 def split_array(text: Column) -> Column:
@@ -46,13 +51,22 @@ def split_array(text: Column) -> Column:
 
     def carefully(marked: Column) -> Column:
         texts, values = parse_array(marked, "string"), parse_array(marked, "variant")
-        return F.zip_with(texts, values, lambda element, value: F.when(is_object(value), _restore_numbers(element)))
+        return F.zip_with(texts, values, lambda element, value: F.when(is_object(value), _restore(element)))
 
     # Care is needed for a number that is not finite, and for a string that would pass for an object.
     needs_care = text.contains("NaN") | text.contains("Infinity") | text.rlike(r"\d[eE]\+?\d{3}")
     needs_care |= text.contains('"{') | text.contains(r'"\u007')
     quickly = F.transform(parse_array(text, "string"), if_object)
-    return F.when(needs_care, let(_mark_numbers(text), carefully)).otherwise(quickly)
+    return F.when(needs_care, let(_protect(text), carefully)).otherwise(quickly)
+
+
+def field_json(text: Column, name: str) -> Column:
+    """The field `name` of the JSON object `text`, as JSON; null if it is missing or null."""
+
+    def spelled(value: Column) -> Column:
+        return F.when(~F.is_variant_null(value), _restore(F.to_json(value)))
+
+    return let(field(let(_protect(text), parse_value), name), spelled)
 
 
 def set_field(text: Column, document: Column, name: str, value_json: Column) -> Column:
@@ -61,10 +75,10 @@ def set_field(text: Column, document: Column, name: str, value_json: Column) ->
     The field is spliced in before the closing brace, so the rest of the text stays as it was sent.
     Only an object that already has the field is taken apart and written again without it.
     """
-    others = F.map_filter(members(let(_mark_numbers(text), parse_value)), lambda key, _: key != name)
-    # JSON has no raw line breaks inside strings, so these can only be white space.
-    one_line = F.trim(F.regexp_replace(text, r"[\r\n]", ""), F.lit(" \t"))
-    without_field = F.when(has_field(document, name), _restore_numbers(F.to_json(others))).otherwise(one_line)
+    others = F.map_filter(members(let(_protect(text), parse_value)), lambda key, _: key != name)
+    # JSON has no raw line breaks or tabs inside strings, so these can only be white space.
+    one_line = F.trim(F.regexp_replace(text, r"[\r\n\t]", ""))
+    without_field = F.when(has_field(document, name), _restore(F.to_json(others))).otherwise(one_line)
 
     def append(closed: Column) -> Column:
         only_member = F.concat(F.lit(f"{{{json.dumps(name)}:"), value_json, F.lit("}"))

@@ -39,8 +39,12 @@ def predict_opsys(training: DataFrame, listings: DataFrame) -> DataFrame:
     if encoder is None:
         return listings.withColumn("predicted_opsys", F.lit(None).cast("string"))
     sizes = examples.groupBy("known_opsys").agg(F.sum("row_count").alias("rows"))
-    systems = F.lit([name for name, _ in sizes.orderBy(F.desc("rows"), "known_opsys").take(MAX_SYSTEMS)])
-    labelled = examples.withColumn("label", F.array_position(systems, F.col("known_opsys")) - 1).where("label >= 0")
+    names = [name for name, _ in sizes.orderBy(F.desc("rows"), "known_opsys").take(MAX_SYSTEMS)]
+    systems = F.lit(names)
+    # With only two classes the model would hold on to the session, which Spark cannot always send to a task.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(names), 3)}}
+    label = (F.array_position(systems, F.col("known_opsys")) - 1).cast("double").alias("label", metadata=classes)
+    labelled = examples.select("*", label).where("label >= 0")
     regression = LogisticRegression(family="multinomial", regParam=1e-2, maxIter=25, tol=1e-4, weightCol="row_count")
     model = regression.fit(encoder.transform(labelled))
 

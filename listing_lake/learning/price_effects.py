@@ -2,38 +2,46 @@
 
 import logging
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listing_lake.operators.joins import join_groups
 from listing_lake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _EFFECTS = {"company": "brand_effect", "opsys": "opsys_effect"}
-_NO_SIZE_LIMIT = 2**31 - 1
 
 # The factors are only fixed up to scale. A vanishing ridge penalty settles on one choice.
 _RIDGE = 1e-11
 
 
-def price_effects(listings: DataFrame, tolerance: float = 1e-9, max_fits: int = 20) -> DataFrame:
+def price_effects(
+    listings: DataFrame, tolerance: float = 1e-9, max_passes: int = 200, joint_systems: int = 250
+) -> DataFrame:
     """A factor per brand and per system whose products fit the positive prices best, in logarithms.
 
-    There is one row for each pair that occurs. The listings are reduced to those pairs in one pass,
-    and a weighted least-squares regression is fitted to them. It is fitted again to what is left over
-    until no brand's or system's mean residual exceeds `tolerance`; normally the first fit gets there.
+    There is one row for each pair that occurs, and the listings are read once, into those pairs. The
+    commonest `joint_systems` systems are solved for together, however many brands there are, so
+    normally one pass is exact. Any other systems are fitted in turn with them, until no brand's or
+    system's mean residual exceeds `tolerance`.
     """
-    pairs = listings.where(F.col("price") > 0).groupBy(*_EFFECTS)
-    pairs = materialize(pairs.agg(F.count("*").alias("row_count"), F.avg(F.log("price")).alias("mean_log")), "pairs")
+    priced = listings.where(F.col("price") > 0).groupBy(*_EFFECTS)
+    pairs = materialize(priced.agg(F.count("*").alias("row_count"), F.avg(F.log("price")).alias("mean_log")), "pairs")
+    sizes = pairs.groupBy(_level("opsys").alias("system")).agg(F.sum("row_count").alias("rows"))
+    systems = [system for system, _ in sizes.orderBy(F.desc("rows"), "system").take(joint_systems + 1)]
+
     pairs = pairs.withColumns(dict.fromkeys(_EFFECTS.values(), F.lit(0.0)))
-    for _ in range(max_fits):
-        if _worst_mean_residual(pairs) <= tolerance:
-            break
-        pairs = materialize(_fit_residuals(pairs), "pairs")
-    else:
-        log.warning("Price effects are only accurate to %g", _worst_mean_residual(pairs))
+    passes, worst = 0, float("inf") if systems else 0.0
+    while worst > tolerance and passes < max_passes:
+        if len(systems) > joint_systems:
+            pairs = _absorb_residuals(pairs, "opsys")
+        pairs = materialize(_absorb_residuals(_fit_systems(pairs, systems[:joint_systems]), "company"), "pairs")
+        passes, worst = passes + 1, _worst_mean_residual(pairs)
+    if worst > tolerance:
+        log.warning("After %d passes the price effects are only accurate to %g", passes, worst)
 
     return pairs.select(
         *_EFFECTS,
@@ -49,26 +57,45 @@ def _residual() -> Column:
     return F.col("mean_log") - F.col("brand_effect") - F.col("opsys_effect")
 
 
-def _levels(*keys: str) -> Column:
-    """A name for each key's value, which differs between the keys and also between null and empty text."""
-    return F.array(*(F.concat_ws("=", F.lit(key), key) for key in keys))
+def _mean_residual() -> Column:
+    return (F.sum(_residual() * F.col("row_count")) / F.sum("row_count")).alias("mean_residual")
+
+
+def _level(key: str) -> Column:
+    """A name for the key's value that differs between the keys, and also between null and empty text."""
+    return F.concat_ws("=", F.lit(key), key)
 
 
 def _worst_mean_residual(pairs: DataFrame) -> float:
-    levels = pairs.withColumn("level", F.explode(_levels(*_EFFECTS))).groupBy("level")
-    means = levels.agg((F.sum(_residual() * F.col("row_count")) / F.sum("row_count")).alias("mean"))
-    return means.agg(F.max(F.abs("mean"))).first()[0] or 0.0
-
-
-def _fit_residuals(pairs: DataFrame) -> DataFrame:
-    """`pairs` with the effects improved by a regression on their residuals."""
-    examples = pairs.withColumns({"levels": _levels(*_EFFECTS), "label": _residual()})
-    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_NO_SIZE_LIMIT).fit(examples)
-    model = LinearRegression(regParam=_RIDGE, tol=1e-14, weightCol="row_count").fit(encoder.transform(examples))
-
-    # The prediction for one level alone is its effect plus the intercept, which goes to the brands.
-    improved = pairs
-    for (key, effect), offset in zip(_EFFECTS.items(), (0.0, model.intercept), strict=True):
-        predicted = model.transform(encoder.transform(improved.withColumn("levels", _levels(key))))
-        improved = predicted.withColumn(effect, F.col(effect) + F.col("prediction") - offset).select(pairs.columns)
-    return improved
+    levels = pairs.withColumn("level", F.explode(F.array(*map(_level, _EFFECTS)))).groupBy("level")
+    return levels.agg(_mean_residual()).agg(F.max(F.abs("mean_residual"))).first()[0]
+
+
+def _absorb_residuals(pairs: DataFrame, key: str) -> DataFrame:
+    """Add the mean residual of each brand, or of each system, to its effect."""
+    joined = join_groups(pairs, pairs.groupBy(key).agg(_mean_residual()), [key])
+    return joined.withColumn(_EFFECTS[key], F.col(_EFFECTS[key]) + F.col("mean_residual")).drop("mean_residual")
+
+
+def _fit_systems(pairs: DataFrame, systems: list[str]) -> DataFrame:
+    """Give `systems` their best effects, allowing for whatever effects the brands will have.
+
+    Taking each brand's mean out of the residuals and out of the systems' indicators takes the brands
+    out of the regression (the Frisch-Waugh-Lovell theorem).
+    """
+    brand, weight, place = Window.partitionBy("company"), F.col("row_count"), F.col("place")
+    centered = pairs.withColumn("place", F.array_position(F.lit(systems), _level("opsys")).cast("int")).select(
+        "*",
+        (_residual() - F.sum(_residual() * weight).over(brand) / F.sum(weight).over(brand)).alias("label"),
+        F.sum(weight).over(brand).alias("brand_rows"),
+        F.map_from_entries(F.collect_list(F.when(place > 0, F.struct(place, weight))).over(brand)).alias("rows_at"),
+    )
+
+    def indicator(system: Column) -> Column:
+        brand_share = F.coalesce(F.try_element_at("rows_at", system) / F.col("brand_rows"), F.lit(0.0))
+        return (system == place).cast("double") - brand_share
+
+    features = array_to_vector(F.transform(F.sequence(F.lit(1), F.lit(len(systems))), indicator))
+    regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="row_count")
+    steps = F.lit([0.0, *map(float, regression.fit(centered.withColumn("features", features)).coefficients)])
+    return centered.withColumn("opsys_effect", F.col("opsys_effect") + F.get(steps, place)).select(pairs.columns)

@@ -25,6 +25,21 @@ def key_load(records: DataFrame) -> DataFrame:
     return keys.select("partition_key", "record_count", traffic_share, *keys.columns[2:])
 
 
+def resends(records: DataFrame) -> DataFrame:
+    """Per partition key, the payloads that were sent again under a new record id, as by publishing twice.
+
+    Dropping redeliveries does not catch these, and the `extra_records` inflate the reports.
+    """
+    digest = F.unhex(F.sha2("data_b64", 256))
+    payloads = records.dropna(subset=["data_b64"]).groupBy("partition_key", digest)
+    sends = payloads.agg(F.count_distinct("record_id").alias("sends"))
+    return sends.groupBy("partition_key").agg(
+        F.count("*").alias("payloads"),
+        F.count_if(F.col("sends") > 1).alias("resent_payloads"),
+        F.sum(F.col("sends") - 1).alias("extra_records"),
+    )
+
+
 def error_causes(filings: DataFrame) -> DataFrame:
     """Filings and records per day, folder and cause. A replay would land those that are `recoverable`."""
     failed_date = utc_date(F.col("failed_at")).alias("failed_date")

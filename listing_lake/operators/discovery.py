@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,16 +11,19 @@ from pyspark.sql import types as T
 from listing_lake.functions.binding import let
 from listing_lake.functions.json_values import members, value_kind, written_kind
 from listing_lake.operators.parsing import object_lines
+from listing_lake.session import temporary_settings
 
 # In the type of a variant: a field name, quoted or not, or else one of the types that need translating.
 _VARIANT_TYPE_TOKEN = re.compile(r"`[^`]*`|\w+:|(OBJECT|DECIMAL|VARIANT)(?:\(\d+,\d+\))?")
 _TABLE_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING"}
 
 
-def types_by_date(lines: DataFrame) -> DataFrame:
-    """For each processing date, `json_type`: one variant type that covers all its objects."""
-    json_type = F.schema_of_variant_agg(F.col("document")).alias("json_type")
-    return object_lines(lines).groupBy("processing_date").agg(json_type)
+def types_by_date(lines: DataFrame) -> dict[date, str]:
+    """For each processing date that has objects, one variant type that covers them all."""
+    # Otherwise Spark takes two objects whose names differ only in case for the same type.
+    with temporary_settings(lines.sparkSession, {"spark.sql.caseSensitive": "true"}):
+        dates = object_lines(lines).groupBy("processing_date")
+        return dict(dates.agg(F.schema_of_variant_agg(F.col("document"))).collect())
 
 
 def table_fields(json_types: Iterable[str]) -> T.StructType:

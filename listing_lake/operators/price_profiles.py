@@ -1,6 +1,6 @@
 """Closer looks at the prices behind the two reports. All take typed listings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.functions.hardware import ram_gb
@@ -46,7 +46,7 @@ def daily_trend(listings: DataFrame) -> DataFrame:
     )
     calendar = Window.partitionBy("company").orderBy(F.unix_date("processing_date"))
 
-    def mean(first_day: int, last_day: int):
+    def mean(first_day: int, last_day: int) -> Column:
         span = calendar.rangeBetween(first_day, last_day)
         return F.try_divide(F.sum("price_sum").over(span), F.sum("prices").over(span))
 
@@ -60,6 +60,24 @@ def daily_trend(listings: DataFrame) -> DataFrame:
     )
 
 
+def weekly_price_index(listings: DataFrame) -> DataFrame:
+    """A chained price index, from 100, that a change in which laptops are listed does not move.
+
+    A week's `price_ratio` is the geometric mean, over the laptops with a positive price in both, of
+    that week's lowest price to the previous week's. A week without such laptops keeps the index.
+    """
+    week_start = F.date_sub("processing_date", F.weekday("processing_date")).alias("week_start")
+    identified = listings.dropna(subset=["laptop_id"])
+    weekly = identified.groupBy("laptop_id", week_start).agg(F.min(F.log("price")).alias("log_price"))
+    week_before = Window.partitionBy("laptop_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    moves = weekly.withColumn("move", F.col("log_price") - F.max("log_price").over(week_before))
+    weeks = moves.groupBy("week_start").agg(F.count("move").alias("matched_laptops"), F.avg("move").alias("move"))
+    chained = F.sum(F.coalesce("move", F.lit(0.0))).over(Window.orderBy("week_start"))
+    return weeks.select(
+        "week_start", "matched_laptops", F.exp("move").alias("price_ratio"), (F.exp(chained) * 100).alias("price_index")
+    )
+
+
 def by_type_and_memory(listings: DataFrame) -> DataFrame:
     """The listing count, mean price and exact median price per kind of laptop and memory size."""
     keys = ["typename", "ram_gb"]

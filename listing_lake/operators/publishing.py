@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.functions.encoding import encode_base64
-from listing_lake.functions.json_edits import split_array
-from listing_lake.functions.json_values import field, parse_array, parse_value
+from listing_lake.functions.json_edits import field_json, split_array
+from listing_lake.functions.json_values import parse_array
 from listing_lake.functions.listing import BRAND_FIELD, REPORT_FIELDS
 from listing_lake.operators.parsing import listings_from_lines, with_listing
 
@@ -18,7 +18,7 @@ NO_BRAND = "None"
 @cache
 def partition_key() -> Column:
     """The key for a row with `line_text` and its `listing`. A brand that is no string still gives a key."""
-    any_brand = field(parse_value(F.col("line_text")), BRAND_FIELD, "string")
+    any_brand = field_json(F.col("line_text"), BRAND_FIELD)
     return F.when(F.col("listing").isNotNull(), F.coalesce("listing.company", any_brand, F.lit(NO_BRAND)))
 
 

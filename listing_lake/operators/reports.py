@@ -7,10 +7,11 @@ form, so a brand that holds most of the rows crosses the shuffle as one row per
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.functions.clock import utc_date
+from listing_lake.functions.text import fold
 
 # The reports' columns, which their readers depend on.
 BRAND_SCHEMA = (
@@ -84,6 +85,30 @@ def report_from_totals(totals: DataFrame, run_date: date | None = None) -> DataF
     )
 
 
+def run_changes(runs: DataFrame) -> DataFrame:
+    """How each brand's figures moved since the last earlier run that has the brand. One run per date is assumed."""
+    earlier = Window.partitionBy("company").orderBy("fecha_analisis")
+    return runs.select(
+        "company",
+        "fecha_analisis",
+        F.lag("fecha_analisis").over(earlier).alias("previous_run"),
+        (F.col("total_modelos") - F.lag("total_modelos", default=0).over(earlier)).alias("added_modelos"),
+        F.try_divide("precio_promedio", F.lag("precio_promedio").over(earlier)).alias("mean_price_ratio"),
+    )
+
+
+def by_usual_spelling(listings: DataFrame) -> DataFrame:
+    """The brand figures with all spellings of a brand in one row, under the spelling with the most listings."""
+    brands = brand_totals(listings, added=False).withColumn("brand_key", fold(F.col("company"))).groupBy("brand_key")
+    return brands.agg(
+        F.min_by("company", F.struct(-F.col("ids"), "company")).alias("company"),
+        F.count("*").alias("spellings"),
+        F.sum("ids").alias("total_modelos"),
+        F.try_divide(F.sum("price_sum"), F.sum("prices")).alias("precio_promedio"),
+        F.max("top_price").alias("precio_mas_alto"),
+    ).drop("brand_key")
+
+
 def subtotals(listings: DataFrame) -> DataFrame:
     """Prices by brand and system, by either alone and overall. `grain` tells a subtotal from a null key.
 

@@ -21,7 +21,8 @@ def split_into_tiers(listings: DataFrame, tiers: int = 5, max_passes: int = 20)
 
     figures = [
         F.sum("weight").alias("row_count"),
-        weighted_mean(log_price).alias("center"),
+        # Rounding must not move the center of a tier with one price, or an equal center would take it over.
+        F.least(F.greatest(weighted_mean(log_price), F.min(log_price)), F.max(log_price)).alias("center"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     ]

@@ -12,15 +12,17 @@ from listing_lake.operators import price_profiles, quality, sketches
 from listing_lake.operators.clipping import clip_brand_prices
 from listing_lake.operators.history import price_periods
 from listing_lake.operators.model_groups import group_models
-from listing_lake.operators.reports import subtotals
+from listing_lake.operators.reports import by_usual_spelling, subtotals
 from listing_lake.operators.tiers import split_into_tiers
 from listing_lake.sources import catalog
 
 ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "subtotals": subtotals,
+    "merged-spellings": by_usual_spelling,
     "dearest-models": price_profiles.dearest_models,
     "price-bands": price_profiles.price_bands,
     "daily-trend": price_profiles.daily_trend,
+    "price-index": price_profiles.weekly_price_index,
     "type-and-memory": price_profiles.by_type_and_memory,
     "outliers": price_profiles.outliers,
     "clipped-prices": clip_brand_prices,

@@ -82,7 +82,7 @@ def _json_types(spark: SparkSession, lake: Lake) -> dict[date, str]:
 
     if changed := [key for key in current if key not in known]:
         lines = zones.read_partitions(spark, lake.raw_zone, [f"{PARTITION_COLUMN}={day}" for day, _ in changed])
-        found = dict(types_by_date(lines).collect())
+        found = types_by_date(lines)
         known |= {(day, mark): found.get(day) for day, mark in changed}
         findings = small_frame(spark, [(*key, known[key]) for key in changed], _FINDINGS_SCHEMA)
         findings.coalesce(1).write.parquet(memory, mode="append")

@@ -59,6 +59,27 @@ BRAND_DAILY_PRICE_TREND_SQL = f"""
 """
 
 
+def weekly_price_index(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How the prices of the same laptops moved from week to week."""
+    return price_profiles.weekly_price_index(read_listings(spark, snapshot))
+
+
+WEEKLY_PRICE_INDEX_SQL = f"""
+    WITH weekly AS (
+        SELECT laptop_id, date_trunc('week', processing_date)::DATE AS week_start,
+               min(price) FILTER (price > 0) AS price
+        FROM {sql.LISTINGS} WHERE laptop_id IS NOT NULL GROUP BY ALL
+    ), weeks AS (
+        SELECT now.week_start, count(now.price / before.price) AS matched_laptops,
+               geomean(now.price / before.price) AS price_ratio
+        FROM weekly now
+        LEFT JOIN weekly before ON before.laptop_id = now.laptop_id AND before.week_start = now.week_start - 7
+        GROUP BY now.week_start
+    )
+    SELECT *, 100 * product(coalesce(price_ratio, 1)) OVER (ORDER BY week_start) AS price_index FROM weeks
+"""
+
+
 def price_by_type_and_ram(spark: SparkSession, snapshot: str) -> DataFrame:
     """Mean and exact median price by kind of laptop and memory size."""
     return price_profiles.by_type_and_memory(read_listings(spark, snapshot))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listing_lake.lake import BRAND_TABLE, DATABASE, OPSYS_TABLE, RAW_TABLE, Lake
 from listing_lake.operators.latest import drop_repeats
 from listing_lake.operators.parsing import listings_from_table
-from listing_lake.operators.reports import brand_figures, subtotals
+from listing_lake.operators.reports import brand_figures, by_usual_spelling, run_changes, subtotals
 from listing_lake.plans.crawl import crawl_folders
 from listing_lake.plans.incremental import RunningBrandReport
 from listing_lake.plans.reports import BRAND_REPORT, OPSYS_REPORT, REPORTS, Report, refresh_report, run_report
@@ -34,6 +34,12 @@ def _run(spark: SparkSession, lake: Lake, report: Report, run_date: date = REPOR
     return folder
 
 
+def _monthly_runs(spark: SparkSession, lake: Lake) -> DataFrame:
+    for run_date in MONTHLY_RUNS:
+        refresh_report(spark, lake, BRAND_REPORT, run_date=run_date, before=run_date)
+    return spark.table(catalog.qualified(lake.database, BRAND_TABLE))
+
+
 def brand_report(spark: SparkSession, snapshot: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Run the brand report job and read its output: listing count, mean and highest price, dearest first."""
     folder = _run(spark, cataloged_lake(spark, snapshot, "brand_report"), BRAND_REPORT, run_date)
@@ -59,10 +65,7 @@ OPSYS_REPORT_SQL = f"""
 
 def report_reruns_append(spark: SparkSession, snapshot: str) -> DataFrame:
     """Run the brand report monthly, each time over the dates before, and read all runs from its table."""
-    lake = cataloged_lake(spark, snapshot, "report_reruns")
-    for run_date in MONTHLY_RUNS:
-        refresh_report(spark, lake, BRAND_REPORT, run_date=run_date, before=run_date)
-    return spark.table(catalog.qualified(lake.database, BRAND_TABLE))
+    return _monthly_runs(spark, cataloged_lake(spark, snapshot, "report_reruns"))
 
 
 REPORT_RERUNS_APPEND_SQL = f"""
@@ -73,6 +76,19 @@ REPORT_RERUNS_APPEND_SQL = f"""
 """
 
 
+def brand_report_run_changes(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Run the brand report monthly, and show how each brand's count and mean price moved from run to run."""
+    return run_changes(_monthly_runs(spark, cataloged_lake(spark, snapshot, "run_changes")))
+
+
+BRAND_REPORT_RUN_CHANGES_SQL = f"""
+    SELECT company, fecha_analisis, lag(fecha_analisis) OVER runs AS previous_run,
+           total_modelos - lag(total_modelos, 1, 0) OVER runs AS added_modelos,
+           precio_promedio / nullif(lag(precio_promedio) OVER runs, 0) AS mean_price_ratio
+    FROM ({REPORT_RERUNS_APPEND_SQL}) WINDOW runs AS (PARTITION BY company ORDER BY fecha_analisis)
+"""
+
+
 def crawl_reports(spark: SparkSession, snapshot: str, database: str = DATABASE) -> DataFrame:
     """Write and crawl both reports, and list each registered table's columns with the rows that fill them."""
     lake = cataloged_lake(spark, snapshot, "crawl_reports")
@@ -155,6 +171,22 @@ BRAND_REPORT_WITHOUT_REPEATS_SQL = f"""
 """
 
 
+def brand_report_merged_spellings(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The brand figures with case, outer spaces and Unicode form no longer splitting a brand."""
+    return by_usual_spelling(read_listings(spark, snapshot))
+
+
+BRAND_REPORT_MERGED_SPELLINGS_SQL = f"""
+    SELECT first(spelling ORDER BY ids DESC, spelling) AS company, count(DISTINCT [spelling]) AS spellings,
+           {sql.BRAND_FIGURES}
+    FROM (
+        SELECT company AS spelling, laptop_id, price, count(laptop_id) OVER (PARTITION BY company) AS ids
+        FROM {sql.LISTINGS}
+    )
+    GROUP BY {sql.folded("spelling")}
+"""
+
+
 def brand_opsys_subtotals(spark: SparkSession, snapshot: str) -> DataFrame:
     """Both reports crossed: prices by brand and system, with subtotals for each and a grand total."""
     return subtotals(read_listings(spark, snapshot))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.operators import transform
-from listing_lake.operators.audits import error_causes, key_load
+from listing_lake.operators.audits import error_causes, key_load, resends
 from listing_lake.queries import common_sql as sql
 from listing_lake.sources.scratch import materialize
-from listing_lake.sources.snapshot import read_for_parsing
+from listing_lake.sources.snapshot import read_for_parsing, read_table
 
 
 def transform_records(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -49,6 +49,22 @@ PARTITION_KEY_LOAD_SQL = f"""
 """
 
 
+def resent_payloads(spark: SparkSession, snapshot: str) -> DataFrame:
+    """For each partition key, how many payloads are in the stream under more than one record id."""
+    return resends(read_table(spark, snapshot, "stream_records"))
+
+
+RESENT_PAYLOADS_SQL = """
+    SELECT partition_key, count(*) AS payloads, count(*) FILTER (sends > 1) AS resent_payloads,
+           sum(sends - 1)::BIGINT AS extra_records
+    FROM (
+        SELECT partition_key, count(DISTINCT record_id) AS sends
+        FROM stream_records WHERE data_b64 IS NOT NULL GROUP BY partition_key, data_b64
+    )
+    GROUP BY partition_key
+"""
+
+
 def error_zone_summary(spark: SparkSession, snapshot: str) -> DataFrame:
     """Why records lie in the error zone, by day and folder, and how many a replay would recover."""
     return error_causes(read_for_parsing(spark, snapshot, "error_records"))

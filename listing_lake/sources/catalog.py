@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from listing_lake.functions.json_values import PARSER_OPTIONS
 from listing_lake.lake import Lake
 from listing_lake.operators.parsing import listings_from_lines, listings_from_table
-from listing_lake.session import fallback_settings
+from listing_lake.session import temporary_settings
 from listing_lake.sources import files, zones
 from listing_lake.sources.literals import small_frame
 
@@ -111,7 +111,7 @@ def _register(
         clauses.append(f"PARTITIONED BY ({PARTITION_COLUMN})")
     unregister(spark, name)
     # Column names come from the data, where `${...}` must not be taken for a variable.
-    with fallback_settings(spark, {"spark.sql.variable.substitute": "false"}):
+    with temporary_settings(spark, {"spark.sql.variable.substitute": "false"}):
         spark.sql(" ".join(clauses))
     if partitioned:
         spark.catalog.recoverPartitions(name)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from listing_lake.sources.literals import small_frame
+
 MEGABYTE = 1024 * 1024
 
 _TOO_FEW_SPLITS = range(MEGABYTE // 4, 32 * MEGABYTE)
@@ -82,12 +84,9 @@ def remove_own_at_exit(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(target)
 
 
-def read_folder(
-    spark: SparkSession, folder: str, schema: str | StructType, file_format: str = "parquet", **options: str
-) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, schema: str | StructType, file_format: str = "parquet") -> DataFrame:
     """The rows in `folder`, of which there are none if nothing has been written there yet."""
-    paths = [folder] if exists(spark, folder) else []
-    return spark.read.load(paths, file_format, schema, **options)
+    return spark.read.load(folder, file_format, schema) if exists(spark, folder) else small_frame(spark, [], schema)
 
 
 def on_all_cores(rows: DataFrame, path: str, share: Column) -> DataFrame:

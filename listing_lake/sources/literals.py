@@ -8,8 +8,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
     """`rows` as a local relation. Going through Arrow spares the executors from starting Python for it."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)

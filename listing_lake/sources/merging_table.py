@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.sources.commits import WriteOnce
+from listing_lake.sources.literals import small_frame
 
 
 class _Part(NamedTuple):
@@ -43,6 +44,8 @@ class MergingTable:
 
     def read(self) -> DataFrame:
         parts = self._parts()
+        if not parts:
+            return small_frame(self._spark, [], self._schema)
         rows = self._scan(parts)
         return self._merge(rows) if len(parts) > 1 else rows
 

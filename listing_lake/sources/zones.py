@@ -10,6 +10,7 @@ from listing_lake.functions.clock import utc_date
 from listing_lake.lake import ERROR_ZONE, RAW_ZONE, RECEIPTS, Lake
 from listing_lake.sources import files
 from listing_lake.sources.commits import DESTINATION
+from listing_lake.sources.literals import small_frame
 
 ERROR_SCHEMA = (
     "record_id string, result string, failed_in string, failed_at timestamp, data_b64 string, "
@@ -65,18 +66,12 @@ def has_dates(spark: SparkSession, zone: str) -> bool:
 
 def read_lines(spark: SparkSession, zone: str) -> DataFrame:
     """object_name, processing_date and line_text of every line in a raw zone, sound or not."""
-    return _text(spark, zone).select(_object_name(), "processing_date", "line_text")
+    return _whole_zone(spark, zone).select("object_name", "processing_date", "line_text")
 
 
 def read_numbered_lines(spark: SparkSession, zone: str) -> DataFrame:
     """`read_lines` with line_no, the place in the file from 1. Numbering costs a shuffle by file."""
-    lines = _text(spark, zone).select(
-        _object_name(),
-        "processing_date",
-        "line_text",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
-    )
+    lines = _whole_zone(spark, zone).withColumn("read_order", F.monotonically_increasing_id())
     in_file = Window.partitionBy("processing_date", "object_name").orderBy("block", "read_order")
     line_no = F.row_number().over(in_file).cast("bigint").alias("line_no")
     return lines.select("object_name", line_no, "processing_date", "line_text")
@@ -85,7 +80,8 @@ def read_numbered_lines(spark: SparkSession, zone: str) -> DataFrame:
 def read_partitions(spark: SparkSession, zone: str, partitions: Sequence[str]) -> DataFrame:
     """processing_date and line_text of the named date folders alone. No other folder is even listed."""
     folders = [f"{zone}/{partition}" for partition in partitions]
-    return _text_in(spark, zone, [folder for folder in folders if files.exists(spark, folder)])
+    present = [folder for folder in folders if files.has_data(spark, folder)]
+    return _lines_in(spark, zone, present).select("processing_date", "line_text")
 
 
 def watch_lines(spark: SparkSession, zone: str) -> DataFrame:
@@ -101,17 +97,12 @@ def read_receipts(spark: SparkSession, lake: Lake, name: str, schema: str) -> Da
     return files.read_folder(spark, lake.path(RECEIPTS, name), schema, "json").drop("clock_date")
 
 
-def _text(spark: SparkSession, zone: str) -> DataFrame:
-    return _text_in(spark, zone, [zone] if has_dates(spark, zone) else [])
+def _whole_zone(spark: SparkSession, zone: str) -> DataFrame:
+    return _lines_in(spark, zone, [zone] if has_dates(spark, zone) else [])
 
 
-def _text_in(spark: SparkSession, zone: str, folders: list[str]) -> DataFrame:
-    reader = spark.read.schema(_TEXT_SCHEMA)
+def _lines_in(spark: SparkSession, zone: str, folders: list[str]) -> DataFrame:
     if not folders:
-        # The text format cannot supply the date column unless there is a folder to take it from.
-        return reader.parquet()
-    return reader.option("basePath", zone).text(folders, lineSep="\n")
-
-
-def _object_name() -> Column:
-    return F.col("_metadata.file_name").alias("object_name")
+        return small_frame(spark, [], f"{_TEXT_SCHEMA}, object_name string, block bigint")
+    lines = spark.read.schema(_TEXT_SCHEMA).option("basePath", zone).text(folders, lineSep="\n")
+    return lines.selectExpr("*", "_metadata.file_name AS object_name", "_metadata.file_block_start AS block")

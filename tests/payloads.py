@@ -5,7 +5,7 @@ import random
 
 from tests.plain import b64
 
-OBJECTS_WITH_DISTINCT_NAMES = [
+OBJECTS_FOR_SQL = [
     '{"laptop_ID":1,"Company":"Acme","OpSys":"Linux","Price_euros":9.5}',
     "{}",
     " { \r\n } \n",
@@ -33,7 +33,9 @@ OBJECTS_WITH_DISTINCT_NAMES = [
 ]
 
 OBJECTS = [
-    *OBJECTS_WITH_DISTINCT_NAMES,
+    *OBJECTS_FOR_SQL,
+    # DuckDB rejects half a surrogate pair and takes the first of a repeated name.
+    r'{"processed_at":0,"half":"\ud83d","no escape":"\\ud83d","both":"\\😀 \ude00"}',
     '{"a":1,"a":2,"b":{"c":1,"c":[]}}',
     '{"Price_euros":1,"Price_euros":"269.99","processed_at":"a","processed_at":"b"}',
     '{"laptop_ID":1,"laptop_ID":null,"Company":"a","Company":null,"Price_euros":1,"Price_euros":null}',

@@ -16,7 +16,7 @@ _IDS = [None, 1, 1, 1, 2, 3, 5, 10, -4, 2**63 - 1]
 _BRANDS = [None, "", " ", "None", "Acme", "Acme", "acme ", "Kéllo", "Kéllo", "😀", "～"]
 _SYSTEMS = [None, "", "Linux", "linux ", "Other", "Other"]
 _PRICES = [None, "", "n/a", "NaN", "0", "-1", "250", "250.0", " 499.5 ", "5e2", "750", "1000.25", "99900"]
-_TEXTS = payloads.OBJECTS_WITH_DISTINCT_NAMES + payloads.NOT_OBJECTS + payloads.NOT_JSON
+_TEXTS = payloads.OBJECTS_FOR_SQL + payloads.NOT_OBJECTS + payloads.NOT_JSON
 
 
 def write_snapshot(folder: Path, tables: dict[str, list]) -> str:

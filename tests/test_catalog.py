@@ -80,6 +80,17 @@ def test_names_that_differ_in_case_are_columns_of_their_own(spark, lake):
     )
 
 
+def test_objects_that_differ_only_in_the_case_of_their_names_are_told_apart(spark, lake):
+    land(lake, "2024-02-01", [{"A": {"b": 1}}, {"a": {"b": 1}}, {"a": {"B": 1}}])
+    assert crawl_raw_zone(spark, lake).fields.simpleString() == "struct<A:struct<b:bigint>,a:struct<B:bigint,b:bigint>>"
+
+
+def test_a_table_whose_folder_is_gone_can_be_registered_anew(spark, lake):
+    catalog.register_parquet(spark, catalog.lake_table(spark, lake, "laptops_json"), lake.path("gone"), "a bigint")
+    land(lake, "2024-02-01", [{"a": 1}])
+    assert spark.table(crawl_raw_zone(spark, lake).table).count() == 1
+
+
 def test_any_field_name_can_be_registered(spark, lake):
     names = ["", " ", "a.b", "a: OBJECT<", "`", "'", "\\", "select", "1e2", "${env:HOME}", "line\nbreak", "VARIANT"]
     land(lake, "2024-02-01", [dict.fromkeys(names, 1) | {"inner": dict.fromkeys(names, 1.5), "none": {}}])

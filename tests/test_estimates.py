@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from listing_lake.learning.opsys_model import predict_opsys
@@ -140,6 +141,13 @@ def test_models_cope_with_one_example_and_with_none(spark):
     assert_same_rows(predict_opsys(none, unseen).select("predicted_opsys"), [(None,)] * 2)
 
 
+def test_two_systems_can_be_told_apart_in_a_session_that_has_observed_a_write(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    listings = listings_of(spark, [{"company": "Pear", "opsys": "pearOS"}, {"company": "Vale", "opsys": "Linux"}] * 5)
+    predicted = predict_opsys(listings, listings).select("company", "predicted_opsys")
+    assert set(rows(predicted)) == {("Pear", "pearos"), ("Vale", "linux")}
+
+
 def test_segments_hold_every_priced_listing_once(spark, snapshot):
     priced = [row for row in listing_rows(snapshot) if (row["price"] or 0) > 0]
     found = estimates.learn_market_segments(spark, snapshot).collect()

@@ -147,6 +147,18 @@ def test_price_effects_in_corner_cases(spark, shape):
     assert_least_squares_fit(rows(effects), listings)
 
 
+def test_price_effects_with_more_systems_than_are_solved_for_together(spark):
+    rng = random.Random(8)
+    listings = [
+        {"company": brand, "opsys": system, "price": rng.uniform(1, 3000)}
+        for brand in ("a", "", None)
+        for system in ("x", "y", "", None)
+        for _ in range(rng.randrange(20, 25))
+    ]
+    effects = price_effects(frame(spark, listings, "company string, opsys string, price double"), joint_systems=2)
+    assert_least_squares_fit(rows(effects), listings)
+
+
 def test_medians_are_exact_for_any_doubles(spark):
     rng = random.Random(6)
     groups = {

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,14 +13,29 @@ from tests.snapshots import duckdb_result
 
 def stated_queries():
     for found in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{found.name}")
-        for name, query in vars(module).items():
-            if statement := vars(module).get(f"{name.upper()}_SQL") if name.islower() else None:
+        contents = vars(importlib.import_module(f"{queries.__name__}.{found.name}"))
+        for name, query in contents.items():
+            if name.islower() and (statement := contents.get(f"{name.upper()}_SQL")):
                 yield pytest.param(query, statement, id=name)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, snapshots):
+    """Each selected query's future results by snapshot. They run side by side, each in a session of its own."""
+
+    def run(query):
+        session = spark.newSession()
+        return {name: query(session, folder).toArrow() for name, folder in snapshots.items()}
+
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_agrees_with_its_statement(spark, snapshot, query, statement):
-    actual, expected = query(spark, snapshot), duckdb_result(snapshot, statement)
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected)
+def test_query_agrees_with_its_statement(results, snapshots, query, statement):
+    for name, actual in results[query].result().items():
+        expected = duckdb_result(snapshots[name], statement)
+        assert actual.column_names == expected.column_names
+        assert_same_rows(actual, expected)
