@@ -72,7 +72,7 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
         processors=args.processor or DEFAULT_PROCESSORS,
         clock=F.col("arrived_at") if args.stamp_arrival else None,
         file_bytes=args.file_mb * MEGABYTE,
-        pack_files=args.pack_files,
+        buffer_seconds=args.interval_seconds if args.pack_files else None,
     )
     start_delivery(
         _records(spark, args), _lake(args), landing, _schedule(args), drop_redeliveries=args.drop_redeliveries

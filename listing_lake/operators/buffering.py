@@ -1,10 +1,10 @@
-"""Handing records to a processor in calls of bounded size and age.
+"""Cutting records into buffers of bounded size and age: calls to a processor, or files.
 
-The built-in processors are column expressions and need no calls. This is for one that cannot take
-records singly or without limit, such as a function that sends them to a service.
+The built-in processors are column expressions and need no calls. Those are for a processor that cannot
+take records singly or without limit, such as a function that sends them to a service.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,43 +15,62 @@ from listing_lake.operators.parsing import with_parsed
 from listing_lake.operators.processors import BatchProcessor, with_decision
 
 CALL_BYTES = 1024 * 1024
-CALL_SECONDS = 60
+BUFFER_SECONDS = 60
+LANE_BYTES = 256 * 1024 * 1024
 
+_BUFFER = ["group", "lane", "buffer_no"]
+_MAX_BROADCAST_GROUPS = 100_000
 
-def gather_calls(records: DataFrame, call_bytes: int = CALL_BYTES, seconds: int = CALL_SECONDS) -> DataFrame:
-    """One row per call, whose `records` are input rows from one interval of the `clock` column.
 
-    A call closes with the record that brings its data to `call_bytes`. Each input partition fills its
-    own calls, so no task sorts more than one partition's rows, however many share an interval.
+def with_buffers(
+    rows: DataFrame, keys: Sequence[Column], size: Column, limit: int, lane_bytes: int = LANE_BYTES
+) -> DataFrame:
+    """Put each row, in the order of `clock` and `record_id`, into a buffer that `buffer_id()` names.
+
+    A buffer's rows agree in `keys`, and it closes with the row that brings their `size` to `limit`. A
+    group of more than `lane_bytes` is dealt out to lanes that fill their own buffers, so no task sorts
+    much more than that, however many rows share a key. `rows` is computed more than once.
     """
-    size = F.greatest(F.octet_length("data_b64"), F.lit(1))
-    queued = records.select(
-        F.spark_partition_id().alias("lane"),
-        interval_start(F.col("clock"), seconds).alias("interval"),
-        size.alias("size"),
-        F.struct(*records.columns).alias("record"),
-    )
-    so_far = Window.partitionBy("lane", "interval").orderBy("record.clock", "record.record_id")
-    bytes_before = F.sum("size").over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    numbered = queued.withColumn("call_no", F.floor(bytes_before / call_bytes))
-    calls = numbered.groupBy("lane", "interval", "call_no")
-    return calls.agg(F.collect_list("record").alias("records")).select("records")
+    sized = rows.withColumns({"group": F.xxhash64(*keys), "size": size, "lane": F.lit(0)})
+    lanes = F.ceil(F.sum("size") / max(lane_bytes, limit)).alias("lanes")
+    large = sized.groupBy("group").agg(lanes).where(F.col("lanes") > 1)
+    if large_count := large.count():
+        large = F.broadcast(large) if large_count <= _MAX_BROADCAST_GROUPS else large
+        spread = sized.withColumn("lane", F.hash("record_id", F.spark_partition_id())).join(large, "group", "left")
+        sized = spread.withColumn("lane", F.coalesce(F.pmod("lane", "lanes"), F.lit(0)))
+
+    in_lane = Window.partitionBy("group", "lane").orderBy("clock", "record_id")
+    size_before = F.sum("size").over(in_lane.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    return sized.withColumn("buffer_no", F.floor(size_before / limit)).select(*rows.columns, *_BUFFER)
+
+
+def buffer_id() -> Column:
+    return F.concat_ws("-", F.hex("group"), "lane", "buffer_no")
+
+
+def gather_calls(records: DataFrame, call_bytes: int = CALL_BYTES, seconds: int = BUFFER_SECONDS) -> DataFrame:
+    """One row per call: `call_id` and `records`, about `call_bytes` at most from one interval of `clock`."""
+    size = F.greatest(F.octet_length("data_b64"), F.octet_length("record_id"), F.lit(1))
+    calls = with_buffers(records, [interval_start(F.col("clock"), seconds)], size, call_bytes).groupBy(_BUFFER)
+    gathered = calls.agg(F.collect_list(F.struct(*records.columns)).alias("records"))
+    return gathered.select(buffer_id().alias("call_id"), "records")
 
 
 def in_calls(
-    name: str, answer: Callable[[Column], Column], call_bytes: int = CALL_BYTES, seconds: int = CALL_SECONDS
+    name: str, answer: Callable[[Column], Column], call_bytes: int = CALL_BYTES, seconds: int = BUFFER_SECONDS
 ) -> BatchProcessor:
-    """A processor whose `answer` maps a call's array of records to an array of as many decisions."""
+    """A processor whose `answer` maps a call's array of records to as many decisions. It adds `call_id`."""
 
     def apply(records: DataFrame) -> DataFrame:
-        calls = with_parsed(gather_calls(records, call_bytes, seconds), "decision", answer(F.col("records")))
-        pairs = calls.select(F.inline(F.arrays_zip("records", "decision")))
-        return with_decision(pairs.select("records.*", "decision"))
+        calls = gather_calls(records.drop("call_id"), call_bytes, seconds)
+        answered = with_parsed(calls, "decision", answer(F.col("records")))
+        pairs = answered.select("call_id", F.inline(F.arrays_zip("records", "decision")))
+        return with_decision(pairs.select("records.*", "call_id", "decision"))
 
     return BatchProcessor(name, apply)
 
 
-def buffered_transform(call_bytes: int = CALL_BYTES, seconds: int = CALL_SECONDS) -> BatchProcessor:
+def buffered_transform(call_bytes: int = CALL_BYTES, seconds: int = BUFFER_SECONDS) -> BatchProcessor:
     """The default transform, fed in calls."""
 
     def answer(records: Column) -> Column:

@@ -37,7 +37,7 @@ class BatchProcessor:
     """A step that needs the batch as a DataFrame, for example to join it or to group it.
 
     `apply` gets the same columns as a `RecordProcessor`. It returns the same rows, having set
-    `line_text` to what should land or `error_type` to why a record is refused.
+    `line_text` to what should land or `error_type` to why a record is refused. It may add columns.
     """
 
     name: str
@@ -87,17 +87,17 @@ def processed(
     start = dict.fromkeys(["line_text", "error_type", "failed_in"], F.lit(None).cast("string"))
     start |= {"original_b64": F.col("data_b64"), "clock": F.current_timestamp() if clock is None else clock}
     batch = records.withColumns(start)
-    columns, passing = batch.columns, F.col("error_type").isNull()
+    passing = F.col("error_type").isNull()
     with ExitStack() as caches:
         for place, processor in enumerate(processors):
             if isinstance(processor, RecordProcessor):
                 decided = F.when(passing, processor.decide()).otherwise(decision(F.lit(None), F.col("error_type")))
                 batch = with_decision(with_parsed(batch, "decision", decided))
             elif place == 0:
-                batch = processor.apply(batch).select(columns)
+                batch = processor.apply(batch)
             else:
-                caches.enter_context(cached(batch))
-                batch = processor.apply(batch.where(passing)).select(columns).unionByName(batch.where(~passing))
+                refused = caches.enter_context(cached(batch)).where(~passing)
+                batch = processor.apply(batch.where(passing)).unionByName(refused, allowMissingColumns=True)
             batch = batch.withColumn("failed_in", F.coalesce("failed_in", F.when(~passing, processor.name)))
         yield _outcomes(batch)
 

@@ -8,10 +8,13 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listing_lake.functions.clock import interval_start
+from listing_lake.lake import RAW_ZONE
+from listing_lake.operators.buffering import buffer_id, with_buffers
 from listing_lake.operators.processors import DEFAULT_PROCESSORS, Processor, processed
 from listing_lake.operators.reuse import cached
-from listing_lake.sources.commits import DESTINATION
-from listing_lake.sources.line_files import FILE_BYTES, write_lines, write_packed_lines
+from listing_lake.sources.commits import DESTINATION, FILE_PREFIX
+from listing_lake.sources.line_files import FILE_BYTES, write_lines
 from listing_lake.sources.zones import Receipts, route
 
 _RECORDS_MEASURED = 1000
@@ -25,15 +28,15 @@ class Landing:
     processors: the steps that a record must pass, in order.
     clock: the instant that stamps a record and picks its date folder; by default the current time.
     file_bytes: the size at which a file is closed.
-    pack_files: shuffle a batch so that its files reach that size. It pays when the input comes in many
-        small pieces or spans many dates.
+    buffer_seconds: if given, a raw file holds at most this span of the clock, and the batch is shuffled so
+        that each span has the fewest files. Otherwise every task writes files of its own.
     receipts: what to log about each record, if anything.
     """
 
     processors: Sequence[Processor] = DEFAULT_PROCESSORS
     clock: Column | None = None
     file_bytes: int = FILE_BYTES
-    pack_files: bool = False
+    buffer_seconds: int | None = None
     receipts: Receipts | None = None
 
     def write(self, records: DataFrame, staging: str) -> None:
@@ -44,11 +47,13 @@ class Landing:
     def write_outcomes(self, outcomes: DataFrame, staging: str, like: DataFrame) -> None:
         """Write the lines for `outcomes`. A glance at the records in `like` tells how many fill a file."""
         lines = route(outcomes, self.receipts)
-        if self.pack_files:
-            with cached(lines):
-                write_packed_lines(lines, staging, DESTINATION, self.file_bytes)
-        else:
-            write_lines(lines, staging, DESTINATION, math.ceil(self.file_bytes / _typical_line_bytes(like)))
+        if self.buffer_seconds is None:
+            write_lines(lines, staging, [DESTINATION], math.ceil(self.file_bytes / _typical_line_bytes(like)))
+            return
+        span = F.when(F.col(DESTINATION).startswith(RAW_ZONE), interval_start(F.col("clock"), self.buffer_seconds))
+        with cached(lines):
+            buffers = with_buffers(lines, [F.col(DESTINATION), span], F.octet_length("line_text") + 1, self.file_bytes)
+            write_lines(buffers.withColumn(FILE_PREFIX, buffer_id()), staging, [DESTINATION, FILE_PREFIX])
 
 
 def _typical_line_bytes(records: DataFrame) -> float:

@@ -1,15 +1,15 @@
 """From the stream, a backlog or the error zone into the lake's zones. `arrived_at` is the clock."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions.binding import let
-from listing_lake.functions.clock import utc_midnight
+from listing_lake.functions.clock import parse_stamp, utc_midnight
 from listing_lake.functions.json_values import field_count
 from listing_lake.functions.listing import PRICE_FIELD, parse_listing, price_of, report_columns
 from listing_lake.lake import Lake
 from listing_lake.operators.audits import landed_by_date
-from listing_lake.operators.buffering import buffered_transform
+from listing_lake.operators.buffering import BUFFER_SECONDS, buffered_transform
 from listing_lake.operators.parsing import with_listing
 from listing_lake.operators.processors import REQUIRE_PRICE, TRANSFORM
 from listing_lake.plans.backfill import backfill
@@ -90,16 +90,26 @@ DELIVER_STREAM_RESTART_SQL = f"""
 
 
 def buffered_delivery(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Deliver the stream through both buffers, and list the raw files with their lines and bytes.
+    """Deliver the stream through both buffers, and describe every call to the transform and every raw file.
 
-    The transform gets calls of 1 MB or 60 seconds. Each batch, of which a running job takes one every
-    60 seconds, is then packed into files of up to 64 MB.
+    A call takes 1 MB or 60 seconds of the stream, and a raw file 64 MB or 60 seconds, whichever comes first.
     """
-    lake = _delivered(spark, snapshot, processors=[buffered_transform()], pack_files=True)
-    raw_files = read_lines(spark, lake.raw_zone).groupBy("processing_date", "object_name")
-    sizes = raw_files.agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line_text") + 1).alias("byte_count"))
-    file_no = F.row_number().over(Window.partitionBy("processing_date").orderBy("object_name"))
-    return sizes.select("processing_date", file_no.alias("file_no"), "line_count", "byte_count")
+    receipts = Receipts("delivery", ["call_id", "arrived_at", F.octet_length("data_b64").alias("size")])
+    settings = {"processors": [buffered_transform()], "buffer_seconds": BUFFER_SECONDS, "receipts": receipts}
+    lake = _delivered(spark, snapshot, **settings)
+
+    in_calls = read_receipts(spark, lake, receipts.name, "call_id string, arrived_at timestamp, size int")
+    in_files = with_listing(read_lines(spark, lake.raw_zone)).select(
+        "object_name", parse_stamp(F.col("listing.processed_at")), F.octet_length("line_text") + 1, F.lit("raw_file")
+    )
+    records = in_calls.fillna({"size": 0}).select("*", F.lit("transform")).union(in_files)
+    buffers = records.toDF("buffer", "arrived_at", "size", "stage").groupBy("stage", "buffer")
+    return buffers.agg(
+        F.min("arrived_at").alias("first_arrival"),
+        F.max("arrived_at").alias("last_arrival"),
+        F.count("*").alias("record_count"),
+        F.sum("size").alias("byte_count"),
+    ).drop("buffer")
 
 
 def processor_chain(spark: SparkSession, snapshot: str) -> DataFrame:

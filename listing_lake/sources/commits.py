@@ -1,5 +1,6 @@
 """Output that counts once, however often a failed job is run again. One writer per folder at a time."""
 
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
@@ -11,8 +12,9 @@ from listing_lake.sources import files
 
 Writer = Callable[[str], None]
 
-# Output that is partitioned by this column goes to the folder that the column names.
+# Output may be partitioned by these columns: the folder that a file goes to, and a prefix for its name.
 DESTINATION = "destination"
+FILE_PREFIX = "file_prefix"
 
 _MARKER = ".done"
 _PARALLEL_MOVES = 8
@@ -88,5 +90,5 @@ class Outbox:
 
 
 def destination_of(staged_path: str) -> str:
-    """Where a staged file or folder belongs: `destination=a%2Fb/part-0` goes to `a/b/part-0`."""
-    return unquote(staged_path.removeprefix(f"{DESTINATION}="))
+    """Where a staged file or folder belongs: `destination=a%2Fb/file_prefix=c/part` goes to `a/b/c-part`."""
+    return unquote(re.sub(f"/{FILE_PREFIX}=([^/]+)/", r"/\1-", staged_path).removeprefix(f"{DESTINATION}="))

@@ -13,9 +13,9 @@ FILE_BYTES = 64 * MEGABYTE
 _OVERFILL = 1.25
 
 
-def write_lines(lines: DataFrame, target: str, by: str, lines_per_file: int = 0) -> None:
+def write_lines(lines: DataFrame, target: str, by: list[str], lines_per_file: int = 0) -> None:
     """Write without a shuffle: each task fills files of its own, closing one at `lines_per_file` if given."""
-    writer = lines.select(by, "line_text").write.option("maxRecordsPerFile", lines_per_file)
+    writer = lines.select(*by, "line_text").write.option("maxRecordsPerFile", lines_per_file)
     writer.mode("append").partitionBy(by).text(target)
 
 
@@ -37,4 +37,4 @@ def write_packed_lines(lines: DataFrame, target: str, by: str, file_bytes: int =
         tasks = F.create_map(*tasks_of)[folder]
         task = tasks["first"] + F.pmod(F.hash(*lines.columns, F.spark_partition_id()), tasks["count"])
         dealt = lines.select(by, "line_text", task.alias("task")).repartitionById(task_count, "task")
-        write_lines(dealt, target, by, lines_per_file=math.ceil(fair_share * _OVERFILL))
+        write_lines(dealt, target, [by], lines_per_file=math.ceil(fair_share * _OVERFILL))

@@ -76,4 +76,4 @@ def cataloged_lake(spark: SparkSession, snapshot: str, purpose: str) -> Lake:
 
 def restore_lines(lines: DataFrame, lake: Lake) -> None:
     """Put lines of a snapshot back into the date folders of a raw zone."""
-    write_lines(lines, lake.raw_zone, "processing_date")
+    write_lines(lines, lake.raw_zone, ["processing_date"])

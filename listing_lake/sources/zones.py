@@ -55,7 +55,7 @@ def route(outcomes: DataFrame, receipts: Receipts | None = None) -> DataFrame:
     if receipts:
         receipt = F.to_json(F.struct(*receipts.columns), _JSON_OPTIONS)
         lines.append(line([F.lit(f"{RECEIPTS}/{receipts.name}/clock_date=")], receipt))
-    return outcomes.select("record_id", F.inline(F.array(*lines)))
+    return outcomes.select("record_id", "clock", F.inline(F.array(*lines)))
 
 
 def has_dates(spark: SparkSession, zone: str) -> bool:
