@@ -13,7 +13,7 @@ _MEASURES = ("price", "inches", "ram_gb", "storage_gb", "cpu_ghz", "weight_kg")
 
 # Listings whose measures agree to about 5% are clustered as one weighted point.
 _STEPS_PER_LOG_UNIT = 20
-_CELLS_PER_TASK = 100_000
+_POINTS_PER_TASK = 10_000
 
 
 def segment_market(listings: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
@@ -24,7 +24,7 @@ def segment_market(listings: DataFrame, segments: int = 6, seed: int = 1) -> Dat
     `segment_share` is the brand's part of the segment, and `brand_share` the segment's part of the brand.
     """
     cells = materialize(_cells(listings), "market-cells")
-    assigned = cells.withColumn("segment", F.lit(1)) if cells.isEmpty() else _assign(cells, segments, seed)
+    assigned = _assign(cells, segments, seed)
     brands = assigned.groupBy("segment", "company").agg(
         F.sum("row_count").alias("row_count"),
         (F.sum("price_sum") / F.sum("row_count")).alias("mean_price"),
@@ -72,20 +72,26 @@ def _mean(value: Column) -> Column:
 
 
 def _assign(cells: DataFrame, segments: int, seed: int) -> DataFrame:
-    moments = cells.agg(*(F.struct(_mean(F.col(name)), _mean(F.col(name) ** 2)) for name in _MEASURES)).first()
-    scaled = []
-    for name, (mean, mean_square) in zip(_MEASURES, moments, strict=True):
-        variance = 0.0 if mean is None else mean_square - mean**2
-        deviation = max(variance, _STEPS_PER_LOG_UNIT**-2) ** 0.5
-        scaled.append(F.coalesce((F.col(name) - F.lit(mean)) / deviation, F.lit(0.0)))
-    features = array_to_vector(F.array(*scaled))
+    points = cells.groupBy(*_MEASURES).agg(F.sum("row_count").alias("row_count"))
+    moments = [F.struct(_mean(F.col(name)), _mean(F.col(name) ** 2)) for name in _MEASURES]
+    point_count, *found = points.agg(F.count("*"), *moments).first()
+    if point_count < 2:
+        return cells.withColumn("segment", F.lit(1))
+    features = array_to_vector(F.array(*(_standardized(name, *pair) for name, pair in zip(_MEASURES, found))))
 
     # K-means samples its start per partition, so a fixed layout makes the segments repeatable.
-    spread = cells.repartition(cells.count() // _CELLS_PER_TASK + 1, *_MEASURES)
-    points = spread.groupBy(*_MEASURES).agg(F.sum("row_count").alias("row_count")).sortWithinPartitions(*_MEASURES)
-    with cached(points.select(features.alias("features"), "row_count")) as weighted:
+    laid_out = points.repartition(point_count // _POINTS_PER_TASK + 1, *_MEASURES).sortWithinPartitions(*_MEASURES)
+    with cached(laid_out.select(features.alias("features"), "row_count")) as weighted:
         model = KMeans(k=segments, seed=seed, tol=1e-2, weightCol="row_count").fit(weighted)
     prices = [center[0] for center in model.clusterCenters()]
     cheapest_first = sorted(range(len(prices)), key=prices.__getitem__)
     segment = F.array_position(F.lit(cheapest_first), F.col("prediction")).cast("int")
     return model.transform(cells.withColumn("features", features)).withColumn("segment", segment)
+
+
+def _standardized(measure: str, mean: float | None, mean_square: float | None) -> Column:
+    if mean is None:
+        return F.lit(0.0)
+    # A spread below one step is only rounding, and must not be blown up.
+    deviation = max(mean_square - mean**2, _STEPS_PER_LOG_UNIT**-2) ** 0.5
+    return F.coalesce((F.col(measure) - mean) / deviation, F.lit(0.0))

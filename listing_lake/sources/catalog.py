@@ -15,12 +15,15 @@ from listing_lake.sources.literals import small_frame
 
 PARTITION_COLUMN = "processing_date"
 
+# Spark has no table that consists of its partition column alone, as one of empty objects would.
+_PLACEHOLDER = "_listing_lake_no_fields"
+
 _RAW_TABLE_OPTIONS = {
     **PARSER_OPTIONS,
     "mode": "DROPMALFORMED",
     "lineSep": "\n",
     # Frees Spark's default name for this, which a listing may use for a field.
-    "columnNameOfCorruptRecord": "listing_lake.unused",
+    "columnNameOfCorruptRecord": "_listing_lake_malformed",
 }
 
 
@@ -53,7 +56,8 @@ def register_parquet(
 
 def register_raw_zone(spark: SparkSession, name: str, zone: str, schema: StructType) -> None:
     """Register the JSON Lines in the date folders of `zone` as the table `name`."""
-    _register(spark, name, zone, schema.toDDL(), "json", _RAW_TABLE_OPTIONS, partitioned=True)
+    columns = schema.toDDL() if len(schema) > 1 else f"{_PLACEHOLDER} string, {schema.toDDL()}"
+    _register(spark, name, zone, columns, "json", _RAW_TABLE_OPTIONS, partitioned=True)
 
 
 def unregister(spark: SparkSession, name: str) -> None:
@@ -71,6 +75,7 @@ def list_columns(spark: SparkSession, name: str) -> DataFrame:
     columns = [
         (column["name"], place, column["type"]["name"], column["name"] in table.get("partition_columns", []))
         for place, column in enumerate(table.get("columns", []), start=1)
+        if column["name"] != _PLACEHOLDER
     ]
     return small_frame(spark, columns, "column_name string, column_no int, data_type string, is_partition boolean")
 

@@ -71,6 +71,13 @@ def test_a_zone_without_objects_gives_no_table_and_no_error(spark, lake):
     assert spark.catalog.databaseExists(lake.database)
 
 
+def test_a_zone_of_empty_objects_is_a_table_with_only_its_partition_column(spark, lake):
+    land(lake, "2024-02-01", [{}, {"processing_date": 1}])
+    table = crawl_raw_zone(spark, lake).table
+    assert rows(catalog.list_columns(spark, table).select("column_name")) == [("processing_date",)]
+    assert spark.table(table).count() == 2
+
+
 def test_names_that_differ_in_case_are_columns_of_their_own(spark, lake):
     land(lake, "2024-02-01", [{"Company": "A", "processing_date": "hidden", "_corrupt_record": 1}, {"company": "b"}])
     crawl_raw_zone(spark, lake)

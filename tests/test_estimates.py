@@ -161,6 +161,11 @@ def test_segments_hold_every_priced_listing_once(spark, snapshot):
     assert sum(row.row_count * row.mean_price for row in found) == pytest.approx(sum(row["price"] for row in priced))
 
 
+def test_identical_listings_are_one_segment(spark):
+    found = segment_market(listings_of(spark, [{"price_euros": "5"}] * 3))
+    assert rows(found.select("segment", "company", "row_count")) == [(1, None, 3)]
+
+
 def test_segments_find_planted_groups_cheapest_first(spark):
     kinds = {"Gamer": (2500, "32GB", "3kg"), "Mini": (250, "2GB", "1kg"), "Office": (800, "8GB", "1,8 kg")}
     listings = [
