@@ -8,14 +8,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.lake import BRAND_TABLE, DATABASE, RAW_TABLE, Lake
-from listing_lake.operators.audits import audit_partitions, key_load
+from listing_lake.operators.audits import audit_partitions, error_causes, key_load, resends
 from listing_lake.operators.discovery import nested_paths, type_drift
+from listing_lake.operators.latest import compare_feed
 from listing_lake.operators.processors import DEFAULT_PROCESSORS
+from listing_lake.operators.publishing import scan_uploads
 from listing_lake.plans.analyses import ANALYSES, run_analysis
 from listing_lake.plans.backfill import backfill
 from listing_lake.plans.crawl import crawl_folders, crawl_raw_zone
+from listing_lake.plans.incremental import CurrentListings, RunningBrandReport
 from listing_lake.plans.landing import Landing
 from listing_lake.plans.publish import publish_folder
 from listing_lake.plans.replay import replay
@@ -24,7 +28,9 @@ from listing_lake.plans.rewrite import compact, convert_to_parquet
 from listing_lake.plans.sql import latest_run, run_sql
 from listing_lake.plans.whole_lake import crawl_lake, run_lake
 from listing_lake.sources import zones
+from listing_lake.sources.catalog import qualified, scan_listings
 from listing_lake.sources.files import MEGABYTE, make_folder
+from listing_lake.sources.input_files import read_input_files
 from listing_lake.sources.line_files import FILE_BYTES
 from listing_lake.sources.stream import read_stream, watch_stream
 from listing_lake.streaming.delivery import start_delivery
@@ -32,14 +38,16 @@ from listing_lake.streaming.monitoring import DeliveryHealth, PublishBursts
 from listing_lake.streaming.prices import CurrentPrices, PriceAlerts, PriceChanges
 from listing_lake.streaming.publisher import start_publisher
 from listing_lake.streaming.reports import HourlyOpsysReport, LiveBrandReport
-from listing_lake.streaming.schedule import Schedule
+from listing_lake.streaming.schedule import RETRY_SECONDS, Schedule, run_with_retries
 
 _REPORTS = {"brand": BRAND_REPORT, "opsys": OPSYS_REPORT}
 _LIVE_TABLES = {
     kind.name: kind
     for kind in (LiveBrandReport, HourlyOpsysReport, DeliveryHealth, PublishBursts, CurrentPrices, PriceChanges)
 }
-_INSPECTIONS = {"partitions": audit_partitions, "types": type_drift, "paths": nested_paths}
+_UPDATED_TABLES = {"brand-report": RunningBrandReport, "current-listings": CurrentListings}
+_RAW_AUDITS = {"partitions": audit_partitions, "types": type_drift, "paths": nested_paths}
+_STREAM_AUDITS = {"keys": key_load, "resends": resends}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -63,7 +71,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish each new file of a folder to the lake's stream, once."""
-    start_publisher(spark, args.input, _lake(args), _schedule(args), bundled=args.bundled).awaitTermination()
+    _stream(args, start_publisher, spark, args.input, _lake(args), bundled=args.bundled)
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,16 +82,14 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
         file_bytes=args.file_mb * MEGABYTE,
         buffer_seconds=args.interval_seconds if args.pack_files else None,
     )
-    start_delivery(
-        _records(spark, args), _lake(args), landing, _schedule(args), drop_redeliveries=args.drop_redeliveries
-    ).awaitTermination()
+    _stream(args, start_delivery, _records(spark, args), _lake(args), landing, drop_redeliveries=args.drop_redeliveries)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table in the processed zone up to date from the stream."""
     table = _LIVE_TABLES[args.name](spark, _lake(args))
-    table.start(_records(spark, args), _schedule(args)).awaitTermination()
-    table.read().show(args.rows, truncate=False)
+    _stream(args, table.start, _records(spark, args))
+    _output(table.read(), args)
 
 
 def _alert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,8 +99,8 @@ def _alert(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit("The lake has no brand report yet.")
     report = run_sql(spark, lake.database, latest_run(BRAND_TABLE))
     alerts = PriceAlerts(spark, lake)
-    alerts.start(_records(spark, args), report, _schedule(args)).awaitTermination()
-    alerts.read().show(args.rows, truncate=False)
+    _stream(args, alerts.start, _records(spark, args), report)
+    _output(alerts.read(), args)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,14 +125,30 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     convert_to_parquet(zones.read_numbered_lines(spark, _lake(args).raw_zone), args.output_path)
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the raw zone's new files to the running brand report, or to the table of current listings."""
+    table = _UPDATED_TABLES[args.name](spark, _lake(args))
+    table.add_new_files()
+    _output(table.read(), args)
+
+
+def _diff(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Tell which laptops the files of a folder would add to a catalog table, reprice or leave alone."""
+    _crawl_if_asked(spark, args)
+    feed = scan_uploads(read_input_files(spark, args.input, args.bundled))
+    _output(compare_feed(feed, scan_listings(spark, qualified(args.database, args.table))), args)
+
+
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the state of the raw zone's partitions, field types or nested paths, or of the stream's keys."""
+    """Audit the raw zone's partitions, field types or nested paths, the stream, or the error zone."""
     lake = _lake(args)
-    if args.name == "keys":
-        findings = key_load(read_stream(spark, lake.stream))
+    if args.name in _RAW_AUDITS:
+        findings = _RAW_AUDITS[args.name](zones.read_lines(spark, lake.raw_zone))
+    elif args.name in _STREAM_AUDITS:
+        findings = _STREAM_AUDITS[args.name](read_stream(spark, lake.stream))
     else:
-        findings = _INSPECTIONS[args.name](zones.read_lines(spark, lake.raw_zone))
-    findings.orderBy(findings.columns[:2]).show(args.rows, truncate=False)
+        findings = error_causes(zones.read_errors(spark, lake).withColumnRenamed("error_type", "error_folder"))
+    _output(findings.orderBy(findings.columns[:2]), args)
 
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,7 +177,10 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL statement over the registered tables."""
     _crawl_if_asked(spark, args)
-    result = run_sql(spark, args.database, args.statement)
+    _output(run_sql(spark, args.database, args.statement), args)
+
+
+def _output(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output_path:
         result.write.parquet(args.output_path)
     else:
@@ -166,8 +191,9 @@ def _lake(args: argparse.Namespace) -> Lake:
     return Lake(args.lake, args.database)
 
 
-def _schedule(args: argparse.Namespace) -> Schedule:
-    return Schedule(args.interval_seconds, args.drain)
+def _stream(args: argparse.Namespace, start: Callable[..., StreamingQuery], *inputs, **options) -> None:
+    schedule = Schedule(args.interval_seconds, args.drain)
+    run_with_retries(lambda: start(*inputs, schedule=schedule, **options), args.retry_seconds)
 
 
 def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -211,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     ]
     schedule = [
         _option("--interval-seconds", type=int, default=Schedule.interval_seconds, help="time between batches"),
+        _option("--retry-seconds", type=int, default=RETRY_SECONDS, help="how long to keep retrying a failure"),
         _switch("--drain", "take what is there now, then stop"),
     ]
     stream = _option("--stream", help="stream folder (default: the lake's)")
@@ -225,7 +252,10 @@ def _parser() -> argparse.ArgumentParser:
     output = _option("--output-path", "--output_path", required=True, help="folder to write to")
     file_mb = _option("--file-mb", type=int, default=FILE_BYTES // MEGABYTE, help="file size (default: %(default)s)")
     run_date = _option("--run-date", type=date.fromisoformat, help="the brand report's date (default: today)")
-    rows = _option("--rows", type=int, default=50, help="rows to print (default: %(default)s)")
+    result = [
+        _option("--rows", type=int, default=50, help="rows to print (default: %(default)s)"),
+        _option("--output-path", help="write all rows to this new folder and print none"),
+    ]
     date_range = [_option(flag, type=date.fromisoformat, help="included") for flag in ("--first-date", "--last-date")]
     delivery = [
         _switch("--stamp-arrival", "stamp records with their arrival, not with the current time"),
@@ -240,11 +270,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_crawl, *lake)
     command(_report, _option("name", choices=_REPORTS), *tables, table, output, run_date)
     command(_register, _option("folders", nargs="+"), database)
-    command(_sql, _option("statement"), *tables, rows, _option("--output-path", help="write all rows there"))
+    command(_sql, _option("statement"), *tables, *result)
     command(_analyse, _option("name", choices=ANALYSES), *tables, table, output)
-    command(_inspect, _option("name", choices=[*_INSPECTIONS, "keys"]), *lake, rows)
-    command(_follow, _option("name", choices=_LIVE_TABLES), *records, rows)
-    command(_alert, *records, rows)
+    command(_inspect, _option("name", choices=[*_RAW_AUDITS, *_STREAM_AUDITS, "errors"]), *lake, *result)
+    command(_follow, _option("name", choices=_LIVE_TABLES), *records, *result)
+    command(_alert, *records, *result)
+    command(_update, _option("name", choices=_UPDATED_TABLES), *lake, *result)
+    command(_diff, *uploads, *tables, table, *result)
     command(_backfill, *lake, stream, *date_range, processor)
     command(_replay, *lake, processor)
     command(_compact, *lake, output, file_mb)

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from listing_lake.lake import RAW_TABLE, Lake
 from listing_lake.operators.discovery import table_fields, types_by_date
+from listing_lake.session import temporary_settings
 from listing_lake.sources import catalog, files, zones
 from listing_lake.sources.catalog import PARTITION_COLUMN
 from listing_lake.sources.literals import small_frame
@@ -18,6 +19,7 @@ from listing_lake.sources.literals import small_frame
 log = logging.getLogger(__name__)
 
 _FINDINGS_SCHEMA = "processing_date date, fingerprint bigint, json_type string"
+_FINGERPRINT_TASKS = 200
 
 
 @dataclass(frozen=True)
@@ -77,23 +79,24 @@ def _json_types(spark: SparkSession, lake: Lake) -> dict[date, str]:
     if not zones.has_dates(spark, lake.raw_zone):
         return {}
     memory = lake.state("crawl")
-    current = [tuple(row) for row in _fingerprints(spark, lake.raw_zone).collect()]
-    known = {(day, mark): found for day, mark, found in files.read_folder(spark, memory, _FINDINGS_SCHEMA).collect()}
-
-    if changed := [key for key in current if key not in known]:
-        lines = zones.read_partitions(spark, lake.raw_zone, [f"{PARTITION_COLUMN}={day}" for day, _ in changed])
-        found = types_by_date(lines)
-        known |= {(day, mark): found.get(day) for day, mark in changed}
-        findings = small_frame(spark, [(*key, known[key]) for key in changed], _FINDINGS_SCHEMA)
-        findings.coalesce(1).write.parquet(memory, mode="append")
-    return {day: known[day, mark] for day, mark in current if known[day, mark] is not None}
-
-
-def _fingerprints(spark: SparkSession, zone: str) -> DataFrame:
-    """One hash per date of its files' names, sizes and times. No file is opened."""
-    listing = spark.read.format("binaryFile").load(zone)
-    fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.groupBy(F.col(PARTITION_COLUMN).cast("date")).agg(fingerprint)
+    fingerprints = _fingerprints(spark, lake.raw_zone)
+    remembered = files.read_folder(spark, memory, _FINDINGS_SCHEMA)
+    still_valid = remembered.where(F.col("fingerprint").isin(*fingerprints.values())).collect()
+    json_types = {day: json_type for day, fingerprint, json_type in still_valid if fingerprints.get(day) == fingerprint}
+
+    if changed := [day for day in fingerprints if day not in json_types]:
+        lines = zones.read_partitions(spark, lake.raw_zone, [f"{PARTITION_COLUMN}={day}" for day in changed])
+        json_types |= types_by_date(lines)
+        findings = [(day, fingerprints[day], json_types.get(day)) for day in changed]
+        small_frame(spark, findings, _FINDINGS_SCHEMA).coalesce(1).write.parquet(memory, mode="append")
+    return {day: json_type for day, json_type in json_types.items() if json_type is not None}
+
+
+def _fingerprints(spark: SparkSession, zone: str) -> dict[date, int]:
+    """One hash per date of its files' names, sizes and times. No file is opened, so a few tasks are enough."""
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionNum": str(_FINGERPRINT_TASKS)}):
+        dates = spark.read.format("binaryFile").load(zone).groupBy(F.col(PARTITION_COLUMN).cast("date"))
+        return dict(dates.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect())
 
 
 def _differs_only_in_case(data_type: DataType) -> bool:

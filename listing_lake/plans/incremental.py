@@ -1,5 +1,6 @@
 """Tables that are brought up to date with newly landed lines, at a cost that depends only on those lines."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,25 @@ from listing_lake.sources.merging_table import MergingTable
 from listing_lake.streaming.schedule import UNTIL_CAUGHT_UP, start_batches
 
 
+def _for_new_files(spark: SparkSession, lake: Lake, job: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Hand over the listings of the raw files, whatever their date, that `job` has not had. No other is read."""
+    if files.exists(spark, lake.raw_zone):
+        listings = listings_from_lines(zones.watch_lines(spark, lake.raw_zone), REPORT_FIELDS)
+        start_batches(listings, handle, lake.state(job), UNTIL_CAUGHT_UP).awaitTermination()
+
+
 class RunningBrandReport:
-    """The brand report, kept as sums per brand to which every new file of the raw zone is added once."""
+    """The brand report, kept as sums per brand to which every new file of the raw zone is added once.
+
+    Nothing is ever taken out, so it does not suit a lake in which backfills replace dates it has seen.
+    """
+
+    _NAME = "running_brand_report"
 
     def __init__(self, spark: SparkSession, lake: Lake):
         self._spark = spark
-        self._zone = lake.raw_zone
-        self._state = lake.state("running_brand_report")
-        self._totals = MergingTable(spark, f"{self._state}/totals", BRAND_TOTALS_SCHEMA, merge_brand_totals)
+        self._lake = lake
+        self._totals = MergingTable(spark, f"{lake.state(self._NAME)}/totals", BRAND_TOTALS_SCHEMA, merge_brand_totals)
 
     def start_from(self, history: DataFrame) -> None:
         """Store the sums of typed listings that are not in the raw zone. Only a new report can be started."""
@@ -36,31 +48,32 @@ class RunningBrandReport:
         self._totals.commit(brand_totals(history, added=False), version=0)
 
     def add_new_files(self) -> None:
-        """Add the raw files that have not been added yet, whatever their date, and read no others."""
-
         def add(listings: DataFrame, batch_id: int) -> None:
             self._totals.commit(brand_totals(listings, added=True), version=batch_id + 1)
 
-        if files.exists(self._spark, self._zone):
-            listings = listings_from_lines(zones.watch_lines(self._spark, self._zone), REPORT_FIELDS)
-            start_batches(listings, add, self._state, UNTIL_CAUGHT_UP).awaitTermination()
+        _for_new_files(self._spark, self._lake, self._NAME, add)
+
+    def read(self, run_date: date | None = None) -> DataFrame:
+        return report_from_totals(self._totals.read(), run_date)
 
     def write(self, output_path: str, run_date: date | None = None) -> None:
         """Add the report as it now stands to `output_path`."""
-        report = report_from_totals(self._totals.read(), run_date)
-        report.write.parquet(output_path, mode="append", compression="snappy")
+        self.read(run_date).write.parquet(output_path, mode="append", compression="snappy")
 
 
 class CurrentListings:
     """Each laptop's latest listing. A merge that stops midway leaves the table as it was."""
 
+    _NAME = "current_listings"
     _SCHEMA = (
         "laptop_id bigint, processed_at string, price double, company string, opsys string, "
         "version bigint, first_version bigint"
     )
 
     def __init__(self, spark: SparkSession, lake: Lake):
-        self._table = MergingTable(spark, lake.processed("current_listings"), self._SCHEMA, self._keep_latest)
+        self._spark = spark
+        self._lake = lake
+        self._table = MergingTable(spark, lake.processed(self._NAME), self._SCHEMA, self._keep_latest)
 
     def merge(self, listings: DataFrame) -> None:
         """Merge typed listings. One replaces the stored listing only if its stamp is strictly later."""
@@ -68,6 +81,9 @@ class CurrentListings:
         marks = dict.fromkeys(["version", "first_version"], F.lit(version).cast("bigint"))
         self._table.commit(latest_listings(listings).withColumns(marks), version)
 
+    def add_new_files(self) -> None:
+        _for_new_files(self._spark, self._lake, self._NAME, lambda listings, _: self.merge(listings))
+
     def read(self) -> DataFrame:
         """The table, with `merge_action` telling whether the last merge inserted, updated or kept a row."""
         last = self._table.last_version()

@@ -42,11 +42,12 @@ class MergingTable:
         """The newest complete version, or -1 for a table without any."""
         return max((part.last for part in self._parts()), default=-1)
 
-    def read(self) -> DataFrame:
+    def read(self, choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table. `choose_keys` may filter the stored rows by their key, which spares merging the others."""
         parts = self._parts()
         if not parts:
             return small_frame(self._spark, [], self._schema)
-        rows = self._scan(parts)
+        rows = choose_keys(self._scan(parts))
         return self._merge(rows) if len(parts) > 1 else rows
 
     def commit(self, rows: DataFrame, version: int) -> None:

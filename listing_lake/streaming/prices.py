@@ -80,8 +80,8 @@ class PriceChanges(LiveTable):
         (earliest,) = batch.agg(F.unix_micros(F.min("arrived_at"))).first()
         laptops = batch.select("laptop_id").distinct()
         since = F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
-        recent = self._stored.read().where(since).join(laptops, "laptop_id", "left_semi")
-        last = self._last_sightings.read().join(laptops, "laptop_id", "left_semi")
+        recent = self._stored.read(lambda rows: rows.where(since).join(laptops, "laptop_id", "left_semi"))
+        last = self._last_sightings.read(lambda rows: rows.join(laptops, "laptop_id", "left_semi"))
 
         # The price going in is the one before the first recent sighting or, without any, the last one.
         openings = recent.select("laptop_id", F.lit(0).alias("choice"), *_ARRIVAL_ORDER, "old_price").union(

@@ -1,13 +1,20 @@
 """When a streaming job takes its next batch, and how such a job is started."""
 
+import logging
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from listing_lake.session import fallback_settings
 
+log = logging.getLogger(__name__)
+
+RETRY_SECONDS = 300
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -42,3 +49,22 @@ def start_batches(
     """
     with fallback_settings(stream.sparkSession, settings or {}):
         return schedule.writer(stream, state_folder).outputMode(output_mode).foreachBatch(handle).start()
+
+
+def run_with_retries(
+    start: Callable[[], StreamingQuery], retry_seconds: float = RETRY_SECONDS, pause_seconds: float = 10
+) -> None:
+    """Run a job to its end. After a failure start it again, until it has got nowhere for `retry_seconds`."""
+    deadline = None
+    while True:
+        query = start()
+        try:
+            query.awaitTermination()
+            return
+        except StreamingQueryException:
+            if deadline is None or query.lastProgress is not None:
+                deadline = time.monotonic() + retry_seconds
+            if time.monotonic() + pause_seconds > deadline:
+                raise
+            log.exception("The job failed, and starts again in %g seconds", pause_seconds)
+            time.sleep(pause_seconds)
