@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listing_lake.functions.listing import REPORT_FIELDS
 from listing_lake.lake import BRAND_TABLE, OPSYS_TABLE, RAW_TABLE, Lake
 from listing_lake.operators.reports import BRAND_SCHEMA, OPSYS_SCHEMA, by_brand, by_opsys
 from listing_lake.sources import catalog, files
@@ -51,7 +52,7 @@ def run_report(
     Earlier runs stay. `before` restricts the run to earlier processing dates. With no listings to
     report on, the job warns and writes nothing.
     """
-    listings = catalog.scan_listings(spark, catalog.qualified(database, table))
+    listings = catalog.scan_listings(spark, catalog.qualified(database, table), REPORT_FIELDS)
     if before is not None:
         listings = listings.where(F.col("processing_date") < before)
     if listings.isEmpty():

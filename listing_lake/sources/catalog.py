@@ -1,5 +1,6 @@
 """Registering folders as external tables, and reading listings from a table by name."""
 
+import hashlib
 import json
 from collections.abc import Mapping
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from listing_lake.functions.json_values import PARSER_OPTIONS
+from listing_lake.functions.listing import ALL_FIELDS
 from listing_lake.lake import Lake
 from listing_lake.operators.parsing import listings_from_lines, listings_from_table
 from listing_lake.session import temporary_settings
@@ -15,6 +17,8 @@ from listing_lake.sources.literals import small_frame
 
 PARTITION_COLUMN = "processing_date"
 
+_DEFINITION = "listing_lake.definition"
+
 # Spark has no table that consists of its partition column alone, as one of empty objects would.
 _PLACEHOLDER = "_listing_lake_no_fields"
 
@@ -62,16 +66,16 @@ def register_raw_zone(spark: SparkSession, name: str, zone: str, schema: StructT
 
 def unregister(spark: SparkSession, name: str) -> None:
     """Forget the external table `name`, if there is one. Its files stay."""
-    if not spark.catalog.tableExists(name):
+    if not (table := _describe(spark, name)):
         return
-    if _describe(spark, name)["type"] != "EXTERNAL":
+    if table["type"] != "EXTERNAL":
         raise ValueError(f"{name} is not an external table, and replacing it would delete its data.")
     spark.sql(f"DROP TABLE {name}")
 
 
 def list_columns(spark: SparkSession, name: str) -> DataFrame:
     """A row for each column of the table `name`, if there is one. A nested type is named only by its kind."""
-    table = _describe(spark, name) if spark.catalog.tableExists(name) else {}
+    table = _describe(spark, name)
     columns = [
         (column["name"], place, column["type"]["name"], column["name"] in table.get("partition_columns", []))
         for place, column in enumerate(table.get("columns", []), start=1)
@@ -82,21 +86,21 @@ def list_columns(spark: SparkSession, name: str) -> DataFrame:
 
 def scan_lines(spark: SparkSession, name: str) -> DataFrame:
     """The lines in the registered partitions of the raw table `name`; none if there is no such table."""
-    if not spark.catalog.tableExists(name):
+    if not (table := _describe(spark, name)):
         return zones.read_partitions(spark, "", [])
     partitions = [partition for (partition,) in spark.sql(f"SHOW PARTITIONS {name}").collect()]
-    return zones.read_partitions(spark, _describe(spark, name)["location"], partitions)
+    return zones.read_partitions(spark, table["location"], partitions)
 
 
-def scan_listings(spark: SparkSession, name: str) -> DataFrame:
-    """The table `name` as typed listings, with `price` resolved to a double.
+def scan_listings(spark: SparkSession, name: str, fields: tuple[str, ...] = ALL_FIELDS) -> DataFrame:
+    """The table `name` as typed listings with at least `fields`, and with `price` resolved to a double.
 
     A raw table has one type per column, so it cannot tell the id 7 from the id "7", and Spark's JSON
     reader lets some broken lines through. Its lines are therefore parsed strictly, value by value.
     """
     table = _describe(spark, name)
     if table.get("provider") == "json" and table.get("partition_columns") == [PARTITION_COLUMN]:
-        return listings_from_lines(scan_lines(spark, name))
+        return listings_from_lines(scan_lines(spark, name), fields)
     return listings_from_table(spark.table(name))
 
 
@@ -109,20 +113,29 @@ def _register(
     options: Mapping[str, str],
     partitioned: bool,
 ) -> None:
-    clauses = [f"CREATE TABLE {name} ({columns}) USING {file_format} {_location(spark, folder)}"]
+    """Create the table. One that is already defined just so is only refreshed, and so never goes missing."""
+    statement = f"CREATE TABLE {name} ({columns}) USING {file_format} {_location(spark, folder)}"
     if options:
-        clauses.append(f"OPTIONS ({', '.join(f'{key} {_literal(value)}' for key, value in options.items())})")
+        statement += f" OPTIONS ({', '.join(f'{key} {_literal(value)}' for key, value in options.items())})"
     if partitioned:
-        clauses.append(f"PARTITIONED BY ({PARTITION_COLUMN})")
-    unregister(spark, name)
-    # Column names come from the data, where `${...}` must not be taken for a variable.
-    with temporary_settings(spark, {"spark.sql.variable.substitute": "false"}):
-        spark.sql(" ".join(clauses))
+        statement += f" PARTITIONED BY ({PARTITION_COLUMN})"
+    digest = hashlib.sha256(statement.encode()).hexdigest()
+
+    if _describe(spark, name).get("table_properties", {}).get(_DEFINITION) == digest:
+        spark.catalog.refreshTable(name)
+    else:
+        unregister(spark, name)
+        # Column names come from the data, where `${...}` must not be taken for a variable.
+        with temporary_settings(spark, {"spark.sql.variable.substitute": "false"}):
+            spark.sql(f"{statement} TBLPROPERTIES ('{_DEFINITION}' = '{digest}')")
     if partitioned:
         spark.catalog.recoverPartitions(name)
 
 
 def _describe(spark: SparkSession, name: str) -> dict:
+    """What the catalog knows about the table `name`: nothing if there is none."""
+    if not spark.catalog.tableExists(name):
+        return {}
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
 
 

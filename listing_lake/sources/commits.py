@@ -83,7 +83,10 @@ class Outbox:
 
     def _release(self, staged: str) -> None:
         def move(path: str) -> None:
-            files.move(self._spark, f"{staged}/{path}", f"{self._root}/{destination_of(path)}")
+            destination = f"{self._root}/{destination_of(path)}"
+            # An object store moves by copying and deleting, so a crash can leave a file in both places.
+            if not files.exists(self._spark, destination):
+                files.move(self._spark, f"{staged}/{path}", destination)
 
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(move, files.data_files(self._spark, staged)))

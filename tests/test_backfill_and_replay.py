@@ -1,3 +1,5 @@
+"""Backfill and replay. All input, the corrupted text too, is made up for the tests."""
+
 from datetime import date
 
 import pytest

@@ -1,3 +1,5 @@
+"""Discovering and registering tables. All input, the corrupted text too, is made up for the tests."""
+
 import json
 from collections import Counter
 from datetime import date
@@ -11,7 +13,7 @@ from listing_lake.plans.sql import opsys_between, run_sql
 from listing_lake.sources import catalog, zones
 from tests import payloads, plain
 from tests.frames import assert_same_rows, data_files, frame, rows
-from tests.lakes import land
+from tests.lakes import crash_at, land
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +63,15 @@ def test_a_crawl_reads_only_the_dates_whose_files_changed(spark, lake, monkeypat
         assert sorted(read) == ["processing_date=2024-02-02", "processing_date=2024-02-03"]
 
 
+def test_a_table_stays_in_place_when_only_its_files_have_changed(spark, lake, monkeypatch):
+    land(lake, "2024-02-01", [{"a": 1}])
+    assert spark.table(crawl_raw_zone(spark, lake).table).count() == 1
+    land(lake, "2024-02-01", [{"a": 2}])
+    land(lake, "2024-02-02", [{"a": 3}])
+    crash_at(monkeypatch, catalog, "unregister", call=1)
+    assert spark.table(crawl_raw_zone(spark, lake).table).count() == 3
+
+
 def test_a_zone_without_objects_gives_no_table_and_no_error(spark, lake):
     assert not spark.catalog.tableExists(crawl_raw_zone(spark, lake).table)
     Path(lake.raw_zone, "processing_date=2024-02-01").mkdir(parents=True)

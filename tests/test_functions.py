@@ -1,3 +1,5 @@
+"""Column expressions. All input, the corrupted text too, is made up for the tests."""
+
 import base64
 import binascii
 import random

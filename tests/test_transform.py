@@ -1,3 +1,5 @@
+"""The record transform. All input, the corrupted text too, is made up for the tests."""
+
 import base64
 import json
 from datetime import UTC, datetime
