@@ -94,21 +94,28 @@ def type_drift(lines: DataFrame) -> DataFrame:
 def nested_paths(lines: DataFrame) -> DataFrame:
     """Every path to a value, such as `$.extra.tags[]`, with how many values and lines have each kind there.
 
-    Each line is walked and counted within its own row, so only the counts per path are shuffled.
+    Each top-level field is walked and counted within its own row, so only the counts per path are shuffled.
     """
 
     def mark_firsts(labels: Column) -> Column:
         return F.transform(labels, lambda it, i: it.withField("first", ~it.eqNullSafe(F.get(labels, i - 1))))
 
-    # A document has no more levels than its text has opening brackets. Most have one, and need no walk.
-    levels = F.regexp_count("line_text", F.lit(r"[{\[]"))
-    top_level = _fields(F.lit("$"), F.col("document"))
-    flat = F.transform(top_level["label"], lambda label: label.withField("first", F.lit(True)))
-    nested = let(F.sort_array(_labels_within(top_level, levels)), mark_firsts)
-    values = object_lines(lines).select(F.inline(F.when(levels == 1, flat).otherwise(nested)))
-    return values.groupBy("json_path", "value_kind").agg(
-        F.count("*").alias("value_count"), F.count_if("first").alias("line_count")
+    # Two fields can share a path only through a name like `a.b`. Such a line is walked in one piece.
+    names = F.array_join(F.map_keys("fields"), "")
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.col("document").alias("value")))
+    pieces = F.when(names.contains(".") | names.contains("["), whole).otherwise(F.map_entries("fields"))
+    fields = object_lines(lines).withColumn("fields", members(F.col("document"))).select("line_text", F.inline(pieces))
+    tops = fields.withColumns({"path": F.concat_ws(".", F.lit("$"), "key"), "kind": value_kind(F.col("value"))})
+
+    # A value has no more levels than its line has opening brackets, plus one.
+    levels = F.regexp_count("line_text", F.lit(r"[{\[]")) + 1
+    labels = F.sort_array(_labels_within(F.array(_node(F.col("path"), F.col("value"))), levels))
+    values = tops.select("*", F.inline_outer(F.when(F.col("kind").isin("object", "array"), let(labels, mark_firsts))))
+    paths = values.groupBy(
+        F.coalesce("json_path", "path").alias("json_path"), F.coalesce("value_kind", "kind").alias("value_kind")
     )
+    line_count = F.count_if(F.coalesce("first", F.lit(True))).alias("line_count")
+    return paths.agg(F.count("*").alias("value_count"), line_count).where(F.col("json_path") != "$")
 
 
 def _node(path: Column, value: Column) -> Column:
@@ -116,15 +123,12 @@ def _node(path: Column, value: Column) -> Column:
     return F.struct(label.alias("label"), value.alias("value"))
 
 
-def _fields(path: Column, value: Column) -> Column:
-    entries = F.map_entries(members(value))
-    return F.transform(entries, lambda entry: _node(F.concat(path, F.lit("."), entry["key"]), entry["value"]))
-
-
 def _children(node: Column) -> Column:
     path, kind, value = node["label"]["json_path"], node["label"]["value_kind"], node["value"]
+    entries = F.map_entries(members(value))
+    fields = F.transform(entries, lambda it: _node(F.concat(path, F.lit("."), it["key"]), it["value"]))
     elements = F.transform(value.cast("array<variant>"), lambda it: _node(F.concat(path, F.lit("[]")), it))
-    return F.when(kind == "object", _fields(path, value)).when(kind == "array", elements).otherwise(F.array())
+    return F.when(kind == "object", fields).when(kind == "array", elements).otherwise(F.array())
 
 
 def _labels_within(nodes: Column, levels: Column) -> Column:

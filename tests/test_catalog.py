@@ -184,6 +184,7 @@ def test_nested_paths_are_found_at_any_depth(spark, awkward_lines):
             yield from walk(path + step, child)
 
     texts = [*awkward_lines, '{"d":' * 300 + "[]" + "}" * 300, json.dumps({"wide": [[n] for n in range(5000)]})]
+    texts += ['{"x.y": 1, "x": {"y": 2}}', '{"x[]": 1, "x": [2]}', '{"x": {"y.z": 1, "y": {"z": 2}}}']
     found = [list(walk("$", listing)) for listing in objects_in(texts)]
     values, lines = Counter(key for keys in found for key in keys), Counter(key for keys in found for key in set(keys))
     assert_same_rows(nested_paths(lines_of(spark, texts)), [(*key, values[key], lines[key]) for key in values])
