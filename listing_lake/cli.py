@@ -24,11 +24,11 @@ from listing_lake.plans.landing import Landing
 from listing_lake.plans.publish import publish_folder
 from listing_lake.plans.replay import replay
 from listing_lake.plans.reports import BRAND_REPORT, OPSYS_REPORT, run_report
-from listing_lake.plans.rewrite import compact, convert_to_parquet
+from listing_lake.plans.rewrite import compact, convert_to_parquet, register_converted
 from listing_lake.plans.sql import latest_run, run_sql
 from listing_lake.plans.whole_lake import crawl_lake, run_lake
 from listing_lake.sources import zones
-from listing_lake.sources.catalog import qualified, scan_listings
+from listing_lake.sources.catalog import lake_table, qualified, scan_listings
 from listing_lake.sources.files import MEGABYTE, make_folder
 from listing_lake.sources.input_files import read_input_files
 from listing_lake.sources.line_files import FILE_BYTES
@@ -121,8 +121,9 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the raw zone as typed Parquet, setting broken lines aside."""
+    """Write and register the raw zone as typed Parquet, setting broken lines aside."""
     convert_to_parquet(zones.read_numbered_lines(spark, _lake(args).raw_zone), args.output_path)
+    register_converted(spark, lake_table(spark, _lake(args), args.table), args.output_path)
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,7 +154,7 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Discover the raw zone's schema and register it as a table."""
-    found = crawl_raw_zone(spark, _lake(args))
+    found = crawl_raw_zone(spark, _lake(args), args.zone, args.table)
     print(f"{found.table}: {len(found.dates)} dates, {len(found.fields)} fields")
 
 
@@ -180,6 +181,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _output(run_sql(spark, args.database, args.statement), args)
 
 
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Try a job or an analysis on a snapshot of a lake."""
+    _output(pkgutil.resolve_name(f"listing_lake.queries.{args.query}")(spark, args.folder), args)
+
+
 def _output(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output_path:
         result.write.parquet(args.output_path)
@@ -257,6 +263,7 @@ def _parser() -> argparse.ArgumentParser:
         _option("--output-path", help="write all rows to this new folder and print none"),
     ]
     date_range = [_option(flag, type=date.fromisoformat, help="included") for flag in ("--first-date", "--last-date")]
+    query = _option("query", help="a function in listing_lake.queries, such as reports.brand_report")
     delivery = [
         _switch("--stamp-arrival", "stamp records with their arrival, not with the current time"),
         _switch("--pack-files", "shuffle each batch so that its files reach their full size"),
@@ -267,7 +274,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish, *uploads, _option("--stream", required=True, help="stream folder"))
     command(_watch, *uploads, *lake, *schedule)
     command(_deliver, *records, processor, file_mb, *delivery)
-    command(_crawl, *lake)
+    command(_crawl, *lake, table, _option("--zone", help="folder to crawl (default: the lake's raw zone)"))
     command(_report, _option("name", choices=_REPORTS), *tables, table, output, run_date)
     command(_register, _option("folders", nargs="+"), database)
     command(_sql, _option("statement"), *tables, *result)
@@ -280,5 +287,6 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill, *lake, stream, *date_range, processor)
     command(_replay, *lake, processor)
     command(_compact, *lake, output, file_mb)
-    command(_convert, *lake, output)
+    command(_convert, *lake, output, _option("--table", default="laptops_parquet", help="default: %(default)s"))
+    command(_snapshot, query, _option("--folder", required=True, help="the snapshot's folder"), *result)
     return parser

@@ -17,6 +17,9 @@ from listing_lake.functions.binding import let
 PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
+# How the names of a variant's types begin: STRING, VOID, BOOLEAN, OBJECT<...> and ARRAY<...>.
+_KIND_BY_TYPE_PREFIX = {"STR": "string", "VOI": "null", "BOO": "boolean", "OBJ": "object", "ARR": "array"}
+
 
 def parse_value(text: Column) -> Column:
     """The variant in `text`, or null if it is not JSON."""
@@ -113,7 +116,7 @@ def integer_field(document: Column, name: str) -> Column:
 
 def value_kind(value: Column) -> Column:
     """One of null, boolean, number, string, array and object."""
-    return _kind(value, F.lit("number"), F.lit("number"))
+    return _kind(value, "number", F.lit("number"))
 
 
 def written_kind(value: Column, name: Column, text: Column) -> Column:
@@ -124,19 +127,9 @@ def written_kind(value: Column, name: Column, text: Column) -> Column:
     """
     spelling = F.try_element_at(F.from_json(text, "map<string,string>", PARSER_OPTIONS), name)
     is_long_integer = (F.abs(value.try_cast("double")) >= 2.0**63) & spelling.rlike(r"^-?\d+\z")
-    return _kind(value, F.lit("integer"), F.when(is_long_integer, "integer").otherwise("double"))
-
-
-def _kind(value: Column, integer: Column, other_number: Column) -> Column:
-    def from_type(sql_type: Column) -> Column:
-        return (
-            F.when(sql_type == "STRING", "string")
-            .when(sql_type == "BIGINT", integer)
-            .when(sql_type == "VOID", "null")
-            .when(sql_type == "BOOLEAN", "boolean")
-            .when(sql_type.startswith("OBJECT"), "object")
-            .when(sql_type.startswith("ARRAY"), "array")
-            .when(sql_type.isNotNull(), other_number)
-        )
-
-    return let(F.schema_of_variant(value), from_type)
+    return _kind(value, "integer", F.when(is_long_integer, "integer").otherwise("double"))
+
+
+def _kind(value: Column, integer: str, other_number: Column) -> Column:
+    kinds = F.map_from_arrays(F.lit([*_KIND_BY_TYPE_PREFIX, "BIG"]), F.lit([*_KIND_BY_TYPE_PREFIX.values(), integer]))
+    return F.coalesce(kinds[F.substring(F.schema_of_variant(value), 1, 3)], F.when(value.isNotNull(), other_number))

@@ -31,18 +31,19 @@ class Crawl:
     fields: StructType
 
 
-def crawl_raw_zone(spark: SparkSession, lake: Lake) -> Crawl:
+def crawl_raw_zone(spark: SparkSession, lake: Lake, zone: str | None = None, table: str = RAW_TABLE) -> Crawl:
     """Register the raw zone as a table partitioned by processing date, which hides any field of that name.
 
     The schema covers every line, not a sample. Crawling again adds new dates and fields and widens
     types, and reads only the dates whose files have changed. A zone without a single JSON object gives
-    no table and no error.
+    no table and no error. `zone` names another folder with the same layout, such as a compacted copy.
     """
-    name = catalog.lake_table(spark, lake, RAW_TABLE)
-    json_types = _json_types(spark, lake)
+    zone = zone or lake.raw_zone
+    name = catalog.lake_table(spark, lake, table)
+    json_types = _json_types(spark, zone, memory=lake.state("crawl"))
     found = Crawl(name, sorted(json_types), table_fields(json_types.values()))
     if not found.dates:
-        log.warning("%s holds no listings, so there is no table %s", lake.raw_zone, name)
+        log.warning("%s holds no listings, so there is no table %s", zone, name)
         catalog.unregister(spark, name)
         return found
 
@@ -51,7 +52,7 @@ def crawl_raw_zone(spark: SparkSession, lake: Lake) -> Crawl:
     if _differs_only_in_case(columns):
         log.warning("%s has names that differ only in case; turning spark.sql.caseSensitive on", name)
         spark.conf.set("spark.sql.caseSensitive", "true")
-    catalog.register_raw_zone(spark, name, lake.raw_zone, columns)
+    catalog.register_raw_zone(spark, name, zone, columns)
     return found
 
 
@@ -74,18 +75,17 @@ def crawl_folders(spark: SparkSession, database: str, folders: Sequence[str]) ->
     return tables
 
 
-def _json_types(spark: SparkSession, lake: Lake) -> dict[date, str]:
+def _json_types(spark: SparkSession, zone: str, memory: str) -> dict[date, str]:
     """The JSON type of each date that has objects. It is remembered along with the date's fingerprint."""
-    if not zones.has_dates(spark, lake.raw_zone):
+    if not zones.has_dates(spark, zone):
         return {}
-    memory = lake.state("crawl")
-    fingerprints = _fingerprints(spark, lake.raw_zone)
+    fingerprints = _fingerprints(spark, zone)
     remembered = files.read_folder(spark, memory, _FINDINGS_SCHEMA)
     still_valid = remembered.where(F.col("fingerprint").isin(*fingerprints.values())).collect()
     json_types = {day: json_type for day, fingerprint, json_type in still_valid if fingerprints.get(day) == fingerprint}
 
     if changed := [day for day in fingerprints if day not in json_types]:
-        lines = zones.read_partitions(spark, lake.raw_zone, [f"{PARTITION_COLUMN}={day}" for day in changed])
+        lines = zones.read_partitions(spark, zone, [f"{PARTITION_COLUMN}={day}" for day in changed])
         json_types |= types_by_date(lines)
         findings = [(day, fingerprints[day], json_types.get(day)) for day in changed]
         small_frame(spark, findings, _FINDINGS_SCHEMA).coalesce(1).write.parquet(memory, mode="append")

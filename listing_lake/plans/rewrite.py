@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from listing_lake.functions.clock import parse_stamp
 from listing_lake.functions.listing import ALL_FIELDS, FIELD_TYPES, STAMP_FIELD, price_of
 from listing_lake.operators.parsing import with_listing
-from listing_lake.sources import files
+from listing_lake.sources import catalog, files
 from listing_lake.sources.commits import WriteOnce
 from listing_lake.sources.line_files import FILE_BYTES, write_packed_lines
 
@@ -14,9 +14,9 @@ STORED = "stored"
 QUARANTINED = "quarantined"
 
 _TYPED_FIELDS = {name.lower(): kind for name, kind in FIELD_TYPES.items()} | {STAMP_FIELD: "timestamp"}
-CONVERTED_SCHEMA = (
+_STORED_SCHEMA = (
     f"object_name string, line_no bigint, {', '.join(map(' '.join, _TYPED_FIELDS.items()))}, "
-    "price double, line_text string, outcome string, processing_date date"
+    "price double, line_text string, processing_date date"
 )
 
 
@@ -56,7 +56,14 @@ def convert_to_parquet(lines: DataFrame, target: str) -> None:
 
 def read_converted(spark: SparkSession, target: str) -> DataFrame:
     """Both outputs of `convert_to_parquet`, told apart by `outcome`."""
-    return files.read_folder(spark, target, CONVERTED_SCHEMA)
+    return files.read_folder(spark, target, f"{_STORED_SCHEMA}, outcome string")
+
+
+def register_converted(spark: SparkSession, name: str, target: str) -> None:
+    """Register the listings that `convert_to_parquet` stored as the table `name`, for reports and SQL."""
+    folder = f"{target}/outcome={STORED}"
+    files.make_folder(spark, folder)
+    catalog.register_parquet(spark, name, folder, _STORED_SCHEMA, partitioned=True)
 
 
 def write_by_date(rows: DataFrame, target: str) -> None:

@@ -1,4 +1,4 @@
-"""The dates that the queries pass to their jobs, so that a result does not depend on when it is computed."""
+"""Defaults for the queries' date parameters. They are fixed so that a result does not depend on today."""
 
 from datetime import date
 

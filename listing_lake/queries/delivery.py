@@ -1,5 +1,7 @@
 """From the stream, a backlog or the error zone into the lake's zones. `arrived_at` is the clock."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def dead_letter_records(spark: SparkSession, snapshot: str) -> DataFrame:
 DEAD_LETTER_RECORDS_SQL = f"SELECT record_id, result, error_type, data_b64 FROM {sql.RECORDS} WHERE result <> 'Ok'"
 
 
-def deliver_stream_restart(spark: SparkSession, snapshot: str) -> DataFrame:
+def deliver_stream_restart(spark: SparkSession, snapshot: str, restart_on: date = RESTART_DATE) -> DataFrame:
     """Deliver the stream in two runs and a third that finds nothing, and total the lines of every folder."""
     lake = scratch_lake(spark, "delivery")
 
@@ -69,7 +71,7 @@ def deliver_stream_restart(spark: SparkSession, snapshot: str) -> DataFrame:
         landing = Landing(clock=F.col("arrived_at"))
         start_delivery(watch_stream(spark, lake.stream), lake, landing, UNTIL_CAUGHT_UP).awaitTermination()
 
-    is_early = F.col("arrived_at") < utc_midnight(RESTART_DATE)
+    is_early = F.col("arrived_at") < utc_midnight(restart_on)
     for arrival in (is_early, ~is_early):
         read_for_parsing(spark, snapshot, "stream_records").where(arrival).write.parquet(lake.stream, mode="append")
         deliver()
@@ -143,12 +145,12 @@ STREAM_DROP_REDELIVERIES_SQL = f"""
 """
 
 
-def backfill_raw_zone(spark: SparkSession, snapshot: str) -> DataFrame:
+def backfill_raw_zone(spark: SparkSession, snapshot: str, redo: date = REDO_DATE) -> DataFrame:
     """Land the whole backlog in batch, redo one date, and give each date folder's lines and stamps."""
     lake = scratch_lake(spark, "backfill")
     backlog = read_for_parsing(spark, snapshot, "stream_records")
     backfill(backlog, lake)
-    backfill(backlog, lake, REDO_DATE, REDO_DATE)
+    backfill(backlog, lake, redo, redo)
     return landed_by_date(read_lines(spark, lake.raw_zone)).drop("price_sum")
 
 
@@ -159,10 +161,10 @@ BACKFILL_RAW_ZONE_SQL = f"""
 """
 
 
-def replay_dead_letters(spark: SparkSession, snapshot: str) -> DataFrame:
+def replay_dead_letters(spark: SparkSession, snapshot: str, replay_on: date = REPORT_DATE) -> DataFrame:
     """Replay the error zone, and tell for each record whether it landed or why it failed again."""
     lake = scratch_lake(spark, "replay")
-    replay(read_table(spark, snapshot, "error_records"), lake, clock=utc_midnight(REPORT_DATE))
+    replay(read_table(spark, snapshot, "error_records"), lake, clock=utc_midnight(replay_on))
     return replay_receipts(spark, lake)
 
 

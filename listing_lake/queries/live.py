@@ -1,5 +1,7 @@
 """Tables that follow the stream, as they stand once it has been read to its end."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.lake import BRAND_TABLE, RAW_TABLE
@@ -25,9 +27,9 @@ def _caught_up(spark: SparkSession, snapshot: str, kind: type[LiveTable], **sett
     return table.read()
 
 
-def stream_brand_report(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_brand_report(spark: SparkSession, snapshot: str, run_date: date = UPDATE_DATE) -> DataFrame:
     """The brand report, kept current from the stream."""
-    return _caught_up(spark, snapshot, LiveBrandReport, run_date=UPDATE_DATE)
+    return _caught_up(spark, snapshot, LiveBrandReport, run_date=run_date)
 
 
 STREAM_BRAND_REPORT_SQL = f"""

@@ -1,5 +1,7 @@
 """From the uploaded files to the stream."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,11 +59,11 @@ PUBLISH_ACCOUNTING_SQL = f"""
 """
 
 
-def stream_publish_new_files(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_publish_new_files(spark: SparkSession, snapshot: str, restart_on: date = RESTART_DATE) -> DataFrame:
     """Publish the files as they arrive, with a restart in between, and count the stream's messages per key."""
     lake = scratch_lake(spark, "publisher")
     inbox = lake.path("inbox")
-    is_early = F.col("uploaded_at") < utc_midnight(RESTART_DATE)
+    is_early = F.col("uploaded_at") < utc_midnight(restart_on)
     for arrival in (is_early, ~is_early):
         _uploads(spark, snapshot).where(arrival).write.parquet(inbox, mode="append")
         start_publisher(spark, inbox, lake, UNTIL_CAUGHT_UP, bundled=True).awaitTermination()

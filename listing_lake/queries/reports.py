@@ -1,5 +1,6 @@
 """The two reports: run, rerun, updated, registered, and produced from the uploads onward."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,8 @@ def _run(spark: SparkSession, lake: Lake, report: Report, run_date: date = REPOR
     return folder
 
 
-def _monthly_runs(spark: SparkSession, lake: Lake) -> DataFrame:
-    for run_date in MONTHLY_RUNS:
+def _runs_on(spark: SparkSession, lake: Lake, run_dates: Sequence[date]) -> DataFrame:
+    for run_date in run_dates:
         refresh_report(spark, lake, BRAND_REPORT, run_date=run_date, before=run_date)
     return spark.table(catalog.qualified(lake.database, BRAND_TABLE))
 
@@ -63,9 +64,9 @@ OPSYS_REPORT_SQL = f"""
 """
 
 
-def report_reruns_append(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Run the brand report monthly, each time over the dates before, and read all runs from its table."""
-    return _monthly_runs(spark, cataloged_lake(spark, snapshot, "report_reruns"))
+def report_reruns_append(spark: SparkSession, snapshot: str, run_dates: Sequence[date] = MONTHLY_RUNS) -> DataFrame:
+    """Run the brand report on several dates, each time over the dates before, and read all runs from its table."""
+    return _runs_on(spark, cataloged_lake(spark, snapshot, "report_reruns"), run_dates)
 
 
 REPORT_RERUNS_APPEND_SQL = f"""
@@ -76,9 +77,9 @@ REPORT_RERUNS_APPEND_SQL = f"""
 """
 
 
-def brand_report_run_changes(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Run the brand report monthly, and show how each brand's count and mean price moved from run to run."""
-    return run_changes(_monthly_runs(spark, cataloged_lake(spark, snapshot, "run_changes")))
+def brand_report_run_changes(spark: SparkSession, snapshot: str, run_dates: Sequence[date] = MONTHLY_RUNS) -> DataFrame:
+    """Run the brand report on several dates, and show how each brand's count and mean price moved from run to run."""
+    return run_changes(_runs_on(spark, cataloged_lake(spark, snapshot, "run_changes"), run_dates))
 
 
 BRAND_REPORT_RUN_CHANGES_SQL = f"""
@@ -132,14 +133,14 @@ LAKE_END_TO_END_SQL = f"""
 """
 
 
-def incremental_brand_report(spark: SparkSession, snapshot: str) -> DataFrame:
+def incremental_brand_report(spark: SparkSession, snapshot: str, run_date: date = UPDATE_DATE) -> DataFrame:
     """Report on the cataloged listings, then add the raw zone's files without reading the listings again."""
     lake = scratch_lake(spark, "running_report")
     report = RunningBrandReport(spark, lake)
     report.start_from(read_listings(spark, snapshot))
     restore_lines(read_table(spark, snapshot, "raw_lines"), lake)
     report.add_new_files()
-    report.write(lake.processed(BRAND_TABLE), UPDATE_DATE)
+    report.write(lake.processed(BRAND_TABLE), run_date)
     return spark.read.parquet(lake.processed(BRAND_TABLE))
 
 
