@@ -58,7 +58,7 @@ def _misspells_infinity(text: Column) -> Column:
 def skim_object(text: Column, fields: StructType) -> Column:
     """A struct with the declared `fields` of an ordinary JSON object, or null for "cannot tell".
 
-    Skipping the other fields and building no variant halves the cost of a row. Text that is broken,
+    Skipping the other fields and building no variant makes a row much cheaper. Text that is broken,
     or merely unusual, or whose values do not have the declared types, is left to `parse_value`.
     The seal, as in `_parse_whole`, is reached only if the object ends where the text ends.
     """
@@ -119,14 +119,17 @@ def value_kind(value: Column) -> Column:
     return _kind(value, "number", F.lit("number"))
 
 
-def written_kind(value: Column, name: Column, text: Column) -> Column:
+def spellings(text: Column) -> Column:
+    """The fields of the object in `text` as a map from name to text, if it may have an integer beyond 64 bits."""
+    return F.when(text.rlike(r"\d{19}"), F.from_json(text, "map<string,string>", PARSER_OPTIONS))
+
+
+def written_kind(value: Column, spelling: Column) -> Column:
     """Like `value_kind`, but a number is an integer or, with a fraction or exponent, a double.
 
-    `value` is the field `name` of the object in `text`. A variant forgets how a number beyond 64 bits
-    was written, so only for those is the text consulted.
+    A variant forgets how a number beyond 64 bits was written, so that takes its entry in `spellings`.
     """
-    spelling = F.try_element_at(F.from_json(text, "map<string,string>", PARSER_OPTIONS), name)
-    is_long_integer = (F.abs(value.try_cast("double")) >= 2.0**63) & spelling.rlike(r"^-?\d+\z")
+    is_long_integer = spelling.rlike(r"^-?\d+\z") & (F.abs(value.try_cast("double")) >= 2.0**63)
     return _kind(value, "integer", F.when(is_long_integer, "integer").otherwise("double"))
 
 

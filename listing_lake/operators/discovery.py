@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listing_lake.functions.binding import let
-from listing_lake.functions.json_values import members, value_kind, written_kind
+from listing_lake.functions.json_values import members, spellings, value_kind, written_kind
 from listing_lake.operators.parsing import object_lines
 from listing_lake.session import temporary_settings
 
-# In the type of a variant: a field name, quoted or not, or else one of the types that need translating.
-_VARIANT_TYPE_TOKEN = re.compile(r"`[^`]*`|\w+:|(OBJECT|DECIMAL|VARIANT)(?:\(\d+,\d+\))?")
+# Deeper containers become JSON text in the table, so that one absurd listing cannot break the catalog.
+MAX_TABLE_DEPTH = 32
+
+# The parts of a variant's type: quoted text, a plain field name with its colon, a type, or punctuation.
+_TYPE_PART = re.compile(r"`[^`]*`|\w+:|(\w+)(?:\(\d+,\d+\))?|.")
 _TABLE_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING"}
 
 
@@ -34,11 +37,24 @@ def table_fields(json_types: Iterable[str]) -> T.StructType:
     """
     merged = T.StructType()
     for json_type in set(json_types):
-        ddl = _VARIANT_TYPE_TOKEN.sub(lambda token: _TABLE_TYPES.get(token[1], token[0]), json_type)
-        merged = _widen(merged, T.DataType.fromDDL(ddl))
+        merged = _widen(merged, T.DataType.fromDDL(_as_ddl(json_type)))
     return _without_null_type(merged)
 
 
+def _as_ddl(json_type: str) -> str:
+    parts, depth = [], 0
+    for part in _TYPE_PART.finditer(json_type):
+        if part[0] == "<":
+            depth += 1
+        if depth <= MAX_TABLE_DEPTH:
+            parts.append(_TABLE_TYPES.get(part[1], part[0]))
+        else:
+            parts[-1] = "STRING"
+        if part[0] == ">":
+            depth -= 1
+    return "".join(parts)
+
+
 def _widen(left: T.DataType, right: T.DataType) -> T.DataType:
     match left, right:
         case (T.NullType(), known) | (known, T.NullType()):
@@ -80,8 +96,9 @@ def field_usage(lines: DataFrame) -> DataFrame:
 
 def type_drift(lines: DataFrame) -> DataFrame:
     """Which kinds of value each top-level field takes and between which dates, and whether they conflict."""
-    fields = object_lines(lines).select("*", F.explode(members(F.col("document"))).alias("field_name", "value"))
-    kind = written_kind(F.col("value"), F.col("field_name"), F.col("line_text"))
+    objects = object_lines(lines).withColumn("spellings", spellings(F.col("line_text")))
+    fields = objects.select("*", F.explode(members(F.col("document"))).alias("field_name", "value"))
+    kind = written_kind(F.col("value"), F.col("spellings")[F.col("field_name")])
     kinds = fields.groupBy("field_name", kind.alias("value_kind")).agg(
         F.count("*").alias("line_count"),
         F.min("processing_date").alias("first_date"),
@@ -104,11 +121,11 @@ def nested_paths(lines: DataFrame) -> DataFrame:
     names = F.array_join(F.map_keys("fields"), "")
     whole = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.col("document").alias("value")))
     pieces = F.when(names.contains(".") | names.contains("["), whole).otherwise(F.map_entries("fields"))
-    fields = object_lines(lines).withColumn("fields", members(F.col("document"))).select("line_text", F.inline(pieces))
+    fields = object_lines(lines).withColumn("fields", members(F.col("document"))).select(F.inline(pieces))
     tops = fields.withColumns({"path": F.concat_ws(".", F.lit("$"), "key"), "kind": value_kind(F.col("value"))})
 
-    # A value has no more levels than its line has opening brackets, plus one.
-    levels = F.regexp_count("line_text", F.lit(r"[{\[]")) + 1
+    # A value has no more levels than its text has opening brackets, plus one.
+    levels = F.regexp_count(F.col("value").cast("string"), F.lit(r"[{\[]")) + 1
     labels = F.sort_array(_labels_within(F.array(_node(F.col("path"), F.col("value"))), levels))
     values = tops.select("*", F.inline_outer(F.when(F.col("kind").isin("object", "array"), let(labels, mark_firsts))))
     paths = values.groupBy(

@@ -1,4 +1,4 @@
-"""Joins in which a null key is a value like any other, as it is in `groupBy`."""
+"""Joining rows with figures about their group."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,9 +7,38 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listing_lake.sources.literals import small_frame
+
+ROWS_PER_SALT = 100_000
+
+# Only so many keys are salted, which bounds the broadcast. No other key can have a larger share than 1 / this.
+_MAX_HOT_KEYS = 10_000
+
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on `keys`, with null matching null. The result has the keys of `left`."""
+    """Join on `keys`, with null matching null as it does in `groupBy`. The result has the keys of `left`."""
     renamed = {key: f"right_{key}" for key in keys}
     same_group = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+
+def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys with too many rows for one task, each with the number of `salts` it needs; None if there are none."""
+    salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(_MAX_HOT_KEYS)).alias("salts")
+    hot = rows.groupBy(keys).agg(salts).where(F.col("salts") > 1)
+    found = hot.orderBy(F.desc("salts")).take(_MAX_HOT_KEYS)
+    return small_frame(rows.sparkSession, found, hot.schema) if found else None
+
+
+def salted_join(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str, hot: DataFrame | None) -> DataFrame:
+    """An inner, left or semi join that deals the rows of each of the `hot_keys` out over several tasks.
+
+    Spark splits a skewed join by itself only when neither side is an aggregation.
+    """
+    if hot is None:
+        return rows.join(per_key, keys, how)
+    salts = F.coalesce("salts", F.lit(1))
+    hot = F.broadcast(hot.toDF(*keys, "salts"))
+    dealt = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = per_key.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("salts").join(copied.drop("salts"), [*keys, "salt"], how).drop("salt")

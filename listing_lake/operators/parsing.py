@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.functions.json_values import field, parse_object, written_kind
+from listing_lake.functions.json_values import field, parse_object, spellings, written_kind
 from listing_lake.functions.listing import (
     ALL_FIELDS,
     FIELD_TYPES,
@@ -90,7 +90,7 @@ def listings_from_table(table: DataFrame) -> DataFrame:
 def resolve_prices(lines: DataFrame) -> DataFrame:
     """For every object line, how its price is written (`source_kind`) and what it resolves to."""
     document = F.col("document")
-    kind = written_kind(field(document, PRICE_FIELD), F.lit(PRICE_FIELD), F.col("line_text"))
+    kind = written_kind(field(document, PRICE_FIELD), spellings(F.col("line_text"))[PRICE_FIELD])
     source_kind = F.coalesce(kind, F.lit("missing")).alias("source_kind")
     price = price_of(listing_of(document, [PRICE_FIELD]))
     return object_lines(lines).select("object_name", "line_no", source_kind, price)

@@ -9,6 +9,7 @@ from listing_lake.functions.encoding import encode_base64
 from listing_lake.functions.json_edits import field_json, split_array
 from listing_lake.functions.json_values import parse_array
 from listing_lake.functions.listing import BRAND_FIELD, REPORT_FIELDS
+from listing_lake.operators.joins import hot_keys, salted_join
 from listing_lake.operators.parsing import listings_from_lines, with_listing
 
 # The partition key of a listing that names no brand.
@@ -68,8 +69,9 @@ def account_for(described: DataFrame, published: DataFrame) -> DataFrame:
     first_upload = F.min(F.struct("uploaded_at", "file_id"))["file_id"].alias("first_id")
     by_text = described.groupBy("digest").agg(first_upload, F.count("*").alias("copies"))
     sent = published.groupBy("file_id").agg(F.count("*").alias("sent"))
-    joined = described.join(by_text.where(F.col("copies") > 1), "digest", "left").join(sent, "file_id", "left")
-    return joined.select(
+    repeated = by_text.where(F.col("copies") > 1)
+    traced = salted_join(described, repeated, ["digest"], "left", hot_keys(described, ["digest"]))
+    return traced.join(sent, "file_id", "left").select(
         "file_id",
         F.col("elements").isNotNull().alias("is_readable"),
         F.coalesce("elements", F.lit(0)).cast("bigint").alias("offered"),

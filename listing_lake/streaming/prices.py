@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.lake import Lake
 from listing_lake.operators.history import with_previous_price
-from listing_lake.operators.joins import join_groups
+from listing_lake.operators.joins import hot_keys, join_groups, salted_join
 from listing_lake.operators.latest import greatest_per
 from listing_lake.operators.parsing import listings_from_records
 from listing_lake.operators.reuse import cached
@@ -78,10 +78,10 @@ class PriceChanges(LiveTable):
     def _revisions(self, batch: DataFrame) -> DataFrame:
         """The batch's new sightings and the stored ones whose `old_price` they change."""
         (earliest,) = batch.agg(F.unix_micros(F.min("arrived_at"))).first()
-        laptops = batch.select("laptop_id").distinct()
+        laptops, busy = batch.select("laptop_id").distinct(), hot_keys(batch, ["laptop_id"])
         since = F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
-        recent = self._stored.read(lambda rows: rows.where(since).join(laptops, "laptop_id", "left_semi"))
-        last = self._last_sightings.read(lambda rows: rows.join(laptops, "laptop_id", "left_semi"))
+        recent = self._stored.read(lambda rows: salted_join(rows.where(since), laptops, ["laptop_id"], "semi", busy))
+        last = self._last_sightings.read(lambda rows: rows.join(laptops, "laptop_id", "semi"))
 
         # The price going in is the one before the first recent sighting or, without any, the last one.
         openings = recent.select("laptop_id", F.lit(0).alias("choice"), *_ARRIVAL_ORDER, "old_price").union(
@@ -95,7 +95,7 @@ class PriceChanges(LiveTable):
             .groupBy(_SIGHTING)
             .agg(F.max("old_price").alias("stored_price"), F.max("batch_id").isNull().alias("is_new"))
         )
-        chained = with_previous_price(sightings).join(opening_prices, "laptop_id", "left")
+        chained = salted_join(with_previous_price(sightings), opening_prices, ["laptop_id"], "left", busy)
         revised = chained.withColumn("old_price", F.coalesce("previous_price", "opening_price"))
         differs = F.col("is_new") | ~F.col("old_price").eqNullSafe(F.col("stored_price"))
         return revised.where(differs).select(*_SIGHTING, "old_price")

@@ -165,6 +165,11 @@ def test_types_merge_the_same_in_any_order(spark):
         assert table_fields(order).simpleString() == "struct<a:double,b:array<string>,c:string>"
 
 
+def test_containers_beyond_the_deepest_table_level_are_text(spark):
+    fields = table_fields(["OBJECT<a: " + "ARRAY<" * 500 + "BIGINT" + ">" * 500 + ", b: BIGINT>"])
+    assert fields.simpleString() == "struct<a:" + "array<" * 31 + "string" + ">" * 31 + ",b:bigint>"
+
+
 def test_field_kinds_are_counted_like_plain_python_counts_them(spark, awkward_lines):
     kinds = {type(None): "null", bool: "boolean", int: "integer", float: "double"}
     kinds |= {str: "string", list: "array", dict: "object"}
@@ -176,15 +181,15 @@ def test_field_kinds_are_counted_like_plain_python_counts_them(spark, awkward_li
 def test_nested_paths_are_found_at_any_depth(spark, awkward_lines):
     kinds = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
 
-    def walk(path, value):
-        children = [(f".{name}", it) for name, it in value.items()] if isinstance(value, dict) else []
-        children += [("[]", it) for it in value] if isinstance(value, list) else []
-        for step, child in children:
-            yield path + step, kinds.get(type(child), "number")
-            yield from walk(path + step, child)
+    def walk(listing):
+        nodes = [("$", listing)]
+        for path, value in nodes:
+            nodes += [(f"{path}.{name}", it) for name, it in value.items()] if isinstance(value, dict) else []
+            nodes += [(f"{path}[]", it) for it in value] if isinstance(value, list) else []
+        return [(path, kinds.get(type(value), "number")) for path, value in nodes[1:]]
 
-    texts = [*awkward_lines, '{"d":' * 300 + "[]" + "}" * 300, json.dumps({"wide": [[n] for n in range(5000)]})]
+    texts = [*awkward_lines, '{"d":' * 990 + "[]" + "}" * 990, json.dumps({"wide": [[n] for n in range(5000)]})]
     texts += ['{"x.y": 1, "x": {"y": 2}}', '{"x[]": 1, "x": [2]}', '{"x": {"y.z": 1, "y": {"z": 2}}}']
-    found = [list(walk("$", listing)) for listing in objects_in(texts)]
+    found = [walk(listing) for listing in objects_in(texts)]
     values, lines = Counter(key for keys in found for key in keys), Counter(key for keys in found for key in set(keys))
     assert_same_rows(nested_paths(lines_of(spark, texts)), [(*key, values[key], lines[key]) for key in values])

@@ -59,6 +59,17 @@ def test_the_whole_lake_writes_both_reports_sorted_as_snappy_parquet(spark, lake
         assert_same_rows(spark.table(f"{lake.database}.{table}"), expected)
 
 
+def test_absurdly_deep_and_long_listings_do_not_stop_the_lake(spark, lake, inbox):
+    # Made up to strain the parsers.
+    deep = '{"d":[' * 495 + "]}" * 495
+    odd = [f'{{"Company":"Deep","processed_at":"old","x":{deep}}}', json.dumps({"Company": "Long", "x": "\\" * 10**7})]
+    Path(inbox, "odd.json").write_text(f"[{','.join(odd)},NaN]")
+    Path(inbox, "too-deep.json").write_text("[" * 100_000 + "]" * 100_000)
+    run_lake(spark, inbox, lake, run_date=RUN_DATE)
+    unpriced = [(name, 0, None, None, RUN_DATE) for name in ("Deep", "Long")]
+    assert_same_rows(spark.table(f"{lake.database}.laptops_by_brand"), BY_BRAND + unpriced)
+
+
 def test_a_second_run_keeps_the_first_and_questions_go_to_the_newest(spark, lake, inbox):
     run_lake(spark, inbox, lake, run_date=RUN_DATE)
     first = data_files(lake.path("processed"))
