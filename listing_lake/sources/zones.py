@@ -70,11 +70,15 @@ def read_lines(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, zone: str) -> DataFrame:
-    """`read_lines` with line_no, the place in the file from 1. Numbering costs a shuffle by file."""
-    lines = _whole_zone(spark, zone).withColumn("read_order", F.monotonically_increasing_id())
-    in_file = Window.partitionBy("processing_date", "object_name").orderBy("block", "read_order")
-    line_no = F.row_number().over(in_file).cast("bigint").alias("line_no")
-    return lines.select("object_name", line_no, "processing_date", "line_text")
+    """`read_lines` with line_no, the place in the file from 1. A large file is numbered split by split."""
+    file, lines = ["processing_date", "object_name"], _whole_zone(spark, zone)
+    before = F.sum("count").over(Window.partitionBy(file).orderBy("block")) - F.col("count")
+    offsets = lines.groupBy(*file, "block").count().withColumn("lines_before", before)
+
+    in_split = Window.partitionBy(*file, "block").orderBy("read_order")
+    placed = lines.withColumn("read_order", F.monotonically_increasing_id()).join(offsets, [*file, "block"])
+    line_no = (F.col("lines_before") + F.row_number().over(in_split)).alias("line_no")
+    return placed.select("object_name", line_no, "processing_date", "line_text")
 
 
 def read_partitions(spark: SparkSession, zone: str, partitions: Sequence[str]) -> DataFrame:
