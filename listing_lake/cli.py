@@ -24,7 +24,7 @@ from listing_lake.plans.landing import Landing
 from listing_lake.plans.publish import publish_folder
 from listing_lake.plans.replay import replay
 from listing_lake.plans.reports import BRAND_REPORT, OPSYS_REPORT, run_report
-from listing_lake.plans.rewrite import compact, convert_to_parquet, register_converted
+from listing_lake.plans.rewrite import compact_zone, convert_to_parquet, register_converted
 from listing_lake.plans.sql import latest_run, run_sql
 from listing_lake.plans.whole_lake import crawl_lake, run_lake
 from listing_lake.sources import zones
@@ -116,8 +116,8 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a copy of the raw zone with a few large files per date."""
-    print(compact(zones.read_lines(spark, _lake(args).raw_zone), args.output_path, args.file_mb * MEGABYTE))
+    """Rewrite finished dates of the raw zone as a few large files each."""
+    compact_zone(spark, _lake(args).raw_zone, args.first_date, args.last_date, args.file_mb * MEGABYTE)
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,7 +154,7 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Discover the raw zone's schema and register it as a table."""
-    found = crawl_raw_zone(spark, _lake(args), args.zone, args.table)
+    found = crawl_raw_zone(spark, _lake(args))
     print(f"{found.table}: {len(found.dates)} dates, {len(found.fields)} fields")
 
 
@@ -225,6 +225,11 @@ def _switch(flag: str, text: str) -> argparse.ArgumentParser:
     return _option(flag, action="store_true", help=text)
 
 
+def _date_range(required: bool) -> list[argparse.ArgumentParser]:
+    flags = ("--first-date", "--last-date")
+    return [_option(flag, type=date.fromisoformat, required=required, help="YYYY-MM-DD, included") for flag in flags]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="listing-lake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -262,7 +267,6 @@ def _parser() -> argparse.ArgumentParser:
         _option("--rows", type=int, default=50, help="rows to print (default: %(default)s)"),
         _option("--output-path", help="write all rows to this new folder and print none"),
     ]
-    date_range = [_option(flag, type=date.fromisoformat, help="included") for flag in ("--first-date", "--last-date")]
     query = _option("query", help="a function in listing_lake.queries, such as reports.brand_report")
     delivery = [
         _switch("--stamp-arrival", "stamp records with their arrival, not with the current time"),
@@ -274,7 +278,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish, *uploads, _option("--stream", required=True, help="stream folder"))
     command(_watch, *uploads, *lake, *schedule)
     command(_deliver, *records, processor, file_mb, *delivery)
-    command(_crawl, *lake, table, _option("--zone", help="folder to crawl (default: the lake's raw zone)"))
+    command(_crawl, *lake)
     command(_report, _option("name", choices=_REPORTS), *tables, table, output, run_date)
     command(_register, _option("folders", nargs="+"), database)
     command(_sql, _option("statement"), *tables, *result)
@@ -284,9 +288,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_alert, *records, *result)
     command(_update, _option("name", choices=_UPDATED_TABLES), *lake, *result)
     command(_diff, *uploads, *tables, table, *result)
-    command(_backfill, *lake, stream, *date_range, processor)
+    command(_backfill, *lake, stream, *_date_range(required=False), processor)
     command(_replay, *lake, processor)
-    command(_compact, *lake, output, file_mb)
+    command(_compact, *lake, *_date_range(required=True), file_mb)
     command(_convert, *lake, output, _option("--table", default="laptops_parquet", help="default: %(default)s"))
     command(_snapshot, query, _option("--folder", required=True, help="the snapshot's folder"), *result)
     return parser

@@ -1,18 +1,18 @@
 """Backfill: land a backlog of records in batch, date by date, in a way that can be run again."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
-from uuid import uuid4
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.functions.clock import utc_midnight
-from listing_lake.lake import ERROR_ZONE, RAW_ZONE, Lake
+from listing_lake.lake import ERROR_ZONE, Lake
 from listing_lake.operators.processors import DEFAULT_PROCESSORS, Processor
 from listing_lake.plans.landing import Landing
 from listing_lake.sources import files
-from listing_lake.sources.commits import DESTINATION, destination_of
+from listing_lake.sources.commits import FolderSwap, destination_of, staged_name
 
 
 def backfill(
@@ -34,18 +34,17 @@ def backfill(
     if last_date is not None:
         records = records.where(F.col("arrived_at") < utc_midnight(last_date + timedelta(days=1)))
 
-    run = f"{lake.state('backfill')}/{uuid4().hex}"
-    Landing(processors, clock=F.col("arrived_at")).write(records, f"{run}/staged")
-    staged = [name for name in files.names(spark, f"{run}/staged") if name.startswith(DESTINATION)]
-    new_folders = {destination_of(name): f"{run}/staged/{name}" for name in staged}
-    days = sorted({folder.rpartition("=")[2] for folder in new_folders})
-
-    error_types = files.names(spark, lake.error_zone)
-    old_folders = {f"{RAW_ZONE}/processing_date={day}" for day in days}
-    old_folders |= {f"{ERROR_ZONE}/{kind}/failed_date={day}" for kind in error_types for day in days}
-    for folder in sorted(old_folders | new_folders.keys()):
-        if files.exists(spark, lake.path(folder)):
-            files.move(spark, lake.path(folder), f"{run}/replaced/{folder}")
-        if folder in new_folders:
-            files.move(spark, new_folders[folder], lake.path(folder))
-    return [date.fromisoformat(day) for day in days]
+    def write(staging: str) -> None:
+        Landing(processors, clock=F.col("arrived_at")).write(records, staging)
+        # An error type that a date no longer has is replaced too, by an empty folder.
+        days = _dates(map(destination_of, files.names(spark, staging)))
+        for error_type, day in product(files.names(spark, lake.error_zone), days):
+            folder = f"{ERROR_ZONE}/{error_type}/failed_date={day}"
+            if files.exists(spark, lake.path(folder)):
+                files.make_folder(spark, f"{staging}/{staged_name(folder)}")
+
+    return _dates(FolderSwap(spark, lake.state("backfill"), lake.root).replace(write))
+
+
+def _dates(folders: Iterable[str]) -> list[date]:
+    return sorted({date.fromisoformat(folder.rpartition("_date=")[2]) for folder in folders if "_date=" in folder})

@@ -11,7 +11,6 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from listing_lake.lake import RAW_TABLE, Lake
 from listing_lake.operators.discovery import table_fields, types_by_date
-from listing_lake.session import temporary_settings
 from listing_lake.sources import catalog, files, zones
 from listing_lake.sources.catalog import PARTITION_COLUMN
 from listing_lake.sources.literals import small_frame
@@ -19,7 +18,6 @@ from listing_lake.sources.literals import small_frame
 log = logging.getLogger(__name__)
 
 _FINDINGS_SCHEMA = "processing_date date, fingerprint bigint, json_type string"
-_FINGERPRINT_TASKS = 200
 
 
 @dataclass(frozen=True)
@@ -31,15 +29,14 @@ class Crawl:
     fields: StructType
 
 
-def crawl_raw_zone(spark: SparkSession, lake: Lake, zone: str | None = None, table: str = RAW_TABLE) -> Crawl:
+def crawl_raw_zone(spark: SparkSession, lake: Lake) -> Crawl:
     """Register the raw zone as a table partitioned by processing date, which hides any field of that name.
 
     The schema covers every line, not a sample. Crawling again adds new dates and fields and widens
     types, and reads only the dates whose files have changed. A zone without a single JSON object gives
-    no table and no error. `zone` names another folder with the same layout, such as a compacted copy.
+    no table and no error.
     """
-    zone = zone or lake.raw_zone
-    name = catalog.lake_table(spark, lake, table)
+    zone, name = lake.raw_zone, catalog.lake_table(spark, lake, RAW_TABLE)
     json_types = _json_types(spark, zone, memory=lake.state("crawl"))
     found = Crawl(name, sorted(json_types), table_fields(json_types.values()))
     if not found.dates:
@@ -77,9 +74,7 @@ def crawl_folders(spark: SparkSession, database: str, folders: Sequence[str]) ->
 
 def _json_types(spark: SparkSession, zone: str, memory: str) -> dict[date, str]:
     """The JSON type of each date that has objects. It is remembered along with the date's fingerprint."""
-    if not zones.has_dates(spark, zone):
-        return {}
-    fingerprints = _fingerprints(spark, zone)
+    fingerprints = zones.fingerprints(spark, zone)
     remembered = files.read_folder(spark, memory, _FINDINGS_SCHEMA)
     still_valid = remembered.where(F.col("fingerprint").isin(*fingerprints.values())).collect()
     json_types = {day: json_type for day, fingerprint, json_type in still_valid if fingerprints.get(day) == fingerprint}
@@ -92,13 +87,6 @@ def _json_types(spark: SparkSession, zone: str, memory: str) -> dict[date, str]:
     return {day: json_type for day, json_type in json_types.items() if json_type is not None}
 
 
-def _fingerprints(spark: SparkSession, zone: str) -> dict[date, int]:
-    """One hash per date of its files' names, sizes and times. No file is opened, so a few tasks are enough."""
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionNum": str(_FINGERPRINT_TASKS)}):
-        dates = spark.read.format("binaryFile").load(zone).groupBy(F.col(PARTITION_COLUMN).cast("date"))
-        return dict(dates.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect())
-
-
 def _differs_only_in_case(data_type: DataType) -> bool:
     if isinstance(data_type, ArrayType):
         return _differs_only_in_case(data_type.elementType)

@@ -31,7 +31,7 @@ def _for_new_files(spark: SparkSession, lake: Lake, job: str, handle: Callable[[
 class RunningBrandReport:
     """The brand report, kept as sums per brand to which every new file of the raw zone is added once.
 
-    Nothing is ever taken out, so it does not suit a lake in which backfills replace dates it has seen.
+    Files are known by name, so a date that is backfilled or compacted after it was added would count twice.
     """
 
     _NAME = "running_brand_report"

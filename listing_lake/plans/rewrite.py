@@ -1,4 +1,6 @@
-"""Rewriting stored listings into a better shape. The input is always left as it is."""
+"""Rewriting stored listings into a better shape."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +8,8 @@ from pyspark.sql import functions as F
 from listing_lake.functions.clock import parse_stamp
 from listing_lake.functions.listing import ALL_FIELDS, FIELD_TYPES, STAMP_FIELD, price_of
 from listing_lake.operators.parsing import with_listing
-from listing_lake.sources import catalog, files
-from listing_lake.sources.commits import WriteOnce
+from listing_lake.sources import catalog, files, zones
+from listing_lake.sources.commits import FolderSwap
 from listing_lake.sources.line_files import FILE_BYTES, write_packed_lines
 
 STORED = "stored"
@@ -20,23 +22,36 @@ _STORED_SCHEMA = (
 )
 
 
-def compact(lines: DataFrame, target: str, file_bytes: int = FILE_BYTES) -> str:
-    """Write raw zone lines, unchanged and in the same date folders, as a few large files per date.
+def compact(lines: DataFrame, target: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write raw zone lines, unchanged, as a few large files per date, replacing those dates in the zone `target`."""
+    swap = _compaction_swap(lines.sparkSession, target)
+    swap.replace(lambda staging: write_packed_lines(lines, staging, "processing_date", file_bytes))
+
 
-    Each run adds a numbered generation below `target` and returns its folder, which is a raw zone in
-    its own right. One that stops midway never counts: `latest_generation` still gives the one before.
+def compact_zone(
+    spark: SparkSession, zone: str, first_date: date, last_date: date, file_bytes: int = FILE_BYTES
+) -> None:
+    """Compact a range of dates in place. Delivery must have finished with them.
+
+    The small files are kept below the zone's `_compaction`, which readers skip. After a stop midway
+    every date is either wholly old or wholly new, except that one may be away until the next run.
     """
-    generations = WriteOnce(lines.sparkSession, target)
-    number = max(map(int, generations.finished()), default=0) + 1
-    return generations.write(
-        str(number), lambda folder: write_packed_lines(lines, folder, "processing_date", file_bytes)
-    )
+
+    def fingerprints() -> dict[date, int]:
+        return {day: mark for day, mark in zones.fingerprints(spark, zone).items() if first_date <= day <= last_date}
+
+    def write(staging: str) -> None:
+        before = fingerprints()
+        lines = zones.read_lines(spark, zone).where(F.col("processing_date").between(first_date, last_date))
+        write_packed_lines(lines, staging, "processing_date", file_bytes)
+        if fingerprints() != before:
+            raise RuntimeError("Files are still landing under these dates, so they were left as they are.")
+
+    _compaction_swap(spark, zone).replace(write)
 
 
-def latest_generation(spark: SparkSession, target: str) -> str | None:
-    """The folder of the newest complete compaction below `target`."""
-    generations = WriteOnce(spark, target).finished()
-    return generations[max(generations, key=int)] if generations else None
+def _compaction_swap(spark: SparkSession, zone: str) -> FolderSwap:
+    return FolderSwap(spark, f"{zone}/_compaction", zone)
 
 
 def convert_to_parquet(lines: DataFrame, target: str) -> None:

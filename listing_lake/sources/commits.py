@@ -3,7 +3,7 @@
 import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -92,6 +92,43 @@ class Outbox:
             list(pool.map(move, files.data_files(self._spark, staged)))
 
 
+class FolderSwap:
+    """Replaces whole folders below `root`, and keeps the old ones below `staging`.
+
+    Nothing changes until all new folders have been written. A swap that is cut off after that is
+    completed by `finish_pending`, or before the next swap.
+    """
+
+    def __init__(self, spark: SparkSession, staging: str, root: str):
+        self._spark = spark
+        self._staged = WriteOnce(spark, staging)
+        self._replaced = f"{staging}/replaced"
+        self._root = root.rstrip("/")
+
+    def replace(self, writer: Writer) -> list[str]:
+        """Swap in the folders that `writer` writes, and return their paths below `root`."""
+        self.finish_pending()
+        return self._swap_in(self._staged.write(uuid4().hex, writer))
+
+    def finish_pending(self) -> None:
+        for staged in self._staged.finished().values():
+            self._swap_in(staged)
+
+    def _swap_in(self, staged: str) -> list[str]:
+        folders = {name: destination_of(name) for name in files.names(self._spark, staged) if "=" in name}
+        kept = f"{self._replaced}/{uuid4().hex}"
+        for name, folder in folders.items():
+            if files.exists(self._spark, f"{self._root}/{folder}"):
+                files.move(self._spark, f"{self._root}/{folder}", f"{kept}/{folder}")
+            files.move(self._spark, f"{staged}/{name}", f"{self._root}/{folder}")
+        return list(folders.values())
+
+
+def staged_name(destination: str) -> str:
+    """The name under which Spark stages the folder `destination`."""
+    return f"{DESTINATION}={quote(destination, safe='')}"
+
+
 def destination_of(staged_path: str) -> str:
     """Where a staged file or folder belongs: `destination=a%2Fb/file_prefix=c/part` goes to `a/b/c-part`."""
     return unquote(re.sub(f"/{FILE_PREFIX}=([^/]+)/", r"/\1-", staged_path).removeprefix(f"{DESTINATION}="))

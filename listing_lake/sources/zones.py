@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_lake.functions.clock import utc_date
 from listing_lake.lake import ERROR_ZONE, RAW_ZONE, RECEIPTS, Lake
+from listing_lake.session import temporary_settings
 from listing_lake.sources import files
 from listing_lake.sources.commits import DESTINATION
 from listing_lake.sources.literals import small_frame
@@ -58,12 +60,21 @@ def route(outcomes: DataFrame, receipts: Receipts | None = None) -> DataFrame:
     return outcomes.select("record_id", "clock", F.inline(F.array(*lines)))
 
 
-def has_dates(spark: SparkSession, zone: str) -> bool:
+def _has_dates(spark: SparkSession, zone: str) -> bool:
     """Whether any date folder of the raw zone has a file."""
     folders = (name for name in files.names(spark, zone) if name.startswith("processing_date="))
     return any(files.has_data(spark, f"{zone}/{folder}") for folder in folders)
 
 
+def fingerprints(spark: SparkSession, zone: str) -> dict[date, int]:
+    """One hash per date of its files' names, sizes and times. No file is opened, so a few tasks are enough."""
+    if not _has_dates(spark, zone):
+        return {}
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionNum": "200"}):
+        dates = spark.read.format("binaryFile").load(zone).groupBy(F.col("processing_date").cast("date"))
+        return dict(dates.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect())
+
+
 def read_lines(spark: SparkSession, zone: str) -> DataFrame:
     """object_name, processing_date and line_text of every line in a raw zone, sound or not."""
     return _whole_zone(spark, zone).select("object_name", "processing_date", "line_text")
@@ -102,7 +113,7 @@ def read_receipts(spark: SparkSession, lake: Lake, name: str, schema: str) -> Da
 
 
 def _whole_zone(spark: SparkSession, zone: str) -> DataFrame:
-    return _lines_in(spark, zone, [zone] if has_dates(spark, zone) else [])
+    return _lines_in(spark, zone, [zone] if _has_dates(spark, zone) else [])
 
 
 def _lines_in(spark: SparkSession, zone: str, folders: list[str]) -> DataFrame:

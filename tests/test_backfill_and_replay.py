@@ -42,7 +42,7 @@ def test_a_rerun_replaces_its_own_dates_in_both_zones_and_no_others(backlog, lak
     assert backfill(backlog, lake, DAYS[1], DAYS[1]) == [DAYS[1]]
     assert (landed(lake), filed(lake)) == ([1, 2, 3], [("invalid_json", "4"), ("invalid_json", "5")])
     assert zone_files(lake, without="2024-02-02") == others
-    assert len(data_files(lake.state("backfill"))) == 3
+    assert len(data_files(f"{lake.state('backfill')}/replaced")) == 3
 
 
 def test_a_backfill_that_is_cut_off_is_mended_by_running_it_again(backlog, lake, monkeypatch):
@@ -56,7 +56,7 @@ def test_a_backfill_that_is_cut_off_is_mended_by_running_it_again(backlog, lake,
 
 def test_a_range_without_records_changes_nothing(backlog, lake):
     assert backfill(backlog, lake, first_date=date(2024, 3, 1)) == []
-    assert data_files(lake.root) == {}
+    assert data_files(lake.raw_zone) == data_files(lake.error_zone) == {}
 
 
 def test_replays_land_a_record_once_it_passes_and_never_twice(spark, backlog, lake, monkeypatch):
