@@ -5,6 +5,7 @@ take records singly or without limit, such as a function that sends them to a se
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ CALL_BYTES = 1024 * 1024
 BUFFER_SECONDS = 60
 LANE_BYTES = 256 * 1024 * 1024
 
-_BUFFER = ["group", "lane", "buffer_no"]
+_BUFFER = ["lane", "buffer_no"]
 _MAX_BROADCAST_GROUPS = 100_000
 
 
@@ -31,21 +32,25 @@ def with_buffers(
     group of more than `lane_bytes` is dealt out to lanes that fill their own buffers, so no task sorts
     much more than that, however many rows share a key. `rows` is computed more than once.
     """
-    sized = rows.withColumns({"group": F.xxhash64(*keys), "size": size, "lane": F.lit(0)})
-    lanes = F.ceil(F.sum("size") / max(lane_bytes, limit)).alias("lanes")
-    large = sized.groupBy("group").agg(lanes).where(F.col("lanes") > 1)
-    if large_count := large.count():
+    sized = rows.withColumns({"lane": F.xxhash64(*keys), "size": size})
+    groups = sized.groupBy("lane").agg((F.sum("size") / max(lane_bytes, limit)).alias("lanes"))
+    is_large = F.col("lanes") > 1
+    large_count, lane_count = groups.agg(F.count_if(is_large), F.ceil(F.sum("lanes"))).first()
+    if large_count:
+        large = groups.where(is_large)
         large = F.broadcast(large) if large_count <= _MAX_BROADCAST_GROUPS else large
-        spread = sized.withColumn("lane", F.hash("record_id", F.spark_partition_id())).join(large, "group", "left")
-        sized = spread.withColumn("lane", F.coalesce(F.pmod("lane", "lanes"), F.lit(0)))
+        spread = sized.withColumn("spread", F.hash("record_id", F.spark_partition_id())).join(large, "lane", "left")
+        sized = spread.withColumn("lane", F.xxhash64("lane", F.pmod("spread", F.ceil("lanes"))))
 
-    in_lane = Window.partitionBy("group", "lane").orderBy("clock", "record_id")
+    # A small buffer costs nearly as much as a full one, so Spark must not merge small partitions here.
+    laned = sized.repartition(max(lane_count or 0, rows.sparkSession.sparkContext.defaultParallelism), "lane")
+    in_lane = Window.partitionBy("lane").orderBy("clock", "record_id")
     size_before = F.sum("size").over(in_lane.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    return sized.withColumn("buffer_no", F.floor(size_before / limit)).select(*rows.columns, *_BUFFER)
+    return laned.withColumn("buffer_no", F.floor(size_before / limit)).select(*rows.columns, *_BUFFER)
 
 
 def buffer_id() -> Column:
-    return F.concat_ws("-", F.hex("group"), "lane", "buffer_no")
+    return F.concat_ws("-", F.hex("lane"), "buffer_no")
 
 
 def gather_calls(records: DataFrame, call_bytes: int = CALL_BYTES, seconds: int = BUFFER_SECONDS) -> DataFrame:
@@ -57,13 +62,13 @@ def gather_calls(records: DataFrame, call_bytes: int = CALL_BYTES, seconds: int
 
 
 def in_calls(
-    name: str, answer: Callable[[Column], Column], call_bytes: int = CALL_BYTES, seconds: int = BUFFER_SECONDS
+    name: str, answer: Callable[[], Column], call_bytes: int = CALL_BYTES, seconds: int = BUFFER_SECONDS
 ) -> BatchProcessor:
-    """A processor whose `answer` maps a call's array of records to as many decisions. It adds `call_id`."""
+    """A processor whose `answer` gives, for the array column `records`, as many decisions. It adds `call_id`."""
 
     def apply(records: DataFrame) -> DataFrame:
         calls = gather_calls(records.drop("call_id"), call_bytes, seconds)
-        answered = with_parsed(calls, "decision", answer(F.col("records")))
+        answered = with_parsed(calls, "decision", answer())
         pairs = answered.select("call_id", F.inline(F.arrays_zip("records", "decision")))
         return with_decision(pairs.select("records.*", "call_id", "decision"))
 
@@ -72,8 +77,9 @@ def in_calls(
 
 def buffered_transform(call_bytes: int = CALL_BYTES, seconds: int = BUFFER_SECONDS) -> BatchProcessor:
     """The default transform, fed in calls."""
+    return in_calls("transform", _transform_call, call_bytes, seconds)
 
-    def answer(records: Column) -> Column:
-        return F.transform(records, lambda record: stamp_payload(record["data_b64"], record["clock"]))
 
-    return in_calls("transform", answer, call_bytes, seconds)
+@cache
+def _transform_call() -> Column:
+    return F.transform("records", lambda record: stamp_payload(record["data_b64"], record["clock"]))

@@ -1,7 +1,9 @@
 """Folder operations through Hadoop, so that they work on every file system that Spark can read."""
 
 from collections.abc import Iterator
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -13,9 +15,15 @@ MEGABYTE = 1024 * 1024
 _TOO_FEW_SPLITS = range(MEGABYTE // 4, 32 * MEGABYTE)
 
 
+@cache
+def _hadoop(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    as_path, configuration = _hadoop(spark.sparkContext)
+    hadoop_path = as_path(path)
+    return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -67,8 +75,9 @@ def touch(spark: SparkSession, path: str) -> None:
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename `source` to `destination`, which must be on the same file system."""
     system, target = _resolve(spark, destination)
+    as_path, _ = _hadoop(spark.sparkContext)
     system.mkdirs(target.getParent())
-    if not system.rename(_resolve(spark, source)[1], target):
+    if not system.rename(as_path(source), target):
         raise OSError(f"Could not move {source} to {destination}")
 
 
