@@ -1 +1 @@
-"""Transformations from DataFrame to DataFrame. They know nothing about where the lake is stored."""
+"""Transformations from DataFrame to DataFrame. None knows where the lake is; some use scratch space."""

@@ -11,7 +11,7 @@ from listing_lake.sources.literals import small_frame
 
 ROWS_PER_SALT = 100_000
 
-# Only so many keys are salted, which bounds the broadcast. No other key can have a larger share than 1 / this.
+# Salting only the largest keys bounds the broadcast. Any other key has under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
 
 
