@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.text import folded_name
 from listing_lake.operators import joins
+from listing_lake.operators.components import connected_components
 from listing_lake.sources.scratch import materialize
 
 
@@ -27,44 +28,3 @@ def group_models(listings: DataFrame) -> DataFrame:
     laptops = names.select("laptop_id").distinct().join(linked, F.col("laptop_id") == F.col("node"), "left")
     group_id, group_size = F.coalesce("group_id", "laptop_id"), F.coalesce("size", F.lit(1))
     return laptops.select("laptop_id", group_id.alias("group_id"), group_size.alias("group_size"))
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """The `component` of every `node` that the links (a, b) tie to another node.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each step every node joins
-    whichever of itself and its neighbours comes first in a random order, and the links are rewritten
-    between those leaders. The graph shrinks by a constant factor per step in expectation, whatever its shape.
-    """
-    edges = materialize(_both_ways(links), "edges")
-    steps: list[tuple[DataFrame, DataFrame | None]] = []
-    while (edge_count := edges.count()) or not steps:
-        leaders = materialize(_leaders(edges, step=len(steps)), "leaders")
-        hubs = joins.hot_keys(edges, ["a"]) if edge_count > joins.ROWS_PER_SALT else None
-        steps.append((leaders, hubs))
-        edges = materialize(_both_ways(_follow(_follow(edges, "a", leaders, hubs), "b", leaders, hubs)), "edges")
-
-    # From the last and smallest step back to the first, so that each join is only as large as its step.
-    final, _ = steps.pop()
-    for leaders, hubs in reversed(steps):
-        final = _follow(leaders, "leader", final, hubs)
-    return final.withColumnRenamed("leader", "component")
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return links.where(F.col("a") != F.col("b")).select(F.inline(directions)).distinct()
-
-
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    # The first order is by id, which at once gathers all that are linked to a smallest id.
-    order = F.xxhash64(F.lit(step), "candidate") if step else F.col("candidate")
-    candidates = edges.select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("candidate"))
-    return candidates.groupBy("node").agg(F.min_by("candidate", order).alias("leader"))
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame, hubs: DataFrame | None) -> DataFrame:
-    """Replace the node in `column` by its leader, if it has one."""
-    mapping = leaders.select(F.col("node").alias(column), F.col("leader").alias("followed"))
-    joined = joins.salted_join(rows, mapping, [column], "left", hubs)
-    return joined.withColumn(column, F.coalesce("followed", column)).select(*rows.columns)

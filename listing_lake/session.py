@@ -1,7 +1,9 @@
 """The few session settings that the library depends on."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library from where the application found it.
+
+    Workers on other machines get it through `--py-files` or their own installation.
+    """
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
 def allow_repeated_names(spark: SparkSession) -> None:
     """Let the last of a repeated JSON name count. Spark offers this only as a session setting."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -62,6 +62,11 @@ def has_data(spark: SparkSession, folder: str) -> bool:
     return any(data_files(spark, folder))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, target = _resolve(spark, folder)
+    return system.getContentSummary(target).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, target = _resolve(spark, folder)
     system.mkdirs(target)

@@ -5,10 +5,14 @@ from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listing_lake.session import is_local
 from listing_lake.sources import files
 
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 8 * files.MEGABYTE
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the folder that `spark.checkpoint.dir` names. It is removed when the application ends."""
@@ -35,7 +39,20 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     size, so a join broadcasts the result only below `spark.sql.autoBroadcastJoinThreshold`, and
     otherwise shuffles it and splits skewed partitions.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, purpose)
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+def lookup_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` for a narrow table that much wider rows are joined with.
+
+    It is marked for broadcast if its measured rows and bytes are both few. Otherwise the join shuffles.
+    """
+    folder = scratch_folder(frame.sparkSession, purpose)
+    stored = _write_and_read(frame, folder)
+    is_small = files.total_bytes(frame.sparkSession, folder) <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS
+    return F.broadcast(stored) if is_small else stored
+
+
+def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
