@@ -10,8 +10,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.llm import packing, pii, secret_scan
-from listing_lake.llm.corpus import read_documents
+from listing_lake.llm.corpus import read_documents, read_embeddings, read_pages
+from listing_lake.llm.jaccard import similar_documents
+from listing_lake.llm.licenses import find_licenses
+from listing_lake.llm.mixing import Recipe, mix_schedule
+from listing_lake.llm.quality_classifier import score_documents
 from listing_lake.llm.quality_rules import apply_quality_rules
+from listing_lake.llm.top_k import quantize, top_k
+from listing_lake.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
+
+# The crawl's policy.
+URL_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
+
+# The training mix: as many tokens as the corpus has, with curated sources and smaller languages raised.
+TRAINING_MIX = Recipe(
+    domains={"src1": "books", "src2": "books", "src3": "reference", "src4": "reference", "src5": "news", "src6": "news"},
+    weights={
+        "domain": {"web": 50, "books": 20, "reference": 20, "news": 10},
+        "lang": {"en": 5, "de": 2, "fr": 2, "es": 2},
+    },
+    max_epochs=3,
+)
+
+NEIGHBOURS = 5
+QUERY_EVERY = 50
 
 
 def secret_spans(spark: SparkSession, corpus: str) -> DataFrame:
@@ -20,6 +48,17 @@ def secret_spans(spark: SparkSession, corpus: str) -> DataFrame:
     return span_report(found, [rule.kind for rule in secret_scan.GENERIC_RULES])
 
 
+def near_duplicate_groups(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's group of near duplicates, by five-word shingles and a similarity of 0.8 or more."""
+    return similar_documents(read_documents(spark, corpus))
+
+
+def document_licenses(spark: SparkSession, corpus: str) -> DataFrame:
+    """The licences that each document states, their terms, and the sentences that show them."""
+    found = find_licenses(read_documents(spark, corpus))
+    return found.withColumns({name: F.array_join(name, ",") for name in ("licenses", "sentences")})
+
+
 def packed_pieces(spark: SparkSession, corpus: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_report(read_documents(spark, corpus))
@@ -31,11 +70,32 @@ def personal_data_spans(spark: SparkSession, corpus: str) -> DataFrame:
     return span_report(found, [recognizer.kind for recognizer in pii.EVIDENT])
 
 
+def training_mix(spark: SparkSession, corpus: str) -> DataFrame:
+    """Which documents the training mix uses, and in which epochs."""
+    return mix_schedule(read_documents(spark, corpus), TRAINING_MIX)
+
+
+def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Whether each page is allowed, by the crawl's rules or else by its likeness to the pages they decide."""
+    return judge_urls(read_pages(spark, corpus), URL_RULES)
+
+
+def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's quality by a scorer that was trained on the corpus's weak labels, and whether it is kept."""
+    return score_documents(read_documents(spark, corpus))
+
+
 def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's counts of repetition, its distances from its language, and whether it is kept."""
     return apply_quality_rules(read_documents(spark, corpus))
 
 
+def nearest_vectors(spark: SparkSession, corpus: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product."""
+    vectors = quantize(read_embeddings(spark, corpus))
+    return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
 def span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """`doc_id`, a count for each of `base_kinds`, the SHA-256 of their spans' text, and the text of all spans."""
 
