@@ -1,5 +1,6 @@
 """Quality rules: plain counts of repetition, and how far a text's make-up lies from that of its language."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,8 +31,8 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_class_distance: float = 0.25
-    max_word_distance: float = 0.35
+    max_class_distance: float = 0.18
+    max_word_distance: float = 0.18
     min_chars_for_classes: int = 80
     min_words_for_common_words: int = 50
     common_words: int = 16
@@ -46,7 +47,8 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     in any five-word window that occurs more than once.
 
     A language's common words are those that most of its documents have. Its references are the mean histograms
-    of its documents that do not fail outright. A distance that is not taken is null, and counts as met.
+    of its sound documents: at first all that do not fail outright, and then those that this first reference keeps.
+    A distance that is not taken is null, and counts as met.
 
     A null or empty text has no words and fails, and a long one is measured whole. Documents with a null `lang`
     share a reference for characters and have none for words. Equally common words go by code point. Rows with
@@ -55,24 +57,10 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     texts = documents.select("doc_id", "lang", whole_text().alias("text"))
     vocabularies = lookup_table(common_words(texts, rules.common_words), "common-words")
     profiles = materialize(_profiles(texts.join(vocabularies, "lang", "left"), rules), "text-profiles")
-    references = lookup_table(_references(profiles, rules), "language-references")
-
-    distances = {
-        "class_distance": F.when(
-            F.col("n_chars") >= rules.min_chars_for_classes,
-            jensen_shannon_distance(F.col("class_shares"), F.col("usual_class_shares")),
-        ),
-        "word_distance": F.when(
-            (F.col("n_words") >= rules.min_words_for_common_words) & F.col("lang").isNotNull(),
-            jensen_shannon_distance(F.col("word_shares"), F.col("usual_word_shares")),
-        ),
-    }
-    odd_classes = _exceeds("class_distance", rules.max_class_distance, "class_shares", "n_chars")
-    odd_words = _exceeds("word_distance", rules.max_word_distance, "word_shares", "n_words")
-    kept = ~(F.col("base_failed") | odd_classes | odd_words)
+    screened = _judge(profiles, profiles.where(~F.col("base_failed")), rules)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    compared = join_groups(profiles, references, ["lang"], "left").withColumns(distances)
-    return compared.select("doc_id", *counts, "base_failed", kept.alias("kept"), *distances)
+    judged = _judge(profiles, screened.where("kept"), rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "class_distance", "word_distance")
 
 
 def common_words(texts: DataFrame, count: int) -> DataFrame:
@@ -95,28 +83,35 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 
 
 def repeated_words(words: Column) -> Column:
-    """How many of `words` lie in a window that occurs more than once."""
+    """How many of `words` lie in a window that occurs more than once.
+
+    Sorting integers that hold a window's hash and start finds the few suspects. Only those are compared as text.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + shift] for shift in range(REPEAT_WINDOW)]
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + shift] for shift in range(REPEAT_WINDOW)))
+    def with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def pick(ordered: Column) -> Column:
+            later = F.filter(F.sequence(F.lit(0), F.size(ordered)), lambda i: same(ordered, i))
+            return F.flatten(F.transform(later, lambda i: F.array(ordered[i - 1], ordered[i])))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def equals(entry: Column, place: Column) -> Column:
-            return entry["window"] == F.get(ordered, place)["window"]
+        def same(ordered: Column, place: Column) -> Column:
+            return key(F.get(ordered, place)) == key(F.get(ordered, place - 1))
 
-        return F.sort_array(F.filter(ordered, lambda entry, i: equals(entry, i - 1) | equals(entry, i + 1))["start"])
+        return let(F.sort_array(entries), pick)
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda text, start: F.struct(text.alias("window"), start.alias("start")))
-        starts = let(F.sort_array(entries), repeated_starts)
-        return F.when(_duplicates(windows) > 0, let(starts, covered)).otherwise(0)
-
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
+    colliding = F.array_distinct(with_twin(hashed, lambda entry: F.shiftright(entry, 32)))
+    suspects = F.transform(colliding, lambda entry: F.pmod(entry, F.lit(2**32)).cast("int"))
+    spelled = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("start")))
+    repeated = F.sort_array(with_twin(spelled, lambda entry: entry["text"])["start"])
+    return F.when(F.size(words) > REPEAT_WINDOW, let(repeated, covered)).otherwise(0)
 
 
 def _words() -> Column:
@@ -182,18 +177,35 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     return measured.withColumns(derived).drop("class_counts", "word_counts")
 
 
-def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+def _references(sound: DataFrame, rules: QualityRules) -> DataFrame:
     def mean(shares: str, bins: int) -> Column:
         return F.array(*(F.avg(F.col(shares)[place]) for place in range(bins))).alias(f"usual_{shares}")
 
-    sound = profiles.where(~F.col("base_failed")).groupBy("lang")
-    means = sound.agg(
+    means = sound.groupBy("lang").agg(
         F.count("*").alias("size"), mean("class_shares", len(_CLASSES) + 3), mean("word_shares", rules.common_words + 1)
     )
-    return means.where(F.col("size") >= rules.min_reference_documents).drop("size")
+    return lookup_table(means.where(F.col("size") >= rules.min_reference_documents).drop("size"), "language-references")
+
+
+def _judge(profiles: DataFrame, sound: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add both distances from the `sound` profiles of the same language, and `kept`."""
+    distances = {
+        "class_distance": F.when(
+            F.col("n_chars") >= rules.min_chars_for_classes,
+            jensen_shannon_distance(F.col("class_shares"), F.col("usual_class_shares")),
+        ),
+        "word_distance": F.when(
+            (F.col("n_words") >= rules.min_words_for_common_words) & F.col("lang").isNotNull(),
+            jensen_shannon_distance(F.col("word_shares"), F.col("usual_word_shares")),
+        ),
+    }
+    odd_classes = _exceeds("class_distance", rules.max_class_distance, "class_shares")
+    odd_words = _exceeds("word_distance", rules.max_word_distance, "word_shares")
+    compared = join_groups(profiles, _references(sound, rules), ["lang"], "left").withColumns(distances)
+    return compared.withColumn("kept", ~(F.col("base_failed") | odd_classes | odd_words))
 
 
-def _exceeds(distance: str, limit: float, shares: str, length: str) -> Column:
-    """Chance alone adds to the squared distance in proportion to the bins and in inverse to the length."""
-    allowance = F.try_divide(F.size(shares), 2 * F.col(length))
+def _exceeds(distance: str, limit: float, shares: str) -> Column:
+    """Chance alone adds to the squared distance in proportion to the bins, and in inverse to the words drawn."""
+    allowance = F.try_divide(F.size(shares), 2 * F.col("n_words"))
     return F.coalesce(F.pow(distance, 2) > limit**2 + allowance, F.lit(False))
