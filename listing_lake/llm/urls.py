@@ -52,12 +52,13 @@ def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
 
 def labelled_urls(ruled: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
-    """Examples from the output of `apply_url_rules`: a `url` is `rejected` by a rule or for a spam word in its host.
+    """Examples from the output of `apply_url_rules`: a `url` is `rejected` if its host has a spam word.
 
-    All others are accepted. Learning from ruled pages alone would condemn whole domains that have only block rules.
+    The others are accepted, unless a rule blocks them. Those are left out: a rule against a whole section of
+    the web says nothing about how a bad URL is spelled, and would teach the model to condemn its neighbours.
     """
     is_spam = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(spam_words)).cast("array<string>"))
-    return ruled.select("url", (F.col("verdict").eqNullSafe(BLOCK) | is_spam).alias("rejected"))
+    return ruled.where(is_spam | ~F.col("verdict").eqNullSafe(BLOCK)).select("url", is_spam.alias("rejected"))
 
 
 def judge_urls(
