@@ -14,6 +14,8 @@ from listing_lake.llm.logistic import fit_logistic, sigmoid
 from listing_lake.llm.words import chain_hash
 
 _START, _END = "\x02", "\x03"
+# Beyond all code points, so that no n-gram is hashed like a context.
+_FOLLOWED_BY = np.uint64(0x110000)
 _UNSEEN_CHANCE = 1 / 256
 _PORTION_BYTES = 512 * 1024
 _FOLDS = 5
@@ -47,7 +49,7 @@ class Markov:
         for length in range(self.order + 1):
             if length:
                 context = chain_hash(context, symbols[places - length])
-            gram = chain_hash(~context, symbols[places])
+            gram = chain_hash(chain_hash(context, _FOLLOWED_BY), symbols[places])
             slots.append(((context % self.slots).astype(np.int64), (gram % self.slots).astype(np.int64)))
         return owners, slots
 
