@@ -1,6 +1,6 @@
 """What the models know about a listing: a set of traits such as `ram=8.0`."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,9 @@ from listing_lake.functions.text import fold
 
 HARDWARE_COLUMNS = ("typename", "inches", "cpu", "ram", "drive", "weight")
 
-# The size of a model. A rarer trait is treated like one never seen: it has no effect of its own.
-MAX_TRAITS = 2000
+# The commonest traits get a feature each, and all the others are hashed to shared features.
+OWN_FEATURES = 1000
+SHARED_FEATURES = 1024
 
 
 def is_held_out() -> Column:
@@ -37,9 +38,15 @@ def with_traits(rows: DataFrame, traits: Sequence[Column]) -> DataFrame:
     return rows.withColumn("traits", F.array(*traits))
 
 
-def fit_encoder(examples: DataFrame) -> CountVectorizerModel | None:
-    """A one-hot encoder from `traits` to `features`, or None if there are no examples."""
-    counts = examples.select(F.explode("traits").alias("trait"), "row_count").groupBy("trait")
-    commonest = counts.agg(F.sum("row_count").alias("rows")).orderBy(F.desc("rows"), "trait").limit(MAX_TRAITS)
-    vocabulary = [row.trait for row in commonest.collect()]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features") if vocabulary else None
+def fit_encoder(examples: DataFrame) -> Callable[[DataFrame], DataFrame] | None:
+    """What adds the vector `features` for `traits`, or None if there are no examples. Every trait counts."""
+    counts = examples.select(F.explode("traits").alias("trait"), "row_count").groupBy(F.xxhash64("trait").alias("code"))
+    commonest = counts.agg(F.sum("row_count").alias("rows")).orderBy(F.desc("rows"), "code").take(OWN_FEATURES + 1)
+    if not commonest:
+        return None
+    own = [str(code) for code, _ in commonest[:OWN_FEATURES]]
+    shared = [f"#{slot}" for slot in range(SHARED_FEATURES)] if commonest[OWN_FEATURES:] else []
+    one_hot = CountVectorizerModel.from_vocabulary(own + shared, "slots", "features")
+    slot = f"if(code IN ({', '.join(own)}), string(code), concat('#', pmod(code, {SHARED_FEATURES})))"
+    slots = F.expr(f"transform(transform(traits, trait -> xxhash64(trait)), code -> {slot})")
+    return lambda rows: one_hot.transform(rows.withColumn("slots", slots))

@@ -1,21 +1,16 @@
 """Which operating system a laptop comes with, given its brand and hardware."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.functions.text import fold, is_blank
-from listing_lake.learning.features import (
-    HARDWARE_COLUMNS,
-    brand_and_hardware_traits,
-    fit_encoder,
-    trait,
-    with_traits,
-)
-from listing_lake.sources.scratch import materialize
+from listing_lake.learning.features import HARDWARE_COLUMNS, brand_and_hardware_traits, trait, with_traits
+from listing_lake.sources.scratch import lookup_table, materialize
 
-# The model chooses among this many of the commonest systems.
-MAX_SYSTEMS = 100
+_OFFER = ("company", *HARDWARE_COLUMNS)
+
+# Each system is credited with this many more listings, whose traits are spread like those of the whole market.
+_SMOOTHING = 50.0
 
 
 def known_opsys() -> Column:
@@ -26,27 +21,41 @@ def known_opsys() -> Column:
 def predict_opsys(training: DataFrame, listings: DataFrame) -> DataFrame:
     """`listings` with a `predicted_opsys`, learnt from the rows of `training` that name their system.
 
-    The model is a multinomial logistic regression. Since a system goes with a product line more than
-    with any one part, the kind of laptop and its processor also count together as one trait. With
-    nothing to learn from, the prediction is null.
+    The model is naive Bayes. It is a table of counts that is joined to each different offer, so it keeps every
+    system and every trait, however many there are. Since a system goes with a product line more than with any
+    one part, the kind of laptop and its processor also count together as one trait. An offer with no known
+    trait gets the commonest system, ties go to the first name, and with nothing to learn from the result is null.
     """
-    traits = [*brand_and_hardware_traits(), trait("line", fold(F.col("typename")), fold(F.col("cpu")))]
-    offers = training.groupBy(known_opsys(), "company", *HARDWARE_COLUMNS).agg(F.count("*").alias("row_count"))
-    alike = with_traits(offers.dropna(subset=["known_opsys"]), traits).groupBy("traits", "known_opsys")
-    examples = materialize(alike.agg(F.sum("row_count").alias("row_count")), "examples")
-
-    encoder = fit_encoder(examples)
-    if encoder is None:
-        return listings.withColumn("predicted_opsys", F.lit(None).cast("string"))
-    sizes = examples.groupBy("known_opsys").agg(F.sum("row_count").alias("rows"))
-    names = [name for name, _ in sizes.orderBy(F.desc("rows"), "known_opsys").take(MAX_SYSTEMS)]
-    systems = F.lit(names)
-    # With only two classes the model would hold on to the session, which Spark cannot always send to a task.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(names), 3)}}
-    label = (F.array_position(systems, F.col("known_opsys")) - 1).cast("double").alias("label", metadata=classes)
-    labelled = examples.select("*", label).where("label >= 0")
-    regression = LogisticRegression(family="multinomial", regParam=1e-2, maxIter=25, tol=1e-4, weightCol="row_count")
-    model = regression.fit(encoder.transform(labelled))
-
-    scored = model.transform(encoder.transform(with_traits(listings, traits)))
-    return scored.select(*listings.columns, F.get(systems, F.col("prediction").cast("int")).alias("predicted_opsys"))
+    labelled = training.select(known_opsys(), *_OFFER).dropna(subset=["known_opsys"])
+    counts = _by_trait(labelled.groupBy(labelled.columns).count()).groupBy("trait", "known_opsys")
+    counts = materialize(counts.agg(F.sum("count").alias("together")), "trait-counts")
+    systems = counts.groupBy("known_opsys").agg((F.sum("together") / len(_traits())).alias("system_rows"))
+    commonest, total = systems.agg(_best(F.col("system_rows")), F.sum("system_rows")).first()
+
+    market_shares = counts.groupBy("trait").agg((F.sum("together") / total).alias("market_share"))
+    support = F.log1p(F.col("together") / (_SMOOTHING * F.col("market_share"))).cast("decimal(18,9)")
+    model = counts.join(market_shares, "trait").join(systems, "known_opsys").withColumn("support", support)
+
+    key = F.xxhash64(F.to_json(F.struct(*_OFFER))).alias("offer_key")
+    offers = _by_trait(listings.select(*_OFFER).distinct().select("*", key))
+    known = offers.join(market_shares, "trait", "semi").groupBy("offer_key").agg(F.collect_list("trait").alias("known"))
+    known = known.select("offer_key", F.size("known").alias("traits"), F.explode("known").alias("trait"))
+    candidates = known.join(lookup_table(model, "system-model"), "trait")
+    evidence = candidates.groupBy("offer_key", "traits", "known_opsys", "system_rows").agg(F.sum("support").alias("sum"))
+    score = F.log("system_rows") + F.col("sum") - F.col("traits") * F.log(F.col("system_rows") + _SMOOTHING)
+    chosen = lookup_table(evidence.groupBy("offer_key").agg(_best(score).alias("best_opsys")), "likely-systems")
+
+    predicted = F.coalesce("best_opsys", F.lit(commonest)).alias("predicted_opsys")
+    return listings.select("*", key).join(chosen, "offer_key", "left").select(*listings.columns, predicted)
+
+
+def _traits() -> list[Column]:
+    return [*brand_and_hardware_traits(), trait("line", fold(F.col("typename")), fold(F.col("cpu")))]
+
+
+def _by_trait(offers: DataFrame) -> DataFrame:
+    return with_traits(offers, _traits()).withColumn("trait", F.explode("traits"))
+
+
+def _best(score: Column) -> Column:
+    return F.min_by("known_opsys", F.struct(-score, "known_opsys"))

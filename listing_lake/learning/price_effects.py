@@ -1,7 +1,5 @@
 """Telling the brand's effect on price from the operating system's, which the two reports mix."""
 
-import logging
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +8,6 @@ from pyspark.sql import functions as F
 from listing_lake.operators.joins import join_groups
 from listing_lake.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _EFFECTS = {"company": "brand_effect", "opsys": "opsys_effect"}
 
 # The factors are only fixed up to scale. A vanishing ridge penalty settles on one choice.
@@ -26,7 +22,7 @@ def price_effects(
     There is one row for each pair that occurs, and the listings are read once, into those pairs. The
     commonest `joint_systems` systems are solved for together, however many brands there are, so
     normally one pass is exact. Any other systems are fitted in turn with them, until no brand's or
-    system's mean residual exceeds `tolerance`.
+    system's mean residual exceeds `tolerance`. Factors that miss it after `max_passes` are never returned.
     """
     priced = listings.where(F.col("price") > 0).groupBy(*_EFFECTS)
     pairs = materialize(priced.agg(F.count("*").alias("row_count"), F.avg(F.log("price")).alias("mean_log")), "pairs")
@@ -41,7 +37,7 @@ def price_effects(
         pairs = materialize(_absorb_residuals(_fit_systems(pairs, systems[:joint_systems]), "company"), "pairs")
         passes, worst = passes + 1, _worst_mean_residual(pairs)
     if worst > tolerance:
-        log.warning("After %d passes the price effects are only accurate to %g", passes, worst)
+        raise ArithmeticError(f"After {passes} passes the effects are off by {worst:g}. Allow more passes or systems.")
 
     return pairs.select(
         *_EFFECTS,

@@ -29,11 +29,11 @@ def predict_prices(training: DataFrame, listings: DataFrame) -> DataFrame:
     summed = offers.agg(F.count("*").alias("row_count"), F.avg(F.log("price")).alias("label"))
     examples = materialize(with_traits(summed, traits).select("traits", "row_count", "label"), "examples")
 
-    encoder = fit_encoder(examples)
-    if encoder is None:
+    encode = fit_encoder(examples)
+    if encode is None:
         return listings.withColumn("predicted_price", F.lit(None).cast("double"))
-    model = LinearRegression(solver="normal", regParam=1e-3, weightCol="row_count").fit(encoder.transform(examples))
+    model = LinearRegression(solver="normal", regParam=1e-3, weightCol="row_count").fit(encode(examples))
 
     log_price = F.least(F.greatest("prediction", F.lit(-_MAX_LOG_PRICE)), F.lit(_MAX_LOG_PRICE))
-    scored = model.transform(encoder.transform(with_traits(listings, traits)))
+    scored = model.transform(encode(with_traits(listings, traits)))
     return scored.select(*listings.columns, F.exp(log_price).alias("predicted_price"))

@@ -148,6 +148,19 @@ def test_two_systems_can_be_told_apart_in_a_session_that_has_observed_a_write(sp
     assert set(rows(predicted)) == {("Pear", "pearos"), ("Vale", "linux")}
 
 
+def test_every_system_can_be_predicted_however_many_there_are(spark):
+    offers = [{"company": f"brand {n}", "opsys": f"system {n}"} for n in range(150) for _ in range(1 + n % 7)]
+    listings = listings_of(spark, offers)
+    assert predict_opsys(listings, listings).where("predicted_opsys = opsys").count() == len(offers)
+
+
+def test_even_the_rarest_of_thousands_of_traits_affects_the_price(spark):
+    offers = [{"cpu": f"chip {n}", "price_euros": "100"} for n in range(2500)] * 2
+    listings = listings_of(spark, [*offers, {"cpu": "rare", "price_euros": "100000"}])
+    predicted = dict(rows(predict_prices(listings, listings).select("cpu", "predicted_price")))
+    assert predicted["rare"] > 1.5 * statistics.median(predicted.values())
+
+
 def test_segments_hold_every_priced_listing_once(spark, snapshot):
     priced = [row for row in listing_rows(snapshot) if (row["price"] or 0) > 0]
     found = estimates.learn_market_segments(spark, snapshot).collect()

@@ -155,8 +155,10 @@ def test_price_effects_with_more_systems_than_are_solved_for_together(spark):
         for system in ("x", "y", "", None)
         for _ in range(rng.randrange(20, 25))
     ]
-    effects = price_effects(frame(spark, listings, "company string, opsys string, price double"), joint_systems=2)
-    assert_least_squares_fit(rows(effects), listings)
+    priced = frame(spark, listings, "company string, opsys string, price double")
+    assert_least_squares_fit(rows(price_effects(priced, joint_systems=2)), listings)
+    with pytest.raises(ArithmeticError, match="After 1 passes"):
+        price_effects(priced, joint_systems=2, max_passes=1)
 
 
 def test_medians_are_exact_for_any_doubles(spark):
