@@ -22,7 +22,6 @@ class LiveTable(ABC):
     name: str
     stored_schema: str
     output_mode = "append"
-    settings: dict[str, str] | None = None
 
     def __init__(self, spark: SparkSession, lake: Lake):
         self._state = lake.state(self.name)
@@ -31,7 +30,7 @@ class LiveTable(ABC):
     def start(self, records: DataFrame, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
         """Follow a stream of records, from where the last run stopped."""
         rows = self._prepare(records)
-        return start_batches(rows, self._apply, self._state, schedule, self.output_mode, self.settings)
+        return start_batches(rows, self._apply, self._state, schedule, self.output_mode)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -55,8 +54,6 @@ class LiveAggregate(LiveTable):
 
     keys: list[str]
     output_mode = "update"
-    # Only partial sums are shuffled, and every partition of the state costs a file per batch.
-    settings = {"spark.sql.shuffle.partitions": "8"}
 
     def read(self) -> DataFrame:
         return self._stored.read().drop("batch_id")

@@ -12,6 +12,7 @@ from listing_lake.operators.parsing import listings_from_records
 from listing_lake.operators.reuse import cached
 from listing_lake.sources import files
 from listing_lake.sources.merging_table import MergingTable
+from listing_lake.sources.scratch import BROADCAST_ROWS
 from listing_lake.streaming.live_table import LiveTable, from_latest_batch, with_batch_id
 from listing_lake.streaming.schedule import EVERY_MINUTE, Schedule
 
@@ -48,8 +49,8 @@ class PriceChanges(LiveTable):
 
     A late record can fall between any two earlier ones, so every sighting is stored with the price
     before it. They are kept on storage and not as state per laptop, which would grow without bound. A
-    batch reads only each laptop's last sighting and the sightings since its own earliest arrival, and
-    writes only its own and those that it revises.
+    batch works only on its laptops' last sightings and on those since each laptop's own earliest arrival
+    in it, and writes only its own and those that it revises.
     """
 
     name = "price_changes"
@@ -75,13 +76,25 @@ class PriceChanges(LiveTable):
     def _merge(self, rows: DataFrame) -> DataFrame:
         return from_latest_batch(rows, ["laptop_id", *_ARRIVAL_ORDER])
 
+    def _context(self, batch: DataFrame, busy: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """For the laptops of `batch`, the stored sightings that it comes before or repeats, and their last ones."""
+        starts = batch.groupBy("laptop_id").agg(F.min("arrived_at").alias("since"))
+        laptops, earliest = starts.agg(F.count("*"), F.unix_micros(F.min("since"))).first()
+        starts = F.broadcast(starts) if laptops <= BROADCAST_ROWS else starts
+        last = self._last_sightings.read(lambda rows: rows.join(starts, "laptop_id", "semi"))
+
+        def overtaken(rows: DataFrame) -> DataFrame:
+            # The literal bound lets the scan skip older parts by their statistics.
+            recent = rows.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+            of_batch = salted_join(recent, starts, ["laptop_id"], "inner", busy)
+            return of_batch.where(F.col("arrived_at") >= F.col("since")).drop("since")
+
+        return self._stored.read(overtaken), last
+
     def _revisions(self, batch: DataFrame) -> DataFrame:
         """The batch's new sightings and the stored ones whose `old_price` they change."""
-        (earliest,) = batch.agg(F.unix_micros(F.min("arrived_at"))).first()
-        laptops, busy = batch.select("laptop_id").distinct(), hot_keys(batch, ["laptop_id"])
-        since = F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
-        recent = self._stored.read(lambda rows: salted_join(rows.where(since), laptops, ["laptop_id"], "semi", busy))
-        last = self._last_sightings.read(lambda rows: rows.join(laptops, "laptop_id", "semi"))
+        busy = hot_keys(batch, ["laptop_id"])
+        recent, last = self._context(batch, busy)
 
         # The price going in is the one before the first recent sighting or, without any, the last one.
         openings = recent.select("laptop_id", F.lit(0).alias("choice"), *_ARRIVAL_ORDER, "old_price").union(

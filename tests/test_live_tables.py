@@ -72,6 +72,24 @@ def test_a_late_record_revises_earlier_price_changes(spark, lake):
     assert changes_after((1, 5), (7, 30)) == [("2", 5, 10), ("3", 10, 20), ("7", 20, 30)]
 
 
+def test_a_late_record_pulls_in_no_other_laptops_history(spark, lake, monkeypatch):
+    def sighting(laptop, day):
+        return record(f"{laptop}-{day}", {"laptop_ID": laptop, "Price_euros": day}, f"2024-02-0{day}")
+
+    def watched(table, batch, busy, context=PriceChanges._context):
+        recent, last = context(table, batch, busy)
+        revisited.extend(rows(recent.select("record_id")))
+        return recent, last
+
+    send(lake, [sighting(laptop, day) for laptop in range(20) for day in (1, 3, 5)])
+    catch_up(spark, lake, PriceChanges)
+    send(lake, [sighting(laptop, 7) for laptop in range(20)] + [sighting(0, 2)])
+    revisited = []
+    monkeypatch.setattr(PriceChanges, "_context", watched)
+    assert catch_up(spark, lake, PriceChanges).count() == 61
+    assert sorted(revisited) == [("0-3",), ("0-5",)]
+
+
 def test_a_late_record_joins_two_bursts_across_gaps_of_exactly_a_minute(spark, lake):
     def sizes_after(*times):
         send(lake, [record(time, "bad data counts too", f"2024-02-01 {time}") for time in times])
