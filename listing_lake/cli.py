@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from listing_lake.functions.clock import DAY_SECONDS
 from listing_lake.lake import BRAND_TABLE, DATABASE, RAW_TABLE, Lake
 from listing_lake.operators.audits import audit_partitions, error_causes, key_load, resends
-from listing_lake.operators.discovery import nested_paths, type_drift
+from listing_lake.operators.calls import buffered_transform
+from listing_lake.operators.discovery import miscased_fields, nested_paths, type_drift
 from listing_lake.operators.latest import compare_feed
-from listing_lake.operators.processors import DEFAULT_PROCESSORS
+from listing_lake.operators.processors import DEFAULT_PROCESSORS, TRANSFORM
 from listing_lake.operators.publishing import scan_uploads
 from listing_lake.plans.analyses import ANALYSES, run_analysis
 from listing_lake.plans.backfill import backfill
@@ -22,16 +24,18 @@ from listing_lake.plans.crawl import crawl_folders, crawl_raw_zone
 from listing_lake.plans.incremental import CurrentListings, RunningBrandReport
 from listing_lake.plans.landing import Landing
 from listing_lake.plans.publish import publish_folder
+from listing_lake.plans.repair import repair_zone
 from listing_lake.plans.replay import replay
 from listing_lake.plans.reports import BRAND_REPORT, OPSYS_REPORT, run_report
 from listing_lake.plans.rewrite import compact_zone, convert_to_parquet, register_converted
 from listing_lake.plans.sql import latest_run, run_sql
 from listing_lake.plans.whole_lake import crawl_lake, run_lake
 from listing_lake.sources import zones
-from listing_lake.sources.catalog import lake_table, qualified, scan_listings
+from listing_lake.sources.catalog import lake_table, qualified
 from listing_lake.sources.files import MEGABYTE, make_folder
 from listing_lake.sources.input_files import read_input_files
 from listing_lake.sources.line_files import FILE_BYTES
+from listing_lake.sources.raw_table import scan_listings
 from listing_lake.sources.stream import read_stream, watch_stream
 from listing_lake.streaming.delivery import start_delivery
 from listing_lake.streaming.monitoring import DeliveryHealth, PublishBursts
@@ -46,7 +50,7 @@ _LIVE_TABLES = {
     for kind in (LiveBrandReport, HourlyOpsysReport, DeliveryHealth, PublishBursts, CurrentPrices, PriceChanges)
 }
 _UPDATED_TABLES = {"brand-report": RunningBrandReport, "current-listings": CurrentListings}
-_RAW_AUDITS = {"partitions": audit_partitions, "types": type_drift, "paths": nested_paths}
+_RAW_AUDITS = {"partitions": audit_partitions, "types": type_drift, "paths": nested_paths, "case": miscased_fields}
 _STREAM_AUDITS = {"keys": key_load, "resends": resends}
 
 
@@ -65,8 +69,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish all JSON array files of a folder to a stream."""
-    totals = publish_folder(spark, args.input, args.stream, bundled=args.bundled)
-    print(f"offered={totals.offered} sent={totals.sent}")
+    totals = publish_folder(spark, args.input, args.stream, bundled=args.bundled, rejects=args.rejects)
+    print(f"offered={totals.offered} sent={totals.sent} unreadable_files={totals.unreadable_files}")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,13 +80,15 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deliver the stream to the raw zone and the error zone."""
+    transform = buffered_transform(int(args.call_mb * MEGABYTE), args.interval_seconds) if args.call_mb else TRANSFORM
     landing = Landing(
-        processors=args.processor or DEFAULT_PROCESSORS,
+        processors=[transform if step is TRANSFORM else step for step in args.processor or DEFAULT_PROCESSORS],
         clock=F.col("arrived_at") if args.stamp_arrival else None,
         file_bytes=args.file_mb * MEGABYTE,
-        buffer_seconds=args.interval_seconds if args.pack_files else None,
+        buffer_seconds=args.file_seconds,
     )
-    _stream(args, start_delivery, _records(spark, args), _lake(args), landing, drop_redeliveries=args.drop_redeliveries)
+    records = _records(spark, args, args.archive)
+    _stream(args, start_delivery, records, _lake(args), landing, drop_redeliveries=args.drop_redeliveries)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,7 +123,12 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite finished dates of the raw zone as a few large files each."""
-    compact_zone(spark, _lake(args).raw_zone, args.first_date, args.last_date, args.file_mb * MEGABYTE)
+    compact_zone(spark, _lake(args), args.first_date, args.last_date, args.file_mb * MEGABYTE)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move raw lines to the folder of their stamp's date, and broken ones to the quarantine."""
+    _output(repair_zone(spark, _lake(args), args.file_mb * MEGABYTE), args)
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,7 +152,7 @@ def _diff(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Audit the raw zone's partitions, field types or nested paths, the stream, or the error zone."""
+    """Audit the raw zone's partitions, field types, nested paths or names' case, the stream, or the error zone."""
     lake = _lake(args)
     if args.name in _RAW_AUDITS:
         findings = _RAW_AUDITS[args.name](zones.read_lines(spark, lake.raw_zone))
@@ -202,11 +213,11 @@ def _stream(args: argparse.Namespace, start: Callable[..., StreamingQuery], *inp
     run_with_retries(lambda: start(*inputs, schedule=schedule, **options), args.retry_seconds)
 
 
-def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _records(spark: SparkSession, args: argparse.Namespace, archive: str | None = None) -> DataFrame:
     if not args.stream:
         # A consumer may be started before anything has been published.
         make_folder(spark, _lake(args).stream)
-    return watch_stream(spark, args.stream or _lake(args).stream, args.batch_mb and args.batch_mb * MEGABYTE)
+    return watch_stream(spark, args.stream or _lake(args).stream, args.batch_mb and args.batch_mb * MEGABYTE, archive)
 
 
 def _crawl_if_asked(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -267,15 +278,18 @@ def _parser() -> argparse.ArgumentParser:
         _option("--rows", type=int, default=50, help="rows to print (default: %(default)s)"),
         _option("--output-path", help="write all rows to this new folder and print none"),
     ]
+    rejects = _option("--rejects", help="folder in which to keep what cannot be published, with the reasons")
     query = _option("query", help="a function in listing_lake.queries, such as reports.brand_report")
     delivery = [
         _switch("--stamp-arrival", "stamp records with their arrival, not with the current time"),
-        _switch("--pack-files", "shuffle each batch so that its files reach their full size"),
+        _option("--call-mb", type=float, help="feed the transform in calls of at most this size and one interval"),
+        _option("--file-seconds", type=int, default=DAY_SECONDS, help="longest span of stamps in a raw file"),
+        _option("--archive", help="move consumed stream files to this folder; no other job may be following them"),
         _switch("--drop-redeliveries", "deliver each record id only once"),
     ]
 
     command(_run, *uploads, *lake, run_date)
-    command(_publish, *uploads, _option("--stream", required=True, help="stream folder"))
+    command(_publish, *uploads, _option("--stream", required=True, help="stream folder"), rejects)
     command(_watch, *uploads, *lake, *schedule)
     command(_deliver, *records, processor, file_mb, *delivery)
     command(_crawl, *lake)
@@ -291,6 +305,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill, *lake, stream, *_date_range(required=False), processor)
     command(_replay, *lake, processor)
     command(_compact, *lake, *_date_range(required=True), file_mb)
+    command(_repair, *lake, file_mb, *result)
     command(_convert, *lake, output, _option("--table", default="laptops_parquet", help="default: %(default)s"))
     command(_snapshot, query, _option("--folder", required=True, help="the snapshot's folder"), *result)
     return parser

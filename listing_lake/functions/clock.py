@@ -5,6 +5,8 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY_SECONDS = 24 * 60 * 60
+
 _ISO_WITH_OFFSET = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
@@ -13,6 +15,11 @@ def _utc_wall_time(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
+def now() -> Column:
+    """The present instant as a literal, so that all the writes of one batch agree on it."""
+    return F.lit(datetime.now(UTC))
+
+
 def format_stamp(instant: Column) -> Column:
     """`instant` written like 2024-01-02T00:00:00.500000+00:00. A zero fraction is left out."""
     stamp = F.date_format(_utc_wall_time(instant), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
@@ -24,6 +31,11 @@ def parse_stamp(text: Column) -> Column:
     return F.when(text.rlike(_ISO_WITH_OFFSET), text.try_cast("timestamp"))
 
 
+def leading_date(text: Column) -> Column:
+    """The real date, from the year 1 on, that the first ten characters spell as YYYY-MM-DD; else null."""
+    return F.when(text.rlike(r"^(?!0000)\d{4}-\d\d-\d\d"), F.substring(text, 1, 10).try_cast("date"))
+
+
 def utc_date(instant: Column) -> Column:
     return _utc_wall_time(instant).cast("date")
 

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from listing_lake.functions.binding import let
 
-PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "maxNumLen": str(2**31 - 1)}
+MISSPELT_INFINITY = r"-INF|\+I"
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 # How the names of a variant's types begin: STRING, VOID, BOOLEAN, OBJECT<...> and ARRAY<...>.
@@ -52,7 +53,7 @@ def _parse_whole(text: Column, data_type: str, read_seal: Callable[[Column], Col
 def _misspells_infinity(text: Column) -> Column:
     """Whether `text` has a bare `+INF`, `-INF` or `+Infinity`, which only Spark takes for numbers."""
     outside_strings = F.regexp_replace(text, STRING_LITERAL, "")
-    return (text.contains("-INF") | text.contains("+I")) & outside_strings.rlike(r"-INF|\+I")
+    return (text.contains("-INF") | text.contains("+I")) & outside_strings.rlike(MISSPELT_INFINITY)
 
 
 def skim_object(text: Column, fields: StructType) -> Column:

@@ -13,6 +13,7 @@ RAW_ZONE = f"raw/{RAW_TABLE}"
 ERROR_ZONE = "errors"
 PROCESSED_ZONE = "processed"
 RECEIPTS = "receipts"
+QUARANTINE = "quarantine"
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,16 @@ class Lake:
         """Refused records with their original data, in one folder per error type."""
         return self.path(ERROR_ZONE)
 
+    @property
+    def quarantine(self) -> str:
+        """Broken lines that were taken out of the raw zone, in one folder per repair."""
+        return self.path(QUARANTINE)
+
+    @property
+    def rejected_uploads(self) -> str:
+        """Files and elements that could not be published, with the reasons."""
+        return self.path("rejected_uploads")
+
     def processed(self, table: str) -> str:
         """A table derived from the raw zone or the stream."""
         return self.path(PROCESSED_ZONE, table)

@@ -1,97 +1,56 @@
 """What the raw zone's JSON looks like. Only lines that are exactly one JSON object count."""
 
-import re
-from collections.abc import Iterable
-from datetime import date
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from listing_lake.functions.binding import let
 from listing_lake.functions.json_values import members, spellings, value_kind, written_kind
+from listing_lake.functions.listing import BRAND_FIELD, ID_FIELD, OPSYS_FIELD, PRICE_FIELD
+from listing_lake.functions.prices import parse_price
 from listing_lake.operators.parsing import object_lines
-from listing_lake.session import temporary_settings
+from listing_lake.sources.literals import small_frame
 
-# Deeper containers become JSON text in the table, so that one absurd listing cannot break the catalog.
-MAX_TABLE_DEPTH = 32
+ANY_FIELD = "*"
 
-# The parts of a variant's type: quoted text, a plain field name with its colon, a type, or punctuation.
-_TYPE_PART = re.compile(r"`[^`]*`|\w+:|(\w+)(?:\(\d+,\d+\))?|.")
-_TABLE_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING"}
 
+def miscased_fields(lines: DataFrame) -> DataFrame:
+    """The spellings of the reports' four fields in another case, which the reports read as missing.
 
-def types_by_date(lines: DataFrame) -> dict[date, str]:
-    """For each processing date that has objects, one variant type that covers them all."""
-    # Otherwise Spark takes two objects whose names differ only in case for the same type.
-    with temporary_settings(lines.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        dates = object_lines(lines).groupBy("processing_date")
-        return dict(dates.agg(F.schema_of_variant_agg(F.col("document"))).collect())
+    For each `spelling` of a `field_name`, `line_count` counts the lines that have it, and `lost_count` those
+    where its value would fit while the rightly spelled field gives none. One more row, under `ANY_FIELD`,
+    counts each line with any such spelling or loss once. It is there even if there are none.
+    """
+    known = [ID_FIELD, BRAND_FIELD, OPSYS_FIELD, PRICE_FIELD]
+    by_lower_case = F.map_from_arrays(F.lit([name.lower() for name in known]), F.lit(known))
 
+    def meant(spelling: Column) -> Column:
+        return F.try_element_at(by_lower_case, F.translate(spelling, ascii_uppercase, ascii_lowercase))
 
-def table_fields(json_types: Iterable[str]) -> T.StructType:
-    """The table columns, sorted by name, that can hold objects of all these variant types.
+    def fits(name: Column, value: Column) -> Column:
+        is_price = parse_price(value.try_cast("string")).isNotNull()
+        has_type = F.schema_of_variant(value).eqNullSafe(F.when(name == ID_FIELD, "BIGINT").otherwise("STRING"))
+        return F.when(name == PRICE_FIELD, is_price).otherwise(has_type)
 
-    Integers and other numbers meet in double. Any other mix, and a field that is only ever null, is a
-    string.
-    """
-    merged = T.StructType()
-    for json_type in set(json_types):
-        merged = _widen(merged, T.DataType.fromDDL(_as_ddl(json_type)))
-    return _without_null_type(merged)
-
-
-def _as_ddl(json_type: str) -> str:
-    parts, depth = [], 0
-    for part in _TYPE_PART.finditer(json_type):
-        if part[0] == "<":
-            depth += 1
-        if depth <= MAX_TABLE_DEPTH:
-            parts.append(_TABLE_TYPES.get(part[1], part[0]))
-        else:
-            parts[-1] = "STRING"
-        if part[0] == ">":
-            depth -= 1
-    return "".join(parts)
-
-
-def _widen(left: T.DataType, right: T.DataType) -> T.DataType:
-    match left, right:
-        case (T.NullType(), known) | (known, T.NullType()):
-            return known
-        case T.ArrayType(), T.ArrayType():
-            return T.ArrayType(_widen(left.elementType, right.elementType))
-        case T.StructType(), T.StructType():
-            types: dict[str, T.DataType] = {}
-            for field in [*left, *right]:
-                types[field.name] = _widen(types.get(field.name, T.NullType()), field.dataType)
-            return T.StructType([T.StructField(name, types[name]) for name in sorted(types)])
-        case (T.LongType(), T.DoubleType()) | (T.DoubleType(), T.LongType()):
-            return T.DoubleType()
-    return left if left == right else T.StringType()
-
-
-def _without_null_type(data_type: T.DataType) -> T.DataType:
-    match data_type:
-        case T.NullType():
-            return T.StringType()
-        case T.ArrayType():
-            return T.ArrayType(_without_null_type(data_type.elementType))
-        case T.StructType():
-            return T.StructType([T.StructField(f.name, _without_null_type(f.dataType)) for f in data_type])
-    return data_type
-
-
-def field_usage(lines: DataFrame) -> DataFrame:
-    """Per processing date and top-level `field_name`, the lines where it is not null, as `filled_rows`.
-
-    Each date also has a row with a null name, which counts all its object lines.
-    """
-    whole_line = F.struct(F.lit(None).cast("string").alias("key"), F.col("document").alias("value"))
-    entries = F.array_append(F.map_entries(members(F.col("document"))), whole_line)
-    fields = object_lines(lines).select("processing_date", F.inline(entries).alias("field_name", "value"))
-    filled_rows = F.count_if(~F.is_variant_null(F.col("value"))).alias("filled_rows")
-    return fields.groupBy("processing_date", "field_name").agg(filled_rows)
+    def finding(name: Column, spelling: Column, is_lost: Column) -> Column:
+        return F.struct(name.alias("field_name"), spelling.alias("spelling"), is_lost.alias("is_lost"))
+
+    def findings(fields: Column) -> Column:
+        def examine(spelling: Column) -> Column:
+            name = meant(spelling)
+            return finding(name, spelling, fits(name, fields[spelling]) & ~fits(name, F.try_element_at(fields, name)))
+
+        return F.transform(F.filter(F.map_keys(fields), lambda spelling: spelling != meant(spelling)), examine)
+
+    def with_total(found: Column) -> Column:
+        total = finding(F.lit(ANY_FIELD), F.lit(ANY_FIELD), F.array_max(found["is_lost"]))
+        return F.when(F.size(found) > 0, F.concat(found, F.array(total)))
+
+    found = object_lines(lines).select(F.inline(let(let(members(F.col("document")), findings), with_total)))
+    no_line = small_frame(lines.sparkSession, [(ANY_FIELD, ANY_FIELD, None)], "a string, b string, c boolean")
+    by_spelling = found.union(no_line).groupBy("field_name", "spelling")
+    return by_spelling.agg(F.count("is_lost").alias("line_count"), F.count_if("is_lost").alias("lost_count"))
 
 
 def type_drift(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.encoding import encode_base64
 from listing_lake.functions.json_edits import field_json, split_array
-from listing_lake.functions.json_values import parse_array
+from listing_lake.functions.json_values import parse_array, parse_value
 from listing_lake.functions.listing import BRAND_FIELD, REPORT_FIELDS
 from listing_lake.operators.joins import hot_keys, salted_join
 from listing_lake.operators.parsing import listings_from_lines, with_listing
@@ -15,6 +15,9 @@ from listing_lake.operators.parsing import listings_from_lines, with_listing
 # The partition key of a listing that names no brand.
 NO_BRAND = "None"
 
+# The `element_no` that stands for an unreadable upload.
+WHOLE_FILE = 0
+
 
 @cache
 def partition_key() -> Column:
@@ -25,12 +28,18 @@ def partition_key() -> Column:
 
 @cache
 def _split_upload() -> Column:
-    return F.posexplode(split_array(F.col("json_text"))).alias("element_no", "line_text")
+    text, nothing = F.col("json_text"), F.lit(None).cast("string")
+
+    def row(number: Column, line_text: Column, file_text: Column) -> Column:
+        return F.struct(number.alias("element_no"), line_text.alias("line_text"), file_text.alias("file_text"))
+
+    elements = F.transform(split_array(text), lambda element, place: row(place + 1, element, nothing))
+    return F.inline(F.coalesce(elements, F.array(row(F.lit(WHOLE_FILE), nothing, text))))
 
 
 def _elements(uploads: DataFrame) -> DataFrame:
-    """A row per element of each readable upload, with `element_no` from 1 and, for an object, `line_text`."""
-    return uploads.select("*", _split_upload()).withColumn("element_no", F.col("element_no") + 1)
+    """A row per element, with `element_no` from 1 and, for an object, `line_text`; and one per unreadable upload."""
+    return uploads.select("*", _split_upload())
 
 
 def scan_uploads(uploads: DataFrame) -> DataFrame:
@@ -40,10 +49,18 @@ def scan_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def offer_records(uploads: DataFrame, run_id: str, clock: Column) -> DataFrame:
-    """A stream record for every element of the uploads. One that is no object has null data and key.
+    """A stream record for every listing of the uploads, and a row with a `reason` for all that cannot be sent.
 
+    Such a row has null data and key. For an unreadable upload it has the `file_text`.
     Record ids start with `run_id`: a retried task repeats them, while publishing again gives new ones.
     """
+    file_text = F.col("file_text")
+    reason = (
+        F.when(F.col("line_text").isNotNull(), None)
+        .when(F.col("element_no") != WHOLE_FILE, "not_an_object")
+        .when(parse_value(file_text).isNotNull(), "not_an_array")
+        .otherwise("invalid_json")
+    )
     return with_listing(_elements(uploads), (BRAND_FIELD,)).select(
         F.concat_ws("/", F.lit(run_id), "file_id", "element_no").alias("record_id"),
         partition_key().alias("partition_key"),
@@ -51,6 +68,9 @@ def offer_records(uploads: DataFrame, run_id: str, clock: Column) -> DataFrame:
         encode_base64(F.col("line_text")).alias("data_b64"),
         "file_id",
         "element_no",
+        "file_name",
+        reason.alias("reason"),
+        file_text,
     )
 
 

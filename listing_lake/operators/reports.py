@@ -21,6 +21,9 @@ OPSYS_SCHEMA = (
     "opsys string, cantidad_dispositivos bigint, coste_promedio double, coste_minimo double, coste_maximo double"
 )
 
+_BRAND_FIGURES = ("total_modelos", "precio_promedio", "lowest", "precio_mas_alto")
+_OPSYS_FIGURES = ("cantidad_dispositivos", "coste_promedio", "coste_minimo", "coste_maximo")
+
 BRAND_TOTALS_SCHEMA = (
     "company string, ids bigint, added_ids bigint, prices bigint, price_sum double, top_price double"
 )
@@ -58,9 +61,38 @@ def by_opsys(listings: DataFrame) -> DataFrame:
     return listings.groupBy("opsys").agg(*opsys_figures())
 
 
-def brand_totals(listings: DataFrame, added: bool) -> DataFrame:
-    """The sums behind the brand report, which unlike its means can be added to later."""
-    return listings.groupBy("company").agg(
+def price_totals(listings: DataFrame, *keys: str) -> DataFrame:
+    """Sums by `keys` from which any coarser report can be rolled up without reading the listings again."""
+    return listings.groupBy(*keys).agg(
+        F.count("*").alias("rows"),
+        F.count("laptop_id").alias("ids"),
+        F.count("price").alias("prices"),
+        F.sum("price").alias("price_sum"),
+        F.min("price").alias("lowest"),
+        F.max("price").alias("highest"),
+    )
+
+
+def _rolled_up(count: str, mean: str, lowest: str, highest: str) -> list[Column]:
+    """The four figures over `price_totals`, under these names."""
+    mean_price = F.try_divide(F.sum("price_sum"), F.sum("prices")).alias(mean)
+    return [F.sum("ids").alias(count), mean_price, F.min("lowest").alias(lowest), F.max("highest").alias(highest)]
+
+
+def roll_up_brands(totals: DataFrame, run_date: date | None = None) -> DataFrame:
+    """`by_brand` from `price_totals`."""
+    brands = totals.groupBy("company").agg(*_rolled_up(*_BRAND_FIGURES))
+    return brands.drop("lowest").select("*", analysis_date(run_date))
+
+
+def roll_up_systems(totals: DataFrame) -> DataFrame:
+    """`by_opsys` from `price_totals`."""
+    return totals.groupBy("opsys").agg(*_rolled_up(*_OPSYS_FIGURES))
+
+
+def brand_totals(listings: DataFrame, *keys: str, added: bool) -> DataFrame:
+    """The sums behind the brand report, by `keys` and brand. Unlike its means they can be added to later."""
+    return listings.groupBy(*keys, "company").agg(
         F.count("laptop_id").alias("ids"),
         (F.count("laptop_id") * int(added)).alias("added_ids"),
         F.count("price").alias("prices"),
@@ -69,9 +101,9 @@ def brand_totals(listings: DataFrame, added: bool) -> DataFrame:
     )
 
 
-def merge_brand_totals(totals: DataFrame) -> DataFrame:
+def merge_brand_totals(totals: DataFrame, *keys: str) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("ids", "added_ids", "prices", "price_sum")]
-    return totals.groupBy("company").agg(*sums, F.max("top_price").alias("top_price"))
+    return totals.groupBy(*keys, "company").agg(*sums, F.max("top_price").alias("top_price"))
 
 
 def report_from_totals(totals: DataFrame, run_date: date | None = None) -> DataFrame:
@@ -86,8 +118,8 @@ def report_from_totals(totals: DataFrame, run_date: date | None = None) -> DataF
 
 
 def run_changes(runs: DataFrame) -> DataFrame:
-    """How each brand's figures moved since the last earlier run that has the brand. One run per date is assumed."""
-    earlier = Window.partitionBy("company").orderBy("fecha_analisis")
+    """How each brand's figures moved since the last earlier run that has the brand, in the order of `run`."""
+    earlier = Window.partitionBy("company").orderBy("run")
     return runs.select(
         "company",
         "fecha_analisis",
@@ -98,15 +130,10 @@ def run_changes(runs: DataFrame) -> DataFrame:
 
 
 def by_usual_spelling(listings: DataFrame) -> DataFrame:
-    """The brand figures with all spellings of a brand in one row, under the spelling with the most listings."""
-    brands = brand_totals(listings, added=False).withColumn("brand_key", fold(F.col("company"))).groupBy("brand_key")
-    return brands.agg(
-        F.min_by("company", F.struct(-F.col("ids"), "company")).alias("company"),
-        F.count("*").alias("spellings"),
-        F.sum("ids").alias("total_modelos"),
-        F.try_divide(F.sum("price_sum"), F.sum("prices")).alias("precio_promedio"),
-        F.max("top_price").alias("precio_mas_alto"),
-    ).drop("brand_key")
+    """The brand figures with all spellings of a brand in one row, under the spelling with the most rows."""
+    brands = price_totals(listings, "company").withColumn("brand_key", fold(F.col("company"))).groupBy("brand_key")
+    usual = F.min_by("company", F.struct(-F.col("rows"), "company")).alias("company")
+    return brands.agg(usual, F.count("*").alias("spellings"), *_rolled_up(*_BRAND_FIGURES)).drop("brand_key", "lowest")
 
 
 def subtotals(listings: DataFrame) -> DataFrame:
@@ -114,19 +141,7 @@ def subtotals(listings: DataFrame) -> DataFrame:
 
     A cube copies each input row four times, so it is taken over the pairs' sums and not the listings.
     """
-    pairs = listings.groupBy("company", "opsys").agg(
-        F.count("laptop_id").alias("ids"),
-        F.count("price").alias("prices"),
-        F.sum("price").alias("price_sum"),
-        F.min("price").alias("lowest"),
-        F.max("price").alias("highest"),
-    )
-    grain = F.get(F.lit(["both", "company", "opsys", "total"]), F.grouping_id().cast("int"))
-    cube = pairs.cube("company", "opsys").agg(
-        grain.alias("grain"),
-        F.sum("ids").alias("id_count"),
-        F.try_divide(F.sum("price_sum"), F.sum("prices")).alias("mean_price"),
-        F.min("lowest").alias("min_price"),
-        F.max("highest").alias("max_price"),
-    )
+    grain = F.get(F.lit(["both", "company", "opsys", "total"]), F.grouping_id().cast("int")).alias("grain")
+    pairs = price_totals(listings, "company", "opsys")
+    cube = pairs.cube("company", "opsys").agg(grain, *_rolled_up("id_count", "mean_price", "min_price", "max_price"))
     return cube.select("grain", "company", "opsys", "id_count", "mean_price", "min_price", "max_price")

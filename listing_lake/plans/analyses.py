@@ -15,6 +15,7 @@ from listing_lake.operators.model_groups import group_models
 from listing_lake.operators.reports import by_usual_spelling, subtotals
 from listing_lake.operators.tiers import split_into_tiers
 from listing_lake.sources import catalog
+from listing_lake.sources.raw_table import scan_listings
 
 ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "subtotals": subtotals,
@@ -45,5 +46,5 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def run_analysis(spark: SparkSession, name: str, database: str, table: str, output_path: str) -> None:
     """Write the analysis `name` of `database.table` to the new folder `output_path`, as Snappy Parquet."""
-    listings = catalog.scan_listings(spark, catalog.qualified(database, table))
+    listings = scan_listings(spark, catalog.qualified(database, table))
     ANALYSES[name](listings).write.parquet(output_path, compression="snappy")

@@ -1,18 +1,18 @@
 """Backfill: land a backlog of records in batch, date by date, in a way that can be run again."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.functions.clock import utc_midnight
-from listing_lake.lake import ERROR_ZONE, Lake
+from listing_lake.functions.clock import utc_date, utc_midnight
+from listing_lake.lake import ERROR_ZONE, RAW_ZONE, Lake
 from listing_lake.operators.processors import DEFAULT_PROCESSORS, Processor
 from listing_lake.plans.landing import Landing
+from listing_lake.plans.replay import restore_replayed
 from listing_lake.sources import files
-from listing_lake.sources.commits import FolderSwap, destination_of, staged_name
+from listing_lake.sources.commits import FolderSwap
 
 
 def backfill(
@@ -25,26 +25,24 @@ def backfill(
     """Land the records that arrived from `first_date` to `last_date`, and return the dates that had any.
 
     `arrived_at` is the clock. The raw and error folders of those dates are replaced, and no others are
-    touched. Nothing changes until the whole backlog has been written, and what is replaced is kept
-    below the lake's `state/backfill`. Do not backfill a date that delivery is still writing to.
+    touched. What replays put under those dates stays. Nothing changes until the whole backlog has been
+    written. Do not backfill a date that delivery is still writing to.
     """
     spark = records.sparkSession
     if first_date is not None:
         records = records.where(F.col("arrived_at") >= utc_midnight(first_date))
     if last_date is not None:
         records = records.where(F.col("arrived_at") < utc_midnight(last_date + timedelta(days=1)))
-
-    def write(staging: str) -> None:
-        Landing(processors, clock=F.col("arrived_at")).write(records, staging)
-        # An error type that a date no longer has is replaced too, by an empty folder.
-        days = _dates(map(destination_of, files.names(spark, staging)))
-        for error_type, day in product(files.names(spark, lake.error_zone), days):
-            folder = f"{ERROR_ZONE}/{error_type}/failed_date={day}"
-            if files.exists(spark, lake.path(folder)):
-                files.make_folder(spark, f"{staging}/{staged_name(folder)}")
-
-    return _dates(FolderSwap(spark, lake.state("backfill"), lake.root).replace(write))
-
-
-def _dates(folders: Iterable[str]) -> list[date]:
-    return sorted({date.fromisoformat(folder.rpartition("_date=")[2]) for folder in folders if "_date=" in folder})
+    days = sorted(day for (day,) in records.select(utc_date(F.col("arrived_at"))).distinct().collect())
+
+    def write(staged: Lake) -> None:
+        Landing(processors, clock=F.col("arrived_at")).write(records, staged, "backfill")
+        restore_replayed(spark, lake, days, staged)
+        # A folder for which a date no longer has any line is replaced too, by an empty one.
+        any_day = "{" + ",".join(map(str, days)) + "}"
+        for folder in files.glob(spark, lake.root, f"{{{RAW_ZONE},{ERROR_ZONE}/*=*}}/*={any_day}"):
+            files.make_folder(spark, staged.path(folder))
+
+    if days:
+        FolderSwap(spark, lake).replace(write)
+    return days

@@ -4,20 +4,24 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import StructType
 
 from listing_lake.lake import RAW_TABLE, Lake
-from listing_lake.operators.discovery import table_fields, types_by_date
+from listing_lake.operators.json_schema import KINDS_SCHEMA, merge_schema, path_kinds
+from listing_lake.session import temporary_settings
 from listing_lake.sources import catalog, files, zones
-from listing_lake.sources.catalog import PARTITION_COLUMN
+from listing_lake.sources.commits import WriteOnce
 from listing_lake.sources.literals import small_frame
+from listing_lake.sources.raw_table import register_raw_zone, unregister_raw_zone
 
 log = logging.getLogger(__name__)
 
-_FINDINGS_SCHEMA = "processing_date date, fingerprint bigint, json_type string"
+# Besides its paths, each date that was read has a row without any.
+_FINDINGS_SCHEMA = f"{KINDS_SCHEMA}, fingerprint bigint"
 
 
 @dataclass(frozen=True)
@@ -30,27 +34,22 @@ class Crawl:
 
 
 def crawl_raw_zone(spark: SparkSession, lake: Lake) -> Crawl:
-    """Register the raw zone as a table partitioned by processing date, which hides any field of that name.
+    """Register the raw zone, partitioned by processing date, in the way that `sources.raw_table` describes.
 
     The schema covers every line, not a sample. Crawling again adds new dates and fields and widens
     types, and reads only the dates whose files have changed. A zone without a single JSON object gives
     no table and no error.
     """
     zone, name = lake.raw_zone, catalog.lake_table(spark, lake, RAW_TABLE)
-    json_types = _json_types(spark, zone, memory=lake.state("crawl"))
-    found = Crawl(name, sorted(json_types), table_fields(json_types.values()))
-    if not found.dates:
+    findings = _findings(spark, zone, WriteOnce(spark, lake.state("crawl")))
+    dates = sorted(day for (day,) in findings.where(F.size("path") == 0).select("processing_date").distinct().collect())
+    if not dates:
         log.warning("%s holds no listings, so there is no table %s", zone, name)
-        catalog.unregister(spark, name)
-        return found
-
-    columns = StructType([field for field in found.fields if field.name != PARTITION_COLUMN])
-    columns.add(PARTITION_COLUMN, "date")
-    if _differs_only_in_case(columns):
-        log.warning("%s has names that differ only in case; turning spark.sql.caseSensitive on", name)
-        spark.conf.set("spark.sql.caseSensitive", "true")
-    catalog.register_raw_zone(spark, name, zone, columns)
-    return found
+        unregister_raw_zone(spark, name)
+        return Crawl(name, [], StructType())
+    schema = merge_schema(findings)
+    register_raw_zone(spark, name, zone, schema)
+    return Crawl(name, dates, schema.fields)
 
 
 def crawl_folders(spark: SparkSession, database: str, folders: Sequence[str]) -> list[str]:
@@ -72,25 +71,20 @@ def crawl_folders(spark: SparkSession, database: str, folders: Sequence[str]) ->
     return tables
 
 
-def _json_types(spark: SparkSession, zone: str, memory: str) -> dict[date, str]:
-    """The JSON type of each date that has objects. It is remembered along with the date's fingerprint."""
+def _findings(spark: SparkSession, zone: str, memory: WriteOnce) -> DataFrame:
+    """The `path_kinds` of every date. They are remembered along with the fingerprint of the date's files."""
     fingerprints = zones.fingerprints(spark, zone)
-    remembered = files.read_folder(spark, memory, _FINDINGS_SCHEMA)
-    still_valid = remembered.where(F.col("fingerprint").isin(*fingerprints.values())).collect()
-    json_types = {day: json_type for day, fingerprint, json_type in still_valid if fingerprints.get(day) == fingerprint}
-
-    if changed := [day for day in fingerprints if day not in json_types]:
-        lines = zones.read_partitions(spark, zone, [f"{PARTITION_COLUMN}={day}" for day in changed])
-        json_types |= types_by_date(lines)
-        findings = [(day, fingerprints[day], json_types.get(day)) for day in changed]
-        small_frame(spark, findings, _FINDINGS_SCHEMA).coalesce(1).write.parquet(memory, mode="append")
-    return {day: json_type for day, json_type in json_types.items() if json_type is not None}
-
-
-def _differs_only_in_case(data_type: DataType) -> bool:
-    if isinstance(data_type, ArrayType):
-        return _differs_only_in_case(data_type.elementType)
-    if not isinstance(data_type, StructType):
-        return False
-    clash = len({field.name.lower() for field in data_type}) < len(data_type)
-    return clash or any(_differs_only_in_case(field.dataType) for field in data_type)
+
+    def still_valid() -> DataFrame:
+        if not (crawls := memory.finished().values()):
+            return small_frame(spark, [], _FINDINGS_SCHEMA)
+        remembered = spark.read.schema(_FINDINGS_SCHEMA).parquet(*crawls)
+        return remembered.where(F.col("fingerprint").isin(*fingerprints.values()))
+
+    known = {day for (day,) in still_valid().where(F.col("kind").isNull()).select("processing_date").collect()}
+    if changed := {day: fingerprint for day, fingerprint in fingerprints.items() if day not in known}:
+        read = small_frame(spark, changed.items(), "processing_date date, fingerprint bigint").coalesce(1)
+        found = path_kinds(zones.read_dates(spark, zone, changed)).join(read, "processing_date")
+        with temporary_settings(spark, {"spark.sql.caseSensitive": "true"}):
+            memory.write(uuid4().hex, found.unionByName(read, allowMissingColumns=True).write.parquet)
+    return still_valid()

@@ -1,6 +1,5 @@
 """Tables that are brought up to date with newly landed lines, at a cost that depends only on those lines."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,49 +15,76 @@ from listing_lake.operators.reports import (
     merge_brand_totals,
     report_from_totals,
 )
+from listing_lake.plans.reports import BRAND_REPORT, today
 from listing_lake.sources import files, zones
+from listing_lake.sources.commits import WriteOnce
+from listing_lake.sources.literals import small_frame
 from listing_lake.sources.merging_table import MergingTable
 from listing_lake.streaming.schedule import UNTIL_CAUGHT_UP, start_batches
 
 
-def _for_new_files(spark: SparkSession, lake: Lake, job: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Hand over the listings of the raw files, whatever their date, that `job` has not had. No other is read."""
-    if files.exists(spark, lake.raw_zone):
-        listings = listings_from_lines(zones.watch_lines(spark, lake.raw_zone), REPORT_FIELDS)
-        start_batches(listings, handle, lake.state(job), UNTIL_CAUGHT_UP).awaitTermination()
-
-
 class RunningBrandReport:
-    """The brand report, kept as sums per brand to which every new file of the raw zone is added once.
+    """The brand report, kept as sums per date and brand together with the names of the files that they cover.
 
-    Files are known by name, so a date that is backfilled or compacted after it was added would count twice.
+    An update reads only the files that are new. A date that has lost a file, as by backfill, compaction or
+    repair, is summed again from the files that it has now. An update that stops midway changes nothing.
     """
 
-    _NAME = "running_brand_report"
+    _FILE = ["processing_date", "file_name"]
+    _SCHEMAS = {
+        "totals": f"processing_date date, {BRAND_TOTALS_SCHEMA}",
+        "files": "processing_date date, file_name string",
+    }
 
     def __init__(self, spark: SparkSession, lake: Lake):
         self._spark = spark
-        self._lake = lake
-        self._totals = MergingTable(spark, f"{lake.state(self._NAME)}/totals", BRAND_TOTALS_SCHEMA, merge_brand_totals)
+        self._zone = lake.raw_zone
+        self._versions = WriteOnce(spark, lake.state("running_brand_report"))
 
     def start_from(self, history: DataFrame) -> None:
         """Store the sums of typed listings that are not in the raw zone. Only a new report can be started."""
-        if self._totals.last_version() >= 0:
+        if self._versions.finished():
             raise ValueError("The report has already been started.")
-        self._totals.commit(brand_totals(history, added=False), version=0)
+        self._commit(totals=brand_totals(history, added=False))
 
     def add_new_files(self) -> None:
-        def add(listings: DataFrame, batch_id: int) -> None:
-            self._totals.commit(brand_totals(listings, added=True), version=batch_id + 1)
-
-        _for_new_files(self._spark, self._lake, self._NAME, add)
+        listed = zones.list_files(self._spark, self._zone).withColumn("file_name", F.substring_index("path", "/", -1))
+        compared = listed.join(self._stored("files").withColumn("is_known", F.lit(True)), self._FILE, "full")
+        is_new, is_gone = F.col("is_known").isNull(), F.col("path").isNull()
+        dates = compared.where(is_new | is_gone).groupBy("processing_date")
+        if not (changes := dates.agg(F.bool_or(is_gone), F.collect_list("path")).collect()):
+            return
+
+        redone = [str(day) for day, has_lost_files, _ in changes if has_lost_files]
+        is_redone = F.col("processing_date").cast("string").isin(redone).eqNullSafe(True)
+        paths = {path for _, _, new in changes for path in new}
+        if redone:
+            paths.update(path for (path,) in listed.where(is_redone).select("path").collect())
+        listings = listings_from_lines(zones.read_files(self._spark, self._zone, paths), REPORT_FIELDS)
+        totals = self._stored("totals").where(~is_redone).union(brand_totals(listings, "processing_date", added=True))
+        self._commit(totals=merge_brand_totals(totals, "processing_date"), files=listed.select(self._FILE))
 
     def read(self, run_date: date | None = None) -> DataFrame:
-        return report_from_totals(self._totals.read(), run_date)
+        return report_from_totals(merge_brand_totals(self._stored("totals")), run_date)
 
     def write(self, output_path: str, run_date: date | None = None) -> None:
-        """Add the report as it now stands to `output_path`."""
-        self.read(run_date).write.parquet(output_path, mode="append", compression="snappy")
+        """Add the report as it now stands to `output_path`, as one more run."""
+        run_date = run_date or today()
+        BRAND_REPORT.add_run(self.read(run_date), output_path, run_date)
+
+    def _stored(self, table: str) -> DataFrame:
+        if not (versions := self._versions.finished()):
+            return small_frame(self._spark, [], self._SCHEMAS[table])
+        return files.read_folder(self._spark, f"{versions[max(versions, key=int)]}/{table}", self._SCHEMAS[table])
+
+    def _commit(self, **tables: DataFrame) -> None:
+        def write(folder: str) -> None:
+            for table, rows in tables.items():
+                rows.write.parquet(f"{folder}/{table}")
+
+        last = max(map(int, self._versions.finished()), default=-1)
+        self._versions.discard_own(keep={str(last)})
+        self._versions.write(str(last + 1), write)
 
 
 class CurrentListings:
@@ -82,7 +108,11 @@ class CurrentListings:
         self._table.commit(latest_listings(listings).withColumns(marks), version)
 
     def add_new_files(self) -> None:
-        _for_new_files(self._spark, self._lake, self._NAME, lambda listings, _: self.merge(listings))
+        """Merge the raw files, whatever their date, that have not been merged yet. No other is read."""
+        if files.exists(self._spark, self._lake.raw_zone):
+            listings = listings_from_lines(zones.watch_lines(self._spark, self._lake.raw_zone), REPORT_FIELDS)
+            state = self._lake.state(self._NAME)
+            start_batches(listings, lambda batch, _: self.merge(batch), state, UNTIL_CAUGHT_UP).awaitTermination()
 
     def read(self) -> DataFrame:
         """The table, with `merge_action` telling whether the last merge inserted, updated or kept a row."""

@@ -1,24 +1,18 @@
 """What delivery, backfill and replay have in common: process a batch of records and write its lines."""
 
-import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.functions.clock import interval_start
-from listing_lake.lake import RAW_ZONE
-from listing_lake.operators.buffering import buffer_id, with_buffers
+from listing_lake.functions.clock import DAY_SECONDS, interval_start, now
+from listing_lake.lake import RAW_ZONE, Lake
 from listing_lake.operators.processors import DEFAULT_PROCESSORS, Processor, processed
 from listing_lake.operators.reuse import cached
-from listing_lake.sources.commits import DESTINATION, FILE_PREFIX
-from listing_lake.sources.line_files import FILE_BYTES, write_lines
-from listing_lake.sources.zones import Receipts, route
-
-_RECORDS_MEASURED = 1000
-_STAMP_BYTES = 50
+from listing_lake.sources.line_files import FILE_BYTES, file_contents, write_contents
+from listing_lake.sources.zones import FOLDER, Receipts, folder_names, route
 
 
 @dataclass(frozen=True)
@@ -26,36 +20,43 @@ class Landing:
     """How records become files.
 
     processors: the steps that a record must pass, in order.
-    clock: the instant that stamps a record and picks its date folder; by default the current time.
-    file_bytes: the size at which a file is closed.
-    buffer_seconds: if given, a raw file holds at most this span of the clock, and the batch is shuffled so
-        that each span has the fewest files. Otherwise every task writes files of its own.
+    clock: the instant that stamps a record and picks its date folder; by default the start of the batch.
+    file_bytes: the size that no file of several lines exceeds.
+    buffer_seconds: the span of the clock that a raw file holds at most. A file never outlasts its batch.
     receipts: what to log about each record, if anything.
     """
 
     processors: Sequence[Processor] = DEFAULT_PROCESSORS
     clock: Column | None = None
     file_bytes: int = FILE_BYTES
-    buffer_seconds: int | None = None
+    buffer_seconds: int = DAY_SECONDS
     receipts: Receipts | None = None
 
-    def write(self, records: DataFrame, staging: str) -> None:
-        """Write the lines for `records` below `staging`, in one folder per destination."""
-        with processed(records, self.processors, self.clock) as outcomes:
-            self.write_outcomes(outcomes, staging, like=records)
-
-    def write_outcomes(self, outcomes: DataFrame, staging: str, like: DataFrame) -> None:
-        """Write the lines for `outcomes`. A glance at the records in `like` tells how many fill a file."""
-        lines = route(outcomes, self.receipts)
-        if self.buffer_seconds is None:
-            write_lines(lines, staging, [DESTINATION], math.ceil(self.file_bytes / _typical_line_bytes(like)))
-            return
-        span = F.when(F.col(DESTINATION).startswith(RAW_ZONE), interval_start(F.col("clock"), self.buffer_seconds))
-        with cached(lines):
-            buffers = with_buffers(lines, [F.col(DESTINATION), span], F.octet_length("line_text") + 1, self.file_bytes)
-            write_lines(buffers.withColumn(FILE_PREFIX, buffer_id()), staging, [DESTINATION, FILE_PREFIX])
-
-
-def _typical_line_bytes(records: DataFrame) -> float:
-    encoded = [size or 0 for (size,) in records.select(F.octet_length("data_b64")).take(_RECORDS_MEASURED)]
-    return fmean(encoded or [0]) * 3 / 4 + _STAMP_BYTES
+    def write(self, records: DataFrame, lake: Lake, name: str) -> None:
+        """Add the lines for `records` to the lake's zones, in files whose names begin with `name`."""
+        with self.process(records) as outcomes:
+            self.write_outcomes(outcomes, lake, name)
+
+    def process(self, records: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The outcomes of `processed`, after the batch's only shuffle.
+
+        That brings each span of the clock together, so that calls and files come out full however many
+        tasks read the batch. Rebalancing splits a span that is too large for one task.
+        """
+        clocked = records.withColumn("clock", now() if self.clock is None else self.clock)
+        together = clocked.withColumn("span", self._span()).hint("rebalance", "span").drop("span")
+        return processed(together, self.processors, F.col("clock"))
+
+    def files(self, outcomes: DataFrame) -> DataFrame:
+        """The `file_contents` of all zones."""
+        span = F.when(F.col("zone") == RAW_ZONE, self._span())
+        return file_contents(route(outcomes, self.receipts), FOLDER, self.file_bytes, [span], ["clock", "record_id"])
+
+    def write_outcomes(self, outcomes: DataFrame, lake: Lake, name: str) -> None:
+        with cached(self.files(outcomes)) as contents:
+            for zone, names in folder_names(self.receipts).items():
+                in_zone = contents.where(F.col("zone") == zone).withColumnsRenamed(names)
+                write_contents(in_zone, lake.path(zone), list(names.values()), name)
+
+    def _span(self) -> Column:
+        return interval_start(F.col("clock"), self.buffer_seconds)

@@ -1,49 +1,83 @@
 """Publishing: every listing of the uploaded files becomes one stream record, keyed by its brand."""
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from listing_lake.operators.publishing import offer_records
+from listing_lake.operators.publishing import WHOLE_FILE, offer_records
+from listing_lake.operators.reuse import cached
+from listing_lake.sources import files
 from listing_lake.sources.input_files import read_input_files
 
 log = logging.getLogger(__name__)
 
+REJECTS_SCHEMA = "file_id bigint, element_no int, file_name string, reason string, file_text string"
+
 
 @dataclass(frozen=True)
 class PublishTotals:
-    """The elements of all readable files, and those among them that were listings and went out."""
+    """The elements of all readable files, those among them that were listings and went out, and the other files."""
 
     offered: int
     sent: int
+    unreadable_files: int
 
 
 def publish_folder(
-    spark: SparkSession, input_folder: str, stream: str, *, bundled: bool = False, clock: Column | None = None
+    spark: SparkSession,
+    input_folder: str,
+    stream: str,
+    *,
+    bundled: bool = False,
+    clock: Column | None = None,
+    rejects: str | None = None,
 ) -> PublishTotals:
-    """Publish the JSON array files in `input_folder`. An unreadable file is skipped whole."""
-    return publish_uploads(read_input_files(spark, input_folder, bundled), stream, clock)
+    """Publish the JSON array files in `input_folder`, as `publish_uploads` does."""
+    return publish_uploads(read_input_files(spark, input_folder, bundled), stream, clock, rejects)
 
 
-def publish_uploads(uploads: DataFrame, stream: str, clock: Column | None = None) -> PublishTotals:
+def publish_uploads(
+    uploads: DataFrame, stream: str, clock: Column | None = None, rejects: str | None = None
+) -> PublishTotals:
     """Append the listings of `uploads` to `stream`, arriving at `clock`, by default the current time.
 
-    A key's records are written together and in their files' order. Rebalancing, unlike repartitioning,
-    lets Spark split a brand that is too large for one task.
+    A file that is not one JSON array is rejected whole, and so is an element that is no object. Neither stops
+    the job. They are counted and warned of, and stored with their reasons if a `rejects` folder is given.
     """
     offered = offer_records(uploads, uuid4().hex, F.current_timestamp() if clock is None else clock)
+    with cached(offered) if rejects else nullcontext():
+        totals = _send(offered.drop("file_name", "reason", "file_text"), stream)
+        log.info("Sent %d of %d offered records", totals.sent, totals.offered)
+        if totals.unreadable_files or totals.sent < totals.offered:
+            skipped = totals.offered - totals.sent
+            log.warning("Rejected %d unreadable files and %d other elements", totals.unreadable_files, skipped)
+            if rejects:
+                rejected = offered.dropna(subset=["reason"]).select(StructType.fromDDL(REJECTS_SCHEMA).names)
+                rejected.hint("rebalance").write.parquet(rejects, mode="append")
+    return totals
+
+
+def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
+    return files.read_folder(spark, rejects, REJECTS_SCHEMA, recursiveFileLookup=True)
+
+
+def _send(offered: DataFrame, stream: str) -> PublishTotals:
+    """A key's records are written together and in their files' order.
+
+    Rebalancing, unlike repartitioning, lets Spark split a brand that is too large for one task.
+    """
+    is_file = F.col("element_no") == WHOLE_FILE
+    counts = {"offered": F.count_if(~is_file), "sent": F.count("data_b64"), "unreadable_files": F.count_if(is_file)}
     # Counted after the shuffle, where a task that has to run again is not counted again.
     observation = Observation()
-    grouped = offered.hint("rebalance", "partition_key").observe(
-        observation, F.count("*").alias("offered"), F.count("data_b64").alias("sent")
-    )
-    records = grouped.where(F.col("data_b64").isNotNull())
+    grouped = offered.hint("rebalance", "partition_key")
+    counted = grouped.observe(observation, *(count.alias(name) for name, count in counts.items()))
+    records = counted.where(F.col("data_b64").isNotNull())
     ordered = records.sortWithinPartitions("partition_key", "arrived_at", "file_id", "element_no")
     ordered.write.mode("append").parquet(stream)
-
-    totals = PublishTotals(**observation.get)
-    log.info("Sent %d of %d offered records", totals.sent, totals.offered)
-    return totals
+    return PublishTotals(**observation.get)

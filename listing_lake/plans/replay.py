@@ -1,24 +1,28 @@
 """Replay: send filed records through the processors again, landing once whatever passes now."""
 
 from collections.abc import Sequence
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.functions.binding import let
-from listing_lake.functions.listing import ID_FIELD, PRICE_FIELD, parse_listing, price_of
+from listing_lake.functions.listing import ID_FIELD, PRICE_FIELD, price_of
 from listing_lake.functions.payload import OK
 from listing_lake.lake import Lake
-from listing_lake.operators.processors import DEFAULT_PROCESSORS, Processor, processed
+from listing_lake.operators.parsing import with_listing
+from listing_lake.operators.processors import DEFAULT_PROCESSORS, Processor
 from listing_lake.plans.landing import Landing
-from listing_lake.sources.commits import Outbox
+from listing_lake.sources.commits import BatchLog, FolderSwap
 from listing_lake.sources.zones import Receipts, read_receipts
 
 _JOB = "replay"
+
+# A receipt holds the whole outcome, so that the line can be written again after its folder was replaced.
+_SUMMARY = ["record_id", "filings", "result", "error_type", "processing_date"]
 _RECEIPT_SCHEMA = (
     "record_id string, filings bigint, result string, error_type string, processing_date date, "
-    "landed struct<laptop_id:bigint,price:double>"
+    "failed_in string, clock timestamp, line_text string, data_b64 string"
 )
 
 
@@ -40,24 +44,31 @@ def replay(
     is skipped, and one that fails as it did in an earlier replay is not filed again.
     """
     spark = filings.sparkSession
-    outbox = Outbox(spark, f"{lake.state(_JOB)}/staged", lake.root)
-    outbox.finish_pending()
-    earlier = replay_receipts(spark, lake)
+    FolderSwap(spark, lake).finish_pending()
+    earlier = _settled_receipts(spark, lake)
     pending = latest_filings(filings).join(earlier.where(F.col("result") == OK), "record_id", "left_anti")
-    landing = Landing(receipts=_receipts())
-    with processed(pending, processors, clock) as outcomes:
+
+    refused_data = F.when(F.col("result") != OK, F.col("data_b64")).alias("data_b64")
+    receipts = Receipts(_JOB, [*_SUMMARY, "failed_in", "clock", "line_text", refused_data])
+    landing = Landing(processors, clock, receipts=receipts)
+    with landing.process(pending) as outcomes:
         news = outcomes.join(earlier, ["record_id", "error_type"], "left_anti")
-        outbox.send(uuid4().hex, lambda staging: landing.write_outcomes(news, staging, like=filings))
+        BatchLog(spark, lake, _JOB).append(uuid4().hex[:12], lambda tag: landing.write_outcomes(news, lake, tag))
 
 
 def replay_receipts(spark: SparkSession, lake: Lake) -> DataFrame:
     """What replays have made of each record: a row for every way it failed, and one if it landed."""
-    return read_receipts(spark, lake, _JOB, _RECEIPT_SCHEMA).select("*", "landed.*").drop("landed")
+    receipts = with_listing(read_receipts(spark, lake, _JOB, _RECEIPT_SCHEMA), (ID_FIELD, PRICE_FIELD))
+    return receipts.select(*_SUMMARY, "listing.laptop_id", price_of(F.col("listing")))
+
+
+def restore_replayed(spark: SparkSession, lake: Lake, days: Sequence[date], target: Lake) -> None:
+    """Write to `target` the lines and filings that replays have put into `lake` under `days`."""
+    outcomes = _settled_receipts(spark, lake, days)
+    if not outcomes.isEmpty():
+        Landing().write_outcomes(outcomes, target, _JOB)
 
 
-def _receipts() -> Receipts:
-    landed = let(
-        parse_listing(F.col("line_text"), [ID_FIELD, PRICE_FIELD]),
-        lambda listing: F.struct(listing["laptop_id"].alias("laptop_id"), price_of(listing)),
-    )
-    return Receipts(_JOB, ["record_id", "filings", "result", "error_type", "processing_date", landed.alias("landed")])
+def _settled_receipts(spark: SparkSession, lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
+    BatchLog(spark, lake, _JOB).withdraw_unfinished()
+    return read_receipts(spark, lake, _JOB, _RECEIPT_SCHEMA, days)

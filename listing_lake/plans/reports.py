@@ -1,20 +1,40 @@
-"""The report jobs: from a catalog table of listings to a folder of Snappy Parquet."""
+"""The report jobs: from a catalog table of listings to a folder of Snappy Parquet.
+
+A folder keeps all runs of its report. Their rows do not tell runs apart, so the names of a run's files begin with
+its date and its number on that date, as in `run-2024-02-01-000001`. That order survives copying the folder.
+"""
 
 import logging
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions.listing import REPORT_FIELDS
 from listing_lake.lake import BRAND_TABLE, OPSYS_TABLE, RAW_TABLE, Lake
-from listing_lake.operators.reports import BRAND_SCHEMA, OPSYS_SCHEMA, by_brand, by_opsys
+from listing_lake.operators.reports import (
+    BRAND_SCHEMA,
+    OPSYS_SCHEMA,
+    by_brand,
+    by_opsys,
+    price_totals,
+    roll_up_brands,
+    roll_up_systems,
+)
+from listing_lake.operators.reuse import cached
 from listing_lake.sources import catalog, files
+from listing_lake.sources.raw_table import scan_listings
 
 log = logging.getLogger(__name__)
 
+_RUN_NAME = r"^run-\d{4}-\d\d-\d\d-(\d+)"
+
+# SQL for the run of a row of a report table. Files with other names count as one run before all the rest.
+RUN_OF_ROW = f"regexp_extract(_metadata.file_name, r'{_RUN_NAME}', 0)"
+
 
 @dataclass(frozen=True)
 class Report:
@@ -27,6 +47,12 @@ class Report:
     def dearest_first(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(F.desc_nulls_last(self.mean_column), F.asc_nulls_last(self.key))
 
+    def add_run(self, rows: DataFrame, folder: str, run_date: date) -> None:
+        spark, prefix = rows.sparkSession, f"run-{run_date}-"
+        earlier = (int(re.match(_RUN_NAME, name)[1]) for name in files.glob(spark, folder, f"{prefix}[0-9]*"))
+        writer = self.dearest_first(rows).write.format("parquet").option("compression", "snappy")
+        files.append(spark, writer, folder, f"{prefix}{max(earlier, default=0) + 1:06}")
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The rows of all runs that were written to `folder`."""
         return files.read_folder(spark, folder, self.schema)
@@ -52,17 +78,30 @@ def run_report(
     Earlier runs stay. `before` restricts the run to earlier processing dates. With no listings to
     report on, the job warns and writes nothing.
     """
-    listings = catalog.scan_listings(spark, catalog.qualified(database, table), REPORT_FIELDS)
+    listings = scan_listings(spark, catalog.qualified(database, table), REPORT_FIELDS)
     if before is not None:
         listings = listings.where(F.col("processing_date") < before)
     if listings.isEmpty():
         log.warning("%s.%s has no listings to report on; nothing was written", database, table)
         return False
-    rows = report.dearest_first(report.build(listings, run_date))
-    rows.write.parquet(output_path, mode="append", compression="snappy")
+    run_date = run_date or today()
+    report.add_run(report.build(listings, run_date), output_path, run_date)
     return True
 
 
+def run_both_reports(spark: SparkSession, lake: Lake, run_date: date | None = None) -> None:
+    """Add a run of each report to the lake's processed zone, from a single scan of its raw table."""
+    listings = scan_listings(spark, catalog.qualified(lake.database, RAW_TABLE), REPORT_FIELDS)
+    run_date = run_date or today()
+    with cached(price_totals(listings, "company", "opsys")) as totals:
+        BRAND_REPORT.add_run(roll_up_brands(totals, run_date), lake.processed(BRAND_TABLE), run_date)
+        OPSYS_REPORT.add_run(roll_up_systems(totals), lake.processed(OPSYS_TABLE), run_date)
+
+
+def today() -> date:
+    return datetime.now(UTC).date()
+
+
 def refresh_report(
     spark: SparkSession, lake: Lake, report: Report, *, run_date: date | None = None, before: date | None = None
 ) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.clock import parse_stamp
 from listing_lake.functions.listing import ALL_FIELDS, FIELD_TYPES, STAMP_FIELD, price_of
+from listing_lake.lake import Lake
 from listing_lake.operators.parsing import with_listing
 from listing_lake.sources import catalog, files, zones
 from listing_lake.sources.commits import FolderSwap
@@ -22,36 +23,26 @@ _STORED_SCHEMA = (
 )
 
 
-def compact(lines: DataFrame, target: str, file_bytes: int = FILE_BYTES) -> None:
-    """Write raw zone lines, unchanged, as a few large files per date, replacing those dates in the zone `target`."""
-    swap = _compaction_swap(lines.sparkSession, target)
-    swap.replace(lambda staging: write_packed_lines(lines, staging, "processing_date", file_bytes))
-
-
 def compact_zone(
-    spark: SparkSession, zone: str, first_date: date, last_date: date, file_bytes: int = FILE_BYTES
+    spark: SparkSession,
+    lake: Lake,
+    first_date: date = date.min,
+    last_date: date = date.max,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
-    """Compact a range of dates in place. Delivery must have finished with them.
+    """Rewrite a range of the raw zone's dates in place as a few large files each. No line changes.
 
-    The small files are kept below the zone's `_compaction`, which readers skip. After a stop midway
-    every date is either wholly old or wholly new, except that one may be away until the next run.
+    Delivery must have finished with those dates. After a stop midway every date is either wholly old or
+    wholly new, except that one may be away until the next job that rewrites folders.
     """
 
-    def fingerprints() -> dict[date, int]:
-        return {day: mark for day, mark in zones.fingerprints(spark, zone).items() if first_date <= day <= last_date}
-
-    def write(staging: str) -> None:
-        before = fingerprints()
-        lines = zones.read_lines(spark, zone).where(F.col("processing_date").between(first_date, last_date))
-        write_packed_lines(lines, staging, "processing_date", file_bytes)
-        if fingerprints() != before:
-            raise RuntimeError("Files are still landing under these dates, so they were left as they are.")
-
-    _compaction_swap(spark, zone).replace(write)
-
+    def write(staged: Lake) -> None:
+        days = [day for day in zones.dates(spark, lake.raw_zone) if first_date <= day <= last_date]
+        before = zones.fingerprints(spark, lake.raw_zone, days)
+        write_packed_lines(zones.read_dates(spark, lake.raw_zone, days), staged.raw_zone, "processing_date", file_bytes)
+        zones.require_unchanged(spark, lake.raw_zone, days, before)
 
-def _compaction_swap(spark: SparkSession, zone: str) -> FolderSwap:
-    return FolderSwap(spark, f"{zone}/_compaction", zone)
+    FolderSwap(spark, lake).replace(write)
 
 
 def convert_to_parquet(lines: DataFrame, target: str) -> None:

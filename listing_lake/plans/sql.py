@@ -8,15 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from listing_lake.functions.listing import BRAND_FIELD, ID_FIELD, OPSYS_FIELD, PRICE_FIELD
 from listing_lake.functions.prices import register_parse_price
 from listing_lake.lake import BRAND_TABLE, OPSYS_TABLE, RAW_TABLE
+from listing_lake.plans.reports import RUN_OF_ROW
 from listing_lake.sources.catalog import list_columns, qualified, quoted
 from listing_lake.sources.literals import small_frame
 
+_LISTINGS = f"""(
+    SELECT laptop_id, processed_at, company, opsys, parse_price(price_euros) AS price, processing_date FROM {RAW_TABLE}
+)"""
+
 _BOTH_REPORTS_SCHEMA = (
     "table_name string, group_key string, id_count bigint, mean_price double, min_price double, max_price double"
 )
+_LISTING_TOTALS_SCHEMA = (
+    "processing_date date, company string, opsys string, row_count bigint, id_count bigint, price_count bigint, "
+    "mean_price double"
+)
 _COLUMN_FILL_SCHEMA = (
     "table_name string, column_name string, column_no int, data_type string, table_rows bigint, filled_rows bigint"
 )
@@ -39,13 +47,8 @@ def run_sql(
 
 
 def latest_run(table: str) -> str:
-    """A subquery for the newest run in a report table, which keeps the rows of all runs.
-
-    The rows do not tell runs apart, but Spark puts the id of a write into the names of its files.
-    """
-    run_id = r"regexp_extract(_metadata.file_name, r'^part-\d+-(.{36})')"
-    newest = f"SELECT max_by({run_id}, _metadata.file_modification_time) FROM {table}"
-    return f"(SELECT * FROM {table} WHERE {run_id} = ({newest}))"
+    """A subquery for the last run on the latest run date in a report table, which keeps the rows of all runs."""
+    return f"(SELECT * FROM {table} WHERE {RUN_OF_ROW} = (SELECT max({RUN_OF_ROW}) FROM {table}))"
 
 
 def priciest_brands(spark: SparkSession, database: str, count: int = 10, min_listings: int = 20) -> DataFrame:
@@ -94,7 +97,7 @@ def listings_against_reports(spark: SparkSession, database: str) -> DataFrame:
         SELECT listings.* EXCEPT (processing_date),
                try_divide(price, precio_promedio) AS brand_ratio,
                try_divide(price, coste_promedio) AS opsys_ratio
-        FROM {_listings(spark, database)} listings
+        FROM {_LISTINGS} listings
         LEFT JOIN {latest_run(BRAND_TABLE)} brands ON listings.company <=> brands.company
         LEFT JOIN {latest_run(OPSYS_TABLE)} systems ON listings.opsys <=> systems.opsys
     """
@@ -106,13 +109,25 @@ def opsys_between(spark: SparkSession, database: str, first_date: date, last_dat
     statement = f"""
         SELECT opsys, count(laptop_id) AS cantidad_dispositivos,
                avg(price) AS coste_promedio, min(price) AS coste_minimo, max(price) AS coste_maximo
-        FROM {_listings(spark, database)}
+        FROM {_LISTINGS}
         WHERE processing_date BETWEEN :first_date AND :last_date
         GROUP BY opsys
     """
     return run_sql(spark, database, statement, {"first_date": first_date, "last_date": last_date})
 
 
+def listing_totals(spark: SparkSession, database: str) -> DataFrame:
+    """The raw table's listings, ids and prices by date, brand and system. Without such a table there are no rows."""
+    if not spark.catalog.tableExists(qualified(database, RAW_TABLE)):
+        return small_frame(spark, [], _LISTING_TOTALS_SCHEMA)
+    statement = f"""
+        SELECT processing_date, company, opsys, count(*) AS row_count, count(laptop_id) AS id_count,
+               count(price) AS price_count, avg(price) AS mean_price
+        FROM {_LISTINGS} GROUP BY ALL
+    """
+    return run_sql(spark, database, statement)
+
+
 def both_reports(spark: SparkSession, database: str) -> DataFrame:
     """The newest run of both reports, one below the other under common column names."""
     if not spark.catalog.tableExists(qualified(database, BRAND_TABLE)):
@@ -141,16 +156,3 @@ def column_fill(spark: SparkSession, database: str, table: str) -> DataFrame:
     """
     columns = list_columns(spark, name).join(spark.sql(statement), "column_no")
     return columns.withColumn("table_name", F.lit(table)).select(StructType.fromDDL(_COLUMN_FILL_SCHEMA).names)
-
-
-def _listings(spark: SparkSession, database: str) -> str:
-    """A subquery for the raw table's report fields, whether it spells them like the JSON or in lower case."""
-    present = spark.table(qualified(database, RAW_TABLE)).columns
-    laptop_id, company, opsys, price = (
-        name if name in present else name.lower() for name in (ID_FIELD, BRAND_FIELD, OPSYS_FIELD, PRICE_FIELD)
-    )
-    return f"""(
-        SELECT {laptop_id} AS laptop_id, processed_at, {company} AS company, {opsys} AS opsys,
-               parse_price({price}) AS price, processing_date
-        FROM {RAW_TABLE}
-    )"""

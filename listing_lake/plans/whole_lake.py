@@ -9,7 +9,7 @@ from listing_lake.lake import RAW_TABLE, Lake
 from listing_lake.plans.crawl import crawl_folders, crawl_raw_zone
 from listing_lake.plans.landing import Landing
 from listing_lake.plans.publish import publish_folder
-from listing_lake.plans.reports import REPORTS, run_report
+from listing_lake.plans.reports import REPORTS, run_both_reports
 from listing_lake.sources.stream import watch_stream
 from listing_lake.streaming.delivery import start_delivery
 from listing_lake.streaming.schedule import UNTIL_CAUGHT_UP
@@ -29,12 +29,11 @@ def run_lake(
     `clock` is an expression over an upload's columns. It is both the time at which the listings arrive
     and the time with which they are stamped. By default each stage takes the current time.
     """
-    publish_folder(spark, input_folder, lake.stream, bundled=bundled, clock=clock)
+    publish_folder(spark, input_folder, lake.stream, bundled=bundled, clock=clock, rejects=lake.rejected_uploads)
     landing = Landing(clock=None if clock is None else F.col("arrived_at"))
     start_delivery(watch_stream(spark, lake.stream), lake, landing, UNTIL_CAUGHT_UP).awaitTermination()
     if crawl_raw_zone(spark, lake).dates:
-        for report in REPORTS:
-            run_report(spark, report, lake.database, RAW_TABLE, lake.processed(report.table), run_date=run_date)
+        run_both_reports(spark, lake, run_date)
     return _crawl_reports(spark, lake)
 
 

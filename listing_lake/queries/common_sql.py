@@ -67,6 +67,11 @@ LISTINGS = f"(SELECT *, {price('price_euros')} AS price FROM laptops_json)"
 
 RECORDS = opened("stream_records")
 SOUND_RECORDS = f"(FROM {RECORDS} WHERE error_type IS NULL)"
+REPLAYED_RECORDS = opened("""(
+    SELECT record_id, count(*) AS filings,
+           first(data_b64 ORDER BY failed_at DESC, data_b64 DESC NULLS LAST) AS data_b64
+    FROM error_records GROUP BY record_id
+)""")
 
 LINES = f"""(
     SELECT *, {FIELDS}
@@ -77,6 +82,24 @@ LINES = f"""(
 )"""
 OBJECT_LINES = f"(FROM {LINES} WHERE doc IS NOT NULL)"
 
+IMPORTED_OBJECTS = f"""(
+    FROM (SELECT (object_id, line_no) AS line, processing_date, {strict_json("line_text")} AS doc FROM imported_lines)
+    WHERE json_type(doc) = 'OBJECT'
+)"""
+
+# Each imported line's spellings, in any case, of the reports' fields. `fit` is the last value, if that fits the field.
+IMPORTED_FIELDS = f"""(
+    SELECT DISTINCT ON (line, member.key) line, field_name, member.key AS spelling,
+           CASE WHEN field_name = 'Price_euros' THEN ({price("(member.value ->> '$')")})::VARCHAR
+                WHEN field_name <> 'laptop_ID' THEN if(member.type = 'VARCHAR', member.value ->> '$', NULL)
+                WHEN member.type IN ('BIGINT', 'UBIGINT') THEN try_cast(member.value::VARCHAR AS BIGINT)::VARCHAR
+           END AS fit
+    FROM {IMPORTED_OBJECTS}, json_each(doc) member,
+         unnest(['laptop_ID', 'Company', 'OpSys', 'Price_euros']) names(field_name)
+    WHERE lower(member.key) = lower(field_name) AND strlen(member.key) = strlen(field_name)
+    ORDER BY member.id DESC
+)"""
+
 UPLOADS = f"""(
     SELECT *, CASE WHEN json_type(parsed) = 'ARRAY' THEN json_extract(parsed, '$[*]') END AS elements
     FROM (SELECT *, {strict_json("json_text")} AS parsed FROM listing_files)

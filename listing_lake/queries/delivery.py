@@ -11,7 +11,7 @@ from listing_lake.functions.json_values import field_count
 from listing_lake.functions.listing import PRICE_FIELD, parse_listing, price_of, report_columns
 from listing_lake.lake import Lake
 from listing_lake.operators.audits import landed_by_date
-from listing_lake.operators.buffering import BUFFER_SECONDS, buffered_transform
+from listing_lake.operators.calls import BUFFER_SECONDS, buffered_transform
 from listing_lake.operators.parsing import with_listing
 from listing_lake.operators.processors import REQUIRE_PRICE, TRANSFORM
 from listing_lake.plans.backfill import backfill
@@ -19,7 +19,7 @@ from listing_lake.plans.landing import Landing
 from listing_lake.plans.replay import replay, replay_receipts
 from listing_lake.queries import common_sql as sql
 from listing_lake.queries.dates import REDO_DATE, REPORT_DATE, RESTART_DATE
-from listing_lake.sources.snapshot import read_for_parsing, read_table, scratch_lake, watch_records
+from listing_lake.sources.snapshot import read_table, scratch_lake, watch_records
 from listing_lake.sources.stream import watch_stream
 from listing_lake.sources.zones import Receipts, read_errors, read_lines, read_receipts
 from listing_lake.streaming.delivery import start_delivery
@@ -28,11 +28,13 @@ from listing_lake.streaming.schedule import UNTIL_CAUGHT_UP
 _ARRIVAL_DATE = f"{sql.utc('arrived_at')}::DATE"
 
 
-def _delivered(spark: SparkSession, snapshot: str, drop_redeliveries: bool = False, **settings) -> Lake:
+def _delivered(
+    spark: SparkSession, snapshot: str, table: str = "stream_records", drop_redeliveries: bool = False, **settings
+) -> Lake:
     """A scratch lake to which the snapshot's stream has been delivered with these `Landing` settings."""
     lake = scratch_lake(spark, "delivery")
     landing = Landing(clock=F.col("arrived_at"), **settings)
-    records = watch_records(spark, snapshot)
+    records = watch_records(spark, snapshot, table)
     start_delivery(records, lake, landing, UNTIL_CAUGHT_UP, drop_redeliveries=drop_redeliveries).awaitTermination()
     return lake
 
@@ -73,7 +75,7 @@ def deliver_stream_restart(spark: SparkSession, snapshot: str, restart_on: date
 
     is_early = F.col("arrived_at") < utc_midnight(restart_on)
     for arrival in (is_early, ~is_early):
-        read_for_parsing(spark, snapshot, "stream_records").where(arrival).write.parquet(lake.stream, mode="append")
+        read_table(spark, snapshot, "stream_records").where(arrival).write.parquet(lake.stream, mode="append")
         deliver()
     deliver()
 
@@ -96,13 +98,23 @@ def buffered_delivery(spark: SparkSession, snapshot: str) -> DataFrame:
 
     A call takes 1 MB or 60 seconds of the stream, and a raw file 64 MB or 60 seconds, whichever comes first.
     """
+    return _buffers_of(spark, snapshot, "stream_records")
+
+
+def surge_delivery(spark: SparkSession, snapshot: str) -> DataFrame:
+    """`buffered_delivery` for the bulk senders' records, whose surges and large payloads close buffers by size."""
+    return _buffers_of(spark, snapshot, "surge_records")
+
+
+def _buffers_of(spark: SparkSession, snapshot: str, table: str) -> DataFrame:
     receipts = Receipts("delivery", ["call_id", "arrived_at", F.octet_length("data_b64").alias("size")])
     settings = {"processors": [buffered_transform()], "buffer_seconds": BUFFER_SECONDS, "receipts": receipts}
-    lake = _delivered(spark, snapshot, **settings)
+    lake = _delivered(spark, snapshot, table, **settings)
 
     in_calls = read_receipts(spark, lake, receipts.name, "call_id string, arrived_at timestamp, size int")
+    path = F.concat_ws("/", "processing_date", "object_name")
     in_files = with_listing(read_lines(spark, lake.raw_zone)).select(
-        "object_name", parse_stamp(F.col("listing.processed_at")), F.octet_length("line_text") + 1, F.lit("raw_file")
+        path, parse_stamp(F.col("listing.processed_at")), F.octet_length("line_text") + 1, F.lit("raw_file")
     )
     records = in_calls.fillna({"size": 0}).select("*", F.lit("transform")).union(in_files)
     buffers = records.toDF("buffer", "arrived_at", "size", "stage").groupBy("stage", "buffer")
@@ -148,7 +160,7 @@ STREAM_DROP_REDELIVERIES_SQL = f"""
 def backfill_raw_zone(spark: SparkSession, snapshot: str, redo: date = REDO_DATE) -> DataFrame:
     """Land the whole backlog in batch, redo one date, and give each date folder's lines and stamps."""
     lake = scratch_lake(spark, "backfill")
-    backlog = read_for_parsing(spark, snapshot, "stream_records")
+    backlog = read_table(spark, snapshot, "stream_records")
     backfill(backlog, lake)
     backfill(backlog, lake, redo, redo)
     return landed_by_date(read_lines(spark, lake.raw_zone)).drop("price_sum")
@@ -168,13 +180,8 @@ def replay_dead_letters(spark: SparkSession, snapshot: str, replay_on: date = RE
     return replay_receipts(spark, lake)
 
 
-_LATEST_FILINGS = """(
-    SELECT record_id, count(*) AS filings,
-           first(data_b64 ORDER BY failed_at DESC, data_b64 DESC NULLS LAST) AS data_b64
-    FROM error_records GROUP BY record_id
-)"""
 REPLAY_DEAD_LETTERS_SQL = f"""
     SELECT record_id, filings, result, error_type,
            CASE WHEN error_type IS NULL THEN DATE '{REPORT_DATE}' END AS processing_date, laptop_id, price
-    FROM {sql.opened(_LATEST_FILINGS)}
+    FROM {sql.REPLAYED_RECORDS}
 """

@@ -10,7 +10,7 @@ from listing_lake.operators.parsing import listings_from_lines
 from listing_lake.operators.tiers import split_into_tiers
 from listing_lake.plans.incremental import CurrentListings
 from listing_lake.queries import common_sql as sql
-from listing_lake.sources.snapshot import read_for_parsing, read_listings, scratch_lake
+from listing_lake.sources.snapshot import read_listings, read_table, scratch_lake
 
 
 def top_models_per_brand(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -144,7 +144,7 @@ def upsert_current_listings(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store each laptop's latest cataloged listing, merge the raw lines in, and read the table back."""
     current = CurrentListings(spark, scratch_lake(spark, "current_listings"))
     current.merge(read_listings(spark, snapshot))
-    current.merge(listings_from_lines(read_for_parsing(spark, snapshot, "raw_lines"), REPORT_FIELDS))
+    current.merge(listings_from_lines(read_table(spark, snapshot, "raw_lines"), REPORT_FIELDS))
     return current.read()
 
 

@@ -9,7 +9,7 @@ from listing_lake.functions.clock import utc_midnight
 from listing_lake.functions.json_values import field_count
 from listing_lake.operators.latest import compare_feed
 from listing_lake.operators.publishing import account_for, describe_uploads, scan_uploads
-from listing_lake.plans.publish import publish_folder
+from listing_lake.plans.publish import publish_folder, read_rejects
 from listing_lake.queries import common_sql as sql
 from listing_lake.queries.dates import RESTART_DATE
 from listing_lake.sources.input_files import read_input_files
@@ -59,6 +59,24 @@ PUBLISH_ACCOUNTING_SQL = f"""
 """
 
 
+def rejected_uploads(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Publish the uploaded files, and list each file and element that could not be sent, with its reason."""
+    lake, uploads = scratch_lake(spark, "publish"), table_path(snapshot, "listing_files")
+    publish_folder(spark, uploads, lake.stream, bundled=True, rejects=lake.rejected_uploads)
+    return read_rejects(spark, lake.rejected_uploads)
+
+
+REJECTED_UPLOADS_SQL = f"""
+    SELECT file_id, 0 AS element_no, file_name, if(parsed IS NULL, 'invalid_json', 'not_an_array') AS reason,
+           json_text AS file_text
+    FROM {sql.UPLOADS} WHERE elements IS NULL
+    UNION ALL
+    SELECT file_id, place::INT, file_name, 'not_an_object', NULL
+    FROM (SELECT *, unnest(elements) AS element, generate_subscripts(elements, 1) AS place FROM {sql.UPLOADS})
+    WHERE json_type(element) IS DISTINCT FROM 'OBJECT'
+"""
+
+
 def stream_publish_new_files(spark: SparkSession, snapshot: str, restart_on: date = RESTART_DATE) -> DataFrame:
     """Publish the files as they arrive, with a restart in between, and count the stream's messages per key."""
     lake = scratch_lake(spark, "publisher")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.lake import RAW_TABLE
 from listing_lake.plans import sql as ask
+from listing_lake.plans.crawl import crawl_raw_zone
 from listing_lake.plans.reports import BRAND_REPORT, OPSYS_REPORT, REPORTS, Report, refresh_report
 from listing_lake.plans.rewrite import write_by_date
 from listing_lake.queries import common_sql as sql
 from listing_lake.queries.dates import LAST_WEEK, REPORT_DATE
 from listing_lake.queries.reports import BRAND_REPORT_SQL, OPSYS_REPORT_SQL
 from listing_lake.sources import catalog
-from listing_lake.sources.snapshot import SCHEMAS, cataloged_lake, read_table, scratch_lake
+from listing_lake.sources.snapshot import SCHEMAS, cataloged_lake, read_table, restore_lines, scratch_lake
 
 # Per date, the listings priced at over twice the reported mean of their brand and of their system.
 EXAMPLE_STATEMENT = """
@@ -88,6 +89,27 @@ LISTINGS_AGAINST_REPORTS_SQL = f"""
 """
 
 
+def crawled_listings(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Crawl the untidy files of other writers, and total the registered listings by date, brand and system."""
+    lake = scratch_lake(spark, "imported")
+    restore_lines(read_table(spark, snapshot, "imported_lines"), lake)
+    crawl_raw_zone(spark, lake)
+    return ask.listing_totals(spark, lake.database)
+
+
+CRAWLED_LISTINGS_SQL = f"""
+    SELECT processing_date, company, opsys, count(*) AS row_count, count(laptop_id) AS id_count,
+           count(price) AS price_count, avg(price::DOUBLE) AS mean_price
+    FROM (
+        SELECT processing_date, min(fit) FILTER (spelling = 'laptop_ID') AS laptop_id,
+               min(fit) FILTER (spelling = 'Company') AS company, min(fit) FILTER (spelling = 'OpSys') AS opsys,
+               min(fit) FILTER (spelling = 'Price_euros') AS price
+        FROM {sql.IMPORTED_OBJECTS} LEFT JOIN {sql.IMPORTED_FIELDS} USING (line) GROUP BY line, processing_date
+    )
+    GROUP BY ALL
+"""
+
+
 def last_week_by_opsys(spark: SparkSession, snapshot: str, dates: tuple[date, date] = LAST_WEEK) -> DataFrame:
     """Register the listings partitioned by date, and ask for the system report of a range of dates."""
     lake = scratch_lake(spark, "last_week")

@@ -12,7 +12,15 @@ from listing_lake.operators.parsing import listings_from_table
 from listing_lake.operators.reports import brand_figures, by_usual_spelling, run_changes, subtotals
 from listing_lake.plans.crawl import crawl_folders
 from listing_lake.plans.incremental import RunningBrandReport
-from listing_lake.plans.reports import BRAND_REPORT, OPSYS_REPORT, REPORTS, Report, refresh_report, run_report
+from listing_lake.plans.reports import (
+    BRAND_REPORT,
+    OPSYS_REPORT,
+    REPORTS,
+    RUN_OF_ROW,
+    Report,
+    refresh_report,
+    run_report,
+)
 from listing_lake.plans.rewrite import write_by_date
 from listing_lake.plans.sql import both_reports, column_fill
 from listing_lake.plans.whole_lake import run_lake
@@ -79,7 +87,8 @@ REPORT_RERUNS_APPEND_SQL = f"""
 
 def brand_report_run_changes(spark: SparkSession, snapshot: str, run_dates: Sequence[date] = MONTHLY_RUNS) -> DataFrame:
     """Run the brand report on several dates, and show how each brand's count and mean price moved from run to run."""
-    return run_changes(_runs_on(spark, cataloged_lake(spark, snapshot, "run_changes"), run_dates))
+    runs = _runs_on(spark, cataloged_lake(spark, snapshot, "run_changes"), run_dates)
+    return run_changes(runs.withColumn("run", F.expr(RUN_OF_ROW)))
 
 
 BRAND_REPORT_RUN_CHANGES_SQL = f"""
@@ -178,10 +187,10 @@ def brand_report_merged_spellings(spark: SparkSession, snapshot: str) -> DataFra
 
 
 BRAND_REPORT_MERGED_SPELLINGS_SQL = f"""
-    SELECT first(spelling ORDER BY ids DESC, spelling) AS company, count(DISTINCT [spelling]) AS spellings,
+    SELECT first(spelling ORDER BY row_count DESC, spelling) AS company, count(DISTINCT [spelling]) AS spellings,
            {sql.BRAND_FIGURES}
     FROM (
-        SELECT company AS spelling, laptop_id, price, count(laptop_id) OVER (PARTITION BY company) AS ids
+        SELECT company AS spelling, laptop_id, price, count(*) OVER (PARTITION BY company) AS row_count
         FROM {sql.LISTINGS}
     )
     GROUP BY {sql.folded("spelling")}

@@ -1,34 +1,31 @@
-"""Registering folders as external tables, and reading listings from a table by name."""
+"""Registering folders as external tables, and views over them."""
 
 import hashlib
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from listing_lake.functions.json_values import PARSER_OPTIONS
-from listing_lake.functions.listing import ALL_FIELDS
 from listing_lake.lake import Lake
-from listing_lake.operators.parsing import listings_from_lines, listings_from_table
 from listing_lake.session import temporary_settings
-from listing_lake.sources import files, zones
+from listing_lake.sources import files
 from listing_lake.sources.literals import small_frame
 
 PARTITION_COLUMN = "processing_date"
 
 _DEFINITION = "listing_lake.definition"
 
-# Spark has no table that consists of its partition column alone, as one of empty objects would.
-_PLACEHOLDER = "_listing_lake_no_fields"
 
-_RAW_TABLE_OPTIONS = {
-    **PARSER_OPTIONS,
-    "mode": "DROPMALFORMED",
-    "lineSep": "\n",
-    # Frees Spark's default name for this, which a listing may use for a field.
-    "columnNameOfCorruptRecord": "_listing_lake_malformed",
-}
+class ViewColumn(NamedTuple):
+    name: str
+    expression: str
+    comment: str
+
+
+def literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def quoted(name: str) -> str:
@@ -58,52 +55,55 @@ def register_parquet(
     _register(spark, name, folder, columns, "parquet", {}, partitioned)
 
 
-def register_raw_zone(spark: SparkSession, name: str, zone: str, schema: StructType) -> None:
-    """Register the JSON Lines in the date folders of `zone` as the table `name`."""
-    columns = schema.toDDL() if len(schema) > 1 else f"{_PLACEHOLDER} string, {schema.toDDL()}"
-    _register(spark, name, zone, columns, "json", _RAW_TABLE_OPTIONS, partitioned=True)
+def register_lines(spark: SparkSession, name: str, zone: str) -> None:
+    """Register the text files in the date folders of `zone` as the table `name`, with a row per line."""
+    columns = f"line_text string, {PARTITION_COLUMN} date"
+    _register(spark, name, zone, columns, "text", {"lineSep": "\n"}, partitioned=True)
+
+
+def register_view(spark: SparkSession, name: str, columns: Sequence[ViewColumn], source: str) -> None:
+    """Define `name` as `columns` from `source`. An earlier such view is replaced without ever going missing."""
+    if not is_own_view(spark, name):
+        unregister(spark, name)
+    declared = ", ".join(f"{quoted(column.name)} COMMENT {literal(column.comment)}" for column in columns)
+    selected = ", ".join(f"{column.expression} AS column_{place}" for place, column in enumerate(columns))
+    properties = f"TBLPROPERTIES ('{_DEFINITION}' = 'view')"
+    _define(spark, f"CREATE OR REPLACE VIEW {name} ({declared}) {properties} AS SELECT {selected} FROM {source}")
+
+
+def is_own_view(spark: SparkSession, name: str) -> bool:
+    return describe(spark, name).get("table_properties", {}).get(_DEFINITION) == "view"
 
 
 def unregister(spark: SparkSession, name: str) -> None:
-    """Forget the external table `name`, if there is one. Its files stay."""
-    if not (table := _describe(spark, name)):
+    """Forget the external table `name`, or the view that `register_view` made. No file is touched."""
+    if not (table := describe(spark, name)):
         return
-    if table["type"] != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table, and replacing it would delete its data.")
-    spark.sql(f"DROP TABLE {name}")
+    if table["type"] == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    elif is_own_view(spark, name):
+        spark.sql(f"DROP VIEW {name}")
+    else:
+        raise ValueError(f"{name} is not an external table, and replacing it would lose what it holds.")
+
+
+def describe(spark: SparkSession, name: str) -> dict:
+    """What the catalog knows about the table `name`: nothing if there is none."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
 
 
 def list_columns(spark: SparkSession, name: str) -> DataFrame:
     """A row for each column of the table `name`, if there is one. A nested type is named only by its kind."""
-    table = _describe(spark, name)
+    table = describe(spark, name)
     columns = [
         (column["name"], place, column["type"]["name"], column["name"] in table.get("partition_columns", []))
         for place, column in enumerate(table.get("columns", []), start=1)
-        if column["name"] != _PLACEHOLDER
     ]
     return small_frame(spark, columns, "column_name string, column_no int, data_type string, is_partition boolean")
 
 
-def scan_lines(spark: SparkSession, name: str) -> DataFrame:
-    """The lines in the registered partitions of the raw table `name`; none if there is no such table."""
-    if not (table := _describe(spark, name)):
-        return zones.read_partitions(spark, "", [])
-    partitions = [partition for (partition,) in spark.sql(f"SHOW PARTITIONS {name}").collect()]
-    return zones.read_partitions(spark, table["location"], partitions)
-
-
-def scan_listings(spark: SparkSession, name: str, fields: tuple[str, ...] = ALL_FIELDS) -> DataFrame:
-    """The table `name` as typed listings with at least `fields`, and with `price` resolved to a double.
-
-    A raw table has one type per column, so it cannot tell the id 7 from the id "7", and Spark's JSON
-    reader lets some broken lines through. Its lines are therefore parsed strictly, value by value.
-    """
-    table = _describe(spark, name)
-    if table.get("provider") == "json" and table.get("partition_columns") == [PARTITION_COLUMN]:
-        return listings_from_lines(scan_lines(spark, name), fields)
-    return listings_from_table(spark.table(name))
-
-
 def _register(
     spark: SparkSession,
     name: str,
@@ -116,33 +116,26 @@ def _register(
     """Create the table. One that is already defined just so is only refreshed, and so never goes missing."""
     statement = f"CREATE TABLE {name} ({columns}) USING {file_format} {_location(spark, folder)}"
     if options:
-        statement += f" OPTIONS ({', '.join(f'{key} {_literal(value)}' for key, value in options.items())})"
+        statement += f" OPTIONS ({', '.join(f'{key} {literal(value)}' for key, value in options.items())})"
     if partitioned:
         statement += f" PARTITIONED BY ({PARTITION_COLUMN})"
     digest = hashlib.sha256(statement.encode()).hexdigest()
 
-    if _describe(spark, name).get("table_properties", {}).get(_DEFINITION) == digest:
+    if describe(spark, name).get("table_properties", {}).get(_DEFINITION) == digest:
         spark.catalog.refreshTable(name)
     else:
         unregister(spark, name)
-        # Column names come from the data, where `${...}` must not be taken for a variable.
-        with temporary_settings(spark, {"spark.sql.variable.substitute": "false"}):
-            spark.sql(f"{statement} TBLPROPERTIES ('{_DEFINITION}' = '{digest}')")
+        _define(spark, f"{statement} TBLPROPERTIES ('{_DEFINITION}' = '{digest}')")
     if partitioned:
         spark.catalog.recoverPartitions(name)
 
 
-def _describe(spark: SparkSession, name: str) -> dict:
-    """What the catalog knows about the table `name`: nothing if there is none."""
-    if not spark.catalog.tableExists(name):
-        return {}
-    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+def _define(spark: SparkSession, statement: str) -> None:
+    # Column names come from the data, where `${...}` must not be taken for a variable.
+    with temporary_settings(spark, {"spark.sql.variable.substitute": "false"}):
+        spark.sql(statement)
 
 
 def _location(spark: SparkSession, folder: str) -> str:
     # The catalog would take a relative path as relative to the warehouse.
-    return f"LOCATION {_literal(files.absolute(spark, folder))}"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"LOCATION {literal(files.absolute(spark, folder))}"

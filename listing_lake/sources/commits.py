@@ -1,23 +1,20 @@
-"""Output that counts once, however often a failed job is run again. One writer per folder at a time."""
+"""Output that counts once, however often a failed job is run again. Each job runs once at a time on a lake."""
 
-import re
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote, unquote
+from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from listing_lake.lake import ERROR_ZONE, QUARANTINE, RAW_ZONE, RECEIPTS, Lake
 from listing_lake.sources import files
 
 Writer = Callable[[str], None]
 
-# Output may be partitioned by these columns: the folder that a file goes to, and a prefix for its name.
-DESTINATION = "destination"
-FILE_PREFIX = "file_prefix"
+_DONE = ".done"
+_OPEN = ".open"
 
-_MARKER = ".done"
-_PARALLEL_MOVES = 8
+# The folders below a lake's root that hold data files, or that are swapped whole.
+_DATA_FOLDERS = f"{{{RAW_ZONE}/*=*,{ERROR_ZONE}/*=*/*=*,{RECEIPTS}/*/*=*,{QUARANTINE}/*=*}}"
 
 
 class WriteOnce:
@@ -31,7 +28,7 @@ class WriteOnce:
     def finished(self) -> dict[str, str]:
         """The folder of each complete result, by name."""
         names = files.names(self._spark, self._folder)
-        attempts = [name.removesuffix(_MARKER) for name in names if name.endswith(_MARKER)]
+        attempts = [name.removesuffix(_DONE) for name in names if name.endswith(_DONE)]
         return {attempt.rpartition(".")[0]: f"{self._folder}/{attempt}" for attempt in attempts}
 
     def write(self, name: str, writer: Writer) -> str:
@@ -45,7 +42,7 @@ class WriteOnce:
         if earlier := self.finished().get(name):
             files.remove_own(self._spark, attempt)
             return earlier
-        files.touch(self._spark, attempt + _MARKER)
+        files.touch(self._spark, attempt + _DONE)
         self._own[name] = attempt
         return attempt
 
@@ -53,82 +50,92 @@ class WriteOnce:
         """Remove the results that this object wrote, except those named in `keep`."""
         for name in self._own.keys() - keep:
             attempt = self._own.pop(name)
-            files.remove_own(self._spark, attempt + _MARKER)
+            files.remove_own(self._spark, attempt + _DONE)
             files.remove_own(self._spark, attempt)
 
 
-class Outbox:
-    """Adds files to plain folders below `root` exactly once.
+class BatchLog:
+    """Makes the appends of a `job` to a lake's zones idempotent.
 
-    A batch is first written whole below `staging`, and its files are then moved into place. After a
-    crash, the same batch either starts afresh or moves what is left. Unlike Spark's file sink, this
-    fills several folders in one pass and leaves them open to batch jobs and to other engines.
-    `staging` must be on the same file system as `root`.
+    Spark's own writer commits the files where they belong, and the log only keeps a marker per batch. The
+    names of a batch's files begin with a tag. Only after a crash are they looked for, to be set aside below
+    the job's `withdrawn` folder before the batch is written again. Unlike those of Spark's streaming file
+    sink, the zones stay plain folders, open to batch jobs and to other engines.
     """
 
-    def __init__(self, spark: SparkSession, staging: str, root: str):
+    def __init__(self, spark: SparkSession, lake: Lake, job: str):
         self._spark = spark
-        self._staged = WriteOnce(spark, staging)
-        self._root = root.rstrip("/")
-
-    def send(self, batch: str, writer: Writer) -> None:
-        """Add what `writer` writes, unless `batch` was sent before. Earlier batches must not come again."""
-        self._staged.discard_own(keep={batch})
-        self._release(self._staged.write(batch, writer))
-
-    def finish_pending(self) -> None:
-        """Complete the batches that an earlier run had staged but not wholly moved."""
-        for staged in self._staged.finished().values():
-            self._release(staged)
-
-    def _release(self, staged: str) -> None:
-        def move(path: str) -> None:
-            destination = f"{self._root}/{destination_of(path)}"
-            # An object store moves by copying and deleting, so a crash can leave a file in both places.
-            if not files.exists(self._spark, destination):
-                files.move(self._spark, f"{staged}/{path}", destination)
-
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(move, files.data_files(self._spark, staged)))
+        self._lake = lake
+        self._job = job
+        self._markers = f"{lake.state(job)}/batches"
+        self._last_marker: str | None = None
+
+    def append(self, batch: str, writer: Writer) -> bool:
+        """Call `writer` with a tag, unless `batch` was completed before. Earlier batches must not come again."""
+        prefix = f"{self._job}-{batch}-"
+        if files.glob(self._spark, self._markers, f"{prefix}*{_DONE}"):
+            return False
+        self.withdraw_unfinished()
+        tag = prefix + uuid4().hex[:12]
+        files.touch(self._spark, f"{self._markers}/{tag}{_OPEN}")
+        writer(tag)
+        files.move(self._spark, f"{self._markers}/{tag}{_OPEN}", f"{self._markers}/{tag}{_DONE}")
+        if self._last_marker:
+            files.remove_own(self._spark, self._last_marker)
+        self._last_marker = f"{self._markers}/{tag}{_DONE}"
+        return True
+
+    def withdraw_unfinished(self) -> None:
+        kept = f"{self._lake.state(self._job)}/withdrawn"
+        for marker in files.glob(self._spark, self._markers, f"*{_OPEN}"):
+            for path in _files_of(self._spark, self._lake, marker):
+                files.move(self._spark, self._lake.path(path), f"{kept}/{path}")
+            files.move(self._spark, f"{self._markers}/{marker}", f"{kept}/{marker}")
 
 
 class FolderSwap:
-    """Replaces whole folders below `root`, and keeps the old ones below `staging`.
+    """Replaces whole date folders of a lake's zones, and keeps the old ones below `state/rewrites/replaced`.
 
-    Nothing changes until all new folders have been written. A swap that is cut off after that is
-    completed by `finish_pending`, or before the next swap.
+    Nothing changes until all new folders have been written. A swap that is cut off after that is completed
+    by `finish_pending`, or before the next swap, whichever job makes it.
     """
 
-    def __init__(self, spark: SparkSession, staging: str, root: str):
+    def __init__(self, spark: SparkSession, lake: Lake):
         self._spark = spark
-        self._staged = WriteOnce(spark, staging)
-        self._replaced = f"{staging}/replaced"
-        self._root = root.rstrip("/")
+        self._lake = lake
+        self._folder = lake.state("rewrites")
+        self._staged = WriteOnce(spark, self._folder)
+
+    def replace(self, writer: Callable[[Lake], None]) -> None:
+        """Swap in the folders that `writer` writes to an empty lake."""
+
+        def stage(root: str) -> None:
+            writer(Lake(root))
+            self._require_whole_batches(files.glob(self._spark, root, _DATA_FOLDERS))
 
-    def replace(self, writer: Writer) -> list[str]:
-        """Swap in the folders that `writer` writes, and return their paths below `root`."""
         self.finish_pending()
-        return self._swap_in(self._staged.write(uuid4().hex, writer))
+        self._swap_in(self._staged.write(uuid4().hex, stage))
+        self._staged.discard_own(keep=set())
 
     def finish_pending(self) -> None:
         for staged in self._staged.finished().values():
             self._swap_in(staged)
 
-    def _swap_in(self, staged: str) -> list[str]:
-        folders = {name: destination_of(name) for name in files.names(self._spark, staged) if "=" in name}
-        kept = f"{self._replaced}/{uuid4().hex}"
-        for name, folder in folders.items():
-            if files.exists(self._spark, f"{self._root}/{folder}"):
-                files.move(self._spark, f"{self._root}/{folder}", f"{kept}/{folder}")
-            files.move(self._spark, f"{staged}/{name}", f"{self._root}/{folder}")
-        return list(folders.values())
-
+    def _require_whole_batches(self, folders: Iterable[str]) -> None:
+        """Lines of an unfinished batch could not be withdrawn once they were rewritten, and would land twice."""
+        for marker in files.glob(self._spark, self._lake.root, f"state/*/batches/*{_OPEN}"):
+            touched = {path.rpartition("/")[0] for path in _files_of(self._spark, self._lake, marker)}
+            if busy := touched.intersection(folders):
+                raise RuntimeError(f"Files are still landing in {min(busy)}. Let {marker} finish first.")
 
-def staged_name(destination: str) -> str:
-    """The name under which Spark stages the folder `destination`."""
-    return f"{DESTINATION}={quote(destination, safe='')}"
+    def _swap_in(self, staged: str) -> None:
+        kept = f"{self._folder}/replaced/{uuid4().hex}"
+        for folder in files.glob(self._spark, staged, _DATA_FOLDERS):
+            if files.exists(self._spark, self._lake.path(folder)):
+                files.move(self._spark, self._lake.path(folder), f"{kept}/{folder}")
+            files.move(self._spark, f"{staged}/{folder}", self._lake.path(folder))
 
 
-def destination_of(staged_path: str) -> str:
-    """Where a staged file or folder belongs: `destination=a%2Fb/file_prefix=c/part` goes to `a/b/c-part`."""
-    return unquote(re.sub(f"/{FILE_PREFIX}=([^/]+)/", r"/\1-", staged_path).removeprefix(f"{DESTINATION}="))
+def _files_of(spark: SparkSession, lake: Lake, marker: str) -> list[str]:
+    tag = marker.rpartition("/")[2].removesuffix(_OPEN)
+    return files.glob(spark, lake.root, f"{_DATA_FOLDERS}/{tag}-*")

@@ -1,10 +1,12 @@
 """Folder operations through Hadoop, so that they work on every file system that Spark can read."""
 
+import re
 from collections.abc import Iterator
 from functools import cache
+from uuid import uuid4
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -12,7 +14,7 @@ from listing_lake.sources.literals import small_frame
 
 MEGABYTE = 1024 * 1024
 
-_TOO_FEW_SPLITS = range(MEGABYTE // 4, 32 * MEGABYTE)
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @cache
@@ -46,6 +48,18 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in _list(spark, folder)]
 
 
+def escaped(path: str) -> str:
+    """`path` as a pattern that matches only itself."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The relative paths below `folder` that match `pattern`."""
+    root = absolute(spark, folder).rstrip("/")
+    system, target = _resolve(spark, f"{escaped(root)}/{pattern}")
+    return [status.getPath().toString()[len(root) + 1 :] for status in system.globStatus(target) or []]
+
+
 def data_files(spark: SparkSession, folder: str) -> Iterator[str]:
     """The relative paths of the files at any depth below `folder` that Spark would read."""
     for status in _list(spark, folder):
@@ -98,25 +112,40 @@ def remove_own_at_exit(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(target)
 
 
-def read_folder(spark: SparkSession, folder: str, schema: str | StructType, file_format: str = "parquet") -> DataFrame:
+def append(spark: SparkSession, writer: DataFrameWriter, folder: str, name: str) -> None:
+    """Let `writer` add files whose names begin with `name` to `folder`.
+
+    The write gets a working folder of its own. It therefore neither disturbs a job that is writing there too,
+    nor commits what a crashed one has left behind.
+    """
+    attempt = uuid4().int % 2**31
+    options = {
+        "mapreduce.output.basename": name,
+        "mapreduce.job.application.attempt.id": attempt,
+        "mapreduce.fileoutputcommitter.cleanup.skipped": True,
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    writer.save(folder, mode="append", **options)
+    remove_own(spark, f"{folder}/_temporary/{attempt}")
+
+
+def read_folder(
+    spark: SparkSession, folder: str, schema: str | StructType, file_format: str = "parquet", **options
+) -> DataFrame:
     """The rows in `folder`, of which there are none if nothing has been written there yet."""
-    return spark.read.load(folder, file_format, schema) if exists(spark, folder) else small_frame(spark, [], schema)
+    if not exists(spark, folder):
+        return small_frame(spark, [], schema)
+    return spark.read.load(folder, file_format, schema, **options)
 
 
-def on_all_cores(rows: DataFrame, path: str, share: Column) -> DataFrame:
-    """Deal `rows` out by the integer `share` if `path`, their source, is one file of a few megabytes.
+def watch(spark: SparkSession, schema: str, file_format: str, archive: str | None = None) -> DataStreamReader:
+    """A reader of the files that arrive at any depth below a folder.
 
-    Spark would give such a file to one or two tasks, however costly its rows are to parse. A folder or
-    a larger file already has enough splits, and is not shuffled.
+    With `archive`, Spark moves each consumed file there and forgets it after a week, so neither listings nor
+    memory grow. Files must then be dated within a week of the newest. Without it, the files stay for other
+    readers, and all are remembered so that one of any age is taken.
     """
-    spark = rows.sparkSession
-    system, target = _resolve(spark, path)
-    status = system.getFileStatus(target)
-    if status.isFile() and status.getLen() in _TOO_FEW_SPLITS:
-        return rows.repartitionById(min(spark.sparkContext.defaultParallelism, 64), share)
-    return rows
-
-
-def watch(spark: SparkSession, schema: str, file_format: str) -> DataStreamReader:
-    """A reader of arriving files that, unlike Spark's default, does not skip those over a week old."""
-    return spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
+    if archive:
+        return reader.options(cleanSource="archive", sourceArchiveDir=archive, maxFileAge="7d")
+    return reader.option("maxFileAge", "36500d")

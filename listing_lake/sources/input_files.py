@@ -13,13 +13,11 @@ from listing_lake.sources import files
 
 UPLOAD_SCHEMA = "file_id bigint, file_name string, uploaded_at timestamp, json_text string"
 
-_LOOSE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def read_input_files(spark: SparkSession, folder: str, bundled: bool = False) -> DataFrame:
     """One row per upload in `folder`."""
     if bundled:
-        return files.on_all_cores(spark.read.schema(UPLOAD_SCHEMA).parquet(folder), folder, F.hash("file_id"))
+        return spark.read.schema(UPLOAD_SCHEMA).parquet(folder)
     return _from_loose(spark.read.format("binaryFile").load(folder, recursiveFileLookup=True))
 
 
@@ -27,7 +25,7 @@ def watch_input_files(spark: SparkSession, folder: str, bundled: bool = False) -
     """A stream with one row for each upload as it arrives in `folder`."""
     if bundled:
         return files.watch(spark, UPLOAD_SCHEMA, "parquet").load(folder)
-    return _from_loose(files.watch(spark, _LOOSE_SCHEMA, "binaryFile").load(folder, recursiveFileLookup=True))
+    return _from_loose(files.watch(spark, files.BINARY_FILE_SCHEMA, "binaryFile").load(folder))
 
 
 def _from_loose(loose: DataFrame) -> DataFrame:

@@ -1,22 +1,53 @@
-"""Writing the column `line_text` as text files of a chosen size, in one folder per value of a column."""
+"""Writing the column `line_text` as text files of bounded size, in one folder per value of some columns.
 
-import math
+Spark closes a file after a number of rows, not of bytes. So the lines of a file are first joined into one row.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.sources.files import MEGABYTE
+from listing_lake.operators.buffers import fill_buffers
+from listing_lake.sources import files
+
+FILE_BYTES = 64 * files.MEGABYTE
 
-FILE_BYTES = 64 * MEGABYTE
+_BYTE_ORDER_MARK = "\ufeff"
 
-# A task that is dealt more than this many times its share of lines starts another file.
+# A task that is dealt more than this many times its share of bytes starts another file.
 _OVERFILL = 1.25
 
 
-def write_lines(lines: DataFrame, target: str, by: list[str], lines_per_file: int = 0) -> None:
-    """Write without a shuffle: each task fills files of its own, closing one at `lines_per_file` if given."""
-    writer = lines.select(*by, "line_text").write.option("maxRecordsPerFile", lines_per_file)
-    writer.mode("append").partitionBy(by).text(target)
+def file_contents(
+    lines: DataFrame,
+    by: list[str],
+    file_bytes: int = FILE_BYTES,
+    apart: Sequence[Column | str] = (),
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """One row per file, with its folder's columns `by` and its `content`. Each task fills files of its own.
+
+    A file's lines agree in `apart` and come in `order`. It exceeds `file_bytes` only if it has a single line.
+    """
+
+    def as_file(buffer: pa.RecordBatch) -> pa.RecordBatch:
+        texts = buffer["line_text"]
+        content = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("\n", texts.type))
+        return buffer.select(by).slice(0, 1).append_column("content", content)
+
+    size, schema = F.octet_length("line_text") + 1, f"{lines.select(by).schema.toDDL()}, content string"
+    return fill_buffers(lines, [*by, *apart], order, size, file_bytes, as_file, schema)
+
+
+def write_contents(contents: DataFrame, target: str, by: list[str], name: str = "part") -> None:
+    """Add each row of `file_contents` to `target` as a file whose name begins with `name`."""
+    # Readers drop a byte order mark at the start of a file, so a line that begins with one needs another.
+    mark = F.when(F.col("content").startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), "content"))
+    writer = contents.select(*by, F.coalesce(mark, "content").alias("content")).write.format("text")
+    files.append(contents.sparkSession, writer.partitionBy(by).option("maxRecordsPerFile", 1), target, name)
 
 
 def write_packed_lines(lines: DataFrame, target: str, by: str, file_bytes: int = FILE_BYTES) -> None:
@@ -27,14 +58,13 @@ def write_packed_lines(lines: DataFrame, target: str, by: str, file_bytes: int =
     repeats exactly. `lines` is computed twice, and `by` must have few values, such as dates.
     """
     folder = F.col(by).cast("string")
-    sizes = lines.groupBy(folder).agg(F.ceil(F.sum(F.octet_length("line_text") + 1) / file_bytes), F.count("*"))
-    tasks_of, task_count, fair_share = [], 0, 0
-    for name, file_count, line_count in sizes.collect():
+    sizes = lines.groupBy(folder).agg(F.ceil(F.sum(F.octet_length("line_text") + 1) / file_bytes))
+    tasks_of, task_count = [], 0
+    for name, file_count in sizes.collect():
         tasks_of += [F.lit(name), F.struct(F.lit(task_count).alias("first"), F.lit(file_count).alias("count"))]
         task_count += file_count
-        fair_share = max(fair_share, line_count / file_count)
     if task_count:
         tasks = F.create_map(*tasks_of)[folder]
         task = tasks["first"] + F.pmod(F.hash(*lines.columns, F.spark_partition_id()), tasks["count"])
         dealt = lines.select(by, "line_text", task.alias("task")).repartitionById(task_count, "task")
-        write_lines(dealt, target, [by], lines_per_file=math.ceil(fair_share * _OVERFILL))
+        write_contents(file_contents(dealt, [by], int(file_bytes * _OVERFILL)), target, [by])

@@ -2,25 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampType
 
-from listing_lake.functions.clock import utc_date
 from listing_lake.lake import RAW_TABLE, Lake
 from listing_lake.operators.parsing import listings_from_table
 from listing_lake.sources import catalog, files
 from listing_lake.sources.input_files import UPLOAD_SCHEMA
-from listing_lake.sources.line_files import write_lines
+from listing_lake.sources.line_files import file_contents, write_contents
 from listing_lake.sources.scratch import scratch_folder
-from listing_lake.sources.stream import RECORD_SCHEMA, watch_stream
+from listing_lake.sources.stream import RECORD_SCHEMA
 
 SCHEMAS = {
     "listing_files": UPLOAD_SCHEMA,
     "stream_records": RECORD_SCHEMA,
+    "surge_records": "record_id bigint, partition_key string, arrived_at timestamp, data_b64 string",
     "transform_events": (
         "invocation_id string, invoked_at timestamp, records array<struct<record_id:string,data_b64:string>>"
     ),
     "error_records": "record_id string, error_folder string, failed_at timestamp, data_b64 string",
     "raw_lines": "object_name string, line_no bigint, processing_date date, line_text string",
+    "imported_lines": "object_id bigint, line_no bigint, processing_date date, line_text string",
     RAW_TABLE: (
         "laptop_id bigint, company string, product string, typename string, inches double, cpu string, "
         "ram string, drive string, opsys string, weight string, price_euros string, notes string, "
@@ -28,6 +28,8 @@ SCHEMAS = {
     ),
 }
 
+_BY_DATE = ["processing_date"]
+
 
 def table_path(snapshot: str, table: str) -> str:
     return f"{snapshot.rstrip('/')}/{table}.parquet"
@@ -37,28 +39,16 @@ def read_table(spark: SparkSession, snapshot: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(snapshot, table))
 
 
-def read_for_parsing(spark: SparkSession, snapshot: str, table: str) -> DataFrame:
-    """`read_table` for work that costs far more per row than reading does."""
-    return _on_all_cores(read_table(spark, snapshot, table), snapshot, table)
-
-
 def read_listings(spark: SparkSession, snapshot: str) -> DataFrame:
     """The cataloged listings, with `price` resolved to a double."""
     return listings_from_table(read_table(spark, snapshot, RAW_TABLE))
 
 
-def watch_records(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The undelivered records as a stream."""
+def watch_records(spark: SparkSession, snapshot: str, table: str = "stream_records") -> DataFrame:
+    """A table of undelivered records as a stream."""
     # A streaming path must be a folder or a pattern, and the table may be a single file.
-    records = watch_stream(spark, table_path(snapshot, "{stream_records}"))
-    return _on_all_cores(records, snapshot, "stream_records")
-
-
-def _on_all_cores(rows: DataFrame, snapshot: str, table: str) -> DataFrame:
-    """Every table has one date or time column. Sharing out by day keeps files few in date folders."""
-    (time,) = (field for field in rows.schema if field.dataType in (DateType(), TimestampType()))
-    day = F.col(time.name) if time.dataType == DateType() else utc_date(F.col(time.name))
-    return files.on_all_cores(rows, table_path(snapshot, table), F.unix_date(day))
+    records = files.watch(spark, SCHEMAS[table], "parquet").load(table_path(snapshot, f"{{{table}}}"))
+    return records.withColumn("record_id", F.col("record_id").cast("string"))
 
 
 def scratch_lake(spark: SparkSession, purpose: str, database: str | None = None) -> Lake:
@@ -75,5 +65,11 @@ def cataloged_lake(spark: SparkSession, snapshot: str, purpose: str) -> Lake:
 
 
 def restore_lines(lines: DataFrame, lake: Lake) -> None:
-    """Put lines of a snapshot back into the date folders of a raw zone."""
-    write_lines(lines, lake.raw_zone, ["processing_date"])
+    """Put lines of a snapshot back into the date folders of a raw zone, in as few files as come naturally."""
+    write_contents(file_contents(lines.select(*_BY_DATE, "line_text"), _BY_DATE), lake.raw_zone, _BY_DATE)
+
+
+def restore_files(lines: DataFrame, lake: Lake) -> None:
+    """Put lines of a snapshot back into the date folders of a raw zone, with one file for each `object_name`."""
+    by_file = lines.hint("rebalance", "object_name")
+    write_contents(file_contents(by_file, _BY_DATE, apart=["object_name"], order=["line_no"]), lake.raw_zone, _BY_DATE)

@@ -14,14 +14,20 @@ RECORD_SCHEMA = "record_id string, partition_key string, arrived_at timestamp, d
 PUBLISHED_SCHEMA = f"{RECORD_SCHEMA}, file_id bigint, element_no int"
 
 
-def watch_stream(spark: SparkSession, stream: str, batch_bytes: int | None = None) -> DataFrame:
-    """The records of `stream` as they arrive. `batch_bytes` spreads a backlog over several batches."""
-    reader = files.watch(spark, RECORD_SCHEMA, "parquet")
+def watch_stream(
+    spark: SparkSession, stream: str, batch_bytes: int | None = None, archive: str | None = None
+) -> DataFrame:
+    """The records of `stream` as they arrive.
+
+    `batch_bytes` spreads a backlog over several batches. The stream's only reader may have the files that it
+    has consumed moved to the folder `archive`.
+    """
+    reader = files.watch(spark, RECORD_SCHEMA, "parquet", archive)
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.load(stream)
 
 
 def read_stream(spark: SparkSession, stream: str) -> DataFrame:
-    """Everything that has been published to `stream` so far, as a batch."""
-    return files.read_folder(spark, stream, PUBLISHED_SCHEMA)
+    """Everything that has been published to `stream` so far, or moved to that archive, as a batch."""
+    return files.read_folder(spark, stream, PUBLISHED_SCHEMA, recursiveFileLookup=True)

@@ -1,6 +1,6 @@
 """The raw zone, the error zone and the receipts: which line goes where, and how to read them back."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.clock import utc_date
 from listing_lake.lake import ERROR_ZONE, RAW_ZONE, RECEIPTS, Lake
-from listing_lake.session import temporary_settings
 from listing_lake.sources import files
-from listing_lake.sources.commits import DESTINATION
 from listing_lake.sources.literals import small_frame
 
 ERROR_SCHEMA = (
@@ -19,6 +17,11 @@ ERROR_SCHEMA = (
     "error_type string, failed_date date"
 )
 
+# The columns of a routed line that tell its folder.
+FOLDER = ["zone", "error_type", "day"]
+
+_DATE_PREFIX = "processing_date="
+_LISTING_TASKS = 200
 _TEXT_SCHEMA = "line_text string, processing_date date"
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -39,40 +42,56 @@ class Receipts:
 
 
 def route(outcomes: DataFrame, receipts: Receipts | None = None) -> DataFrame:
-    """The lines to write for the processors' outcomes, each with its folder below the lake's root."""
+    """The lines to write for the processors' outcomes, each with the columns of its `FOLDER`."""
 
-    def line(folder: Sequence[Column], text: Column) -> Column:
-        destination = F.concat(*folder, utc_date(F.col("clock")).cast("string"))
-        return F.struct(destination.alias(DESTINATION), text.alias("line_text"))
+    def line(zone: str, text: Column, error_type: Column | None = None) -> Column:
+        kind = F.lit(error_type).cast("string").alias("error_type")
+        return F.struct(F.lit(zone).alias("zone"), kind, text.alias("line_text"))
 
     # Processors choose their own error types, and those must not lead out of the zone.
     error_type = F.regexp_replace("error_type", r"^\z|[^\w-]", "_")
     filing = F.struct("record_id", "result", "failed_in", F.col("clock").alias("failed_at"), "data_b64")
-    landed = line([F.lit(f"{RAW_ZONE}/processing_date=")], F.col("line_text"))
-    filed = line(
-        [F.lit(f"{ERROR_ZONE}/error_type="), error_type, F.lit("/failed_date=")],
-        F.to_json(filing, _JSON_OPTIONS),
-    )
-    lines = [F.when(F.col("error_type").isNull(), landed).otherwise(filed)]
+    filed = line(ERROR_ZONE, F.to_json(filing, _JSON_OPTIONS), error_type)
+    lines = [F.when(F.col("error_type").isNull(), line(RAW_ZONE, F.col("line_text"))).otherwise(filed)]
     if receipts:
-        receipt = F.to_json(F.struct(*receipts.columns), _JSON_OPTIONS)
-        lines.append(line([F.lit(f"{RECEIPTS}/{receipts.name}/clock_date=")], receipt))
-    return outcomes.select("record_id", "clock", F.inline(F.array(*lines)))
+        lines.append(line(f"{RECEIPTS}/{receipts.name}", F.to_json(F.struct(*receipts.columns), _JSON_OPTIONS)))
+    return outcomes.select("record_id", "clock", utc_date(F.col("clock")).alias("day"), F.inline(F.array(*lines)))
+
+
+def folder_names(receipts: Receipts | None = None) -> dict[str, dict[str, str]]:
+    """For each zone that `route` leads to, what it calls the columns that it is partitioned by."""
+    names = {RAW_ZONE: {"day": "processing_date"}, ERROR_ZONE: {"error_type": "error_type", "day": "failed_date"}}
+    return names | ({f"{RECEIPTS}/{receipts.name}": {"day": "clock_date"}} if receipts else {})
+
+
+def date_folder(zone: str, day: date) -> str:
+    return f"{zone}/{_DATE_PREFIX}{day}"
+
+
+def dates(spark: SparkSession, zone: str) -> list[date]:
+    """The dates for which a raw zone has a folder."""
+    folders = (name for name in files.names(spark, zone) if name.startswith(_DATE_PREFIX))
+    return sorted(date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in folders)
 
 
-def _has_dates(spark: SparkSession, zone: str) -> bool:
-    """Whether any date folder of the raw zone has a file."""
-    folders = (name for name in files.names(spark, zone) if name.startswith("processing_date="))
-    return any(files.has_data(spark, f"{zone}/{folder}") for folder in folders)
+def list_files(spark: SparkSession, zone: str, days: Iterable[date] | None = None) -> DataFrame:
+    """The files of a raw zone, or of only some of its `days`. None is opened, so a few tasks are enough."""
+    schema = f"{files.BINARY_FILE_SCHEMA}, processing_date date"
+    if not (folders := _folders(spark, zone, days)):
+        return small_frame(spark, [], schema).drop("content")
+    return spark.read.load(folders, "binaryFile", schema, basePath=zone).drop("content").coalesce(_LISTING_TASKS)
 
 
-def fingerprints(spark: SparkSession, zone: str) -> dict[date, int]:
-    """One hash per date of its files' names, sizes and times. No file is opened, so a few tasks are enough."""
-    if not _has_dates(spark, zone):
-        return {}
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionNum": "200"}):
-        dates = spark.read.format("binaryFile").load(zone).groupBy(F.col("processing_date").cast("date"))
-        return dict(dates.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect())
+def fingerprints(spark: SparkSession, zone: str, days: Iterable[date] | None = None) -> dict[date, int]:
+    """For each date of `list_files`, one hash of its files' names, sizes and times."""
+    by_date = list_files(spark, zone, days).groupBy("processing_date")
+    return dict(by_date.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect())
+
+
+def require_unchanged(spark: SparkSession, zone: str, days: Collection[date], before: Mapping[date, int]) -> None:
+    """Fail unless `days` still have the `fingerprints` of `before`, as they must if their folders are to be replaced."""
+    if fingerprints(spark, zone, days) != {day: before[day] for day in days if day in before}:
+        raise RuntimeError("Files are still landing under these dates, so they were left as they are.")
 
 
 def read_lines(spark: SparkSession, zone: str) -> DataFrame:
@@ -92,32 +111,47 @@ def read_numbered_lines(spark: SparkSession, zone: str) -> DataFrame:
     return placed.select("object_name", line_no, "processing_date", "line_text")
 
 
-def read_partitions(spark: SparkSession, zone: str, partitions: Sequence[str]) -> DataFrame:
-    """processing_date and line_text of the named date folders alone. No other folder is even listed."""
-    folders = [f"{zone}/{partition}" for partition in partitions]
-    present = [folder for folder in folders if files.has_data(spark, folder)]
-    return _lines_in(spark, zone, present).select("processing_date", "line_text")
+def read_dates(spark: SparkSession, zone: str, days: Iterable[date]) -> DataFrame:
+    """processing_date and line_text of these dates alone. No other date's folder is even listed."""
+    return _lines_in(spark, zone, _folders(spark, zone, days)).select("processing_date", "line_text")
+
+
+def read_files(spark: SparkSession, zone: str, paths: Iterable[str]) -> DataFrame:
+    """processing_date and line_text of some of the `list_files`."""
+    return _lines_in(spark, zone, list(map(files.escaped, paths))).select("processing_date", "line_text")
 
 
 def watch_lines(spark: SparkSession, zone: str) -> DataFrame:
     """A stream of line_text from the files of a raw zone as they land."""
-    return files.watch(spark, "line_text string", "text").load(zone, lineSep="\n", recursiveFileLookup=True)
+    return files.watch(spark, "line_text string", "text").load(zone, lineSep="\n")
 
 
 def read_errors(spark: SparkSession, lake: Lake) -> DataFrame:
-    return files.read_folder(spark, lake.error_zone, ERROR_SCHEMA, "json")
+    # A replay withdraws the filings of an unfinished one, possibly after they were listed here.
+    return files.read_folder(spark, lake.error_zone, ERROR_SCHEMA, "json", ignoreMissingFiles=True)
+
+
+def read_receipts(
+    spark: SparkSession, lake: Lake, name: str, schema: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """The receipts under `name`, or only those whose clock fell on one of `days`."""
+    receipts = files.read_folder(spark, lake.path(RECEIPTS, name), f"{schema}, clock_date date", "json")
+    return (receipts if days is None else receipts.where(F.col("clock_date").isin(*days))).drop("clock_date")
 
 
-def read_receipts(spark: SparkSession, lake: Lake, name: str, schema: str) -> DataFrame:
-    return files.read_folder(spark, lake.path(RECEIPTS, name), schema, "json").drop("clock_date")
+def _folders(spark: SparkSession, zone: str, days: Iterable[date] | None) -> list[str]:
+    """The folders of `days` or of all dates, or none if all are empty, since Spark then finds no partition column."""
+    present = set(dates(spark, zone))
+    folders = [date_folder(zone, day) for day in sorted(present if days is None else present.intersection(days))]
+    return folders if any(files.has_data(spark, folder) for folder in folders) else []
 
 
 def _whole_zone(spark: SparkSession, zone: str) -> DataFrame:
-    return _lines_in(spark, zone, [zone] if _has_dates(spark, zone) else [])
+    return _lines_in(spark, zone, _folders(spark, zone, None))
 
 
-def _lines_in(spark: SparkSession, zone: str, folders: list[str]) -> DataFrame:
-    if not folders:
+def _lines_in(spark: SparkSession, zone: str, paths: list[str]) -> DataFrame:
+    if not paths:
         return small_frame(spark, [], f"{_TEXT_SCHEMA}, object_name string, block bigint")
-    lines = spark.read.schema(_TEXT_SCHEMA).option("basePath", zone).text(folders, lineSep="\n")
+    lines = spark.read.schema(_TEXT_SCHEMA).option("basePath", zone).text(paths, lineSep="\n")
     return lines.selectExpr("*", "_metadata.file_name AS object_name", "_metadata.file_block_start AS block")

@@ -5,16 +5,24 @@ from contextlib import nullcontext
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.lake import Lake
-from listing_lake.operators.reuse import cached
 from listing_lake.plans.landing import Landing
-from listing_lake.session import is_local
-from listing_lake.sources.commits import Outbox
+from listing_lake.sources.commits import BatchLog
 from listing_lake.streaming.schedule import EVERY_MINUTE, Schedule, start_batches
 
+_JOB = "delivery"
+
+# The remembered ids outgrow the heap, so they are kept in RocksDB.
+_ID_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_delivery(
     records: DataFrame,
@@ -26,37 +34,24 @@ def start_delivery(
 ) -> StreamingQuery:
     """Deliver a stream of records to `lake`. Each one lands or is filed exactly once, also across restarts.
 
-    A record is read and parsed once for both zones, and by default nothing is shuffled.
+    A record is read, shuffled and parsed once for both zones.
 
     With `drop_redeliveries`, only the first record with each id is delivered. Copies may come at any
     later time, so there is no watermark and every id is remembered. The choice cannot be changed once
     the lake has saved progress.
     """
-    state = lake.state("delivery")
-    outbox = Outbox(records.sparkSession, f"{state}/staged", lake.root)
+    state, batches = lake.state(_JOB), BatchLog(records.sparkSession, lake, _JOB)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        # Landing looks at a batch twice, and a stateful one must be computed only once.
-        with cached(batch) if drop_redeliveries else nullcontext():
-            outbox.send(str(batch_id), lambda staging: landing.write(batch, staging))
+        is_new = batches.append(str(batch_id), lambda tag: landing.write(batch, lake, tag))
+        if drop_redeliveries and not is_new:
+            # The ids of a batch are saved only when it is computed.
+            batch.write.format("noop").mode("append").save()
 
     if not drop_redeliveries:
         return start_batches(records, deliver, state, schedule)
     first_copies = _without_nearby_copies(records).dropDuplicates(["record_id"])
-    return start_batches(first_copies, deliver, state, schedule, settings=_id_store(records.sparkSession))
-
-
-def _id_store(spark: SparkSession) -> dict[str, str]:
-    """Settings for the remembered ids: in RocksDB, since they outgrow the heap, and on one machine in few parts."""
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
+    return start_batches(first_copies, deliver, state, schedule, settings=_ID_STORE)
 
 
 def _without_nearby_copies(records: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.lake import Lake
 from listing_lake.plans.publish import publish_uploads
-from listing_lake.sources.commits import Outbox
+from listing_lake.sources import files
+from listing_lake.sources.commits import WriteOnce
 from listing_lake.sources.input_files import watch_input_files
 from listing_lake.streaming.schedule import EVERY_MINUTE, Schedule, start_batches
 
@@ -19,11 +20,22 @@ def start_publisher(
     bundled: bool = False,
     clock: Column | None = None,
 ) -> StreamingQuery:
-    """Watch `input_folder` and publish each new file to the lake's stream once, also across restarts."""
+    """Watch `input_folder` and publish each new file to the lake's stream once, also across restarts.
+
+    A batch is written aside and joins the stream as one folder, so no consumer ever sees a record that is
+    published again. What is rejected joins the lake's `rejected_uploads` in the same way.
+    """
     state = lake.state("publisher")
-    outbox = Outbox(spark, f"{state}/staged", lake.stream)
+    batches = WriteOnce(spark, f"{state}/staged")
 
     def publish(uploads: DataFrame, batch_id: int) -> None:
-        outbox.send(str(batch_id), lambda staging: publish_uploads(uploads, staging, clock))
+        def write(folder: str) -> None:
+            publish_uploads(uploads, f"{folder}/sent", clock, rejects=f"{folder}/rejected")
+
+        batches.discard_own(keep={str(batch_id)})
+        staged = batches.write(str(batch_id), write)
+        for part, target in {"sent": lake.stream, "rejected": lake.rejected_uploads}.items():
+            if files.exists(spark, f"{staged}/{part}"):
+                files.move(spark, f"{staged}/{part}", f"{target}/batch-{staged.rpartition('/')[2]}")
 
     return start_batches(watch_input_files(spark, input_folder, bundled), publish, state, schedule)

@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,7 +53,7 @@ def snapshot(request, snapshots):
 def default_settings(spark):
     """Undo what a test's jobs have set, so that no test depends on an earlier one."""
     yield
-    spark.conf.unset("spark.sql.caseSensitive")
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
     spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
 
 

@@ -41,6 +41,14 @@ OBJECTS = [
     '{"laptop_ID":1,"laptop_ID":null,"Company":"a","Company":null,"Price_euros":1,"Price_euros":null}',
 ]
 
+MISCASED = [
+    '{"company":"a","COMPANY":5,"Company":null,"Laptop_ID":1,"laptop_ID":"1","_company":"b","company_2":"c"}',
+    '{"opsys":"a","OpSys":"b","OPSYS":null,"price_euros":" 5 ","Price_euros":"n/a","PRICE_EUROS":[5]}',
+    '{"\\u0063ompany":"a","company":1,"opſys":"x","laptop_id":1.0,"PROCESSING_DATE":1,"Processed_at":2,"seal":3}',
+    '{"Company":"first","Company":"last","laptop_ID":1,"laptop_ID":null,"extra":{"tags":1,"Tags":[{"a":1},{"A":1}]}}',
+    '{"company":"a"} x',
+]
+
 NOT_OBJECTS = ['[{"a":1}]', "[]", "3", "null", "true", "NaN", '"{\\"a\\":1}"']
 
 NOT_JSON = [

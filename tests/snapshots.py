@@ -84,7 +84,11 @@ def odd_tables() -> dict[str, list]:
     elements = [{"record_id": None, "data_b64": it} for it in data] + [None] * 9
     lines = [text.replace("\n", " ") for text in texts + texts[:5]]
     arrays = [f"[{text}]" for text in _TEXTS] + [json.dumps([listing(), None, listing()]) for _ in range(20)]
+    imported = [text.replace("\n", " ") for text in payloads.MISCASED + texts]
+    imported += [json.dumps(listing() | {name.lower(): it for name, it in listing().items()}) for _ in range(40)]
     return {
+        "imported_lines": [(number % 4, number, date(2024, 2, 1 + number % 2), it) for number, it in enumerate(imported)],
+        "surge_records": [(int(record_id), *rest) for record_id, *rest in records],
         "laptops_json": history,
         "stream_records": records + rng.sample(records, 30),
         "transform_events": [(str(size), instant(), rng.sample(elements, size)) for size in range(0, 40, 3)],

@@ -42,7 +42,7 @@ def test_a_rerun_replaces_its_own_dates_in_both_zones_and_no_others(backlog, lak
     assert backfill(backlog, lake, DAYS[1], DAYS[1]) == [DAYS[1]]
     assert (landed(lake), filed(lake)) == ([1, 2, 3], [("invalid_json", "4"), ("invalid_json", "5")])
     assert zone_files(lake, without="2024-02-02") == others
-    assert len(data_files(f"{lake.state('backfill')}/replaced")) == 3
+    assert len(data_files(f"{lake.state('rewrites')}/replaced")) == 3
 
 
 def test_a_backfill_that_is_cut_off_is_mended_by_running_it_again(backlog, lake, monkeypatch):
@@ -65,7 +65,7 @@ def test_replays_land_a_record_once_it_passes_and_never_twice(spark, backlog, la
     replay(read_errors(spark, lake), lake, strict, clock)
     assert (landed(lake), len(filed(lake))) == ([1, 2], 6)
 
-    crash_at(monkeypatch, files, "move", call=2)
+    crash_at(monkeypatch, files, "append", call=3)
     with pytest.raises(OSError):
         replay(read_errors(spark, lake), lake, clock=clock)
     for _ in range(2):

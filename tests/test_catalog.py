@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from listing_lake.operators.discovery import nested_paths, table_fields, type_drift
+from listing_lake.operators.discovery import miscased_fields, nested_paths, type_drift
 from listing_lake.plans.crawl import crawl_folders, crawl_raw_zone
 from listing_lake.plans.sql import opsys_between, run_sql
 from listing_lake.sources import catalog, zones
+from listing_lake.sources.raw_table import raw_columns, scan_listings
 from tests import payloads, plain
 from tests.frames import assert_same_rows, data_files, frame, rows
 from tests.lakes import crash_at, land
@@ -18,13 +19,18 @@ from tests.lakes import crash_at, land
 
 @pytest.fixture(scope="module")
 def awkward_lines():
-    return payloads.OBJECTS + payloads.NOT_OBJECTS + payloads.NOT_JSON + payloads.random_texts(3000, seed=5)
+    odd = payloads.OBJECTS + payloads.MISCASED + payloads.NOT_OBJECTS + payloads.NOT_JSON
+    return odd + payloads.random_texts(3000, seed=5)
 
 
 def lines_of(spark, texts):
     return frame(spark, [(date(2024, 2, 1), text) for text in texts], "processing_date date, line_text string")
 
 
+def discovered(spark, table):
+    return spark.table(table).select([catalog.quoted(column.column_name) for column in raw_columns(spark, table)])
+
+
 def objects_in(texts):
     return [found for text in texts if (found := plain.parsed(text, dict)) is not None]
 
@@ -32,17 +38,17 @@ def objects_in(texts):
 def test_a_second_crawl_adds_dates_and_columns_and_widens_types(spark, lake):
     land(lake, "2024-01-31", [{"id": 1, "price": 5, "later": None, "mix": 1, "o": {"a": 1}}, "", '{"id": 9, "cut'])
     table = crawl_raw_zone(spark, lake).table
-    assert spark.table(table).schema.simpleString() == (
+    assert discovered(spark, table).schema.simpleString() == (
         "struct<id:bigint,later:string,mix:bigint,o:struct<a:bigint>,price:bigint,processing_date:date>"
     )
 
     land(lake, "2024-02-01", [{"id": 2, "price": 7.0, "later": 3, "mix": "x", "o": {"b": [True]}, "Año `x`": 1}])
-    assert spark.table(table).count() == catalog.scan_listings(spark, table).count() == 1
+    assert spark.table(table).count() == scan_listings(spark, table).count() == 1
     before = data_files(lake.raw_zone)
     for _ in range(2):
         assert crawl_raw_zone(spark, lake).dates == [date(2024, 1, 31), date(2024, 2, 1)]
-        assert spark.table(table).columns == ["Año `x`", "id", "later", "mix", "o", "price", "processing_date"]
-        assert rows(spark.table(table).orderBy("id")) == [
+        assert discovered(spark, table).columns == ["Año `x`", "id", "later", "mix", "o", "price", "processing_date"]
+        assert rows(discovered(spark, table).orderBy("id")) == [
             (None, 1, None, "1", {"a": 1, "b": None}, 5.0, date(2024, 1, 31)),
             (1, 2, 3, "x", {"a": None, "b": [True]}, 7.0, date(2024, 2, 1)),
         ]
@@ -56,11 +62,11 @@ def test_a_crawl_reads_only_the_dates_whose_files_changed(spark, lake, monkeypat
     replaced.write_text('{"a": 2.5}\n')
     land(lake, "2024-02-03", [{"b": 1}])
 
-    read, read_partitions = [], zones.read_partitions
-    monkeypatch.setattr(zones, "read_partitions", lambda *args: read.extend(args[2]) or read_partitions(*args))
+    read, read_dates = [], zones.read_dates
+    monkeypatch.setattr(zones, "read_dates", lambda *args: read.extend(args[2]) or read_dates(*args))
     for _ in range(2):
         assert crawl_raw_zone(spark, lake).fields.simpleString() == "struct<a:double,b:bigint>"
-        assert sorted(read) == ["processing_date=2024-02-02", "processing_date=2024-02-03"]
+        assert sorted(read) == [date(2024, 2, 2), date(2024, 2, 3)]
 
 
 def test_a_table_stays_in_place_when_only_its_files_have_changed(spark, lake, monkeypatch):
@@ -85,15 +91,16 @@ def test_a_zone_without_objects_gives_no_table_and_no_error(spark, lake):
 def test_a_zone_of_empty_objects_is_a_table_with_only_its_partition_column(spark, lake):
     land(lake, "2024-02-01", [{}, {"processing_date": 1}])
     table = crawl_raw_zone(spark, lake).table
-    assert rows(catalog.list_columns(spark, table).select("column_name")) == [("processing_date",)]
+    assert raw_columns(spark, table) == [("processing_date", "processing_date", "date", True)]
+    assert rows(opsys_between(spark, lake.database, *[date(2024, 2, 1)] * 2)) == [(None, 0, None, None, None)]
     assert spark.table(table).count() == 2
 
 
 def test_names_that_differ_in_case_are_columns_of_their_own(spark, lake):
     land(lake, "2024-02-01", [{"Company": "A", "processing_date": "hidden", "_corrupt_record": 1}, {"company": "b"}])
-    crawl_raw_zone(spark, lake)
+    assert ("company", "company_2", "string", False) in raw_columns(spark, crawl_raw_zone(spark, lake).table)
     assert_same_rows(
-        run_sql(spark, lake.database, "SELECT Company, company, _corrupt_record, processing_date FROM laptops_json"),
+        run_sql(spark, lake.database, "SELECT company, company_2, _corrupt_record, processing_date FROM laptops_json"),
         [("A", None, 1, date(2024, 2, 1)), (None, "b", None, date(2024, 2, 1))],
     )
 
@@ -119,9 +126,11 @@ def test_any_field_name_can_be_registered(spark, lake):
 def test_the_raw_table_is_scanned_strictly(spark, lake, awkward_lines):
     texts = [text.replace("\n", " ") for text in awkward_lines]
     land(lake, "2024-02-01", texts)
-    listings = catalog.scan_listings(spark, crawl_raw_zone(spark, lake).table)
-    expected = map(plain.report_fields, objects_in(texts))
+    listings = scan_listings(spark, crawl_raw_zone(spark, lake).table)
+    expected = list(map(plain.report_fields, objects_in(texts)))
     assert_same_rows(listings.select("laptop_id", "company", "opsys", "price"), expected)
+    statement = "SELECT laptop_id, company, opsys, parse_price(price_euros) FROM laptops_json"
+    assert_same_rows(run_sql(spark.newSession(), lake.database, statement), expected)
 
 
 def test_a_date_range_reads_no_other_folder(spark, lake):
@@ -155,19 +164,45 @@ def test_a_managed_table_is_never_replaced(spark, lake):
     assert spark.table(name).count() == 3
 
 
-def test_types_merge_the_same_in_any_order(spark):
-    types = [
-        "OBJECT<a: VOID, b: ARRAY<VOID>>",
-        "OBJECT<a: BIGINT, c: OBJECT<>>",
-        "OBJECT<a: DECIMAL(20,0), c: BOOLEAN>",
-    ]
-    for order in (types, types[::-1]):
-        assert table_fields(order).simpleString() == "struct<a:double,b:array<string>,c:string>"
+@pytest.mark.parametrize("step", [1, -1])
+def test_types_merge_the_same_in_any_order(spark, lake, step):
+    for day, listing in enumerate([{"a": None, "b": []}, {"a": 1, "c": {}}, {"a": 2**64, "c": True}][::step], start=1):
+        land(lake, f"2024-02-0{day}", [listing])
+    assert crawl_raw_zone(spark, lake).fields.simpleString() == "struct<a:double,b:array<string>,c:string>"
+
+
+def test_values_beyond_the_deepest_declared_level_keep_their_types(spark, lake, caplog):
+    land(lake, "2024-02-01", ['{"b": 1, "a": ' + "[" * 500 + "7" + "]" * 500 + "}"])
+    fields = crawl_raw_zone(spark, lake).fields
+    assert fields.simpleString() == "struct<a:" + "array<" * 32 + "variant" + ">" * 32 + ",b:bigint>"
+    innermost = f"variant_get(a{'[0]' * 32}, '${'[0]' * 468}')"
+    found = run_sql(spark, lake.database, f"SELECT int({innermost}), schema_of_variant({innermost}) FROM laptops_json")
+    assert rows(found) == [(7, "BIGINT")] and "further in: a" in caplog.text
 
 
-def test_containers_beyond_the_deepest_table_level_are_text(spark):
-    fields = table_fields(["OBJECT<a: " + "ARRAY<" * 500 + "BIGINT" + ">" * 500 + ", b: BIGINT>"])
-    assert fields.simpleString() == "struct<a:" + "array<" * 31 + "string" + ">" * 31 + ",b:bigint>"
+def test_names_that_are_data_become_a_map_and_lose_no_value(spark, lake):
+    land(lake, "2024-02-01", [{"id": n, "stock": {f"shop {n}": n}, "size": {"cm": 1}} for n in range(100_000)])
+    fields = crawl_raw_zone(spark, lake).fields
+    assert fields.simpleString() == "struct<id:bigint,size:struct<cm:bigint>,stock:map<string,variant>>"
+    found = run_sql(spark, lake.database, "SELECT count_if(bigint(stock['shop ' || id]) = id) FROM laptops_json")
+    assert rows(found) == [(100_000,)]
+
+
+def test_miscased_fields_are_lost_only_where_they_fit_and_the_right_one_does_not(spark):
+    assert_same_rows(
+        miscased_fields(lines_of(spark, payloads.MISCASED)),
+        [
+            ("Company", "company", 2, 1),
+            ("Company", "COMPANY", 1, 0),
+            ("laptop_ID", "Laptop_ID", 1, 1),
+            ("laptop_ID", "laptop_id", 1, 0),
+            ("OpSys", "opsys", 1, 0),
+            ("OpSys", "OPSYS", 1, 0),
+            ("Price_euros", "price_euros", 1, 1),
+            ("Price_euros", "PRICE_EUROS", 1, 0),
+            ("*", "*", 3, 2),
+        ],
+    )
 
 
 def test_field_kinds_are_counted_like_plain_python_counts_them(spark, awkward_lines):

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from listing_lake.operators import price_profiles, reports, sketches
+from listing_lake.operators.calls import buffered_transform
 from listing_lake.operators.history import price_periods
 from listing_lake.operators.parsing import listings_from_lines, listings_from_records
 from listing_lake.operators.processors import REQUIRE_PRICE, TRANSFORM, processed
 from listing_lake.operators.publishing import scan_uploads
 from listing_lake.operators.transform import answer_calls, transform_records
+from listing_lake.plans.landing import Landing
 from listing_lake.queries.prices import PRICE_OUTLIERS_SQL
 from listing_lake.queries.questions import last_week_by_opsys, listings_against_reports
 from listing_lake.session import temporary_settings
@@ -61,6 +63,14 @@ def test_a_chain_of_processors_fills_both_zones_from_one_scan(spark, folder, pla
     assert plan.count("FileScan") == 1 and not re.search("Exchange|Python|InMemoryRelation", plan)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_calls_and_files_share_one_shuffle_at_any_size(spark, data_dir, plan_of, scale):
+    landing = Landing([buffered_transform()], F.col("arrived_at"), buffer_seconds=60)
+    with landing.process(read_table(spark, str(data_dir / scale), "stream_records")) as outcomes:
+        plan = plan_of(landing.files(outcomes))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+
+
 def test_a_filter_repeats_no_parse_and_still_reaches_the_scan(spark, folder, plan_of):
     listings = listings_from_lines(read_table(spark, folder, "raw_lines"))
     plan = plan_of(listings.where((F.col("price") > 5) & (F.col("processing_date") == "2024-02-01")))

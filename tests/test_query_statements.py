@@ -19,6 +19,12 @@ def stated_queries():
                 yield pytest.param(query, statement, id=name)
 
 
+@pytest.fixture(scope="module")
+def snapshots(snapshots, data_dir):
+    """The usual snapshots and, if the data folder has one, its copy with extra nulls and repeats."""
+    return snapshots | {"perturbed": str(folder) for folder in data_dir.glob("odd")}
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, snapshots):
     """Each selected query's future results by snapshot. They run side by side, each in a session of its own."""

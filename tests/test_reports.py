@@ -1,11 +1,15 @@
 import json
+import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from listing_lake.plans.reports import BRAND_REPORT, OPSYS_REPORT, REPORTS, refresh_report, run_report
+from listing_lake.operators.reports import run_changes
+from listing_lake.plans.crawl import crawl_folders
+from listing_lake.plans.reports import BRAND_REPORT, OPSYS_REPORT, REPORTS, RUN_OF_ROW, refresh_report, run_report
 from listing_lake.plans.sql import both_reports, listings_against_reports, opsys_share, priciest_brands
 from listing_lake.plans.whole_lake import run_lake
 from listing_lake.queries.reports import brand_report, opsys_report
@@ -83,6 +87,24 @@ def test_a_second_run_keeps_the_first_and_questions_go_to_the_newest(spark, lake
     assert listings_against_reports(spark, lake.database).count() == 14
 
 
+def test_runs_are_ordered_by_date_and_number_even_after_a_copy(spark, lake):
+    days = [date(2024, 1, day) for day in (1, 2, 3, 4)]
+    register(spark, lake, [(1, 5, day) for day in days], "laptop_id bigint, price_euros int, processing_date date")
+    december = date(2023, 12, 1)
+    for run_date, before in [(RUN_DATE, days[3]), (RUN_DATE, days[2]), (december, days[1])]:
+        refresh_report(spark, lake, BRAND_REPORT, run_date=run_date, before=before)
+    copy = lake.path("copy", BRAND_REPORT.table)
+    shutil.copytree(lake.processed(BRAND_REPORT.table), copy, copy_function=shutil.copyfile)
+    crawl_folders(spark, lake.database, [copy])
+
+    assert rows(priciest_brands(spark, lake.database, min_listings=1).select("total_modelos")) == [(2,)]
+    runs = spark.table(f"{lake.database}.{BRAND_REPORT.table}").withColumn("run", F.expr(RUN_OF_ROW))
+    assert_same_rows(
+        run_changes(runs).select("fecha_analisis", "previous_run", "added_modelos"),
+        [(december, None, 1), (RUN_DATE, december, 2), (RUN_DATE, RUN_DATE, -1)],
+    )
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.table)
 def test_an_empty_table_gives_a_warning_and_no_output(spark, lake, report, caplog):
     register(spark, lake, [], "laptop_id bigint, company string, opsys string, price_euros string")
