@@ -114,7 +114,7 @@ def span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     )
 
 
-def packing_report(documents: DataFrame) -> DataFrame:
-    """The packed pieces of `documents`, with the checksum `ids_crc32` in place of their ids."""
-    pieces = packing.cut_pieces(documents)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def packing_report(documents: DataFrame, with_ids: bool = False) -> DataFrame:
+    """The packed pieces of `documents` with the checksum `ids_crc32` and, if asked for, the `ids` themselves."""
+    pieces = packing.cut_pieces(documents).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_pieces(pieces if with_ids else pieces.drop("ids"))
