@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
-    return packing_report(docs)
+    """Give each piece of each document its token ids and its place. `packing.assemble` joins them into sequences."""
+    return packing_report(docs, with_ids=True)
 
 
 STAGES = [
