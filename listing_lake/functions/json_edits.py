@@ -73,12 +73,13 @@ def set_field(text: Column, document: Column, name: str, value_json: Column) ->
     """The JSON object `text`, whose variant is `document`, on one line and with the field `name` set.
 
     The field is spliced in before the closing brace, so the rest of the text stays as it was sent.
-    Only an object that already has the field is taken apart and written again without it.
+    Only an object that already has the field is taken apart and written again without it. An outsized one
+    cannot be, and has the name twice, of which the last counts.
     """
     others = F.map_filter(members(let(_protect(text), parse_value)), lambda key, _: key != name)
     # JSON has no raw line breaks or tabs inside strings, so these can only be white space.
     one_line = F.trim(F.regexp_replace(text, r"[\r\n\t]", ""))
-    without_field = F.when(has_field(document, name), _restore(F.to_json(others))).otherwise(one_line)
+    without_field = F.coalesce(F.when(has_field(document, name), _restore(F.to_json(others))), one_line)
 
     def append(closed: Column) -> Column:
         only_member = F.concat(F.lit(f"{{{json.dumps(name)}:"), value_json, F.lit("}"))

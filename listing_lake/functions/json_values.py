@@ -3,6 +3,10 @@
 Text is JSON if it is exactly one value with nothing but white space around it. Bare `NaN`, `Infinity`
 and `-Infinity` are numbers. Of a repeated name the last counts, provided that the session has been
 through `session.allow_repeated_names`.
+
+Spark's parser refuses a name of over 50,000 characters, and its variant functions can overflow the stack some
+hundreds of levels down. An *outsized* object, with such a name or 200 levels, is still an object. It is read
+through a stand-in that differs only in those parts.
 """
 
 import json
@@ -18,26 +22,71 @@ PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"
 MISSPELT_INFINITY = r"-INF|\+I"
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
+# Skipping a value takes no recursion, so a check that skips them all can allow any depth.
+CHECK_OPTIONS = PARSER_OPTIONS | {"maxNestingDepth": str(2**31 - 1)}
+UNUSED_NAME = "_listing_lake_seal"
+
+# A stand-in keeps so many levels, and the start of a name that may be too long. No shorter text needs one.
+STAND_IN_LEVELS = 199
+OBJECT_OPTIONS = PARSER_OPTIONS | {"maxNestingDepth": str(STAND_IN_LEVELS + 1)}
+OUTSIZED_BYTES = 2 * STAND_IN_LEVELS
+_NAME_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+LONG_NAME = rf'("{_NAME_CHARACTER}{{200}}+){_NAME_CHARACTER}{{12000,}}+(")(?=\s*+:)|({STRING_LITERAL})'
+BRACKET_OR_RUN = rf'[\[\]{{}}]|(?:{STRING_LITERAL}|[^"\[\]{{}}]++)++'
+
 # How the names of a variant's types begin: STRING, VOID, BOOLEAN, OBJECT<...> and ARRAY<...>.
 _KIND_BY_TYPE_PREFIX = {"STR": "string", "VOI": "null", "BOO": "boolean", "OBJ": "object", "ARR": "array"}
 
 
-def parse_value(text: Column) -> Column:
+def parse_value(text: Column, options: dict[str, str] = PARSER_OPTIONS) -> Column:
     """The variant in `text`, or null if it is not JSON."""
-    return _parse_whole(text, "variant", lambda seal: F.try_variant_get(seal, "$[0]", "bigint"))
+    return _parse_whole(text, "variant", lambda seal: F.try_variant_get(seal, "$[0]", "bigint"), options)
 
 
 def parse_object(text: Column) -> Column:
-    """The variant in `text`, or null if it is not one JSON object."""
-    return let(parse_value(text), lambda value: F.when(is_object(value), value))
+    """The variant in `text` or in its stand-in, or null if it is not one JSON object."""
+    wrapped = F.concat(F.lit("["), _stand_in(text), F.lit("]"))
+    outsized = F.get(F.from_json(wrapped, "array<variant>", PARSER_OPTIONS), 0)
+    ordinary = parse_value(text, OBJECT_OPTIONS)
+    return let(ordinary, lambda value: F.when(is_object(value), value).when(value.isNull(), outsized))
+
+
+def may_be_outsized(text: Column) -> Column:
+    """True for every outsized object, and for no other object."""
+    return (F.octet_length(text) >= OUTSIZED_BYTES) & parse_value(text, OBJECT_OPTIONS).isNull()
+
+
+def _stand_in(text: Column) -> Column:
+    """`text` with its longest names cut and its deepest containers emptied, if it is an object that may be outsized."""
+
+    def state(depth: Column, kept: Column) -> Column:
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    def take(before: Column, part: Column) -> Column:
+        depth = before["depth"] + F.when(part.isin("[", "{"), 1).when(part.isin("]", "}"), -1).otherwise(0)
+        is_kept = F.least(depth, before["depth"]) < STAND_IN_LEVELS
+        return state(depth, F.when(is_kept, F.concat(before["kept"], part)).otherwise(before["kept"]))
+
+    def flatten(short: Column) -> Column:
+        seal = F.xxhash64(short)
+        sealed = F.concat(F.lit("["), short, F.lit(f',{{"{UNUSED_NAME}":'), seal.cast("string"), F.lit("}]"))
+        is_sound = let(
+            F.from_json(sealed, f"array<struct<{UNUSED_NAME}: bigint>>", CHECK_OPTIONS),
+            lambda pair: F.get(pair, 0).isNotNull() & (F.get(pair, 1)[UNUSED_NAME] == seal),
+        )
+        parts = F.regexp_extract_all(short, F.lit(BRACKET_OR_RUN), 0)
+        return F.when(is_sound, F.aggregate(parts, state(F.lit(0), F.lit("")), take)["kept"])
+
+    is_candidate = (F.octet_length(text) >= OUTSIZED_BYTES) & ~_misspells_infinity(text)
+    return F.when(is_candidate, let(F.regexp_replace(text, LONG_NAME, "$1$2$3"), flatten))
 
 
 def parse_array(text: Column, element_type: str) -> Column:
     """The elements in `text`, each as a `variant` or a `string`, or null if it is not one JSON array."""
-    return _parse_whole(text, f"array<{element_type}>", lambda seal: F.get(seal, 0).try_cast("bigint"))
+    return _parse_whole(text, f"array<{element_type}>", lambda seal: F.get(seal, 0).try_cast("bigint"), PARSER_OPTIONS)
 
 
-def _parse_whole(text: Column, data_type: str, read_seal: Callable[[Column], Column]) -> Column:
+def _parse_whole(text: Column, data_type: str, read_seal: Callable[[Column], Column], options: dict) -> Column:
     """Parse `text` as `data_type` and insist that nothing follows the value.
 
     Spark's parser stops after the first value and ignores the rest. So it is given `[text,[seal]]`:
@@ -46,7 +95,7 @@ def _parse_whole(text: Column, data_type: str, read_seal: Callable[[Column], Col
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(",["), seal.cast("string"), F.lit("]]"))
-    pair = F.when(~_misspells_infinity(text), F.from_json(sealed, f"array<{data_type}>", PARSER_OPTIONS))
+    pair = F.when(~_misspells_infinity(text), F.from_json(sealed, f"array<{data_type}>", options))
     return let(pair, lambda parsed: F.when(read_seal(F.get(parsed, 1)) == seal, F.get(parsed, 0)))
 
 

@@ -33,6 +33,7 @@ def predict_opsys(training: DataFrame, listings: DataFrame) -> DataFrame:
     commonest, total = systems.agg(_best(F.col("system_rows")), F.sum("system_rows")).first()
 
     market_shares = counts.groupBy("trait").agg((F.sum("together") / total).alias("market_share"))
+    # Decimals add up to the same in any order, so that equal offers get equal predictions in every run.
     support = F.log1p(F.col("together") / (_SMOOTHING * F.col("market_share"))).cast("decimal(18,9)")
     model = counts.join(market_shares, "trait").join(systems, "known_opsys").withColumn("support", support)
 
@@ -41,8 +42,9 @@ def predict_opsys(training: DataFrame, listings: DataFrame) -> DataFrame:
     known = offers.join(market_shares, "trait", "semi").groupBy("offer_key").agg(F.collect_list("trait").alias("known"))
     known = known.select("offer_key", F.size("known").alias("traits"), F.explode("known").alias("trait"))
     candidates = known.join(lookup_table(model, "system-model"), "trait")
-    evidence = candidates.groupBy("offer_key", "traits", "known_opsys", "system_rows").agg(F.sum("support").alias("sum"))
-    score = F.log("system_rows") + F.col("sum") - F.col("traits") * F.log(F.col("system_rows") + _SMOOTHING)
+    by_system = candidates.groupBy("offer_key", "traits", "known_opsys", "system_rows")
+    evidence = by_system.agg(F.sum("support").alias("support"))
+    score = F.log("system_rows") + F.col("support") - F.col("traits") * F.log(F.col("system_rows") + _SMOOTHING)
     chosen = lookup_table(evidence.groupBy("offer_key").agg(_best(score).alias("best_opsys")), "likely-systems")
 
     predicted = F.coalesce("best_opsys", F.lit(commonest)).alias("predicted_opsys")

@@ -1,19 +1,38 @@
 """What the raw zone's JSON looks like. Only lines that are exactly one JSON object count."""
 
+import json
+import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.functions.binding import let
-from listing_lake.functions.json_values import members, spellings, value_kind, written_kind
+from listing_lake.functions.json_values import (
+    STRING_LITERAL,
+    may_be_outsized,
+    members,
+    spellings,
+    value_kind,
+    written_kind,
+)
 from listing_lake.functions.listing import BRAND_FIELD, ID_FIELD, OPSYS_FIELD, PRICE_FIELD
 from listing_lake.functions.prices import parse_price
 from listing_lake.operators.parsing import object_lines
+from listing_lake.session import share_library
 from listing_lake.sources.literals import small_frame
 
 ANY_FIELD = "*"
 
+_PATHS_SCHEMA = "json_path string, value_kind string, value_count bigint, line_count bigint"
+
+# In text that is known to be JSON: a value's start with its name, if it has one, or the end of a container.
+_VALUE_OR_END = re.compile(rf"(?:({STRING_LITERAL})\s*:\s*)?({STRING_LITERAL}|[\[{{]|[\w.+-]+)|[\]}}]")
+_KIND_BY_START = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+
 
 def miscased_fields(lines: DataFrame) -> DataFrame:
     """The spellings of the reports' four fields in another case, which the reports read as missing.
@@ -71,6 +90,7 @@ def nested_paths(lines: DataFrame) -> DataFrame:
     """Every path to a value, such as `$.extra.tags[]`, with how many values and lines have each kind there.
 
     Each top-level field is walked and counted within its own row, so only the counts per path are shuffled.
+    Outsized lines alone, of which a variant shows only a part, are walked in Python.
     """
 
     def mark_firsts(labels: Column) -> Column:
@@ -80,18 +100,53 @@ def nested_paths(lines: DataFrame) -> DataFrame:
     names = F.array_join(F.map_keys("fields"), "")
     whole = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.col("document").alias("value")))
     pieces = F.when(names.contains(".") | names.contains("["), whole).otherwise(F.map_entries("fields"))
-    fields = object_lines(lines).withColumn("fields", members(F.col("document"))).select(F.inline(pieces))
+    is_outsized = may_be_outsized(F.col("line_text"))
+    ordinary, outsized = object_lines(lines.where(~is_outsized)), object_lines(lines.where(is_outsized))
+    fields = ordinary.withColumn("fields", members(F.col("document"))).select(F.inline(pieces))
     tops = fields.withColumns({"path": F.concat_ws(".", F.lit("$"), "key"), "kind": value_kind(F.col("value"))})
 
     # A value has no more levels than its text has opening brackets, plus one.
     levels = F.regexp_count(F.col("value").cast("string"), F.lit(r"[{\[]")) + 1
     labels = F.sort_array(_labels_within(F.array(_node(F.col("path"), F.col("value"))), levels))
     values = tops.select("*", F.inline_outer(F.when(F.col("kind").isin("object", "array"), let(labels, mark_firsts))))
-    paths = values.groupBy(
-        F.coalesce("json_path", "path").alias("json_path"), F.coalesce("value_kind", "kind").alias("value_kind")
+    counted = values.select(
+        F.coalesce("json_path", "path"),
+        F.coalesce("value_kind", "kind"),
+        F.lit(1),
+        F.coalesce("first", F.lit(True)).cast("int"),
     )
-    line_count = F.count_if(F.coalesce("first", F.lit(True))).alias("line_count")
-    return paths.agg(F.count("*").alias("value_count"), line_count).where(F.col("json_path") != "$")
+    share_library(lines.sparkSession)
+    paths = outsized.select("line_text").mapInArrow(_count_paths, _PATHS_SCHEMA).union(counted)
+    totals = (F.sum(name).alias(name) for name in ("value_count", "line_count"))
+    return paths.groupBy("json_path", "value_kind").agg(*totals).where(F.col("json_path") != "$")
+
+
+def _count_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for text in (text for batch in batches for text in batch["line_text"].to_pylist()):
+        counts = Counter(_walk_text(text))
+        paths, kinds = zip(*counts)
+        yield pa.record_batch(
+            {"json_path": paths, "value_kind": kinds, "value_count": [*counts.values()], "line_count": [1] * len(paths)}
+        )
+
+
+def _walk_text(text: str) -> Iterator[tuple[str, str]]:
+    """The path and kind of every value in JSON `text`, without recursion. Of a repeated name the last counts."""
+    containers: list[dict] = [{}]
+    for name, start in _VALUE_OR_END.findall(text):
+        if not start:
+            containers.pop()
+            continue
+        siblings, inner = containers[-1], {}
+        siblings[json.loads(name).encode(errors="replace").decode() if name else len(siblings)] = start[0], inner
+        if start in ("[", "{"):
+            containers.append(inner)
+
+    waiting = [("$", *containers[0][0])]
+    while waiting:
+        path, start, inner = waiting.pop()
+        yield path, _KIND_BY_START.get(start, "number")
+        waiting += [(f"{path}.{key}" if start == "{" else f"{path}[]", *value) for key, value in inner.items()]
 
 
 def _node(path: Column, value: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from listing_lake.functions.binding import let
 from listing_lake.functions.clock import utc_date
 from listing_lake.functions.json_edits import set_field
-from listing_lake.functions.json_values import field, parse_value, skim_object
+from listing_lake.functions.json_values import field, parse_object, skim_object
 from listing_lake.functions.listing import PRICE_FIELD
 from listing_lake.functions.payload import result_of, stamp_payload, decision
 from listing_lake.functions.prices import parse_price
@@ -62,7 +62,7 @@ def _require_price() -> Column:
         return decision(F.when(price.isNotNull(), rewritten), F.when(price.isNull(), "no_price"))
 
     is_number = F.abs(skim_object(line, StructType().add(PRICE_FIELD, "double"))[PRICE_FIELD]) < float("inf")
-    return F.when(is_number, decision(line, F.lit(None))).otherwise(let(parse_value(line), rewrite))
+    return F.when(is_number, decision(line, F.lit(None))).otherwise(let(parse_object(line), rewrite))
 
 
 # Passes base64 of one UTF-8 JSON object and stamps it.

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from listing_lake.functions.json_sql import literal
 from listing_lake.lake import Lake
 from listing_lake.session import temporary_settings
 from listing_lake.sources import files
@@ -24,10 +25,6 @@ class ViewColumn(NamedTuple):
     comment: str
 
 
-def literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -5,11 +5,14 @@ bundles of them: Parquet files with one upload per row. Both read as the same ro
 cannot be split, so reading scales with the number of uploads and not with the size of one.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions.encoding import decode_utf8
 from listing_lake.sources import files
+from listing_lake.sources.literals import small_frame
 
 UPLOAD_SCHEMA = "file_id bigint, file_name string, uploaded_at timestamp, json_text string"
 
@@ -18,16 +21,25 @@ def read_input_files(spark: SparkSession, folder: str, bundled: bool = False) ->
     """One row per upload in `folder`."""
     if bundled:
         return spark.read.schema(UPLOAD_SCHEMA).parquet(folder)
-    return _from_loose(spark.read.format("binaryFile").load(folder, recursiveFileLookup=True))
+    loose = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return _from_loose(loose.unionByName(_empty_files(loose), allowMissingColumns=True))
 
 
 def watch_input_files(spark: SparkSession, folder: str, bundled: bool = False) -> DataFrame:
-    """A stream with one row for each upload as it arrives in `folder`."""
+    """A stream with one row for each upload as it arrives in `folder`. A loose file of no bytes gives none."""
     if bundled:
         return files.watch(spark, UPLOAD_SCHEMA, "parquet").load(folder)
     return _from_loose(files.watch(spark, files.BINARY_FILE_SCHEMA, "binaryFile").load(folder))
 
 
+def _empty_files(loose: DataFrame) -> DataFrame:
+    """The files that Spark has listed but gives no row for. An upload of no bytes is a failed one, and must show."""
+    listed = small_frame(loose.sparkSession, [(unquote(path),) for path in loose.inputFiles()], "path string")
+    without_scheme = F.regexp_replace("path", r"^\w+:/+", "").alias("name")
+    unread = listed.select("path", without_scheme).join(loose.select(without_scheme), "name", "anti")
+    return unread.select("path", F.lit(b"").alias("content"))
+
+
 def _from_loose(loose: DataFrame) -> DataFrame:
     """A loose file is known by its path. One that is not UTF-8 has no text, which makes it unreadable."""
     return loose.select(

@@ -20,15 +20,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from listing_lake.functions.json_values import MISSPELT_INFINITY, PARSER_OPTIONS, STRING_LITERAL
+from listing_lake.functions import json_sql
 from listing_lake.functions.listing import ALL_FIELDS, FIELD_TYPES, PRICE_FIELD, REPORT_FIELDS
 from listing_lake.operators.json_schema import JsonSchema
 from listing_lake.operators.parsing import listings_from_lines, listings_from_table
 from listing_lake.sources import catalog, zones
-from listing_lake.sources.catalog import PARTITION_COLUMN, literal
+from listing_lake.sources.catalog import PARTITION_COLUMN
 
 _FIELD_COMMENT = "JSON field "
-_OPTIONS = f"map({', '.join(literal(text) for option in PARSER_OPTIONS.items() for text in option)})"
 
 
 class RawColumn(NamedTuple):
@@ -133,28 +132,17 @@ def _type_sql(data_type: T.DataType) -> str:
 
 
 def _parsed_objects(lines: str, fields: list[T.StructField]) -> str:
-    """The lines that are exactly one object, with their `fields` as `field_0`, `field_1` and so on.
-
-    As in `json_values`, a line is checked as the first element of an array whose second is a seal. The check
-    skips all values, because the parser would get over a syntax error in one that it was asked for.
-    """
-    seal = _distinct_names(["_seal"], (field.name for field in fields))["_seal"]
-    sealed = f"""concat('[', line_text, ',{{"{seal}":', string(xxhash64(line_text)), '}}]')"""
-    pair = f"from_json({sealed}, 'ARRAY<STRUCT<{seal}: BIGINT>>', {_OPTIONS})"
-    misspelt, outside_strings = literal(MISSPELT_INFINITY), f"regexp_replace(line_text, {literal(STRING_LITERAL)}, '')"
-    objects = f"""(
-        SELECT * FROM {lines}
-        WHERE exists(array({pair}), pair -> get(pair, 0) IS NOT NULL AND get(pair, 1).{seal} = xxhash64(line_text))
-            AND NOT (line_text RLIKE {misspelt} AND {outside_strings} RLIKE {misspelt})
-    )"""
+    """The lines that are exactly one object, as `json_text` and with their `fields` as `field_0` and so on."""
+    objects = f"{lines} LATERAL VIEW explode({json_sql.object_texts('line_text')}) AS json_text"
     if not fields:
         return objects
-    schema = literal(T.ArrayType(T.StructType(fields)).json())
-    names = ", ".join(f"field_{place}" for place in range(len(fields)))
-    return f"{objects} LATERAL VIEW OUTER inline(from_json('[' || line_text || ']', {schema}, {_OPTIONS})) AS {names}"
+    parsed = json_sql.parsed("'[' || json_text || ']'", T.ArrayType(T.StructType(fields)).json())
+    return f"{objects} LATERAL VIEW OUTER inline({parsed}) AS {', '.join(f'field_{n}' for n in range(len(fields)))}"
 
 
 def _checked_field(name: str) -> str:
-    value = f"from_json(line_text, '{name} VARIANT', {_OPTIONS}).{name}"
-    fits = "true" if name == PRICE_FIELD else f"schema_of_variant(value) = '{FIELD_TYPES[name].upper()}'"
-    return f"transform(array({value}), value -> if({fits}, try_cast(value AS {FIELD_TYPES[name]}), NULL))[0]"
+    value = f"{json_sql.parsed('json_text', f'{name} VARIANT')}.{name}"
+    is_scalar = "try_cast(value AS ARRAY<VARIANT>) IS NULL AND try_cast(value AS MAP<STRING, VARIANT>) IS NULL"
+    has_type = "true" if name == PRICE_FIELD else f"schema_of_variant(value) = '{FIELD_TYPES[name].upper()}'"
+    checked = f"if({is_scalar} AND {has_type}, try_cast(value AS {FIELD_TYPES[name]}), NULL)"
+    return f"transform(array({value}), value -> {checked})[0]"

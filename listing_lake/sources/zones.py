@@ -89,7 +89,7 @@ def fingerprints(spark: SparkSession, zone: str, days: Iterable[date] | None = N
 
 
 def require_unchanged(spark: SparkSession, zone: str, days: Collection[date], before: Mapping[date, int]) -> None:
-    """Fail unless `days` still have the `fingerprints` of `before`, as they must if their folders are to be replaced."""
+    """Fail unless `days` still have the `fingerprints` of `before`, as folders must that are to be replaced."""
     if fingerprints(spark, zone, days) != {day: before[day] for day in days if day in before}:
         raise RuntimeError("Files are still landing under these dates, so they were left as they are.")
 

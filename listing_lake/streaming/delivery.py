@@ -1,7 +1,6 @@
 """Delivery: from the stream, through the processors, into the raw zone or the error zone."""
 
 from collections.abc import Iterator
-from contextlib import nullcontext
 
 import pyarrow as pa
 import pyarrow.compute as pc

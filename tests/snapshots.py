@@ -87,7 +87,7 @@ def odd_tables() -> dict[str, list]:
     imported = [text.replace("\n", " ") for text in payloads.MISCASED + texts]
     imported += [json.dumps(listing() | {name.lower(): it for name, it in listing().items()}) for _ in range(40)]
     return {
-        "imported_lines": [(number % 4, number, date(2024, 2, 1 + number % 2), it) for number, it in enumerate(imported)],
+        "imported_lines": [(n % 4, n, date(2024, 2, 1 + n % 2), line) for n, line in enumerate(imported)],
         "surge_records": [(int(record_id), *rest) for record_id, *rest in records],
         "laptops_json": history,
         "stream_records": records + rng.sample(records, 30),

@@ -224,6 +224,7 @@ def test_nested_paths_are_found_at_any_depth(spark, awkward_lines):
         return [(path, kinds.get(type(value), "number")) for path, value in nodes[1:]]
 
     texts = [*awkward_lines, '{"d":' * 990 + "[]" + "}" * 990, json.dumps({"wide": [[n] for n in range(5000)]})]
+    texts += ['{"":' + "[" * levels + "]" * levels + "}" for levels in range(196, 202)]
     texts += ['{"x.y": 1, "x": {"y": 2}}', '{"x[]": 1, "x": [2]}', '{"x": {"y.z": 1, "y": {"z": 2}}}']
     found = [walk(listing) for listing in objects_in(texts)]
     values, lines = Counter(key for keys in found for key in keys), Counter(key for keys in found for key in set(keys))

@@ -32,8 +32,8 @@ def check(spark, tmp_path):
 def test_top_models_break_ties_by_id_and_date_their_highest_price(check):
     given = [listing(4, 9), listing(3, 9, at="c"), listing(3, 9, at="b"), listing(3, 1, at="a"), listing(5, 9)]
     given += [listing(6, 10), listing(None, 99), listing(3, None), listing(5, -1, company=None)]
-    expected = [("A", 1, 6, 10.0, "t", 1), ("A", 2, 3, 9.0, "b", 3), ("A", 3, 4, 9.0, "t", 1), (None, 1, 5, -1.0, "t", 1)]
-    check(prices.top_models_per_brand, expected, laptops_json=given)
+    expected = [("A", 1, 6, 10.0, "t", 1), ("A", 2, 3, 9.0, "b", 3), ("A", 3, 4, 9.0, "t", 1)]
+    check(prices.top_models_per_brand, [*expected, (None, 1, 5, -1.0, "t", 1)], laptops_json=given)
 
 
 def test_a_band_includes_its_lower_bound(check):
@@ -68,7 +68,8 @@ def test_the_price_index_follows_only_laptops_of_adjacent_weeks(check):
 
 
 def test_each_fault_is_counted_on_its_own(check):
-    given = [listing(1, 5), listing(None, None, " ", None), listing(2, "899,95"), listing(3, 0), listing(4, 5, opsys="")]
+    given = [listing(1, 5), listing(None, None, " ", None), listing(2, "899,95"), listing(3, 0)]
+    given += [listing(4, 5, opsys="")]
     check(quality.listing_quality_by_date, [(january(1), 5, 1, 1, 2, 1, 1, 1, 1)], laptops_json=given)
 
 
@@ -76,7 +77,8 @@ def test_the_usual_spelling_has_the_most_rows_with_or_without_ids(check):
     given = [listing(None, 10, "acme"), listing(None, 20, "acme"), listing(1, 60, " Acme")]
     given += [listing(2, 1, "b"), listing(3, 3, "B"), listing(4, None, None)]
     variants = [("acme", "acme", "acme", 2, 3), (" Acme", "acme", "acme", 1, 3)]
-    check(quality.brand_spelling_variants, [*variants, ("b", "b", "B", 1, 2), ("B", "b", "B", 1, 2)], laptops_json=given)
+    variants += [("b", "b", "B", 1, 2), ("B", "b", "B", 1, 2)]
+    check(quality.brand_spelling_variants, variants, laptops_json=given)
     merged = [("acme", 2, 1, 30.0, 60.0), ("B", 2, 2, 2.0, 3.0), (None, 1, 1, None, None)]
     check(reports.brand_report_merged_spellings, merged, laptops_json=given)
 
@@ -120,7 +122,8 @@ def test_a_mean_of_zero_gives_no_ratio_and_null_keys_match(check):
 
 def test_crawled_reports_count_null_groups_as_rows_but_not_as_filled(check):
     def fill(spark, snapshot):
-        return reports.crawl_reports(spark, snapshot, "worked_example").select("column_name", "table_rows", "filled_rows")
+        columns = reports.crawl_reports(spark, snapshot, "worked_example")
+        return columns.select("column_name", "table_rows", "filled_rows")
 
     expected = [("company", 2, 1), ("total_modelos", 2, 2), ("precio_promedio", 2, 1), ("precio_mas_alto", 2, 1)]
     expected += [("fecha_analisis", 2, 2), ("opsys", 1, 1), ("cantidad_dispositivos", 1, 1)]
