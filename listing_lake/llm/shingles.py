@@ -74,14 +74,25 @@ def private_counts(texts: DataFrame, width: int, share: float, buckets: int) ->
             yield _by_bucket(*_sole_owners(np.concatenate(counted), keys.repeat(list(map(len, counted)))), buckets)
 
     def gather(blocks: pa.Table) -> pa.Table:
-        shingles, owners, runs = (pc.list_flatten(blocks[name]).to_numpy() for name in ("shingles", "owners", "runs"))
+        shingles, owners, runs = _unpacked(blocks, "shingles", "owners", "runs")
         _, owners = _sole_owners(shingles, owners.repeat(runs))
-        keys, counts = np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)
-        return pa.table({"owner": keys, "n_private": counts})
+        owners, counts = np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)
+        order, numbers, rows = _bucket_order(owners, buckets)
+        lists = {"owners": owners[order], "counts": counts[order].astype(np.int32)}
+        return pa.table({"bucket": numbers} | {name: pa.ListArray.from_arrays(rows, it) for name, it in lists.items()})
 
-    blocks = map_batches(texts, scatter, "bucket long, shingles array<long>, owners array<long>, runs array<int>")
-    partial = blocks.groupBy("bucket").applyInArrow(gather, "owner long, n_private long")
-    return partial.groupBy("owner").agg(F.sum("n_private").alias("n_private"))
+    def total(blocks: pa.Table) -> pa.Table:
+        owners, counts = _unpacked(blocks, "owners", "counts")
+        owners, places = np.unique(owners, return_inverse=True)
+        return pa.table({"owner": owners, "n_private": np.bincount(places, counts).astype(np.int64)})
+
+    postings = map_batches(texts, scatter, "bucket long, shingles array<long>, owners array<long>, runs array<int>")
+    counted = postings.groupBy("bucket").applyInArrow(gather, "bucket long, owners array<long>, counts array<int>")
+    return counted.groupBy("bucket").applyInArrow(total, "owner long, n_private long")
+
+
+def _unpacked(blocks: pa.Table, *names: str) -> list[np.ndarray]:
+    return [pc.list_flatten(blocks[name]).to_numpy() for name in names]
 
 
 def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,17 +106,25 @@ def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray,
     return shingles[first], merged[first]
 
 
+def _bucket_order(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order of `keys` by bucket, the buckets that occur, and their bounds in that order."""
+    numbers = (keys % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(numbers, kind="stable")
+    starts = np.flatnonzero(run_starts(numbers[order]))
+    return order, numbers[order[starts]].astype(np.int64), np.append(starts, len(order))
+
+
 def _by_bucket(shingles: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One row per bucket. Its owners are run-length encoded, since neighbouring shingles mostly share one."""
-    numbers = (shingles % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(numbers, kind="stable")
-    numbers, shingles, owners = numbers[order], shingles[order], owners[order]
-    rows = np.append(np.flatnonzero(run_starts(numbers)), len(order))
-    runs = np.append(np.flatnonzero(run_starts(numbers) | run_starts(owners)), len(order))
+    order, numbers, rows = _bucket_order(shingles, buckets)
+    shingles, owners = shingles[order], owners[order]
+    starts_run = np.append(run_starts(owners), True)
+    starts_run[rows] = True
+    runs = np.flatnonzero(starts_run)
     run_bounds = np.searchsorted(runs, rows)
     return pa.record_batch(
         {
-            "bucket": numbers[rows[:-1]].astype(np.int64),
+            "bucket": numbers,
             "shingles": pa.ListArray.from_arrays(rows, shingles),
             "owners": pa.ListArray.from_arrays(run_bounds, owners[runs[:-1]]),
             "runs": pa.ListArray.from_arrays(run_bounds, np.diff(runs).astype(np.int32)),
