@@ -72,7 +72,7 @@ def test_no_documents_give_no_rows(spark):
     assert mix_schedule(documents_of(spark, []), Recipe()).isEmpty()
 
 
-@pytest.mark.parametrize("changes", [{"weights": {"language": {}}}, {"weights": {"lang": {"en": -1}}}, {"max_epochs": 0}])
+@pytest.mark.parametrize("changes", [{"weights": {"host": {}}}, {"weights": {"lang": {"en": -1}}}, {"max_epochs": 0}])
 def test_a_senseless_recipe_is_refused(changes):
     with pytest.raises(ValueError):
         Recipe(**changes)

@@ -99,4 +99,5 @@ def test_very_long_runs_and_very_many_spans_are_read_to_the_end(spark):
 
 
 def test_no_documents_give_no_rows(spark):
-    assert find_personal_data(documents_of(spark, [])).isEmpty() and mask_personal_data(documents_of(spark, [])).isEmpty()
+    assert find_personal_data(documents_of(spark, [])).isEmpty()
+    assert mask_personal_data(documents_of(spark, [])).isEmpty()

@@ -28,7 +28,8 @@ def ids_in(docs) -> set:
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, monkeypatch, tmp_path):
     rng = random.Random(25)
-    clean = [(n, prose(rng, 150), rng.choice(["en", "de", None]), rng.choice(["src1", "web", None])) for n in range(200)]
+    languages, sources = ["en", "de", None], ["src1", "web", None]
+    clean = [(n, prose(rng, 150), rng.choice(languages), rng.choice(sources)) for n in range(200)]
     clean += [(None, prose(rng, 50)), (200, prose(rng, 20_000))]
     junk = [(300 + n, spoil(prose(rng, 100))) for n, spoil in enumerate(list(JUNK.values()) * 8)]
     copies = [clean[0], (400, clean[1][1]), (401, clean[2][1] + " More.")]

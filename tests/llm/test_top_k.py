@@ -2,6 +2,7 @@
 
 import math
 import random
+from operator import mul
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ EMBEDDINGS = "vec_id long, embedding array<double>"
 def brute_force(given, k: int, every: int):
     vectors = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in given]
     for query_id, query in vectors:
-        scored = [(-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
+        scored = [(-sum(map(mul, query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scored)[:k] if query_id % every == 0 else [], start=1):
             yield query_id, rank, vec_id, -score
 
