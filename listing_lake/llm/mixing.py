@@ -144,7 +144,8 @@ def _divide(nodes: DataFrame, parent: tuple[str, ...], weight: Column) -> DataFr
     order = siblings.orderBy(F.try_divide(capacity, "weight"))
     spent = F.sum(capacity).over(order.rowsBetween(Window.unboundedPreceding, 0)) - capacity
     open_weight = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
-    levelled = nodes.withColumn("weight", weight).withColumn("level", F.try_divide(F.col("budget") - spent, open_weight))
+    own_level = F.try_divide(F.col("budget") - spent, open_weight)
+    levelled = nodes.withColumn("weight", weight).withColumn("level", own_level)
     level = F.coalesce(F.max("level").over(siblings), F.lit(0.0))
     return levelled.withColumn("budget", F.least(capacity, F.col("weight") * level))
 

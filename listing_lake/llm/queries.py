@@ -30,7 +30,7 @@ URL_RULES = (
 
 # The training mix: as many tokens as the corpus has, with curated sources and smaller languages raised.
 TRAINING_MIX = Recipe(
-    domains={"src1": "books", "src2": "books", "src3": "reference", "src4": "reference", "src5": "news", "src6": "news"},
+    domains=dict(src1="books", src2="books", src3="reference", src4="reference", src5="news", src6="news"),
     weights={
         "domain": {"web": 50, "books": 20, "reference": 20, "news": 10},
         "lang": {"en": 5, "de": 2, "fr": 2, "es": 2},

@@ -59,7 +59,9 @@ FORMAT_RULES = (
 RULES = GENERIC_RULES + FORMAT_RULES
 
 
-def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None
+) -> DataFrame:
     """For each row, `doc_id` and the `spans` of its secrets, by start and then in the order of `rules`.
 
     A rule runs only on the documents that meet its trigram query; one without mandatory trigrams runs on all.
