@@ -11,7 +11,6 @@ The plan is the size-aware join of Deng, Tao and Li (SIGMOD 2018), applied to th
 """
 
 from dataclasses import dataclass
-from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -128,12 +127,13 @@ def cheapest_boundary(prefixes: DataFrame, percent: int) -> int:
     size, length = F.col("n_shingles"), F.size("prefix").cast("long")
     rounded = F.ceil(F.pow(_SIZE_STEP, F.ceil(F.log(_SIZE_STEP, size))))
     costs = sorted(prefixes.groupBy(rounded).agg(F.sum(length * (length - 1) / 2), F.sum("list_entries")).collect())
-    boundaries = [0, *(largest for largest, _, _ in costs)]
-    enumerated = accumulate((subsets for _, subsets, _ in costs), initial=0)
-    scanned = (
-        sum(entries for largest, _, entries in costs if 100 * largest > percent * boundary) for boundary in boundaries
-    )
-    return min(zip(map(sum, zip(enumerated, scanned)), boundaries))[1]
+
+    def cost(boundary: int) -> float:
+        enumerated = sum(subsets for largest, subsets, _ in costs if largest <= boundary)
+        return enumerated + sum(entries for largest, _, entries in costs if 100 * largest > percent * boundary)
+
+    # The cost only falls where a size can no longer link to a large set, and so leaves the lists.
+    return min([0, *(ceil(100 * largest / percent) for largest, _, _ in costs)], key=cost)
 
 
 def signatures(prefixes: DataFrame, boundary: int, percent: int) -> DataFrame:
