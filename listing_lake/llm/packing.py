@@ -19,6 +19,7 @@ from listing_lake.sources.scratch import materialize
 SEQUENCE_LENGTH = 1024
 END_ID = 2
 
+_TASKS_PER_CORE = 16
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PACKINGS = "shard long, island int, origin int, rank int, lengths binary, bins binary"
 _PLACES = "piece_id long, sequence_id long, offset long"
@@ -120,9 +121,10 @@ def _search_places(pieces: DataFrame, capacity: int, search: Search) -> DataFram
     shards = max(1, ceil(pieces.count() / search.shard_pieces))
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("piece_id"), F.lit(shards)))
     packings = dealt.groupBy("shard").applyInArrow(lambda shard: _settle(shard, search), _PACKINGS)
+    # The rows are few and costly, so they must not be merged into one task for their small size.
+    tasks = min(shards * search.islands, _TASKS_PER_CORE * pieces.sparkSession.sparkContext.defaultParallelism)
     for epoch in range(search.epochs):
-        # The rows are few and costly, so they must not be merged into one task for their small size.
-        islands = packings.repartition(shards * search.islands, "shard", "island").groupBy("shard", "island")
+        islands = packings.repartition(tasks, "shard", "island").groupBy("shard", "island")
         packings = islands.applyInArrow(_epoch(epoch, capacity, search), _PACKINGS)
     elites = materialize(packings.where(F.col("rank") == 0), "elite-packings")
     together = dealt.groupBy("shard").cogroup(elites.groupBy("shard"))
