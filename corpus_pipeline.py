@@ -4,6 +4,7 @@ Each stage is a function of `(spark, docs, sf_dir)` and works on everything that
 All but the last return the columns of `documents`.
 """
 
+import argparse
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listing_lake.llm.corpus import read_documents
 from listing_lake.llm.jaccard import drop_near_duplicates
 from listing_lake.llm.mixing import mix_documents
+from listing_lake.llm.packing import assemble
 from listing_lake.llm.pii import mask_personal_data
 from listing_lake.llm.quality_classifier import drop_low_quality
 from listing_lake.llm.queries import TRAINING_MIX, packing_report
@@ -60,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus of documents into packed training sequences.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    assemble(run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
