@@ -32,7 +32,7 @@ def object_texts(text: str) -> str:
     misspelt, outside_strings = literal(MISSPELT_INFINITY), f"regexp_replace({text}, {literal(STRING_LITERAL)}, '')"
     shortened = f"array(regexp_replace({text}, {literal(LONG_NAME)}, '$1$2$3'))"
     return f"""CASE
-        WHEN {text} RLIKE {misspelt} AND {outside_strings} RLIKE {misspelt} THEN NULL
+        WHEN (contains({text}, '-INF') OR contains({text}, '+I')) AND {outside_strings} RLIKE {misspelt} THEN NULL
         WHEN {_is_object(text, PARSER_OPTIONS)} THEN array({text})
         WHEN octet_length({text}) >= {OUTSIZED_BYTES}
         THEN transform(filter({shortened}, it -> {_is_object("it", CHECK_OPTIONS)}), it -> {_flattened("it")})
