@@ -10,7 +10,7 @@ The plan is the size-aware join of Deng, Tao and Li (SIGMOD 2018), applied to th
 4. The sets of each subset and list are compared exactly, and their links are closed into components.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -34,13 +34,15 @@ class JaccardJoin:
     """Sets of `width`-word shingles link if they share `percent` of their union or more.
 
     `boundary` is the largest size of a small set, or None to choose it by cost. `block_load` bounds what one
-    comparison holds in memory. Neither changes the result.
+    comparison holds in memory. Neither changes the result. Without `count_links`, `n_links` is null, and large
+    groups of near copies need fewer comparisons.
     """
 
     width: int = 5
     percent: int = 80
     boundary: int | None = None
     block_load: int = set_tiles.BLOCK_LOAD
+    count_links: bool = True
 
     def __post_init__(self):
         if not 50 < self.percent <= 100:
@@ -67,7 +69,8 @@ def similar_documents(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -
     sets = materialize(_linkable_sets(texts, distinct, join), "linkable-sets")
     prefixes = materialize(rarest_prefixes(sets, join.percent), "prefixes")
     boundary = cheapest_boundary(prefixes, join.percent) if join.boundary is None else join.boundary
-    links = set_tiles.compare_sets(sets, signatures(prefixes, boundary, join.percent), join.percent, join.block_load)
+    signed = signatures(prefixes, boundary, join.percent)
+    links = set_tiles.compare_sets(sets, signed, join.percent, join.block_load, join.count_links)
 
     grouped = lookup_table(_groups(distinct, links), "set-groups")
     return (
@@ -77,7 +80,7 @@ def similar_documents(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -
             "doc_id",
             "n_shingles",
             F.coalesce("component_id", "doc_id").alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.when(F.lit(join.count_links), F.coalesce("n_links", F.lit(0))).alias("n_links"),
         )
     )
 
@@ -88,7 +91,8 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
     Documents without words and rows without an id all stay. Of rows with the same id, one stays.
     """
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
-    by_id = similar_documents(documents, join).groupBy("doc_id").agg(leads, F.count("*").alias("rows"))
+    components = similar_documents(documents, replace(join, count_links=False))
+    by_id = components.groupBy("doc_id").agg(leads, F.count("*").alias("rows"))
     affected = lookup_table(by_id.where(~F.col("leads") | (F.col("rows") > 1)), "duplicates")
     untouched = documents.join(affected.select("doc_id"), "doc_id", "anti")
     repeated = documents.join(affected.where("leads").select("doc_id"), "doc_id", "semi").dropDuplicates(["doc_id"])

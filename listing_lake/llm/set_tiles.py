@@ -3,6 +3,10 @@
 The *home* of a signature is the smallest set that has it. A set travels once to each different home of its
 signatures, so two sets with a common signature always meet, and near copies, which have nearly all signatures
 in common, meet only a few times. A crowded home is cut into blocks, and each pair of blocks is one *tile*.
+
+Jaccard distance is a metric, so the sets within half the linking distance of a crowded home all link to each other.
+They form a *clique*, whose links are counted by a sum and whose blocks are never compared among themselves. A huge
+group of close copies therefore costs one comparison per copy.
 """
 
 from collections.abc import Iterator
@@ -12,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.llm.batches import Batches, as_list, map_batches
@@ -24,6 +28,7 @@ BLOCK_LOAD = 400_000
 _SET_LOAD = 1_000
 _MATRIX_COLUMNS = 4096
 _ROWS_PER_BATCH = 10_000
+_TILE = ("home", "low_block", "high_block")
 
 
 class _Visitor(NamedTuple):
@@ -32,50 +37,89 @@ class _Visitor(NamedTuple):
     high_block: int
     block: int
     set_id: int
+    clique: int
     copies: int
     earlier_homes: np.ndarray
     shingles: np.ndarray
 
 
-def compare_sets(sets: DataFrame, signatures: DataFrame, percent: int, block_load: int = BLOCK_LOAD) -> DataFrame:
+def compare_sets(
+    sets: DataFrame, signatures: DataFrame, percent: int, block_load: int = BLOCK_LOAD, count_links: bool = True
+) -> DataFrame:
     """For each set with a link, its `set_id`, `n_links` and the `roots` that it is known to be connected to.
 
     `sets` has `set_id`, `copies`, `n_shingles` and `shingles`, and `signatures` has `set_id` and `signature`.
     `n_links` adds up the `copies` of the sets it links to. The roots connect exactly what the links connect.
+    Without `count_links`, a clique takes all that link to its home, and `n_links` means nothing.
     """
     lists = signatures.groupBy("signature").agg(F.min("set_id").alias("home"), F.count("*").alias("length"))
     homes = lookup_table(lists.where(F.col("length") > 1).drop("length"), "signature-homes")
     routes = signatures.join(homes, "signature").groupBy("set_id").agg(F.collect_set("home").alias("homes"))
     visits = sets.join(lookup_table(routes, "set-homes"), "set_id").withColumn("home", F.explode("homes"))
+    visits = visits.withColumn("load", F.least((F.col("n_shingles") + _SET_LOAD) / block_load, F.lit(1.0)))
+    crowded = lookup_table(visits.groupBy("home").agg(_blocks()).where("blocks > 1").select("home"), "crowded-homes")
+
+    cliques = lookup_table(_cliques(sets, visits, crowded, (100 + percent) / 2 if count_links else percent), "cliques")
+    visits = visits.join(cliques.drop("copies"), "set_id", "left").withColumn("clique", F.coalesce("clique", "set_id"))
+    linked = _tile_links(_tiles(visits, crowded), percent).union(_clique_links(cliques)).groupBy("set_id")
+    return materialize(linked.agg(F.sum("n_links").alias("n_links"), F.collect_set("root").alias("roots")), "set-links")
+
+
+def _blocks() -> Column:
+    return F.sum("load").alias("blocks")
+
+
+def _cliques(sets: DataFrame, visits: DataFrame, crowded: DataFrame, percent: float) -> DataFrame:
+    """Each set's `clique`: the first crowded home to which it has a similarity of `percent`, if there is one."""
+    centres = sets.select(F.col("set_id").alias("home"), F.col("shingles").alias("centre")).join(crowded, "home")
+    common = F.size(F.array_intersect("shingles", "centre"))
+    is_close = (100.0 + percent) * common >= percent * (F.col("n_shingles") + F.size("centre"))
+    close = visits.join(crowded, "home").join(lookup_table(centres, "home-sets"), "home").where(is_close)
+    return close.groupBy("set_id", "copies").agg(F.min("home").alias("clique"))
 
-    needed = F.ceil(F.sum(F.least(F.col("n_shingles") + _SET_LOAD, F.lit(block_load))) / block_load)
-    crowded = visits.groupBy("home").agg(needed.alias("blocks")).where(F.col("blocks") > 1)
-    blocks = F.coalesce("blocks", F.lit(1))
-    dealt = visits.join(lookup_table(crowded, "crowded-homes"), "home", "left").select(
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    totals = lookup_table(cliques.groupBy("clique").agg(F.sum("copies").alias("total")), "clique-sizes")
+    return cliques.join(totals, "clique").select("set_id", "clique", F.col("total") - F.col("copies"))
+
+
+def _tiles(visits: DataFrame, crowded: DataFrame) -> DataFrame:
+    """A `_Visitor` for each tile that a visit belongs to. The blocks of a home's largest clique are numbered last."""
+    by_clique = visits.join(crowded, "home").groupBy("home", "clique").agg(_blocks())
+    layouts = by_clique.groupBy("home").agg(
+        F.max_by("clique", "blocks").alias("core"),
+        F.ceil(F.max("blocks")).alias("core_blocks"),
+        F.ceil(F.sum("blocks") - F.max("blocks")).alias("other_blocks"),
+    )
+    is_core, draw = F.col("clique") == F.col("core"), F.xxhash64("set_id")
+    others, cores = F.coalesce("other_blocks", F.lit(1)), F.coalesce("core_blocks", F.lit(0))
+    partners = F.when(is_core, others).otherwise(others + cores)
+    dealt = visits.join(lookup_table(layouts, "home-layouts"), "home", "left").select(
         "*",
-        F.pmod(F.xxhash64("set_id"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
+        F.when(is_core, others + F.pmod(draw, cores)).otherwise(F.pmod(draw, others)).alias("block"),
+        F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))).alias("partner"),
+        F.filter("homes", lambda home: home < F.col("home")).alias("earlier_homes"),
     )
-    tile = {"low_block": F.least("block", "other_block"), "high_block": F.greatest("block", "other_block")}
-    earlier = {"earlier_homes": F.filter("homes", lambda home: home < F.col("home"))}
-    tiles = dealt.withColumns(tile | earlier).select(*_Visitor._fields)
+    tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
+    return dealt.withColumns(tile).select(*_Visitor._fields)
+
 
+def _tile_links(tiles: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Batches) -> Iterator[pa.RecordBatch]:
         visitors = (_Visitor(*row) for batch in batches for row in zip(*map(as_list, batch.columns)))
-        grouped = groupby(visitors, attrgetter("home", "low_block", "high_block"))
+        grouped = groupby(visitors, attrgetter(*_TILE))
         found = (row for _, members in grouped for row in _compare_tile(list(members), percent))
         while rows := list(islice(found, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(np.array(rows).T), ["set_id", "root", "n_links"])
 
-    in_order = tiles.repartition("home", *tile).sortWithinPartitions("home", *tile)
-    linked = map_batches(in_order, compare, "set_id long, root long, n_links long").groupBy("set_id")
-    return materialize(linked.agg(F.sum("n_links").alias("n_links"), F.collect_set("root").alias("roots")), "set-links")
+    in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    return map_batches(in_order, compare, "set_id long, root long, n_links long")
 
 
 def _compare_tile(members: list[_Visitor], percent: int) -> Iterator[tuple[int, int, int]]:
     """Each linked member, the smallest member that it reaches here, and the links that this tile counts for it.
 
-    A link counts in the first home that its two sets share, and there in the tile of their two blocks.
+    A link between cliques counts in the first home that its two sets share, and there in the tile of their blocks.
     """
     tile = _Visitor(*zip(*members))
     sizes = np.array([len(shingles) for shingles in tile.shingles])
@@ -83,7 +127,7 @@ def _compare_tile(members: list[_Visitor], percent: int) -> Iterator[tuple[int,
     linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
     np.fill_diagonal(linked, False)
 
-    counted = linked & (_overlaps(tile.earlier_homes) == 0)
+    counted = linked & np.not_equal.outer(tile.clique, tile.clique) & (_overlaps(tile.earlier_homes) == 0)
     if tile.low_block[0] != tile.high_block[0]:
         counted &= np.not_equal.outer(tile.block, tile.block)
     ids, has_link = np.array(tile.set_id), linked.any(axis=1)

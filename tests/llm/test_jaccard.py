@@ -6,6 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
+from listing_lake.llm import set_tiles
 from listing_lake.llm.jaccard import JaccardJoin, cheapest_boundary, drop_near_duplicates, similar_documents
 from tests.frames import assert_same_rows, frame
 from tests.llm.corpora import documents_of, prose, with_clashing_columns, words_of
@@ -71,6 +72,23 @@ def test_components_and_links_are_exact(spark, tangled, join):
     assert_same_rows(found, brute_force(tangled, join.width, join.percent))
 
 
+def test_components_are_exact_when_links_are_not_counted(spark, tangled):
+    found = similar_documents(documents_of(spark, tangled), JaccardJoin(block_load=4000, count_links=False))
+    assert_same_rows(found, [(*row[:3], None) for row in brute_force(tangled)])
+
+
+def test_close_copies_are_counted_without_being_compared_with_each_other(spark, monkeypatch):
+    def watched(tiles, percent, compare=set_tiles._tile_links):
+        compared.append(tiles.count())
+        return compare(tiles, percent)
+
+    text, compared = prose(random.Random(7), 100), []
+    monkeypatch.setattr(set_tiles, "_tile_links", watched)
+    found = similar_documents(documents_of(spark, [f"{text} {number}" for number in range(5000)]))
+    assert_same_rows(found.groupBy("component_id", "n_links").count(), [(0, 4999, 5000)])
+    assert compared == [0]
+
+
 def test_the_boundary_falls_where_lists_become_cheaper_than_subsets(spark):
     def boundary(*sets):
         values = [(size, list(range(size // 5 + 2)), entries) for size, entries in sets]
