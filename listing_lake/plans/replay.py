@@ -14,6 +14,7 @@ from listing_lake.operators.parsing import with_listing
 from listing_lake.operators.processors import DEFAULT_PROCESSORS, Processor
 from listing_lake.plans.landing import Landing
 from listing_lake.sources.commits import BatchLog, FolderSwap
+from listing_lake.sources.scratch import materialize
 from listing_lake.sources.zones import Receipts, read_receipts
 
 _JOB = "replay"
@@ -47,6 +48,8 @@ def replay(
     FolderSwap(spark, lake).finish_pending()
     earlier = _settled_receipts(spark, lake)
     pending = latest_filings(filings).join(earlier.where(F.col("result") == OK), "record_id", "left_anti")
+    # Writing to the error zone makes Spark list it again, and the receipts must be those of the lines that landed.
+    pending = materialize(pending, "pending-filings")
 
     refused_data = F.when(F.col("result") != OK, F.col("data_b64")).alias("data_b64")
     receipts = Receipts(_JOB, [*_SUMMARY, "failed_in", "clock", "line_text", refused_data])

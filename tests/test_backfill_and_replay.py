@@ -64,6 +64,7 @@ def test_replays_land_a_record_once_it_passes_and_never_twice(spark, backlog, la
     backfill(backlog, lake, processors=strict)
     replay(read_errors(spark, lake), lake, strict, clock)
     assert (landed(lake), len(filed(lake))) == ([1, 2], 6)
+    assert_same_rows(replay_receipts(spark, lake).select("filings"), [(1,)] * 3)
 
     crash_at(monkeypatch, files, "append", call=3)
     with pytest.raises(OSError):
