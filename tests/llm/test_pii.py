@@ -40,16 +40,17 @@ def expected_spans(text):
     ]
 
 
+def expected_report(doc_id, text):
+    spans = expected_spans(text)
+    written = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+    counts = (sum(span[0] == kind for span in spans) for kind in CHECKS)
+    return doc_id, *counts, hashlib.sha256(written.encode()).hexdigest(), written
+
+
 def test_spans_are_those_of_plain_patterns_whatever_the_rows(spark):
     given = [*enumerate([*jumble(random.Random(3), PIECES, 6000), None]), (5, "a@b.c"), (5, "a@b.c"), (None, "1.1.1.1")]
-    expected = []
-    for doc_id, text in given:
-        spans = expected_spans(text)
-        written = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        counts = (sum(span[0] == kind for span in spans) for kind in CHECKS)
-        expected.append((doc_id, *counts, hashlib.sha256(written.encode()).hexdigest(), written))
     found = span_report(find_personal_data(with_clashing_columns(documents_of(spark, given)), EVIDENT), list(CHECKS))
-    assert_same_rows(found, expected)
+    assert_same_rows(found, [expected_report(*row) for row in given])
     assert not runs_python(found)
 
 
