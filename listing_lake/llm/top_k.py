@@ -7,7 +7,8 @@ range, until it is a single value. A last pass keeps the scores that reach it.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, inf
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,11 @@ QUERIES_PER_BLOCK = 4096
 
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score long"
 
-# Up to this norm, scores and their differences fit into 64 bits. Below the second bound doubles hold them exactly.
-_MAX_NORM = 2.0**30
-_EXACT_IN_DOUBLES = 2**53
+MAX_SCORE = 2**63 - 1
+
+# Products of two norms below which doubles, and 64-bit integers, are sure to hold a score exactly.
+_EXACT_IN_DOUBLES = 2.0**52
+_EXACT_IN_INTEGERS = 2.0**62
 _SCORES_PER_STEP = 2_000_000
 
 
@@ -44,13 +47,12 @@ class _Block:
         self, batches: Batches, low: np.ndarray, high: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Score all vectors. Yield the query's place, the vector's id and the score of the pairs within range."""
-        kind = np.float64 if self.reach.max() < _EXACT_IN_DOUBLES else np.int64
-        queries, rows = self.vectors.astype(kind), max(1, _SCORES_PER_STEP // max(self.vectors.shape))
+        rows = max(1, _SCORES_PER_STEP // max(self.vectors.shape))
         for batch in batches:
             for first in range(0, batch.num_rows, rows):
                 part = batch.slice(first, rows)
                 ids = part["vec_id"].to_numpy()
-                scores = (queries @ _matrix(part["vector"], queries.shape[1]).astype(kind).T).astype(np.int64)
+                scores = _inner_products(self.vectors, _matrix(part["vector"], self.vectors.shape[1]))
                 wanted = (scores >= low[:, None]) & (scores <= high[:, None]) & (self.ids[:, None] != ids)
                 places, columns = np.nonzero(wanted)
                 yield places, ids[columns], scores[wanted]
@@ -59,12 +61,12 @@ class _Block:
 def quantize(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """`vec_id` and the integer `vector` floor(scale * x) of each `embedding`.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if the scaled
-    norm exceeds 2^30, where scores would overflow.
+    Rows take no part if their id or vector is null, or if a component is null or not finite. A scaled component
+    beyond 64 bits becomes the nearest integer within them.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (_norm(scaled) <= _MAX_NORM))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     return usable.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
 
 
@@ -73,7 +75,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, queries_per_block: int
 
     Ranks count from 1 and ties go to the smaller `vec_id`. A query never finds its own id, and finds all others
     if there are fewer than `k`. A shorter vector counts as padded with zeros. Repeated rows are each a query and
-    each a candidate. Other columns are ignored, and no rows give no rows.
+    each a candidate. A score beyond 64 bits counts as `MAX_SCORE`, with its sign. Other columns are ignored, and
+    no rows give no rows.
 
     Only one block of about `queries_per_block` queries is fetched and broadcast at a time.
     """
@@ -106,10 +109,27 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix
 
 
+def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """A row of scores for each query, in the fastest arithmetic that keeps them exact."""
+    query_norms, norms = np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1)
+    if query_norms.max() * norms.max() < _EXACT_IN_DOUBLES:
+        return (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
+    scores = queries @ vectors.T
+    for row, column in np.argwhere(np.outer(query_norms, norms) >= _EXACT_IN_INTEGERS):
+        unbounded = sum(map(mul, queries[row].tolist(), vectors[column].tolist()))
+        scores[row, column] = max(-MAX_SCORE, min(unbounded, MAX_SCORE))
+    return scores
+
+
+def _distance(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """`high` less `low`, unsigned, since that may take all 64 bits."""
+    return (high - low).view(np.uint64)
+
+
 def _as_block(rows: pa.Table, largest_norm: float) -> _Block:
     vectors = _matrix(rows["vector"], max(1, pc.max(pc.list_value_length(rows["vector"])).as_py()))
-    reach = np.ceil(np.linalg.norm(vectors, axis=1) * largest_norm * (1 + 1e-9)).astype(np.int64)
-    return _Block(rows["vec_id"].to_numpy(), vectors, reach)
+    bounds = np.linalg.norm(vectors, axis=1) * largest_norm * (1 + 1e-9)
+    return _Block(rows["vec_id"].to_numpy(), vectors, np.array([min(ceil(bound), MAX_SCORE) for bound in bounds]))
 
 
 def _kth_scores(vectors: DataFrame, block: Broadcast, k: int) -> np.ndarray:
@@ -117,7 +137,7 @@ def _kth_scores(vectors: DataFrame, block: Broadcast, k: int) -> np.ndarray:
     high = block.value.reach
     low, wanted, places = -high, np.full(len(high), k), np.arange(len(high))
     while (low < high).any():
-        width = (high - low) // BINS + 1
+        width = _distance(low, high) // BINS + 1
         partial = map_batches(vectors, _histograms(block, low, high, width, wanted), "cell long, count long")
         cells, counts = partial.groupBy("cell").sum("count").toArrow().columns
         histograms = np.zeros((len(places), BINS), np.int64)
@@ -126,8 +146,8 @@ def _kth_scores(vectors: DataFrame, block: Broadcast, k: int) -> np.ndarray:
         above = _counts_above(histograms)
         chosen = (above < wanted[:, None]).argmax(axis=1)
         wanted = wanted - above[places, chosen]
-        low = low + chosen * width
-        high = np.minimum(high, low + width - 1)
+        low = low + chosen * width.astype(np.int64)
+        high = low + np.minimum(_distance(low, high), width - 1).astype(np.int64)
     return low
 
 
@@ -143,7 +163,8 @@ def _histograms(
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(low) * BINS, np.int64)
         for places, _, scores in block.value.scores_between(batches, low, high):
-            np.add.at(counts, places * BINS + (scores - low[places]) // width[places], 1)
+            bins = _distance(low[places], scores) // width[places]
+            np.add.at(counts, places * BINS + bins.astype(np.int64), 1)
         histograms = counts.reshape(-1, BINS)
         cells = np.flatnonzero((histograms > 0) & (_counts_above(histograms) < wanted[:, None]))
         yield pa.record_batch({"cell": cells, "count": counts[cells]})

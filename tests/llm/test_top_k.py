@@ -7,17 +7,22 @@ from operator import mul
 import pytest
 from pyspark.sql import functions as F
 
-from listing_lake.llm.top_k import quantize, top_k
+from listing_lake.llm.top_k import MAX_SCORE, quantize, top_k
 from tests.frames import assert_same_rows, frame
 from tests.llm.corpora import with_clashing_columns
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
 
+def within_64_bits(number: int) -> int:
+    return max(-MAX_SCORE, min(number, MAX_SCORE))
+
+
 def brute_force(given, k: int, every: int):
-    vectors = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in given]
+    vectors = [(vec_id, [within_64_bits(math.floor(256 * x)) for x in vector]) for vec_id, vector in given]
     for query_id, query in vectors:
-        scored = [(-sum(map(mul, query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
+        others = [(vec_id, other) for vec_id, other in vectors if vec_id != query_id]
+        scored = [(-within_64_bits(sum(map(mul, query, other))), vec_id) for vec_id, other in others]
         for rank, (score, vec_id) in enumerate(sorted(scored)[:k] if query_id % every == 0 else [], start=1):
             yield query_id, rank, vec_id, -score
 
@@ -33,10 +38,18 @@ def test_results_are_exact_across_blocks_and_ties(spark, spread):
     given = [(vec_id, [rng.uniform(-spread, spread) for _ in range(6)]) for vec_id in range(-100, 200)]
     given += [(vec_id, [spread] * 6) for vec_id in range(400, 250, -1)]
     given += [given[0], given[1], (500, [0.0] * 6), (510, []), (520, [spread] * 2), (530, [-spread] * 9)]
-    unusable = [(600, None), (610, [None, 1.0]), (620, [math.nan]), (630, [-math.inf]), (640, [1e300]), (None, [1.0])]
+    unusable = [(600, None), (610, [None, 1.0]), (620, [math.nan]), (630, [-math.inf]), (None, [1.0])]
     assert_same_rows(search(spark, given + unusable, 5, 10, queries_per_block=30), brute_force(given, 5, 10))
 
 
+def test_huge_vectors_take_part(spark):
+    rng = random.Random(25)
+    given = [(vec_id, [rng.uniform(-1, 1), rng.uniform(-1, 1)]) for vec_id in range(3)]
+    # Their scores cancel to zero, just fit into 64 bits, or overflow in either direction.
+    given += [(10, [1e12, 1e12]), (11, [1e12, -1e12]), (12, [-1e12, -1e12]), (13, [1e7]), (14, [1.4e7]), (15, [1e300])]
+    assert_same_rows(search(spark, given, 7, 1), brute_force(given, 7, 1))
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_with_fewer_than_k_others_all_are_found(spark, count):
     given = [(0, [1.0]), (1, [-1.0]), (2, [0.5])][:count]
