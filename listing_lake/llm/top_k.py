@@ -78,18 +78,19 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, queries_per_block: int
     each a candidate. A score beyond 64 bits counts as `MAX_SCORE`, with its sign. Other columns are ignored, and
     no rows give no rows.
 
-    Only one block of about `queries_per_block` queries is fetched and broadcast at a time.
+    Only one block of about `queries_per_block` queries is fetched and broadcast at a time, however many share an id.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
     vectors = materialize(vectors.select("vec_id", "vector"), "vectors")
-    queries = materialize(queries.select("vec_id", "vector"), "query-vectors")
+    draw = F.xxhash64(F.monotonically_increasing_id()).alias("draw")
+    queries = materialize(queries.select("vec_id", "vector", draw), "query-vectors")
     largest_norm = vectors.agg(F.max(_norm(F.col("vector")))).first()[0] or 0.0
 
     results, blocks = scratch_folder(spark, "top-k"), ceil(queries.count() / queries_per_block)
     for number in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toArrow()
+        rows = queries.where(F.pmod("draw", F.lit(blocks)) == number).toArrow()
         if rows.num_rows:
             block = spark.sparkContext.broadcast(_as_block(rows, largest_norm))
             _reaching(vectors, block, _kth_scores(vectors, block, k), k).write.mode("append").parquet(results)

@@ -50,6 +50,14 @@ def test_huge_vectors_take_part(spark):
     assert_same_rows(search(spark, given, 7, 1), brute_force(given, 7, 1))
 
 
+def test_copies_of_one_query_are_spread_over_blocks(spark, monkeypatch):
+    sizes, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda block: sizes.append(len(block.ids)) or broadcast(block))
+    given = [(0, [0.01])] * 200 + [(1, [0.02]), (2, [-0.02])]
+    assert_same_rows(search(spark, given, 5, 10, queries_per_block=100), brute_force(given, 5, 10))
+    assert sum(sizes) == 200 and max(sizes) < 130
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_with_fewer_than_k_others_all_are_found(spark, count):
     given = [(0, [1.0]), (1, [-1.0]), (2, [0.5])][:count]
