@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mask, mix and pack.
 
 Each stage is a function of `(spark, docs, sf_dir)` and works on everything that the stage before it kept.
-All but the last return the columns of `documents`.
+All but the last return the columns of `documents`, and pass any others on, whatever their names. Every stage
+takes a long text whole, and gives no rows for no rows.
 """
 
 import argparse
@@ -23,27 +24,46 @@ SINGLE_EPOCH_MIX = replace(TRAINING_MIX, corpus_share=0.8, max_epochs=1)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the weakly trained quality scorer rejects."""
+    """Drop the documents that the weakly trained quality scorer rejects.
+
+    A null or empty text goes, and nulls elsewhere do not matter. A score at the threshold stays. Repeated rows
+    stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts are no copies of each other, and rows without an id all stay. Of rows that repeat an id,
+    one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers."""
+    """Replace personal data by markers, and set `n_chars` to the new length.
+
+    Every row stays, repeated or not, and a null or empty text is unchanged. Overlapping finds share one marker.
+    """
     return mask_personal_data(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that bring domains, languages and sources closest to their target weights."""
+    """Keep the documents that bring domains, languages and sources closest to their target weights.
+
+    A null language or source is a branch of its own, and a null or empty text costs one token. Within a branch,
+    rows with the same or a null id tie, and stay or go together.
+    """
     return mix_documents(docs, SINGLE_EPOCH_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its token ids and its place. `packing.assemble` joins them into sequences."""
+    """Give each piece of each document its token ids and its place. `packing.assemble` joins them into sequences.
+
+    A null or empty text is the end id alone. Rows with a repeated or null id are each packed, and equally long
+    pieces go by input order. Only `doc_id` and `text` are read.
+    """
     return packing_report(docs, with_ids=True)
 
 

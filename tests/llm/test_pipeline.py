@@ -1,11 +1,14 @@
 """The corpus pipeline on planted cases. The texts and the address in them are made up for the test."""
 
 import random
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
 from listing_lake.llm.corpus import read_documents
 from tests.frames import rows
-from tests.llm.corpora import JUNK, documents_of, prose, with_clashing_columns
+from tests.llm.corpora import CLASHING, JUNK, documents_of, prose, with_clashing_columns
 
 
 def run_and_watch(spark, monkeypatch, folder, given):
@@ -45,5 +48,33 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, monkeypatch, tmp_pat
     assert ids_in(packed) == ids_in(mixed)
 
 
+@pytest.fixture(scope="module")
+def unfiltered(spark):
+    """Rows that the first two stages would keep from the later ones."""
+    text = "Write to someone@example.org about the six red doors."
+    given = [(1, None, None, None), (2, "", "en", None), (None, text, None, "web"), (3, text), (3, text)]
+    return with_clashing_columns(documents_of(spark, given))
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.deduplicate, [1, 2, None, 3]),
+        (corpus_pipeline.mask_pii, [1, 2, None, 3, 3]),
+        (corpus_pipeline.mix_sources, [1, 2, None, 3, 3]),
+    ],
+)
+def test_later_stages_take_nulls_and_repeated_rows(spark, unfiltered, stage, kept):
+    result = stage(spark, unfiltered, "")
+    assert result.dtypes == unfiltered.dtypes
+    assert Counter(rows(result.select("doc_id", *CLASHING))) == Counter((doc_id, *CLASHING) for doc_id in kept)
+
+
+def test_packing_stage_takes_nulls_and_repeated_rows(spark, unfiltered):
+    pieces = rows(corpus_pipeline.pack_sequences(spark, unfiltered, "").select("doc_id", "length"))
+    assert Counter(doc_id for doc_id, _ in pieces) == Counter([1, 2, None, 3, 3])
+    assert {doc_id for doc_id, length in pieces if length == 1} == {1, 2}
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, monkeypatch, tmp_path):
     assert all(docs.isEmpty() for docs in run_and_watch(spark, monkeypatch, tmp_path, []))
