@@ -9,11 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.llm.batches import cut_bytes, run_starts
+from listing_lake.llm.batches import cut_bytes, prepare_workers, run_starts
 from listing_lake.llm.columns import texts_of, unused_name
 from listing_lake.llm.genetic import Island
 from listing_lake.llm.tokens import ID_BYTES, map_tokens
-from listing_lake.session import share_library
 from listing_lake.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 1024
@@ -73,7 +72,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, search: Sear
     decreasing order would. Only lengths travel between islands. Repeated rows are each placed, and pieces
     of equal length go by input order. Older columns of the two names are replaced, and all others are kept.
     """
-    share_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     key = unused_name(pieces, "piece_id")
     numbered = pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id())
     stored = materialize(numbered, "pieces")

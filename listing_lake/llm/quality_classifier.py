@@ -8,12 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.llm.batches import Batches, cut_bytes, flat_bytes, map_batches, portions
+from listing_lake.llm.batches import Batches, cut_bytes, flat_bytes, map_batches, portions, prepare_workers
 from listing_lake.llm.columns import texts_of, whole_text
 from listing_lake.llm.logistic import fit_logistic, sigmoid
 from listing_lake.llm.text_traits import TextTraits
 from listing_lake.llm.weak_labels import LABELLERS, Labeller, LabelModel, cast_votes, count_votes, fit_label_model
-from listing_lake.session import share_library
 
 MIN_QUALITY = 0.5
 DIMENSIONS = 512
@@ -97,5 +96,5 @@ def drop_low_quality(
 
 
 def _quality(documents: DataFrame, scorer: QualityScorer | None) -> Column:
-    share_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return (scorer or fit_quality_scorer(documents)).quality(whole_text())
