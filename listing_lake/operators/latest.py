@@ -19,7 +19,8 @@ def drop_repeats(table: DataFrame) -> DataFrame:
     """The earliest of the rows that differ only in when they were processed, with their number as `copies`."""
     content = [name for name in table.columns if name not in _TIME_COLUMNS]
     earliest = F.min(F.struct(*_TIME_COLUMNS)).alias("earliest")
-    listings = table.groupBy(*content).agg(earliest, F.count("*").alias("copies"))
+    # With the hash first, the sort tells different rows apart by one integer. Only copies are compared in full.
+    listings = table.groupBy(F.xxhash64(*content), *content).agg(earliest, F.count("*").alias("copies"))
     return listings.select(*content, "copies", "earliest.*")
 
 
