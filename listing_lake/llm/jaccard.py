@@ -88,14 +88,16 @@ def similar_documents(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Of each component of `similar_documents`, the one row with the smallest `doc_id`, with all its columns.
 
-    Documents without words and rows without an id all stay. Of rows with the same id, one stays.
+    Documents without words and rows without an id all stay. Of rows with the same id, one stays. Repeated ids
+    are sized apart from the duplicates, so that a corpus with many duplicates is not shuffled again for a few of them.
     """
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
     components = similar_documents(documents, replace(join, count_links=False))
     by_id = components.groupBy("doc_id").agg(leads, F.count("*").alias("rows"))
     affected = lookup_table(by_id.where(~F.col("leads") | (F.col("rows") > 1)), "duplicates")
     untouched = documents.join(affected.select("doc_id"), "doc_id", "anti")
-    repeated = documents.join(affected.where("leads").select("doc_id"), "doc_id", "semi").dropDuplicates(["doc_id"])
+    repeated_ids = lookup_table(affected.where("leads").select("doc_id"), "repeated-ids")
+    repeated = documents.join(repeated_ids, "doc_id", "semi").dropDuplicates(["doc_id"])
     return untouched.unionByName(repeated).to(documents.schema)
 
 
