@@ -20,8 +20,9 @@ from listing_lake.llm.columns import whole_text
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-# What one worker may spend on remembering words. Frequent ones come early, so later ones are simply not kept.
-_MEMORY_BYTES = 48 * 1024 * 1024
+# What one worker may spend on remembering the words that it saw last.
+_MEMORY_BYTES = 8 * 1024 * 1024
+_OFFSET_BYTES = 8
 _WORDS_PER_STRING = 128
 _STRINGS_PER_CALL = 16
 
@@ -58,8 +59,9 @@ class ByteLevelEncoder(Encoder):
     before a word. Texts can therefore be cut, and words be strung together, at such places.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memory_bytes: int = _MEMORY_BYTES):
         super().__init__(definition)
+        self._memory_bytes = memory_bytes
         added = {number: token.content.encode() for number, token in self._tokenizer.get_added_tokens_decoder().items()}
         # An ordinary token is spelled with one character for each byte that it stands for.
         spellings = {number: token for token, number in self._tokenizer.get_vocab().items()} | added
@@ -108,13 +110,18 @@ class ByteLevelEncoder(Encoder):
         found = pc.index_in(self._known_words, words)
         old = found.drop_null().to_numpy()
         new = np.setdiff1d(np.arange(len(words)), old, assume_unique=True)
-        new_words = words.take(new)
-        new_ids = self._encode_words(new_words)
-        ids = pa.concat_arrays([self._known_ids.filter(found.is_valid()), new_ids])
-        if self._known_words.nbytes + self._known_ids.nbytes < _MEMORY_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
-        return ids.take(np.argsort(np.append(old, new)))
+        ids = pa.concat_arrays([self._known_ids.filter(found.is_valid()), self._encode_words(words.take(new))])
+        ids = ids.take(np.argsort(np.append(old, new)))
+        self._remember(words, ids, found.is_null())
+        return ids
+
+    def _remember(self, words: pa.Array, ids: pa.Array, unused: pa.Array) -> None:
+        """Put `words` before the known ones that went `unused`, and forget the oldest of those that no longer fit."""
+        words = pa.concat_arrays([words, self._known_words.filter(unused)])
+        ids = pa.concat_arrays([ids, self._known_ids.filter(unused)])
+        sizes = flat_bytes(words)[1] + flat_bytes(ids)[1] + 2 * _OFFSET_BYTES * np.arange(len(words) + 1)
+        fitting = sizes.searchsorted(self._memory_bytes, side="right") - 1
+        self._known_words, self._known_ids = words[:fitting], ids[:fitting]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(words)
@@ -146,6 +153,8 @@ def map_tokens(
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             yield work(batch, *encoder_for(definition.value).encode(batch["text"]))
+        # The worker outlives the task, and would otherwise hold on to all that it has freed.
+        pa.default_memory_pool().release_unused()
 
     return map_batches(texts, encode, schema)
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from listing_lake.llm.genetic import Island
 from listing_lake.llm.packing import Search, assemble, pack_documents, pack_pieces
 from listing_lake.llm.queries import packing_report
-from listing_lake.llm.tokens import DEFAULT_TOKENIZER, encoder_for
+from listing_lake.llm.tokens import DEFAULT_TOKENIZER, ByteLevelEncoder, encoder_for
 from tests.frames import assert_same_rows, frame, rows
 from tests.llm.corpora import documents_of, jumble, prose, with_clashing_columns
 
@@ -61,6 +61,23 @@ def test_ids_are_those_of_the_tokenizer_on_whole_texts(name):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 300, 5000])
+def test_forgetting_words_changes_no_id(ids_of, memory_bytes):
+    encoder, rng = ByteLevelEncoder(definition(), memory_bytes), random.Random(11)
+    for text in ["", *jumble(rng, PIECES, 300, most=60), "x" * 10_000, ""]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1]
+
+
+def test_a_full_memory_makes_room_for_the_words_of_another_language(monkeypatch):
+    encoder, looked_up = ByteLevelEncoder(definition(), 5000), []
+    encoder.encode(pa.array([prose(random.Random(12), 5000)]))
+    encode_words = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: looked_up.append(len(words)) or encode_words(words))
+    for text in ("drei neue Wörter", "deux mots", "drei neue Wörter"):
+        encoder.encode(pa.array([text]))
+    assert looked_up == [3, 2, 0]
+
+
 def test_only_long_documents_are_cut_and_their_first_piece_is_the_short_one(spark, ids_of):
     rng = random.Random(8)
     texts = [None, "", *(" a" * count for count in (1022, 1023, 1024, 2047, 2048)), prose(rng, 40_000)]
