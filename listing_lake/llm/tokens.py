@@ -6,6 +6,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ _STRINGS_PER_CALL = 16
 
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_PUNCTUATION = b".,;:!?"
 
 
 class Encoder:
@@ -55,8 +57,8 @@ class Encoder:
 class ByteLevelEncoder(Encoder):
     """Gives the same ids several times faster, by running the tokenizer only on words that are new to it.
 
-    A byte-level tokenizer never merges across the start of a run of white space, or across the last space
-    before a word. Texts can therefore be cut, and words be strung together, at such places.
+    A byte-level tokenizer never merges across the start of a run of white space, across the last space before
+    a word, or from a letter into punctuation. Texts can therefore be cut, and words be strung together, there.
     """
 
     def __init__(self, definition: str, memory_bytes: int = _MEMORY_BYTES):
@@ -70,6 +72,8 @@ class ByteLevelEncoder(Encoder):
         doubtful = _WIDE_SPACE_LEADS + [token[0] for token in added.values()]
         self._starts_word = (values > ord(" ")) & ~np.isin(values, doubtful)
         self._ends_word = (values > ord(" ")) & (values < 128)
+        self._is_letter = np.isin(values, list(ascii_letters.encode()))
+        self._is_punctuation = np.isin(values, list(set(_PUNCTUATION).difference(*added.values())))
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     @staticmethod
@@ -101,6 +105,8 @@ class ByteLevelEncoder(Encoder):
         seams[spaces] = self._starts_word[data[spaces + 1]]
         breaks = np.flatnonzero(data[1:] == ord("\n"))
         seams[breaks + 1] = self._ends_word[data[breaks]]
+        marks = np.flatnonzero(self._is_punctuation[data[1:]])
+        seams[marks + 1] = self._is_letter[data[marks]]
         # What follows the last byte of a string belongs to the next one.
         seams[bounds - 1] = False
         return seams

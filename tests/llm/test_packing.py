@@ -61,6 +61,16 @@ def test_ids_are_those_of_the_tokenizer_on_whole_texts(name):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+@pytest.mark.parametrize("added", [[], ["a.a", "?x"]], ids=["plain", "added-tokens-with-punctuation"])
+def test_cutting_before_punctuation_changes_no_id(added):
+    tokenizer, rng = Tokenizer.from_str(definition()), random.Random(13)
+    tokenizer.add_tokens(added)
+    texts = jumble(rng, [*PIECES, *".,;:!?'xare"], 5000, most=12)
+    ids, bounds = ByteLevelEncoder(tokenizer.to_str()).encode(pa.array(texts))
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 @pytest.mark.parametrize("memory_bytes", [0, 300, 5000])
 def test_forgetting_words_changes_no_id(ids_of, memory_bytes):
     encoder, rng = ByteLevelEncoder(definition(), memory_bytes), random.Random(11)
