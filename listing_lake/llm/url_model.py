@@ -1,23 +1,20 @@
 """Telling rejected from accepted URLs by the ratio of two character language models."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.llm.batches import Batches, as_list, map_batches, portions
-from listing_lake.llm.logistic import fit_logistic, sigmoid
-from listing_lake.llm.words import chain_hash
+from listing_lake.functions.binding import let
+from listing_lake.llm.columns import ascii_lower, unused_name, whole_text
+from listing_lake.llm.logistic import fit_logistic
+from listing_lake.sources.scratch import materialize
 
 _START, _END = "\x02", "\x03"
-# Beyond all code points, so that no n-gram is hashed like a context.
-_FOLLOWED_BY = np.uint64(0x110000)
+_CLASSES = ("accepted", "rejected")
 _UNSEEN_CHANCE = 1 / 256
-_PORTION_BYTES = 512 * 1024
+# Decimals add up alike in any order, so a score does not depend on how the rows were shuffled.
+_RATIO_TYPE = "decimal(18, 14)"
 _FOLDS = 5
 _SCORE_STEP = 0.01
 _CALIBRATION_PENALTY = 0.1
@@ -29,52 +26,64 @@ class Markov:
 
     A character is predicted from the longest context of up to `order` characters that was seen `min_support`
     times. Each estimate is smoothed with that of the next shorter context, which weighs as much as `smoothing`
-    sightings. Counts are hashed into `slots` per class, so every URL counts and the model's size is fixed.
+    sightings.
     """
 
     order: int = 5
     min_support: int = 2
     smoothing: float = 4.0
-    slots: int = 2**20
 
-    def events(self, urls: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """For each character and each URL's end, the URL's place; and by order, the slots of context and n-gram."""
-        lowered = as_list(pc.ascii_lower(urls))
-        padded = "".join(f"{_START * self.order}{url}{_END}" for url in lowered)
-        symbols = np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(np.uint64)
-        owners = np.repeat(np.arange(len(lowered)), [len(url) + 1 for url in lowered])
-        places = np.arange(len(owners)) + self.order * (owners + 1)
+    def windows(self, url: Column) -> Column:
+        """Each character of `url`, and its end, with the `order` characters before it."""
 
-        slots, context = [], np.zeros(len(places), np.uint64)
-        for length in range(self.order + 1):
-            if length:
-                context = chain_hash(context, symbols[places - length])
-            gram = chain_hash(chain_hash(context, _FOLLOWED_BY), symbols[places])
-            slots.append(((context % self.slots).astype(np.int64), (gram % self.slots).astype(np.int64)))
-        return owners, slots
+        def cut(symbols: Column) -> Column:
+            starts = F.sequence(F.lit(0), F.size(symbols) - self.order - 1)
+            return F.transform(starts, lambda at: F.concat(*(symbols[at + shift] for shift in range(self.order + 1))))
+
+        return let(F.split(F.concat(F.lit(_START * self.order), ascii_lower(url), F.lit(_END)), ""), cut)
+
+    def keys(self, window: Column) -> Column:
+        """The `context` and `symbol` of the counts behind a window: by order, the context alone and then the n-gram."""
+        contexts = [F.substring(window, self.order + 1 - length, length) for length in range(self.order + 1)]
+        symbols = [F.lit("").alias("symbol"), F.substring(window, self.order + 1, 1).alias("symbol")]
+        return F.array(*(F.struct(context.alias("context"), symbol) for context in contexts for symbol in symbols))
+
+    def chance(self, counts: Column) -> Column:
+        """The chance of a window's last character, from one class's `counts` of its `keys`. Unseen ones are zero."""
+
+        def refine(shorter: Column, length: Column) -> Column:
+            seen, followed = counts[2 * length], counts[2 * length + 1]
+            smoothed = (followed + self.smoothing * shorter) / (seen + self.smoothing)
+            return F.when(seen >= self.min_support, smoothed).otherwise(shorter)
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(self.order)), F.lit(_UNSEEN_CHANCE), refine)
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """`counts` has a row for accepted and one for rejected URLs. `slope` and `intercept` calibrate their ratio."""
+    """`counts` tells how often each `context` was followed by each `symbol` in `accepted` and in `rejected` URLs.
+
+    The empty symbol stands for any. The table has a row for everything that was seen, and lies in scratch space
+    until the application ends. `slope` and `intercept` calibrate the ratio of the two classes.
+    """
 
     shape: Markov
-    counts: np.ndarray
+    counts: DataFrame
     slope: float = 0.0
     intercept: float = 0.0
 
-    def scores(self, urls: pa.Array) -> np.ndarray:
-        """The log-likelihood per character under the rejected model, less that under the accepted one."""
-        owners, slots = self.shape.events(urls)
-        chances = np.full((2, len(owners)), _UNSEEN_CHANCE)
-        supported = np.ones(chances.shape, dtype=bool)
-        for context, gram in slots:
-            seen = self.counts[:, context]
-            supported &= seen >= self.shape.min_support
-            followed = np.minimum(self.counts[:, gram], seen)
-            smoothed = (followed + self.shape.smoothing * chances) / (seen + self.shape.smoothing)
-            chances = np.where(supported, smoothed, chances)
-        return np.bincount(owners, np.log(chances[1] / chances[0])) / np.bincount(owners)
+    def ratios(self, windows: DataFrame) -> DataFrame:
+        """Each distinct `window` with its `ratio`: its log-likelihood if rejected, less that if accepted."""
+        keyed = windows.select("window").distinct().select("window", F.posexplode(self.shape.keys(F.col("window"))))
+        found = keyed.select("window", "pos", "col.*").join(self.counts, ["context", "symbol"], "left")
+
+        def in_order(name: str) -> Column:
+            places = range(2 * (self.shape.order + 1))
+            return F.array(*(F.zeroifnull(F.max(F.when(F.col("pos") == place, F.col(name)))) for place in places))
+
+        gathered = found.groupBy("window").agg(*(in_order(name).alias(name) for name in _CLASSES))
+        accepted, rejected = (self.shape.chance(F.col(name)) for name in _CLASSES)
+        return gathered.select("window", F.log(rejected / accepted).cast(_RATIO_TYPE).alias("ratio"))
 
 
 def fit_url_model(examples: DataFrame, shape: Markov = Markov()) -> UrlModel:
@@ -85,7 +94,7 @@ def fit_url_model(examples: DataFrame, shape: Markov = Markov()) -> UrlModel:
     """
     labelled = examples.select(F.make_valid_utf8("url").alias("url"), "rejected").dropna()
     held_out = F.pmod(F.xxhash64("url"), F.lit(_FOLDS)) == 0
-    model = UrlModel(shape, _count(labelled.where(~held_out), shape))
+    model = UrlModel(shape, _total(_tally(labelled.where(~held_out), shape)))
 
     rounded = (F.round(F.col("score") / _SCORE_STEP) * _SCORE_STEP).alias("score")
     bins = with_scores(labelled.where(held_out), model).groupBy(rounded, "rejected").count().toArrow()
@@ -95,30 +104,33 @@ def fit_url_model(examples: DataFrame, shape: Markov = Markov()) -> UrlModel:
 
 
 def with_scores(rows: DataFrame, model: UrlModel) -> DataFrame:
-    """Add the `score` of each `url` and the calibrated `reject_chance`. A null URL is scored as an empty one."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "url", _PORTION_BYTES):
-            scores = shared.value.scores(batch["url"].fill_null(""))
-            chances = sigmoid(shared.value.slope * scores + shared.value.intercept)
-            yield batch.append_column("score", pa.array(scores)).append_column("reject_chance", pa.array(chances))
+    """Add the `score` of each `url` and the calibrated `reject_chance`. A null URL is scored as an empty one.
 
+    The score is the mean ratio of the URL's windows. Counts and ratios are stored before they are joined, so
+    Spark broadcasts them only if they are small, and otherwise splits the partitions of common keys.
+    """
+    key = unused_name(rows, "row_id")
     kept = rows.drop("score", "reject_chance").withColumn("url", F.make_valid_utf8("url"))
-    return map_batches(kept, score, f"{kept.schema.toDDL()}, score double, reject_chance double")
-
-
-def _count(examples: DataFrame, shape: Markov) -> np.ndarray:
-    def tally(batches: Batches) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(2 * shape.slots, np.int64)
-        for batch in portions(batches, "url", _PORTION_BYTES):
-            owners, slots = shape.events(batch["url"])
-            class_starts = batch["rejected"].cast(pa.int64()).to_numpy()[owners] * shape.slots
-            np.add.at(cells, (np.array(slots) + class_starts).ravel(), 1)
-        used = np.flatnonzero(cells)
-        yield pa.record_batch({"cell": used, "count": cells[used]})
-
-    totals = map_batches(examples, tally, "cell long, count long").groupBy("cell").sum("count").toArrow()
-    counts = np.zeros(2 * shape.slots, np.float32)
-    counts[totals[0].to_numpy()] = totals[1].to_numpy()
-    return counts.reshape(2, shape.slots)
+    stored = materialize(kept.withColumn(key, F.monotonically_increasing_id()), "urls")
+
+    windows = stored.select(key, F.explode(model.shape.windows(whole_text("url"))).alias("window"))
+    rated = windows.join(materialize(model.ratios(windows), "url-ratios"), "window", "left")
+    scores = rated.groupBy(key).agg((F.sum("ratio").cast("double") / F.count("*")).alias("score"))
+    chance = (1 + F.tanh((model.slope * F.col("score") + model.intercept) / 2)) / 2
+    return stored.join(scores, key).drop(key).withColumn("reject_chance", chance)
+
+
+def _tally(examples: DataFrame, shape: Markov) -> DataFrame:
+    """Partial counts. Equal windows are merged before they are spread over the orders."""
+    rejected = F.col("rejected").cast("long")
+    window = F.explode(shape.windows(F.col("url"))).alias("window")
+    events = examples.select(window, (1 - rejected).alias("accepted"), rejected.alias("rejected"))
+    return _sum_by(events, "window").select(F.inline(shape.keys(F.col("window"))), *_CLASSES)
+
+
+def _total(partial: DataFrame) -> DataFrame:
+    return materialize(_sum_by(partial, "context", "symbol"), "url-counts")
+
+
+def _sum_by(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _CLASSES))

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from string import ascii_lowercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_scores_are_those_of_plain_smoothed_counts(spark):
-    shape, given = Markov(order=2, slots=2**23), [("abab", True), ("abc", False), ("Abé", False), ("bab", True)] * 2
+    shape, given = Markov(order=2), [("abab", True), ("abc", False), ("Abé", False), ("bab", True)] * 2
     given += [(f"a{number}", number > 5) for number in range(9)]
     labelled = frame(spark, [*given, (None, True), ("ab", None)], EXAMPLES)
 
@@ -74,6 +75,37 @@ def test_scores_are_those_of_plain_smoothed_counts(spark):
         assert score == pytest.approx(sum(ratios) / len(ratios))
 
 
+def test_the_default_model_stays_exact_beyond_a_million_distinct_ngrams(spark):
+    rng = random.Random(16)
+    given = [(url + "".join(rng.choices(ascii_lowercase + digits, k=250)), bad) for url, bad in examples(rng, 2000)]
+    labelled = frame(spark, given, EXAMPLES).repartition(4)
+
+    def events(url):
+        padded = "\x02" * 5 + url.lower() + "\x03"
+        return [[padded[at - length : at + 1] for length in range(6)] for at in range(5, len(padded))]
+
+    grams, contexts = (Counter(), Counter()), (Counter(), Counter())
+    for url, rejected in rows(labelled.where(F.xxhash64("url") % 5 != 0)):
+        seen = [gram for event in events(url) for gram in event]
+        grams[rejected].update(seen)
+        contexts[rejected].update(gram[:-1] for gram in seen)
+    assert len(grams[False].keys() | grams[True].keys()) > 2**20
+
+    def log_chance(event, rejected):
+        chance = 1 / 256
+        for gram in event:
+            if (seen := contexts[rejected][gram[:-1]]) >= 2:
+                chance = (grams[rejected][gram] + 4 * chance) / (seen + 4)
+        return math.log(chance)
+
+    def score(url):
+        return sum(log_chance(event, True) - log_chance(event, False) for event in events(url)) / (len(url) + 1)
+
+    tried = [*given[:20], *examples(rng, 100, separator=""), ("https://😀.example.org/日本", False)]
+    found = with_scores(frame(spark, tried, EXAMPLES), fit_url_model(labelled)).select("url", "score")
+    assert dict(rows(found)) == pytest.approx({url: score(url) for url, _ in tried}, abs=1e-9)
+
+
 def test_unseen_hosts_are_told_apart(spark):
     model = fit_url_model(frame(spark, examples(random.Random(12), 3000), EXAMPLES).repartition(3))
     unseen = with_scores(frame(spark, examples(random.Random(13), 500, separator=""), EXAMPLES), model)
