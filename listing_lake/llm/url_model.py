@@ -1,6 +1,6 @@
 """Telling rejected from accepted URLs by the ratio of two character language models."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +90,8 @@ def fit_url_model(examples: DataFrame, shape: Markov = Markov()) -> UrlModel:
     """Learn from all `examples`, which have a `url` and whether it was `rejected`. Rows with a null are ignored.
 
     Four fifths of the URLs are counted. The other fifth, which a URL and its copies join together, is scored
-    and calibrates the ratio. Scores are bounded and rounded, so their histogram is small at any scale.
+    and calibrates the ratio, and then its counts are added. Scores are bounded and rounded, so their histogram
+    is small at any scale.
     """
     labelled = examples.select(F.make_valid_utf8("url").alias("url"), "rejected").dropna()
     held_out = F.pmod(F.xxhash64("url"), F.lit(_FOLDS)) == 0
@@ -100,7 +101,8 @@ def fit_url_model(examples: DataFrame, shape: Markov = Markov()) -> UrlModel:
     bins = with_scores(labelled.where(held_out), model).groupBy(rounded, "rejected").count().toArrow()
     scores, rejected, sizes = (column.to_numpy().astype(float) for column in bins.columns)
     (slope,), intercept = fit_logistic(scores[:, None], rejected, sizes, _CALIBRATION_PENALTY)
-    return replace(model, slope=float(slope), intercept=intercept)
+    counts = _total(model.counts.unionByName(_tally(labelled.where(held_out), shape)))
+    return UrlModel(shape, counts, float(slope), intercept)
 
 
 def with_scores(rows: DataFrame, model: UrlModel) -> DataFrame:

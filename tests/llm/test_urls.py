@@ -58,7 +58,7 @@ def test_scores_are_those_of_plain_smoothed_counts(spark):
         return [[(padded[at - length : at], padded[at]) for length in range(3)] for at in range(2, len(padded))]
 
     counts = Counter()
-    for url, rejected in rows(labelled.dropna().where(F.xxhash64("url") % 5 != 0)):
+    for url, rejected in rows(labelled.dropna()):
         for context, symbol in sum(events(url), []):
             counts.update([(rejected, context), (rejected, context, symbol)])
 
@@ -85,7 +85,7 @@ def test_the_default_model_stays_exact_beyond_a_million_distinct_ngrams(spark):
         return [[padded[at - length : at + 1] for length in range(6)] for at in range(5, len(padded))]
 
     grams, contexts = (Counter(), Counter()), (Counter(), Counter())
-    for url, rejected in rows(labelled.where(F.xxhash64("url") % 5 != 0)):
+    for url, rejected in given:
         seen = [gram for event in events(url) for gram in event]
         grams[rejected].update(seen)
         contexts[rejected].update(gram[:-1] for gram in seen)
@@ -112,6 +112,15 @@ def test_unseen_hosts_are_told_apart(spark):
     assert unseen.where((F.col("reject_chance") > 0.5) == F.col("rejected")).count() >= 475
 
 
+def test_a_host_seen_only_in_the_calibration_fold_is_learnt(spark):
+    # Spelled like the accepted hosts, so only its own counts can give it away.
+    host = "hunzegorba-felvodanke.example.org"
+    rare = frame(spark, [(f"https://{host}/{number}", True) for number in range(100)], EXAMPLES)
+    in_fold = F.xxhash64("url") % 5 == 0
+    model = fit_url_model(frame(spark, examples(random.Random(17), 1000), EXAMPLES).union(rare.where(in_fold)))
+    assert with_scores(rare.where(~in_fold), model).agg(F.min("reject_chance")).first()[0] > 0.5
+
+
 def test_chances_are_calibrated_where_labels_are_noisy(spark):
     rng = random.Random(14)
     noisy = [(url, rng.random() < (0.7 if is_spam else 0.1)) for url, is_spam in examples(rng, 16_000)]
