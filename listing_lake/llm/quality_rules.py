@@ -17,6 +17,7 @@ REPEAT_WINDOW = 5
 _SYMBOLS = "#*$%&|<>"
 _CLASSES = (_SYMBOLS, r"\p{Lu}", r"\p{Ll}\p{Lo}\p{M}", r"\p{Nd}", ".,;:", "!?")
 _SYMBOL_BIN = 2
+_DIGIT_BIN = 5
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,8 @@ class QualityRules:
     It fails outright with fewer than `min_words`, or with over `max_repeat_percent` of its words in repeated
     windows. Otherwise its Jensen-Shannon distances, which run from 0 to 1, must stay within the two limits.
     Short histograms are noisy, so the limits widen for short texts, and a distance is not taken at all below
-    its minimum length or for a language with fewer than `min_reference_documents`.
+    its minimum length or for a language with fewer than `min_reference_documents`. Digits come in runs, such as
+    a phone number, so the limit for characters also makes room for up to `stray_digits` of them.
     """
 
     min_words: int = 10
@@ -37,6 +39,7 @@ class QualityRules:
     min_words_for_common_words: int = 50
     common_words: int = 16
     min_reference_documents: int = 10
+    stray_digits: int = 36
 
 
 def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -169,6 +172,7 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     derived = {
         "n_symbols": F.col("class_counts")[_SYMBOL_BIN].cast("long"),
+        "n_digits": F.col("class_counts")[_DIGIT_BIN],
         "base_failed": too_short | too_repetitive,
         "class_shares": _shares("class_counts", "n_chars"),
         "word_shares": _shares("word_counts", "n_words"),
@@ -199,13 +203,14 @@ def _judge(profiles: DataFrame, sound: DataFrame, rules: QualityRules) -> DataFr
             jensen_shannon_distance(F.col("word_shares"), F.col("usual_word_shares")),
         ),
     }
-    odd_classes = _exceeds("class_distance", rules.max_class_distance, "class_shares")
-    odd_words = _exceeds("word_distance", rules.max_word_distance, "word_shares")
+    stray_chars = F.size("class_shares") + F.least("n_digits", F.lit(rules.stray_digits))
+    odd_classes = _exceeds("class_distance", rules.max_class_distance, stray_chars, "n_chars")
+    odd_words = _exceeds("word_distance", rules.max_word_distance, F.size("word_shares"), "n_words")
     compared = join_groups(profiles, _references(sound, rules), ["lang"], "left").withColumns(distances)
     return compared.withColumn("kept", ~(F.col("base_failed") | odd_classes | odd_words))
 
 
-def _exceeds(distance: str, limit: float, shares: str) -> Column:
-    """Chance alone adds to the squared distance in proportion to the bins, and in inverse to the words drawn."""
-    allowance = F.try_divide(F.size(shares), 2 * F.col("n_words"))
+def _exceeds(distance: str, limit: float, strays: Column, drawn: str) -> Column:
+    """Chance misplaces about one item per bin. Each of the `strays` adds half its share to the squared distance."""
+    allowance = F.try_divide(strays, 2 * F.col(drawn))
     return F.coalesce(F.pow(distance, 2) > limit**2 + allowance, F.lit(False))

@@ -47,6 +47,18 @@ def test_texts_far_from_their_language_go_unless_there_is_too_little_to_tell(spa
     assert_same_rows(found, [(number, False, kept) for number, (_, _, kept) in enumerate(cases)])
 
 
+def test_short_junk_goes_and_short_prose_with_a_few_numbers_stays(spark):
+    rng = random.Random(24)
+    cases = [(prose(rng, rng.randint(10, 300)), True) for _ in range(100)]
+    # The junk and the phone and card numbers are made up for the test.
+    cases += [(JUNK["symbols"](prose(rng, 10)) + " " + prose(rng, 5), False)]
+    cases += [(prose(rng, 10) + " +1 (555) 555-0100 4000000000000002", True)]
+    cases += [(" ".join(str(rng.randrange(10**8)) for _ in range(15)), False)]
+    found = apply_quality_rules(documents_of(spark, [text for text, _ in cases]))
+    expected = [(number, False, kept) for number, (_, kept) in enumerate(cases)]
+    assert_same_rows(found.select("doc_id", "base_failed", "kept"), expected)
+
+
 def test_common_words_count_documents_and_ties_go_by_code_point(spark):
     found = common_words(documents_of(spark, ["x x x x c b", "c b a", "c a"]), count=2)
     assert rows(found) == [("en", ["a", "c"])]
