@@ -6,6 +6,7 @@ A packing gives each item the number of its bin, and uses all numbers from 0 up.
 from bisect import bisect_left, insort
 from collections import defaultdict
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 
@@ -44,6 +45,21 @@ class Island:
         loads = self._loads(packing)
         return -len(loads), int(loads @ loads)
 
+    def fewest_bins(self) -> int:
+        """A lower bound for all packings: the better of one by volume (Martello and Toth's L2) and one by count."""
+        lengths = np.sort(self.lengths)
+        before = np.append(0, np.cumsum(lengths, dtype=np.int64))
+        # With items below `least` left out, those that leave less room than that each need a bin of their own.
+        least = np.arange(self.capacity // 2 + 1)
+        first, alone = np.searchsorted(lengths, least), np.searchsorted(lengths, self.capacity - least, "right")
+        by_volume = len(lengths) - alone + (before[alone] - before[first]) / self.capacity
+        by_count = np.arange(len(lengths), 0, -1) / (self.capacity // np.maximum(lengths, 1))
+        return ceil(max(by_volume.max(), by_count.max()))
+
+    def gap(self, population: list[np.ndarray]) -> int:
+        """How many bins could at most be saved from the best packing of `population`."""
+        return min(int(packing.max()) + 1 for packing in population) - self.fewest_bins()
+
     def crossover(self, receiver: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """Inject well-filled bins of `donor`, drop the bins that now hold duplicates, and best-fit what they held.
 

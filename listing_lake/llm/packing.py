@@ -29,7 +29,8 @@ class Search:
     """How hard to look for a good packing.
 
     Pieces are dealt at random into shards of about `shard_pieces`. Each shard is bred on `islands` separate
-    populations. In each of `epochs`, an island breeds `children` and then sends its best packing to the next.
+    populations. In each of `epochs`, an island breeds `children_per_gap` for each sequence that it uses above the
+    shard's lower bound, but at least `children`, and then sends its best packing to the next.
     """
 
     shard_pieces: int = 16_000
@@ -38,6 +39,7 @@ class Search:
     epochs: int = 3
     children: int = 30
     seed: int = 0
+    children_per_gap: int = 2
 
 
 def pack_documents(
@@ -162,7 +164,8 @@ def _epoch(epoch: int, capacity: int, search: Search):
         lengths = np.frombuffer(rows["lengths"][0].as_py(), np.int32)
         island = Island(lengths, capacity, np.random.default_rng([search.seed, shard, number, epoch]))
         population = _read_packings(rows) or island.founders(search.population)
-        population = island.evolve(population, search.population, search.children)
+        children = max(search.children, search.children_per_gap * island.gap(population))
+        population = island.evolve(population, search.population, children)
         staying = [(number, rank, packing.tobytes()) for rank, packing in enumerate(population)]
         migrant = ((number + 1) % search.islands, 0, population[0].tobytes())
         return _packing_rows(shard, number, lengths, [*staying, migrant])

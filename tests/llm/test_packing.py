@@ -128,6 +128,21 @@ def test_islands_beat_best_fit_in_decreasing_order_and_repeat_their_result(spark
     assert_same_rows(*packed)
 
 
+def test_the_default_search_works_harder_on_a_full_shard_that_misleads_best_fit(spark):
+    lengths = triplets(random.Random(9), Search().shard_pieces // 3)
+    packed = pack_pieces(frame(spark, [(length,) for length in lengths], "length int"), 1000)
+    (greedy,) = Island(np.array(lengths), 1000, np.random.default_rng(0)).founders(1)
+    assert assert_gapless(rows(packed.select("sequence_id", "offset", "length")), 1000) <= greedy.max() + 1 - 30
+
+
+@pytest.mark.parametrize(
+    ("lengths", "fewest"),
+    [([1], 1), ([500] * 4, 2), ([400] * 9, 5), ([800] * 6 + [300] * 6, 8), (triplets(random.Random(9), 80), 80)],
+)
+def test_the_lower_bound_meets_known_best_packings(lengths, fewest):
+    assert Island(np.array(lengths), 1000, np.random.default_rng(0)).fewest_bins() == fewest
+
+
 def test_a_child_holds_every_item_once_and_overfills_no_bin():
     rng = np.random.default_rng(10)
     for count in (1, 2, 7, 200):
