@@ -1,5 +1,7 @@
 """Which operating system a laptop comes with, given its brand and hardware."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ _OFFER = ("company", *HARDWARE_COLUMNS)
 # Each system is credited with this many more listings, whose traits are spread like those of the whole market.
 _SMOOTHING = 50.0
 
+# A task holds a sum for each pair of an offer and a system that it scores.
+_PAIRS_PER_TASK = 500_000
+
 
 def known_opsys() -> Column:
     """The listed system without outer spaces and in lower case, or null if the listing names none."""
@@ -26,11 +31,12 @@ def predict_opsys(training: DataFrame, listings: DataFrame) -> DataFrame:
     one part, the kind of laptop and its processor also count together as one trait. An offer with no known
     trait gets the commonest system, ties go to the first name, and with nothing to learn from the result is null.
     """
+    spark = listings.sparkSession
     labelled = training.select(known_opsys(), *_OFFER).dropna(subset=["known_opsys"])
     counts = _by_trait(labelled.groupBy(labelled.columns).count()).groupBy("trait", "known_opsys")
     counts = materialize(counts.agg(F.sum("count").alias("together")), "trait-counts")
     systems = counts.groupBy("known_opsys").agg((F.sum("together") / len(_traits())).alias("system_rows"))
-    commonest, total = systems.agg(_best(F.col("system_rows")), F.sum("system_rows")).first()
+    commonest, total, system_count = systems.agg(_best(F.col("system_rows")), F.sum("system_rows"), F.count("*")).head()
 
     market_shares = counts.groupBy("trait").agg((F.sum("together") / total).alias("market_share"))
     # Decimals add up to the same in any order, so that equal offers get equal predictions in every run.
@@ -38,8 +44,11 @@ def predict_opsys(training: DataFrame, listings: DataFrame) -> DataFrame:
     model = counts.join(market_shares, "trait").join(systems, "known_opsys").withColumn("support", support)
 
     key = F.xxhash64(F.to_json(F.struct(*_OFFER))).alias("offer_key")
-    offers = _by_trait(listings.select(*_OFFER).distinct().select("*", key))
-    known = offers.join(market_shares, "trait", "semi").groupBy("offer_key").agg(F.collect_list("trait").alias("known"))
+    offers = materialize(listings.select(*_OFFER).distinct(), "offers")
+    # Spark would size these tasks by the offers' few bytes, before the model multiplies them by the systems.
+    tasks = max(ceil(offers.count() * system_count / _PAIRS_PER_TASK), spark.sparkContext.defaultParallelism)
+    known = _by_trait(offers.select("*", key)).join(market_shares, "trait", "semi").repartition(tasks, "offer_key")
+    known = known.groupBy("offer_key").agg(F.collect_list("trait").alias("known"))
     known = known.select("offer_key", F.size("known").alias("traits"), F.explode("known").alias("trait"))
     candidates = known.join(lookup_table(model, "system-model"), "trait")
     by_system = candidates.groupBy("offer_key", "traits", "known_opsys", "system_rows")

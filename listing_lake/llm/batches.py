@@ -8,26 +8,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_lake.session import share_library
+from listing_lake.session import limit_worker_memory, share_library
 
 Batches = Iterable[pa.RecordBatch]
 
 PORTION_BYTES = 4 * 1024 * 1024
 BATCH_BYTES = PORTION_BYTES // 2
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import the library, and keep what they need outside the heap small.
-
-    By default, 10,000 documents cross to a worker at once, and Arrow's allocator holds on to what it has freed.
-    Both settings stay, since results are computed later. Neither replaces one that the session has already.
-    """
+    """Let Python workers import the library, and keep what they need outside the heap small."""
     share_library(spark)
-    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    limit_worker_memory(spark, BATCH_BYTES)
 
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Cutting the rows of each task into buffers of bounded size, such as files or calls to a service."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.session import share_library
+from listing_lake.session import limit_worker_memory, share_library
 
 _KEY, _SIZE = "buffer_key", "buffered_size"
+_PIECE_BYTES = 2 * 1024 * 1024
 
 
 def fill_buffers(
@@ -18,33 +21,36 @@ def fill_buffers(
     order: Sequence[str],
     size: Column,
     limit: int,
-    pack: Callable[[pa.RecordBatch], pa.RecordBatch],
+    pack: Callable[[Iterator[pa.RecordBatch]], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
     """What `pack` makes of each buffer, as rows of `schema`. Nothing is shuffled.
 
     A buffer's rows agree in `keys` and come in `order`. It closes before the row whose `size` would take it
     beyond `limit`, so only a lone row can exceed that. Where a buffer ends depends on where the one before
-    it ended, which no window function can express. A task holds one buffer at a time.
+    it ended, which no window function can express. `pack` gets a buffer's rows in small pieces as they come, so a
+    task holds no more than what `pack` keeps of them.
     """
+
+    def pack_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, buffer in groupby(_numbered_pieces(batches, limit), itemgetter(0)):
+            yield pack(piece for _, piece in buffer)
+
     share_library(rows.sparkSession)
+    limit_worker_memory(rows.sparkSession, _PIECE_BYTES)
     sized = rows.withColumns({_KEY: F.xxhash64(*keys), _SIZE: size.cast("long")}).sortWithinPartitions(_KEY, *order)
-    return sized.mapInArrow(lambda batches: map(pack, _buffers(batches, limit)), schema)
+    return sized.mapInArrow(pack_all, schema)
 
 
-def _buffers(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    held, key, room = [], None, limit
+def _numbered_pieces(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    number, key, room = 0, None, limit
     for batch in batches:
         keys, sizes, rows = batch[_KEY].to_numpy(), batch[_SIZE].to_numpy(), batch.drop_columns([_KEY, _SIZE])
         bounds, start = np.append(0, np.cumsum(sizes)), 0
         while start < len(keys):
-            if held and (keys[start] != key or sizes[start] > room):
-                yield pa.concat_batches(held)
-                held, room = [], limit
-            key = keys[start]
+            if keys[start] != key or sizes[start] > room:
+                number, key, room = number + 1, keys[start], limit
             fitting = bounds.searchsorted(bounds[start] + room, side="right") - 1
             end = max(start + 1, min(fitting, keys.searchsorted(key, side="right")))
-            held.append(rows.slice(start, end - start))
+            yield number, rows.slice(start, end - start)
             room, start = room - (bounds[end] - bounds[start]), end
-    if held:
-        yield pa.concat_batches(held)

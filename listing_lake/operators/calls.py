@@ -4,7 +4,7 @@ The built-in processors are column expressions and need no calls. Those are for
 take records singly or without limit, such as a function that sends them to a service.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -28,7 +28,8 @@ def gather_calls(records: DataFrame, call_bytes: int = CALL_BYTES, seconds: int
     counts as long as its id. Each task makes its own calls.
     """
 
-    def as_call(buffer: pa.RecordBatch) -> pa.RecordBatch:
+    def as_call(pieces: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+        buffer = pa.concat_batches(list(pieces))
         return pa.record_batch({"records": pa.ListArray.from_arrays([0, buffer.num_rows], buffer.to_struct_array())})
 
     size = F.greatest(F.octet_length("data_b64"), F.octet_length("record_id"), F.lit(1))

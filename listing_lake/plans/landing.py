@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from listing_lake.functions.clock import DAY_SECONDS, interval_start, now
 from listing_lake.lake import RAW_ZONE, Lake
 from listing_lake.operators.processors import DEFAULT_PROCESSORS, Processor, processed
-from listing_lake.operators.reuse import cached
+from listing_lake.operators.reuse import cached_compressed
 from listing_lake.sources.line_files import FILE_BYTES, file_contents, write_contents
 from listing_lake.sources.zones import FOLDER, Receipts, folder_names, route
 
@@ -53,7 +53,8 @@ class Landing:
         return file_contents(route(outcomes, self.receipts), FOLDER, self.file_bytes, [span], ["clock", "record_id"])
 
     def write_outcomes(self, outcomes: DataFrame, lake: Lake, name: str) -> None:
-        with cached(self.files(outcomes)) as contents:
+        # A row is a whole file, and a task's share is measured in compressed bytes, so it may hold many of them.
+        with cached_compressed(self.files(outcomes), batch_rows=1) as contents:
             for zone, names in folder_names(self.receipts).items():
                 in_zone = contents.where(F.col("zone") == zone).withColumnsRenamed(names)
                 write_contents(in_zone, lake.path(zone), list(names.values()), name)

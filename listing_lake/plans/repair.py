@@ -11,7 +11,7 @@ from listing_lake.functions.clock import leading_date
 from listing_lake.functions.listing import STAMP_FIELD
 from listing_lake.lake import Lake
 from listing_lake.operators.parsing import with_listing
-from listing_lake.operators.reuse import cached
+from listing_lake.operators.reuse import cached_compressed
 from listing_lake.sources import files, zones
 from listing_lake.sources.commits import FolderSwap
 from listing_lake.sources.line_files import FILE_BYTES, write_packed_lines
@@ -30,12 +30,13 @@ def repair_zone(spark: SparkSession, lake: Lake, file_bytes: int = FILE_BYTES) -
     """
     swap = FolderSwap(spark, lake)
     swap.finish_pending()
-    seen = zones.fingerprints(spark, lake.raw_zone)
-    flows = _with_homes(zones.read_dates(spark, lake.raw_zone, seen)).groupBy(_DATE, "home").count().collect()
+    with zones.small_file_reads(spark):
+        seen = zones.fingerprints(spark, lake.raw_zone)
+        flows = _with_homes(zones.read_dates(spark, lake.raw_zone, seen)).groupBy(_DATE, "home").count().collect()
     days = {day for source, home, _ in flows if source != home for day in (source, home) if day}
 
     def write(staged: Lake) -> None:
-        with cached(_with_homes(zones.read_dates(spark, lake.raw_zone, days))) as lines:
+        with cached_compressed(_with_homes(zones.read_dates(spark, lake.raw_zone, days))) as lines:
             sound = lines.dropna(subset=["home"]).withColumn(_DATE, F.col("home"))
             write_packed_lines(sound, staged.raw_zone, _DATE, file_bytes)
             broken = lines.where(F.col("home").isNull())
@@ -45,7 +46,8 @@ def repair_zone(spark: SparkSession, lake: Lake, file_bytes: int = FILE_BYTES) -
         zones.require_unchanged(spark, lake.raw_zone, days, seen)
 
     if days:
-        swap.replace(write)
+        with zones.small_file_reads(spark):
+            swap.replace(write)
     return small_frame(spark, _totals(flows), _TOTALS_SCHEMA)
 
 

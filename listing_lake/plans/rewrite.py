@@ -9,6 +9,7 @@ from listing_lake.functions.clock import parse_stamp
 from listing_lake.functions.listing import ALL_FIELDS, FIELD_TYPES, STAMP_FIELD, price_of
 from listing_lake.lake import Lake
 from listing_lake.operators.parsing import with_listing
+from listing_lake.operators.reuse import cached_compressed
 from listing_lake.sources import catalog, files, zones
 from listing_lake.sources.commits import FolderSwap
 from listing_lake.sources.line_files import FILE_BYTES, write_packed_lines
@@ -39,10 +40,12 @@ def compact_zone(
     def write(staged: Lake) -> None:
         days = [day for day in zones.dates(spark, lake.raw_zone) if first_date <= day <= last_date]
         before = zones.fingerprints(spark, lake.raw_zone, days)
-        write_packed_lines(zones.read_dates(spark, lake.raw_zone, days), staged.raw_zone, "processing_date", file_bytes)
+        with cached_compressed(zones.read_dates(spark, lake.raw_zone, days)) as lines:
+            write_packed_lines(lines, staged.raw_zone, "processing_date", file_bytes)
         zones.require_unchanged(spark, lake.raw_zone, days, before)
 
-    FolderSwap(spark, lake).replace(write)
+    with zones.small_file_reads(spark):
+        FolderSwap(spark, lake).replace(write)
 
 
 def convert_to_parquet(lines: DataFrame, target: str) -> None:

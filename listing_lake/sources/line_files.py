@@ -3,11 +3,14 @@
 Spark closes a file after a number of rows, not of bytes. So the lines of a file are first joined into one row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from listing_lake.operators.buffers import fill_buffers
@@ -16,6 +19,7 @@ from listing_lake.sources import files
 FILE_BYTES = 64 * files.MEGABYTE
 
 _BYTE_ORDER_MARK = "\ufeff"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # A task that is dealt more than this many times its share of bytes starts another file.
 _OVERFILL = 1.25
@@ -31,25 +35,52 @@ def file_contents(
     """One row per file, with its folder's columns `by` and its `content`. Each task fills files of its own.
 
     A file's lines agree in `apart` and come in `order`. It exceeds `file_bytes` only if it has a single line.
+    The content is binary, since a cache keeps two more copies of a string as its lowest and highest value.
     """
 
-    def as_file(buffer: pa.RecordBatch) -> pa.RecordBatch:
-        texts = buffer["line_text"]
-        content = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("\n", texts.type))
-        return buffer.select(by).slice(0, 1).append_column("content", content)
+    def as_file(pieces: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+        text = bytearray()
+        for piece in pieces:
+            texts = pa.ListArray.from_arrays([0, piece.num_rows], piece["line_text"].cast(pa.binary()))
+            text += (pc.binary_join(texts, b"\n")[0].as_py() or b"") + b"\n"
+        _, bounds = pa.array([0, len(text) - 1], pa.int32()).buffers()
+        content = pa.Array.from_buffers(pa.binary(), 1, [None, bounds, pa.py_buffer(text)])
+        return piece.select(by).slice(0, 1).append_column("content", content)
 
-    size, schema = F.octet_length("line_text") + 1, f"{lines.select(by).schema.toDDL()}, content string"
+    size, schema = F.octet_length("line_text") + 1, f"{lines.select(by).schema.toDDL()}, content binary"
     return fill_buffers(lines, [*by, *apart], order, size, file_bytes, as_file, schema)
 
 
 def write_contents(contents: DataFrame, target: str, by: list[str], name: str = "part") -> None:
     """Add each row of `file_contents` to `target` as a file whose name begins with `name`."""
-    # Readers drop a byte order mark at the start of a file, so a line that begins with one needs another.
-    mark = F.when(F.col("content").startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), "content"))
-    writer = contents.select(*by, F.coalesce(mark, "content").alias("content")).write.format("text")
+    writer = contents.select(*by, _file_text().alias("content")).write.format("text")
     files.append(contents.sparkSession, writer.partitionBy(by).option("maxRecordsPerFile", 1), target, name)
 
 
+def write_small_contents(contents: DataFrame, target: str, by: str) -> None:
+    """`write_contents` for very many small files, by the date `by`, where nothing reads until all are written.
+
+    On a mounted folder, Hadoop without its native library starts two processes per file to set permissions, so
+    there the tasks write the files themselves. A retried task must get the same rows, and replaces its own files.
+    """
+    scheme, _, root = files.absolute(contents.sparkSession, target).partition(":")
+    if scheme != "file":
+        write_contents(contents, target, [by])
+        return
+    run = uuid4().hex
+
+    def write(rows: Iterator[Row]) -> None:
+        task = TaskContext.get()
+        for number, (day, content) in enumerate(rows):
+            path = Path(root, f"{by}={day or _NULL_FOLDER}", f"part-{task.partitionId():05}-{run}-{number}.txt")
+            path.parent.mkdir(parents=True, exist_ok=True)
+            draft = path.with_name(f".{path.name}.{task.taskAttemptId()}")
+            draft.write_bytes(content + b"\n")
+            draft.replace(path)
+
+    contents.select(F.col(by).cast("string"), _file_text().cast("binary")).foreachPartition(write)
+
+
 def write_packed_lines(lines: DataFrame, target: str, by: str, file_bytes: int = FILE_BYTES) -> None:
     """Write each folder as few equal files of at most about `file_bytes`, at the price of a shuffle.
 
@@ -68,3 +99,9 @@ def write_packed_lines(lines: DataFrame, target: str, by: str, file_bytes: int =
         task = tasks["first"] + F.pmod(F.hash(*lines.columns, F.spark_partition_id()), tasks["count"])
         dealt = lines.select(by, "line_text", task.alias("task")).repartitionById(task_count, "task")
         write_contents(file_contents(dealt, [by], int(file_bytes * _OVERFILL)), target, [by])
+
+
+def _file_text() -> Column:
+    text = F.col("content").cast("string")
+    # Readers drop a byte order mark at the start of a file, so a line that begins with one needs another.
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)

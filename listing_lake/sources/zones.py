@@ -1,6 +1,7 @@
 """The raw zone, the error zone and the receipts: which line goes where, and how to read them back."""
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.clock import utc_date
 from listing_lake.lake import ERROR_ZONE, RAW_ZONE, RECEIPTS, Lake
+from listing_lake.session import fallback_settings
 from listing_lake.sources import files
 from listing_lake.sources.literals import small_frame
 
@@ -94,6 +96,11 @@ def require_unchanged(spark: SparkSession, zone: str, days: Collection[date], be
         raise RuntimeError("Files are still landing under these dates, so they were left as they are.")
 
 
+def small_file_reads(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of the block, let a task read many small files. By default each counts as 4 MB."""
+    return fallback_settings(spark, {"spark.sql.files.openCostInBytes": "64k"})
+
+
 def read_lines(spark: SparkSession, zone: str) -> DataFrame:
     """object_name, processing_date and line_text of every line in a raw zone, sound or not."""
     return _whole_zone(spark, zone).select("object_name", "processing_date", "line_text")
