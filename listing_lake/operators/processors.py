@@ -17,7 +17,7 @@ from listing_lake.functions.listing import PRICE_FIELD
 from listing_lake.functions.payload import result_of, stamp_payload, decision
 from listing_lake.functions.prices import parse_price
 from listing_lake.operators.parsing import with_parsed
-from listing_lake.operators.reuse import cached
+from listing_lake.operators.reuse import cached_compressed
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def processed(
             elif place == 0:
                 batch = processor.apply(batch)
             else:
-                refused = caches.enter_context(cached(batch)).where(~passing)
+                refused = caches.enter_context(cached_compressed(batch)).where(~passing)
                 batch = processor.apply(batch.where(passing)).unionByName(refused, allowMissingColumns=True)
             batch = batch.withColumn("failed_in", F.coalesce("failed_in", F.when(~passing, processor.name)))
         yield _outcomes(batch)
