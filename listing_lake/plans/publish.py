@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listing_lake.operators.publishing import WHOLE_FILE, offer_records
-from listing_lake.operators.reuse import cached
+from listing_lake.operators.reuse import cached_compressed
 from listing_lake.sources import files
 from listing_lake.sources.input_files import read_input_files
 
@@ -50,7 +50,7 @@ def publish_uploads(
     the job. They are counted and warned of, and stored with their reasons if a `rejects` folder is given.
     """
     offered = offer_records(uploads, uuid4().hex, F.current_timestamp() if clock is None else clock)
-    with cached(offered) if rejects else nullcontext():
+    with cached_compressed(offered) if rejects else nullcontext():
         totals = _send(offered.drop("file_name", "reason", "file_text"), stream)
         log.info("Sent %d of %d offered records", totals.sent, totals.offered)
         if totals.unreadable_files or totals.sent < totals.offered:
