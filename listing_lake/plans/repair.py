@@ -27,27 +27,28 @@ def repair_zone(spark: SparkSession, lake: Lake, file_bytes: int = FILE_BYTES) -
     A line that is not one JSON object goes, unchanged, to the lake's quarantine. An object whose stamp begins
     with a real date goes to that date's folder, and any other stays. Only folders that lose or gain a line
     are rewritten, so repairing again changes no file. A repair that is cut off is completed by the next.
+
+    Opening small files is most of the cost, so each is read once and its lines are cached until the repair ends.
     """
-    swap = FolderSwap(spark, lake)
-    swap.finish_pending()
-    with zones.small_file_reads(spark):
-        seen = zones.fingerprints(spark, lake.raw_zone)
-        flows = _with_homes(zones.read_dates(spark, lake.raw_zone, seen)).groupBy(_DATE, "home").count().collect()
-    days = {day for source, home, _ in flows if source != home for day in (source, home) if day}
 
     def write(staged: Lake) -> None:
-        with cached_compressed(_with_homes(zones.read_dates(spark, lake.raw_zone, days))) as lines:
-            sound = lines.dropna(subset=["home"]).withColumn(_DATE, F.col("home"))
-            write_packed_lines(sound, staged.raw_zone, _DATE, file_bytes)
-            broken = lines.where(F.col("home").isNull())
-            write_packed_lines(broken, f"{staged.quarantine}/repair={uuid4().hex}", _DATE, file_bytes)
+        affected = lines.where(F.col(_DATE).cast("string").isin(*map(str, days)))
+        sound = affected.dropna(subset=["home"]).withColumn(_DATE, F.col("home"))
+        write_packed_lines(sound, staged.raw_zone, _DATE, file_bytes)
+        broken = affected.where(F.col("home").isNull())
+        write_packed_lines(broken, f"{staged.quarantine}/repair={uuid4().hex}", _DATE, file_bytes)
         for day in days:
             files.make_folder(spark, zones.date_folder(staged.raw_zone, day))
         zones.require_unchanged(spark, lake.raw_zone, days, seen)
 
-    if days:
-        with zones.small_file_reads(spark):
-            swap.replace(write)
+    swap = FolderSwap(spark, lake)
+    swap.finish_pending()
+    with zones.small_file_reads(spark):
+        seen = zones.fingerprints(spark, lake.raw_zone)
+        with cached_compressed(_with_homes(zones.read_dates(spark, lake.raw_zone, seen))) as lines:
+            flows = lines.groupBy(_DATE, "home").count().collect()
+            if days := {day for source, home, _ in flows if source != home for day in (source, home) if day}:
+                swap.replace(write)
     return small_frame(spark, _totals(flows), _TOTALS_SCHEMA)
 
 
