@@ -44,8 +44,8 @@ def repair_zone(spark: SparkSession, lake: Lake, file_bytes: int = FILE_BYTES) -
     swap = FolderSwap(spark, lake)
     swap.finish_pending()
     with zones.small_file_reads(spark):
-        seen = zones.fingerprints(spark, lake.raw_zone)
-        with cached_compressed(_with_homes(zones.read_dates(spark, lake.raw_zone, seen))) as lines:
+        seen, stored = zones.read_for_rewrite(spark, lake.raw_zone)
+        with cached_compressed(_with_homes(stored)) as lines:
             flows = lines.groupBy(_DATE, "home").count().collect()
             if days := {day for source, home, _ in flows if source != home for day in (source, home) if day}:
                 swap.replace(write)

@@ -39,8 +39,8 @@ def compact_zone(
 
     def write(staged: Lake) -> None:
         days = [day for day in zones.dates(spark, lake.raw_zone) if first_date <= day <= last_date]
-        before = zones.fingerprints(spark, lake.raw_zone, days)
-        with cached_compressed(zones.read_dates(spark, lake.raw_zone, days)) as lines:
+        before, stored = zones.read_for_rewrite(spark, lake.raw_zone, days)
+        with cached_compressed(stored) as lines:
             write_packed_lines(lines, staged.raw_zone, "processing_date", file_bytes)
         zones.require_unchanged(spark, lake.raw_zone, days, before)
 

@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from listing_lake.operators.buffers import fill_buffers
+from listing_lake.session import limit_worker_memory, share_library
 from listing_lake.sources import files
 
 FILE_BYTES = 64 * files.MEGABYTE
 
 _BYTE_ORDER_MARK = "\ufeff"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_BATCH_BYTES = 2 * files.MEGABYTE
 
 # A task that is dealt more than this many times its share of bytes starts another file.
 _OVERFILL = 1.25
@@ -51,6 +53,25 @@ def file_contents(
     return fill_buffers(lines, [*by, *apart], order, size, file_bytes, as_file, schema)
 
 
+def content_lines(contents: DataFrame, by: list[str]) -> DataFrame:
+    """The columns `by` and line_text for whole files' bytes in `content`, as Spark's text reader gives the lines.
+
+    Spark's `split` would replace bytes that are not UTF-8, so the bytes are split in Arrow.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text.removeprefix(_BYTE_ORDER_MARK.encode()) for text in batch["content"].to_pylist()]
+            unended = pa.array([text.removesuffix(b"\n") if text else None for text in texts], pa.binary())
+            lines = pc.split_pattern(unended, b"\n")
+            yield batch.select(by).take(lines.value_parent_indices()).append_column("line_text", lines.flatten())
+
+    share_library(contents.sparkSession)
+    limit_worker_memory(contents.sparkSession, _BATCH_BYTES)
+    schema = f"{contents.select(by).schema.toDDL()}, line_text binary"
+    return contents.select(*by, "content").mapInArrow(split, schema).select(*by, F.col("line_text").cast("string"))
+
+
 def write_contents(contents: DataFrame, target: str, by: list[str], name: str = "part") -> None:
     """Add each row of `file_contents` to `target` as a file whose name begins with `name`."""
     writer = contents.select(*by, _file_text().alias("content")).write.format("text")

@@ -12,6 +12,7 @@ from listing_lake.functions.clock import utc_date
 from listing_lake.lake import ERROR_ZONE, RAW_ZONE, RECEIPTS, Lake
 from listing_lake.session import fallback_settings
 from listing_lake.sources import files
+from listing_lake.sources.line_files import content_lines
 from listing_lake.sources.literals import small_frame
 
 ERROR_SCHEMA = (
@@ -24,6 +25,7 @@ FOLDER = ["zone", "error_type", "day"]
 
 _DATE_PREFIX = "processing_date="
 _LISTING_TASKS = 200
+_SMALL_FILE_BYTES = files.MEGABYTE
 _TEXT_SCHEMA = "line_text string, processing_date date"
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -78,16 +80,12 @@ def dates(spark: SparkSession, zone: str) -> list[date]:
 
 def list_files(spark: SparkSession, zone: str, days: Iterable[date] | None = None) -> DataFrame:
     """The files of a raw zone, or of only some of its `days`. None is opened, so a few tasks are enough."""
-    schema = f"{files.BINARY_FILE_SCHEMA}, processing_date date"
-    if not (folders := _folders(spark, zone, days)):
-        return small_frame(spark, [], schema).drop("content")
-    return spark.read.load(folders, "binaryFile", schema, basePath=zone).drop("content").coalesce(_LISTING_TASKS)
+    return _whole_files(spark, zone, days).drop("content").coalesce(_LISTING_TASKS)
 
 
 def fingerprints(spark: SparkSession, zone: str, days: Iterable[date] | None = None) -> dict[date, int]:
     """For each date of `list_files`, one hash of its files' names, sizes and times."""
-    by_date = list_files(spark, zone, days).groupBy("processing_date")
-    return dict(by_date.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect())
+    return dict(list_files(spark, zone, days).groupBy("processing_date").agg(_fingerprint()).collect())
 
 
 def require_unchanged(spark: SparkSession, zone: str, days: Collection[date], before: Mapping[date, int]) -> None:
@@ -123,6 +121,26 @@ def read_dates(spark: SparkSession, zone: str, days: Iterable[date]) -> DataFram
     return _lines_in(spark, zone, _folders(spark, zone, days)).select("processing_date", "line_text")
 
 
+def read_for_rewrite(
+    spark: SparkSession, zone: str, days: Iterable[date] | None = None
+) -> tuple[dict[date, int], DataFrame]:
+    """The `fingerprints` and the `read_dates` of folders that may hold very many small files, from one listing.
+
+    Setting up a line reader costs far more than reading a small file, so those are read whole and then split.
+    Files that are large or may be compressed go through the line reader, and only their dates are listed again.
+    """
+    listed = _whole_files(spark, zone, days)
+    is_small = _is_small_text(F.substring_index("path", "/", -1), F.col("length"))
+    by_date = listed.drop("content").coalesce(_LISTING_TASKS).groupBy("processing_date")
+    found = by_date.agg(_fingerprint(), F.bool_and(is_small)).collect()
+
+    lines = content_lines(listed.where(is_small), ["processing_date"])
+    if folders := [date_folder(zone, day) for day, _, are_all_small in found if not are_all_small]:
+        others = _lines_in(spark, zone, folders).where(~_is_small_text(F.col("object_name"), F.col("file_size")))
+        lines = lines.union(others.select(lines.columns))
+    return {day: fingerprint for day, fingerprint, _ in found}, lines
+
+
 def read_files(spark: SparkSession, zone: str, paths: Iterable[str]) -> DataFrame:
     """processing_date and line_text of some of the `list_files`."""
     return _lines_in(spark, zone, list(map(files.escaped, paths))).select("processing_date", "line_text")
@@ -153,12 +171,30 @@ def _folders(spark: SparkSession, zone: str, days: Iterable[date] | None) -> lis
     return folders if any(files.has_data(spark, folder) for folder in folders) else []
 
 
+def _whole_files(spark: SparkSession, zone: str, days: Iterable[date] | None) -> DataFrame:
+    schema = f"{files.BINARY_FILE_SCHEMA}, processing_date date"
+    if not (folders := _folders(spark, zone, days)):
+        return small_frame(spark, [], schema)
+    return spark.read.load(folders, "binaryFile", schema, basePath=zone)
+
+
+def _fingerprint() -> Column:
+    return F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+
+
+def _is_small_text(name: Column, size: Column) -> Column:
+    """Any ending but these may name a compression codec."""
+    return (size <= _SMALL_FILE_BYTES) & name.rlike(r"^[^.]*\z|\.(txt|jsonl?)\z")
+
+
 def _whole_zone(spark: SparkSession, zone: str) -> DataFrame:
     return _lines_in(spark, zone, _folders(spark, zone, None))
 
 
 def _lines_in(spark: SparkSession, zone: str, paths: list[str]) -> DataFrame:
     if not paths:
-        return small_frame(spark, [], f"{_TEXT_SCHEMA}, object_name string, block bigint")
+        return small_frame(spark, [], f"{_TEXT_SCHEMA}, object_name string, block bigint, file_size bigint")
     lines = spark.read.schema(_TEXT_SCHEMA).option("basePath", zone).text(paths, lineSep="\n")
-    return lines.selectExpr("*", "_metadata.file_name AS object_name", "_metadata.file_block_start AS block")
+    return lines.selectExpr(
+        "*", "_metadata.file_name AS object_name", "_metadata.file_block_start AS block", "_metadata.file_size"
+    )
