@@ -33,8 +33,12 @@ def fill_buffers(
     """
 
     def pack_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = None
         for _, buffer in groupby(_numbered_pieces(batches, limit), itemgetter(0)):
-            yield pack(piece for _, piece in buffer)
+            if packed is not None and packed.get_total_buffer_size() > _PIECE_BYTES:
+                # Whoever takes a batch keeps it until the next one comes, so an empty one frees its memory.
+                yield (packed := pa.RecordBatch.from_pylist([], packed.schema))
+            yield (packed := pack(piece for _, piece in buffer))
 
     share_library(rows.sparkSession)
     limit_worker_memory(rows.sparkSession, _PIECE_BYTES)
