@@ -11,9 +11,14 @@ from listing_lake.functions.clock import DAY_SECONDS, interval_start, now
 from listing_lake.lake import RAW_ZONE, Lake
 from listing_lake.operators.processors import DEFAULT_PROCESSORS, Processor, processed
 from listing_lake.operators.reuse import cached_compressed
+from listing_lake.operators.shares import gather_in_shares
 from listing_lake.sources.line_files import FILE_BYTES, file_contents, write_contents
 from listing_lake.sources.zones import FOLDER, Receipts, folder_names, route
 
+# What one task lands of a span at most: about a file of ordinary listings, or a few files of bulky ones.
+TASK_RECORDS = 200_000
+TASK_BYTES = 4 * FILE_BYTES
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -38,13 +43,14 @@ class Landing:
             self.write_outcomes(outcomes, lake, name)
 
     def process(self, records: DataFrame) -> AbstractContextManager[DataFrame]:
-        """The outcomes of `processed`, after the batch's only shuffle.
+        """The outcomes of `processed`, after the only shuffle of the records.
 
         That brings each span of the clock together, so that calls and files come out full however many
-        tasks read the batch. Rebalancing splits a span that is too large for one task.
+        tasks read the batch. The spans are measured first, and one that is too large for a task is divided.
         """
         clocked = records.withColumn("clock", now() if self.clock is None else self.clock)
-        together = clocked.withColumn("span", self._span()).hint("rebalance", "span").drop("span")
+        size = F.octet_length("data_b64")
+        together = gather_in_shares(clocked, self._span(), "record_id", size, TASK_RECORDS, TASK_BYTES)
         return processed(together, self.processors, F.col("clock"))
 
     def files(self, outcomes: DataFrame) -> DataFrame:
