@@ -66,3 +66,9 @@ def test_upkeep_lands_a_busy_day_in_shares(spark, busy_day, shares):
     assert brands == [("Acme", 2 * SOUND, 2 * SOUND, 2 * SOUND, 2.0, 2.0)]
     # The delivery, the first replay, the backfill and its restoring of the replayed lines have three each.
     assert len(shares) == 12 and max(shares) < 1.25 * SHARE
+
+
+def test_a_replay_lands_its_one_date_in_shares(spark, busy_day, shares):
+    results = delivery.replay_dead_letters(spark, busy_day).groupBy("result").count()
+    assert dict(rows(results)) == {"Ok": SOUND, "ProcessingFailed": BROKEN}
+    assert len(shares) == 3 and max(shares) < 1.25 * SHARE
