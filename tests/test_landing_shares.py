@@ -72,3 +72,8 @@ def test_a_replay_lands_its_one_date_in_shares(spark, busy_day, shares):
     results = delivery.replay_dead_letters(spark, busy_day).groupBy("result").count()
     assert dict(rows(results)) == {"Ok": SOUND, "ProcessingFailed": BROKEN}
     assert len(shares) == 3 and max(shares) < 1.25 * SHARE
+
+
+def test_a_backfill_lands_a_busy_day_in_shares(spark, busy_day, shares):
+    assert rows(delivery.backfill_raw_zone(spark, busy_day).select("line_count")) == [(SOUND,)]
+    assert len(shares) == 3 and max(shares) < 1.25 * SHARE
