@@ -77,3 +77,9 @@ def test_a_replay_lands_its_one_date_in_shares(spark, busy_day, shares):
 def test_a_backfill_lands_a_busy_day_in_shares(spark, busy_day, shares):
     assert rows(delivery.backfill_raw_zone(spark, busy_day).select("line_count")) == [(SOUND,)]
     assert len(shares) == 3 and max(shares) < 1.25 * SHARE
+
+
+def test_every_share_of_a_busy_day_files_its_failures(spark, busy_day, shares):
+    failures = rows(delivery.dead_letter_records(spark, busy_day).select("record_id", "data_b64"))
+    assert sorted(failures) == [(str(n), b64("{")) for n in range(SOUND, SOUND + BROKEN)]
+    assert len(shares) == 3 and max(shares) < 1.25 * SHARE
