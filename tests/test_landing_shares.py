@@ -83,3 +83,8 @@ def test_every_share_of_a_busy_day_files_its_failures(spark, busy_day, shares):
     failures = rows(delivery.dead_letter_records(spark, busy_day).select("record_id", "data_b64"))
     assert sorted(failures) == [(str(n), b64("{")) for n in range(SOUND, SOUND + BROKEN)]
     assert len(shares) == 3 and max(shares) < 1.25 * SHARE
+
+
+def test_delivery_lands_a_busy_day_in_shares(spark, busy_day, shares):
+    assert sorted(rows(delivery.deliver_stream(spark, busy_day).select("laptop_id"))) == [(n,) for n in range(SOUND)]
+    assert len(shares) == 3 and max(shares) < 1.25 * SHARE
