@@ -54,7 +54,8 @@ def predict_opsys(training: DataFrame, listings: DataFrame) -> DataFrame:
     by_system = candidates.groupBy("offer_key", "traits", "known_opsys", "system_rows")
     evidence = by_system.agg(F.sum("support").alias("support"))
     score = F.log("system_rows") + F.col("support") - F.col("traits") * F.log(F.col("system_rows") + _SMOOTHING)
-    chosen = lookup_table(evidence.groupBy("offer_key").agg(_best(score).alias("best_opsys")), "likely-systems")
+    best = evidence.groupBy("offer_key").agg(_best(score).alias("best_opsys"))
+    chosen = lookup_table(best, "likely-systems", hashed=True)
 
     predicted = F.coalesce("best_opsys", F.lit(commonest)).alias("predicted_opsys")
     return listings.select("*", key).join(chosen, "offer_key", "left").select(*listings.columns, predicted)

@@ -13,6 +13,10 @@ from listing_lake.sources import files
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 8 * files.MEGABYTE
 
+# The most of a shuffled table that one task may hold as a hash table, which cannot spill.
+_HASHED_ROWS = 2_000_000
+_HASHED_BYTES = 32 * files.MEGABYTE
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the folder that `spark.checkpoint.dir` names. It is removed when the application ends."""
@@ -42,15 +46,24 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(frame, scratch_folder(frame.sparkSession, purpose))
 
 
-def lookup_table(frame: DataFrame, purpose: str) -> DataFrame:
+def lookup_table(frame: DataFrame, purpose: str, *, hashed: bool = False) -> DataFrame:
     """`materialize` for a narrow table that much wider rows are joined with.
 
     It is marked for broadcast if its measured rows and bytes are both few. Otherwise the join shuffles.
+    With `hashed`, which suits a table with one row per key, the wide rows are then not held and sorted but
+    stream past each task's part of the table, as long as such a part fits in memory.
     """
     folder = scratch_folder(frame.sparkSession, purpose)
     stored = _write_and_read(frame, folder)
-    is_small = files.total_bytes(frame.sparkSession, folder) <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS
-    return F.broadcast(stored) if is_small else stored
+    size = files.total_bytes(frame.sparkSession, folder)
+    if size <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS:
+        return F.broadcast(stored)
+    return stored.hint("shuffle_hash") if hashed and _fits_in_tasks(stored, size) else stored
+
+
+def _fits_in_tasks(stored: DataFrame, size: int) -> bool:
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return size <= tasks * _HASHED_BYTES and stored.count() <= tasks * _HASHED_ROWS
 
 
 def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
