@@ -88,3 +88,9 @@ def test_every_share_of_a_busy_day_files_its_failures(spark, busy_day, shares):
 def test_delivery_lands_a_busy_day_in_shares(spark, busy_day, shares):
     assert sorted(rows(delivery.deliver_stream(spark, busy_day).select("laptop_id"))) == [(n,) for n in range(SOUND)]
     assert len(shares) == 3 and max(shares) < 1.25 * SHARE
+
+
+def test_a_restart_lands_no_share_twice(spark, busy_day, shares):
+    folders = sorted(rows(delivery.deliver_stream_restart(spark, busy_day)))
+    assert folders == [("errors", "invalid_json", BROKEN, None), ("raw", "2024-02-01", SOUND, 2.0 * SOUND)]
+    assert len(shares) == 3 and max(shares) < 1.25 * SHARE
