@@ -46,8 +46,7 @@ def replay(
     """
     spark = filings.sparkSession
     FolderSwap(spark, lake).finish_pending()
-    earlier = _settled_receipts(spark, lake)
-    pending = latest_filings(filings).join(earlier.where(F.col("result") == OK), "record_id", "left_anti")
+    pending = _unrecovered(latest_filings(filings), _settled_receipts(spark, lake))
     # Writing to the error zone makes Spark list it again, and the receipts must be those of the lines that landed.
     pending = materialize(pending, "pending-filings")
 
@@ -55,7 +54,8 @@ def replay(
     receipts = Receipts(_JOB, [*_SUMMARY, "failed_in", "clock", "line_text", refused_data])
     landing = Landing(processors, clock, receipts=receipts)
     with landing.process(pending) as outcomes:
-        news = outcomes.join(earlier, ["record_id", "error_type"], "left_anti")
+        # A join here would shuffle the outcomes out of their shares.
+        news = outcomes.where(~F.array_contains("earlier_errors", F.col("error_type")).eqNullSafe(True))
         BatchLog(spark, lake, _JOB).append(uuid4().hex[:12], lambda tag: landing.write_outcomes(news, lake, tag))
 
 
@@ -72,6 +72,14 @@ def restore_replayed(spark: SparkSession, lake: Lake, days: Sequence[date], targ
         Landing().write_outcomes(outcomes, target, _JOB)
 
 
+def _unrecovered(records: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The `records` that no replay has landed, each with the `earlier_errors` that replays have filed it under."""
+    history = receipts.groupBy("record_id").agg(
+        F.bool_or(F.col("result") == OK).alias("has_landed"), F.collect_set("error_type").alias("earlier_errors")
+    )
+    return records.join(history, "record_id", "left").where(~F.col("has_landed").eqNullSafe(True)).drop("has_landed")
+
+
 def _settled_receipts(spark: SparkSession, lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
     BatchLog(spark, lake, _JOB).withdraw_unfinished()
     return read_receipts(spark, lake, _JOB, _RECEIPT_SCHEMA, days)

@@ -3,10 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from listing_lake.operators.calls import buffered_transform
+from listing_lake.operators.processors import TRANSFORM
 from listing_lake.plans import landing
 from listing_lake.plans.landing import Landing
+from listing_lake.plans.replay import replay
 from listing_lake.queries import delivery, upkeep
 from listing_lake.session import temporary_settings
+from listing_lake.sources.snapshot import read_table
 from listing_lake.sources.stream import RECORD_SCHEMA
 from tests.frames import data_files, frame, rows, utc
 from tests.lakes import filed, landed, record
@@ -94,3 +98,14 @@ def test_a_restart_lands_no_share_twice(spark, busy_day, shares):
     folders = sorted(rows(delivery.deliver_stream_restart(spark, busy_day)))
     assert folders == [("errors", "invalid_json", BROKEN, None), ("raw", "2024-02-01", SOUND, 2.0 * SOUND)]
     assert len(shares) == 3 and max(shares) < 1.25 * SHARE
+
+
+@pytest.mark.parametrize("transform", [TRANSFORM, buffered_transform()], ids=["singly", "in-calls"])
+def test_a_later_replay_keeps_its_shares_when_receipts_cannot_be_broadcast(spark, lake, busy_day, shares, transform):
+    filings = read_table(spark, busy_day, "error_records")
+    replay(filings.where((F.col("data_b64") == b64("{")) | (F.col("record_id") == "e0")), lake)
+    shares.clear()
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        replay(filings, lake, [transform])
+    assert landed(lake) == list(range(SOUND)) and len(filed(lake)) == BROKEN
+    assert len(shares) == 3 and max(shares) < 1.25 * SHARE
