@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 _TASK = "share_task"
 
 # Groups that fill more of a task than this could overload it if they met there by chance.
-_LIGHT_LOAD = 0.25
+_LIGHT_LOAD = 0.125
 
 
 def gather_in_shares(
@@ -24,15 +24,17 @@ def gather_in_shares(
     loads = rows.groupBy(key.alias("key")).agg(load.alias("load"))
     heavy_key = F.when(F.col("load") > _LIGHT_LOAD, F.col("key"))
     needed = dict(loads.groupBy(heavy_key).agg(F.ceil(F.sum("load"))).collect())
-    light_tasks = max(needed.pop(None, 0), rows.sparkSession.sparkContext.defaultParallelism)
-    if all(count == 1 for count in needed.values()):
+    light_shares = needed.pop(None, 0)
+    if light_shares <= 1 and all(count == 1 for count in needed.values()):
         return rows.withColumn(_TASK, group).hint("rebalance", _TASK).drop(_TASK)
 
+    # Light groups meet by chance, so their tasks are planned only half full.
+    light_tasks = max(2 * light_shares, rows.sparkSession.sparkContext.defaultParallelism)
     tasks_of, heavy_tasks = [], 0
     for heavy, count in sorted(needed.items()):
         tasks_of += [F.lit(heavy), F.struct(F.lit(heavy_tasks).alias("first"), F.lit(count).alias("count"))]
         heavy_tasks += count
-    own = F.create_map(*tasks_of)[key]
+    own = F.create_map(*tasks_of).cast("map<bigint,struct<first:int,count:int>>")[key]
     own_task = own["first"] + F.pmod(F.xxhash64(row_id, F.spark_partition_id()), own["count"])
     task = F.coalesce(own_task, heavy_tasks + F.pmod(key, F.lit(light_tasks))).cast("int")
     return rows.withColumn(_TASK, task).repartitionById(heavy_tasks + light_tasks, _TASK).drop(_TASK)

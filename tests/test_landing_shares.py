@@ -1,5 +1,7 @@
 """A large date is landed by several tasks, even if one task has read it. All input is made up for the tests."""
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +111,14 @@ def test_a_later_replay_keeps_its_shares_when_receipts_cannot_be_broadcast(spark
         replay(filings, lake, [transform])
     assert landed(lake) == list(range(SOUND)) and len(filed(lake)) == BROKEN
     assert len(shares) == 3 and max(shares) < 1.25 * SHARE
+
+
+def spread_over_dates(folder, dates: int, records_a_day: int) -> str:
+    days = [date(2024, 2, 1) + timedelta(n % dates) for n in range(dates * records_a_day)]
+    return write_snapshot(folder, {"stream_records": [record(n, listing(n), str(day)) for n, day in enumerate(days)]})
+
+
+def test_a_backfill_of_many_thin_dates_gives_no_task_more_than_its_share(spark, tmp_path, shares):
+    counts = delivery.backfill_raw_zone(spark, spread_over_dates(tmp_path, 60, 10)).select("line_count")
+    assert rows(counts) == [(10,)] * 60
+    assert max(shares) <= SHARE
