@@ -8,6 +8,10 @@ _TASK = "share_task"
 # Groups that fill more of a task than this could overload it if they met there by chance.
 _LIGHT_LOAD = 0.125
 
+# A group is measured in slices of its ids. One that exceeds the mean by this much of a task holds a flood of copies.
+_SLICES = 16
+_FLOOD_LOAD = 0.25
+
 
 def gather_in_shares(
     rows: DataFrame, group: Column, row_id: str, size: Column, task_rows: int, task_bytes: int
@@ -17,13 +21,14 @@ def gather_in_shares(
     A group with more than `task_rows` rows or `task_bytes` of `size` is dealt evenly over tasks of its own.
     Rebalancing cannot do that: it sees only compressed bytes, and never divides what one task has read.
     Rows are dealt by a hash of `row_id` and their input partition, which a retried task repeats exactly.
+    That would keep the copies of a row together, so where they flood a group, rows are dealt in turn instead.
     `rows` is computed once more to measure the groups, and only those that fill much of a task are collected.
     """
     key = F.xxhash64(group)
-    load = F.greatest(F.count("*") / task_rows, F.sum(size) / task_bytes)
-    loads = rows.groupBy(key.alias("key")).agg(load.alias("load"))
+    loads = _loads(rows, key, row_id, size, task_rows, task_bytes)
     heavy_key = F.when(F.col("load") > _LIGHT_LOAD, F.col("key"))
-    needed = dict(loads.groupBy(heavy_key).agg(F.ceil(F.sum("load"))).collect())
+    measured = loads.groupBy(heavy_key).agg(F.ceil(F.sum("load")), F.bool_or("is_flooded")).collect()
+    needed = {heavy: count for heavy, count, _ in measured}
     light_shares = needed.pop(None, 0)
     if light_shares <= 1 and all(count == 1 for count in needed.values()):
         return rows.withColumn(_TASK, group).hint("rebalance", _TASK).drop(_TASK)
@@ -34,7 +39,22 @@ def gather_in_shares(
     for heavy, count in sorted(needed.items()):
         tasks_of += [F.lit(heavy), F.struct(F.lit(heavy_tasks).alias("first"), F.lit(count).alias("count"))]
         heavy_tasks += count
+
+    turn = F.xxhash64(row_id, F.spark_partition_id())
+    if any(is_flooded for *_, is_flooded in measured):
+        # Sorted by their content, the rows get the same turns in whatever order a retried task reads them.
+        rows = rows.withColumn(_TASK, F.xxhash64(F.struct("*").cast("string"))).sortWithinPartitions(_TASK)
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
     own = F.create_map(*tasks_of).cast("map<bigint,struct<first:int,count:int>>")[key]
-    own_task = own["first"] + F.pmod(F.xxhash64(row_id, F.spark_partition_id()), own["count"])
+    own_task = own["first"] + F.pmod(turn, own["count"])
     task = F.coalesce(own_task, heavy_tasks + F.pmod(key, F.lit(light_tasks))).cast("int")
     return rows.withColumn(_TASK, task).repartitionById(heavy_tasks + light_tasks, _TASK).drop(_TASK)
+
+
+def _loads(rows: DataFrame, key: Column, row_id: str, size: Column, task_rows: int, task_bytes: int) -> DataFrame:
+    """Each `key` with its `load` in shares. It `is_flooded` if it must be divided and its ids would do so unevenly."""
+    by_slice = rows.groupBy(key.alias("key"), F.pmod(F.xxhash64(row_id), F.lit(_SLICES)))
+    slices = by_slice.agg(F.count("*").alias("rows"), F.sum(size).alias("bytes"))
+    load = F.greatest(F.sum("rows") / task_rows, F.sum("bytes") / task_bytes)
+    excess = F.greatest(F.max("rows") / task_rows, F.max("bytes") / task_bytes) - load / _SLICES
+    return slices.groupBy("key").agg(load.alias("load"), ((load > 1) & (excess > _FLOOD_LOAD)).alias("is_flooded"))

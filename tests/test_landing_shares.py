@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.operators.calls import buffered_transform
 from listing_lake.operators.processors import TRANSFORM
+from listing_lake.operators.shares import gather_in_shares
 from listing_lake.plans import landing
 from listing_lake.plans.landing import Landing
 from listing_lake.plans.replay import replay
@@ -122,3 +123,23 @@ def test_a_backfill_of_many_thin_dates_gives_no_task_more_than_its_share(spark,
     counts = delivery.backfill_raw_zone(spark, spread_over_dates(tmp_path, 60, 10)).select("line_count")
     assert rows(counts) == [(10,)] * 60
     assert max(shares) <= SHARE
+
+
+def test_a_bad_record_that_keeps_coming_is_filed_in_shares(spark, tmp_path, shares):
+    snapshot = write_snapshot(tmp_path, {"stream_records": [record("stuck", "{")] * 3 * SHARE})
+    failures = delivery.dead_letter_records(spark, snapshot).select("record_id", "data_b64")
+    assert rows(failures) == [("stuck", b64("{"))] * 3 * SHARE
+    assert shares == [SHARE] * 3
+
+
+@pytest.mark.parametrize("flood_id", ["stuck", None])
+def test_a_few_bulky_rows_of_one_id_are_dealt_evenly_and_alike_in_any_order(spark, flood_id):
+    def dealt(values):
+        table = frame(spark, values, "id string, size int, notes map<string,int>").coalesce(1)
+        shared = gather_in_shares(table, F.lit(1), "id", F.col("size"), task_rows=10_000, task_bytes=11_000)
+        return sorted(rows(shared.select(F.spark_partition_id(), "size", "notes.number")))
+
+    values = [(str(n), 1, {"number": n}) for n in range(600)] + [(flood_id, 1000, {"number": n % 2}) for n in range(30)]
+    placed = dealt(values)
+    assert len(placed) == len(values) and placed == dealt(values[::-1])
+    assert all(sum(size for task, size, _ in placed if task == share) < 13_000 for share in range(3))
