@@ -20,6 +20,7 @@ def gather_in_shares(
 
     A group with more than `task_rows` rows or `task_bytes` of `size` is dealt evenly over tasks of its own.
     Rebalancing cannot do that: it sees only compressed bytes, and never divides what one task has read.
+    It may also put several full groups in one task, so it is used only if all rows together fit one share.
     Rows are dealt by a hash of `row_id` and their input partition, which a retried task repeats exactly.
     That would keep the copies of a row together, so where they flood a group, rows are dealt in turn instead.
     `rows` is computed once more to measure the groups, and only those that fill much of a task are collected.
@@ -29,12 +30,11 @@ def gather_in_shares(
     heavy_key = F.when(F.col("load") > _LIGHT_LOAD, F.col("key"))
     measured = loads.groupBy(heavy_key).agg(F.ceil(F.sum("load")), F.bool_or("is_flooded")).collect()
     needed = {heavy: count for heavy, count, _ in measured}
-    light_shares = needed.pop(None, 0)
-    if light_shares <= 1 and all(count == 1 for count in needed.values()):
+    if sum(needed.values()) <= 1:
         return rows.withColumn(_TASK, group).hint("rebalance", _TASK).drop(_TASK)
 
     # Light groups meet by chance, so their tasks are planned only half full.
-    light_tasks = max(2 * light_shares, rows.sparkSession.sparkContext.defaultParallelism)
+    light_tasks = max(2 * needed.pop(None, 0), rows.sparkSession.sparkContext.defaultParallelism)
     tasks_of, heavy_tasks = [], 0
     for heavy, count in sorted(needed.items()):
         tasks_of += [F.lit(heavy), F.struct(F.lit(heavy_tasks).alias("first"), F.lit(count).alias("count"))]

@@ -143,3 +143,9 @@ def test_a_few_bulky_rows_of_one_id_are_dealt_evenly_and_alike_in_any_order(spar
     placed = dealt(values)
     assert len(placed) == len(values) and placed == dealt(values[::-1])
     assert all(sum(size for task, size, _ in placed if task == share) < 13_000 for share in range(3))
+
+
+def test_delivery_keeps_dates_apart_that_each_nearly_fill_a_task(spark, tmp_path, shares):
+    lines = delivery.deliver_stream(spark, spread_over_dates(tmp_path, 7, SHARE - 1))
+    assert sorted(rows(lines.select("laptop_id"))) == [(n,) for n in range(7 * (SHARE - 1))]
+    assert shares == [SHARE - 1] * 7
