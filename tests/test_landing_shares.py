@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from listing_lake.operators.calls import buffered_transform
@@ -13,10 +14,13 @@ from listing_lake.plans.landing import Landing
 from listing_lake.plans.replay import replay
 from listing_lake.queries import delivery, upkeep
 from listing_lake.session import temporary_settings
+from listing_lake.sources import files
 from listing_lake.sources.snapshot import read_table
-from listing_lake.sources.stream import RECORD_SCHEMA
+from listing_lake.sources.stream import RECORD_SCHEMA, watch_stream
+from listing_lake.streaming.delivery import start_delivery
+from listing_lake.streaming.schedule import UNTIL_CAUGHT_UP
 from tests.frames import data_files, frame, rows, utc
-from tests.lakes import filed, landed, record
+from tests.lakes import crash_at, filed, landed, record, send
 from tests.plain import b64
 from tests.snapshots import write_snapshot
 
@@ -149,3 +153,22 @@ def test_delivery_keeps_dates_apart_that_each_nearly_fill_a_task(spark, tmp_path
     lines = delivery.deliver_stream(spark, spread_over_dates(tmp_path, 7, SHARE - 1))
     assert sorted(rows(lines.select("laptop_id"))) == [(n,) for n in range(7 * (SHARE - 1))]
     assert shares == [SHARE - 1] * 7
+
+
+def test_both_runs_of_a_restart_keep_full_dates_apart(spark, tmp_path, shares):
+    folders = sorted(rows(delivery.deliver_stream_restart(spark, spread_over_dates(tmp_path, 7, SHARE))))
+    assert folders == [("raw", f"2024-02-0{day}", SHARE, 2.0 * SHARE) for day in range(1, 8)]
+    assert shares == [SHARE] * 7
+
+
+def test_a_flood_that_is_cut_off_is_delivered_again_in_shares_and_not_doubled(spark, lake, shares, monkeypatch):
+    def deliver():
+        start_delivery(watch_stream(spark, lake.stream), lake, schedule=UNTIL_CAUGHT_UP).awaitTermination()
+
+    send(lake, [record(1, listing(1))] * SOUND + [record(2, "{")] * BROKEN)
+    crash_at(monkeypatch, files, "append", call=2)
+    with pytest.raises(StreamingQueryException):
+        deliver()
+    deliver()
+    assert landed(lake) == [1] * SOUND and filed(lake) == [("invalid_json", "2")] * BROKEN
+    assert shares == [SHARE] * 6
